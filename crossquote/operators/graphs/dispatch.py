@@ -1,0 +1,54 @@
+"""Choose, graph by graph, between solving inside one task and iterating across the cluster.
+
+A cluster-wide iteration costs several shuffles, which is wasteful for the thousands of small graphs
+that a long history yields. One task, on the other hand, must never be handed a graph of unknown size.
+"""
+
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from crossquote.operators.graphs import kernels
+from crossquote.session import materialise, materialise_measured
+
+MAX_TASK_EDGES = 500_000
+
+cloudpickle.register_pickle_by_value(kernels)
+
+
+def per_graph(
+    edges: DataFrame,
+    keys: Sequence[str],
+    schema: str,
+    in_task: Callable[[pd.DataFrame], pd.DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+    max_task_edges: int,
+) -> DataFrame:
+    """Apply ``in_task`` to graphs of up to ``max_task_edges`` edges and ``across_tasks`` to all larger ones.
+
+    Both give rows of ``schema``; the result has the ``keys`` as well.
+    """
+    keys = list(keys)
+    edges = materialise(edges)
+    fields = StructType([*edges.select(*keys).schema, *StructType.fromDDL(schema)]).toNullable()
+    kernel = kernels.keyed(in_task, keys, to_arrow_schema(fields))
+
+    def solved_in_tasks(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).applyInArrow(kernel, fields)
+
+    large = edges.groupBy(*keys).count().where(F.col("count") > max_task_edges).select(*keys)
+    if large.isEmpty():
+        return solved_in_tasks(edges)
+    iterated = across_tasks(materialise_measured(edges.join(large, keys, "left_semi")))
+    return solved_in_tasks(edges.join(large, keys, "left_anti")).unionByName(iterated)
+
+
+def at_neighbour(nodes: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
+    """Columns of a table of nodes under new names, keyed for a join to the far end of edges."""
+    renamed = [F.col(source).alias(name) for name, source in columns.items()]
+    return nodes.select(*keys, F.col("node").alias("neighbour"), *renamed)

@@ -1,0 +1,71 @@
+"""In-task forms of the iterative algorithms, for graphs that were checked to be small.
+
+This module travels to the executors inside the tasks, so it imports nothing from the package.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+
+def keyed(kernel: Callable[[pd.DataFrame], pd.DataFrame], keys: Sequence[str], schema: pa.Schema) -> Callable:
+    """Adapt ``kernel`` to ``applyInArrow``. The keys bypass pandas, which would localise timestamps."""
+
+    def run(key, edges):
+        result = kernel(edges.drop_columns(keys).to_pandas())
+        columns = {name: pa.array(values) for name, values in result.items()}
+        columns.update({name: pa.repeat(value, len(result)) for name, value in zip(keys, key)})
+        return pa.table(columns).select(schema.names).cast(schema)
+
+    return run
+
+
+def _numbered(edges: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    node, names = pd.factorize(edges["node"], sort=True)
+    return names, node, names.get_indexer(edges["neighbour"])
+
+
+def components(edges: pd.DataFrame) -> pd.DataFrame:
+    """Label each node with the least node that it is connected to."""
+    names, node, neighbour = _numbered(edges)
+    labels = np.arange(len(names))
+    while (labels[node] != labels[neighbour]).any():
+        offered = labels[neighbour]
+        np.minimum.at(labels, np.concatenate([node, labels[node]]), np.tile(offered, 2))
+        labels = labels[labels]
+    return pd.DataFrame({"node": names, "component": names[labels]})
+
+
+def routes(edges: pd.DataFrame, root: str, preference: Sequence[str]) -> pd.DataFrame:
+    """Search outwards from ``root``, reaching each node by its preferred edge."""
+    edges = edges.sort_values(list(preference))
+    names, node, neighbour = _numbered(edges)
+    rate = edges["rate"].to_numpy()
+    hops, value = np.where(names == root, 0, -1), np.ones(len(names))
+    next_node = np.full(len(names), None)
+    while len(inbound := np.flatnonzero((hops[node] < 0) & (hops[neighbour] >= 0))):
+        found, first = np.unique(node[inbound], return_index=True)
+        via = neighbour[inbound[first]]
+        hops[found], next_node[found], value[found] = hops[via] + 1, names[via], rate[inbound[first]] * value[via]
+    return pd.DataFrame({"node": names, "hops": hops, "next_node": next_node, "value": value})[hops >= 0]
+
+
+def solve(entries: pd.DataFrame, tolerance: float, max_iterations: int) -> pd.DataFrame:
+    """Conjugate gradients, preconditioned with the diagonal."""
+    names, row, column = _numbered(entries)
+    coefficient = entries["coefficient"].to_numpy()
+    diagonal = np.bincount(row, coefficient * (row == column))
+    residual = np.bincount(row, entries["constant"])
+    solution, direction = np.zeros(len(names)), residual / diagonal
+    error = initial_error = residual @ direction
+    for _ in range(max_iterations):
+        if not error > tolerance**2 * initial_error:
+            return pd.DataFrame({"node": names, "solution": solution})
+        product = np.bincount(row, coefficient * direction[column])
+        step = error / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        previous_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous_error * direction
+    raise ArithmeticError(f"No convergence in {max_iterations} iterations.")

@@ -1,0 +1,31 @@
+"""The whole chain: feeds, trade topic, trades and averages, average topic, diffs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from crossquote.functions.numbers import PRICE_TOLERANCE
+from crossquote.sources.layout import AVERAGE_TOPIC, TRADE_TOPIC
+from crossquote.sources.store import Store
+from crossquote.streaming.averaging import averaging_job
+from crossquote.streaming.ingest import ingest_job
+from crossquote.streaming.runner import run
+from crossquote.streaming.subtraction import spread_job
+
+
+def run_chain(frames: Mapping[str, DataFrame], catalogue: DataFrame, store: Store, backlog_only: bool = True) -> None:
+    """Run all three stages in one application.
+
+    On a backlog each stage finishes before the next starts, so that it sees its whole input at
+    once and nothing is late. Otherwise all run side by side until one of them fails.
+    """
+    stages = [
+        ingest_job(frames, store, catalogue),
+        averaging_job(store.topic(TRADE_TOPIC).subscribe(), store),
+        spread_job(store.topic(AVERAGE_TOPIC).subscribe(), store, tolerance=PRICE_TOLERANCE),
+    ]
+    if backlog_only:
+        for outputs in stages:
+            run(outputs, store)
+    else:
+        run([output for outputs in stages for output in outputs], store, backlog_only=False)
