@@ -64,8 +64,7 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Keep ``rows`` on the executors for the length of a ``with`` block; gives them and their count."""
-    # The fresh projection sheds any sort order on columns that are gone, which Spark 4.1's cache trips over.
-    kept = rows.toDF(*rows.columns).persist()
+    kept = rows.select("*").persist()
     try:
         yield kept, kept.count()
     finally:

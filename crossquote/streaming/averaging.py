@@ -51,7 +51,7 @@ def averages_output(messages: DataFrame, store: Store, delay: timedelta = ALLOWE
 
     def write(batch: Batch) -> None:
         store.table(AVERAGES).upsert(batch.rows, batch.label)
-        envelope = {"message_id": F.lit(batch.number), "received_at": F.current_timestamp()}
+        envelope = {"message_id": F.col("batch_no"), "received_at": F.current_timestamp()}
         store.topic(AVERAGE_TOPIC).publish(encode_averages(batch.rows).withColumns(envelope), batch.label)
 
     return Output("averages", closed_averages(messages, delay), write)

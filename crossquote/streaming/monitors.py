@@ -91,7 +91,7 @@ def matching_job(
         state = store.dataset(RECENT_TRADES)
         if state.find(batch.label):
             return
-        live = batch.rows
+        live = batch.rows.drop("batch_no")
         if state.commits():
             recent = state.read()
             clock = recent.agg(F.max(instant)).first()[0]

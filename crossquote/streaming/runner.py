@@ -5,6 +5,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossquote.session import cached, overridden
@@ -16,10 +17,9 @@ _POLL_SECONDS = 0.5
 
 @dataclass(frozen=True)
 class Batch:
-    """A non-empty, cached micro-batch. A replay after a failure has the same ``number`` and ``label``."""
+    """A non-empty, cached micro-batch, with its ``batch_no`` as a column. A replay has the same ``label``."""
 
     rows: DataFrame
-    number: int
     label: str
 
 
@@ -62,10 +62,12 @@ def _start(output: Output, store: Store, backlog_only: bool) -> StreamingQuery:
         spark = rows.sparkSession
         # The query id belongs to the checkpoint, so labels from a fresh start never collide with old ones.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # The projection also sheds a stale sort order that batches can carry, on which Spark 4.1's cache fails.
+        numbered = rows.withColumn("batch_no", F.lit(number))
         # Stateful queries switch adaptive execution off, but the batch work that follows them needs it.
-        with overridden(spark, {"spark.sql.adaptive.enabled": "true"}), cached(rows) as (kept, count):
+        with overridden(spark, {"spark.sql.adaptive.enabled": "true"}), cached(numbered) as (kept, count):
             if count:
-                output.write(Batch(kept, number, f"{query_id}-{number}"))
+                output.write(Batch(kept, f"{query_id}-{number}"))
 
     writer = output.rows.writeStream.outputMode(output.mode).foreachBatch(write_batch)
     if backlog_only:
