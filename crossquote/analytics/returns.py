@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crossquote.functions.numbers import correlation, rounded
 from crossquote.functions.times import HOUR, add_minutes, floor_time
 from crossquote.keys import LISTING, PAIR, SPREAD
+from crossquote.operators.correlations import correlation_matrices
 from crossquote.operators.prices import log_returns
-from crossquote.operators.relational import lookup
 from crossquote.session import materialise
 
 
@@ -49,15 +49,4 @@ def lead_lag(prices: DataFrame, max_lag: int = 3, min_samples: int = 10) -> Data
 
 def asset_correlations(pair_prices: DataFrame, min_samples: int = 10) -> DataFrame:
     """Per quote and two bases: the correlation of their returns over the minutes in which both have one."""
-    returns = materialise(_rounded_returns(pair_prices, PAIR))
-    frequent = returns.groupBy(*PAIR).count().where(F.col("count") >= min_samples)
-    returns = lookup(returns, frequent, PAIR, "left_semi")
-    first = returns.withColumnsRenamed({"base": "first_base", "log_return": "first_return"})
-    second = returns.withColumnsRenamed({"base": "second_base", "log_return": "second_return"})
-    return (
-        first.join(second, ["window_start", "quote"])
-        .where(F.col("first_base") < F.col("second_base"))
-        .groupBy("quote", "first_base", "second_base")
-        .agg(F.count("*").alias("sample_count"), correlation("first_return", "second_return").alias("correlation"))
-        .where(F.col("sample_count") >= min_samples)
-    )
+    return correlation_matrices(log_returns(pair_prices, PAIR), "quote", "base", "log_return", min_samples)

@@ -8,10 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-
-
 def has_object_at(document: Column, path: str) -> Column:
     """Whether ``path`` holds an object."""
     return F.try_variant_get(document, path, "struct<>").isNotNull()
@@ -19,12 +15,13 @@ def has_object_at(document: Column, path: str) -> Column:
 
 def text_at(document: Column, path: str = "$") -> Column:
     """The string at ``path``; null if it is missing or of another type."""
-    return F.when(_type_at(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+    # Anything can be read as a string, but only a string can be read as bytes.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The whole number at ``path``; null if it is missing or of another type."""
-    return F.when(_type_at(document, path) == "BIGINT", F.try_variant_get(document, path, "bigint"))
+    return F.when(text_at(document, path).isNull(), F.try_variant_get(document, path, "string").try_cast("bigint"))
 
 
 def list_at(document: Column, path: str = "$") -> Column:

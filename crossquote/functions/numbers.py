@@ -26,8 +26,10 @@ def parse_number(text: Column) -> Column:
 
 
 def rounded(ratio: Column | str) -> Column:
-    """``ratio`` without its floating-point noise."""
-    return F.round(ratio, RATIO_DECIMALS)
+    """``ratio`` without its floating-point noise. Spark's ``round`` would detour through a decimal for every row."""
+    scale = 10.0**RATIO_DECIMALS
+    # Adding zero turns the -0.0 of a tiny negative ratio into 0.0.
+    return F.rint(F.try_multiply(ratio, F.lit(scale))) / scale + 0.0
 
 
 def relative_gap(price: Column | str, against: Column | str) -> Column:

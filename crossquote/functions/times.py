@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crossquote.functions.numbers import parse_number
+
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -15,6 +17,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+MINUTES_PER_DAY = DAY // MINUTE
+
 # Date, space or T, time, optional fraction, optional zone. Spark's own cast accepts far more.
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
 _TIME_TEXT = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?{_ZONE}?\z"
@@ -79,7 +83,7 @@ def from_epoch_millis(millis: Column) -> Column:
 def from_epoch_seconds(text: Column) -> Column:
     """The instant of epoch seconds given as number text, read as a decimal to keep every microsecond."""
     seconds = text.try_cast("decimal(18,6)")
-    in_range = (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
+    in_range = parse_number(text).between(_FIRST_SECOND, _END_SECOND - 1)
     return F.when(in_range, F.timestamp_micros((seconds * micros(SECOND)).cast("long")))
 
 

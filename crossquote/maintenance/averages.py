@@ -52,7 +52,7 @@ def average_changes(store: Store, commit: Commit) -> DataFrame:
         *_KEY, F.col("price").alias("old_price"), F.col("trade_count").alias("old_trades")
     )
     return (
-        table.stored_rows([commit])
+        table.written_by(commit)
         .join(before, _KEY, "left")
         .select(
             *_KEY,

@@ -47,14 +47,14 @@ def upsert_trades(trades: DataFrame, table: KeyedTable, label: str) -> Commit:
 
 def merge_outcomes(table: KeyedTable, delivery: Commit) -> DataFrame:
     """A trades table with the ``outcome`` per key since ``delivery``: ``kept``, ``inserted`` or ``updated``."""
-    rank = F.struct(*table.spec.order)
+    winner = F.max(F.struct(*table.spec.order, "price", "quantity"))
     outcome = (
         F.when(F.max(VERSION) < delivery.version, "kept")
         .when(F.min(VERSION) >= delivery.version, "inserted")
         .otherwise("updated")
     )
-    winner = [F.max_by(name, rank).alias(name) for name in ("trade_id", "price", "quantity")]
-    return table.stored_rows().groupBy(*table.spec.key).agg(*winner, outcome.alias("outcome"))
+    values = [winner[name].alias(name) for name in ("trade_id", "price", "quantity")]
+    return table.stored_rows().groupBy(*table.spec.key).agg(*values, outcome.alias("outcome"))
 
 
 def compact_with_account(table: KeyedTable) -> DataFrame:

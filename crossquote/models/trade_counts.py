@@ -1,62 +1,79 @@
-"""Forecast each pair's number of trades in the next minute from its earlier minutes."""
+"""Forecast each pair's number of trades in the next minute from its earlier minutes.
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+Most minutes of most pairs are silent. Only the others are shuffled, to one group per pair and day,
+and the silent ones are filled in there.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossquote.functions.times import DAY, MINUTE, minute_start, window_number
+from crossquote.functions.times import MINUTE, MINUTES_PER_DAY, minute_start, window_number
 from crossquote.keys import PAIR
 from crossquote.models.training import Timeline, fit_least_squares
 from crossquote.operators.prices import minute_prices
-from crossquote.operators.series import over_nearby_minutes
+from crossquote.operators.relational import lookup
 from crossquote.session import materialise
 
 # Each feature is the mean of ln(1 + trades) over this many preceding minutes.
 SPANS = {"last_minute": 1, "last_5_minutes": 5, "last_20_minutes": 20, "last_2_hours": 120}
 
-_MINUTES_PER_DAY = DAY // MINUTE
+_LOOKBACK = max(SPANS.values())
 
 
-def _with_silent_minutes(counts: DataFrame, timeline: Timeline) -> DataFrame:
-    """Every minute from a pair's first trade to the end of the data, for the pairs that traded before the cutoff."""
-    day = F.col("day_start")
-    days = (
-        counts.groupBy(*PAIR)
-        .agg(F.min(window_number("window_start", MINUTE)).alias("first"))
-        .where(F.col("first") < timeline.cutoff)
-        .select(*PAIR, F.explode(F.sequence("first", F.lit(timeline.last), F.lit(_MINUTES_PER_DAY))).alias("day_start"))
-    )
-    # Each of these few rows becomes a whole day, so they are spread out before that and not after.
-    spread_out = days.repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PAIR, day)
-    minutes = F.explode(F.sequence(day, F.least(day + _MINUTES_PER_DAY - 1, F.lit(timeline.last))))
+def _day_of(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)
+
+
+def _by_day(counts: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per ``day`` of each pair that traded before the cutoff: the counts that it needs, led by a row where they start."""
+    minute, day = F.col("minute"), F.col("day")
+    counts = counts.select(*PAIR, window_number("window_start", MINUTE).alias("minute"), "trade_count")
+    known = counts.groupBy(*PAIR).agg(F.min(minute).alias("minute")).where(minute < timeline.cutoff)
+    starts = known.withColumn("day", F.explode(F.sequence(_day_of(minute), _day_of(F.lit(timeline.last)))))
+    starts = starts.withColumns({"minute": F.greatest(minute, day * MINUTES_PER_DAY - _LOOKBACK), "trade_count": F.lit(0)})
     return (
-        spread_out.withColumn("minute", minutes)
-        .select(minute_start(F.col("minute")).alias("window_start"), *PAIR)
-        .join(counts, ["window_start", *PAIR], "left")
-        .fillna(0, "trade_count")
+        lookup(counts, known, PAIR, "left_semi")
+        .withColumn("day", F.explode(F.sequence(_day_of(minute), _day_of(minute + _LOOKBACK))))
+        .unionByName(starts)
     )
 
 
-def _history(window: WindowSpec) -> dict[str, Column]:
-    """Trailing means as differences of running sums, which cost the same for any span."""
+def _samples(days: DataFrame, first_minute: int, end_minute: int) -> DataFrame:
+    """Each pair's minutes from ``first_minute`` up to ``end_minute``, with their ``level`` and the `SPANS`."""
+    minute, day_start = F.col("minute"), F.col("day") * MINUTES_PER_DAY
+    in_day = Window.partitionBy(*PAIR, "day").orderBy("minute", "trade_count")
 
     def sum_until(rows_back: int) -> Column:
-        return F.zeroifnull(F.sum("level").over(window.rowsBetween(Window.unboundedPreceding, -rows_back)))
+        return F.zeroifnull(F.sum("level").over(in_day.rowsBetween(Window.unboundedPreceding, -rows_back)))
 
-    known_minutes = F.row_number().over(window) - 1
-    return {
+    # Trailing means are differences of running sums, which cost the same for any span.
+    known_minutes = F.row_number().over(in_day) - 1
+    features = {
         name: F.try_divide(sum_until(1) - sum_until(span + 1), F.least(known_minutes, F.lit(span)))
         for name, span in SPANS.items()
     }
+    return (
+        days.where((day_start < end_minute) & (day_start + MINUTES_PER_DAY > first_minute))
+        # A few rows become a whole day, so adaptive execution must not merge partitions for being small.
+        .repartition(int(days.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PAIR, "day")
+        .withColumn("next", F.least(F.lead(minute).over(in_day), day_start + MINUTES_PER_DAY, F.lit(end_minute)))
+        .where(minute < F.col("next"))
+        .select(*PAIR, "day", "trade_count", F.posexplode(F.sequence(minute, F.col("next") - 1)).alias("age", "minute"))
+        .withColumn("trade_count", F.when(F.col("age") == 0, F.col("trade_count")).otherwise(0))
+        .withColumn("level", F.log1p("trade_count"))
+        .withColumns({"window_start": minute_start(minute), **features})
+        .where((minute >= day_start) & (minute >= first_minute))
+        .dropna(subset=list(SPANS))
+    )
 
 
 def forecast_trade_counts(trades: DataFrame) -> DataFrame:
     """Fit one autoregression for all pairs before the cutoff, and forecast each later minute one step ahead."""
     counts = materialise(minute_prices(trades, PAIR).select("window_start", *PAIR, "trade_count"))
     timeline = Timeline.of(counts)
-    levels = _with_silent_minutes(counts, timeline).withColumn("level", F.log1p("trade_count"))
-    samples = materialise(over_nearby_minutes(levels, PAIR, -max(SPANS.values()), _history).dropna(subset=list(SPANS)))
-    model = fit_least_squares(samples.where(timeline.is_training()), list(SPANS), "level")
-    return samples.where(~timeline.is_training()).select(
+    days = materialise(_by_day(counts, timeline))
+    model = fit_least_squares(_samples(days, timeline.first, timeline.cutoff), list(SPANS), "level")
+    return _samples(days, timeline.cutoff, timeline.last + 1).select(
         "window_start",
         *PAIR,
         F.col("trade_count").alias("actual_trades"),

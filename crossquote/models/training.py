@@ -17,8 +17,9 @@ _REGULARISATION = 1e-4
 
 @dataclass(frozen=True)
 class Timeline:
-    """The minute numbers at which training ends (exclusive) and at which the data ends (inclusive)."""
+    """The numbers of the data's first minute, of the first that isn't trained on, and of the last."""
 
+    first: int
     cutoff: int
     last: int
 
@@ -27,7 +28,7 @@ class Timeline:
         """Put the cutoff ``training_share`` of the way from the first ``window_start`` to the last."""
         minute = window_number("window_start", MINUTE)
         first, last = rows.agg(F.min(minute), F.max(minute)).first()
-        return cls(0, 0) if first is None else cls(first + int((last - first) * training_share), last)
+        return cls(0, 0, 0) if first is None else cls(first, first + int((last - first) * training_share), last)
 
     def is_training(self, minutes_ahead: int = 0) -> Column:
         """Whether the minute that lies ``minutes_ahead`` of a row's own is still before the cutoff."""

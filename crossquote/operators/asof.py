@@ -1,4 +1,4 @@
-"""An as-of join whose cost doesn't depend on how densely either side is packed in time."""
+"""An as-of join with one shuffle, whose cost doesn't depend on how densely either side is packed in time."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -9,35 +9,52 @@ from pyspark.sql import functions as F
 from crossquote.functions.times import micros, window_number
 from crossquote.operators.relational import lookup
 
+MAX_SLICE_ROWS = 500_000
+
 
 def asof_join(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, fields: Sequence[str], max_age: timedelta
+    rows: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    fields: Sequence[str],
+    max_age: timedelta,
+    max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Add to each row the struct ``latest``: the last of ``marks`` at or before it, within ``max_age``.
 
     The struct holds ``time`` and ``fields``, and is null without such a mark. Among marks at the
     same time the greatest ``fields`` win.
 
-    Both sides are reduced to their distinct instants and sorted together, one slice of ``max_age``
-    at a time. So a task holds at most one row per microsecond of two slices, even if a third of
-    all rows share a key and a moment.
+    Rows and marks are sorted together, one slice of ``max_age`` at a time. A slice has at most one
+    mark per microsecond, plus the last one of the slice before. If it has over ``max_slice_rows``
+    rows, they are salted into several parts that each get all of its marks.
     """
-    mark = F.struct(time, *fields)
-    own_slice = window_number(time, max_age)
-    offered = marks.select(*keys, time, F.explode(F.array(own_slice, own_slice + 1)).alias("slice"), mark.alias("mark"))
-    asked = rows.select(*keys, time, own_slice.alias("slice")).distinct()
-    instants = offered.groupBy(*keys, time, "slice").agg(F.max("mark").alias("mark"))
-
-    so_far = (
-        Window.partitionBy(*keys, "slice")
-        .orderBy(time, F.col("mark").isNull())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    group = [*keys, "_slice"]
+    asked = rows.withColumn("_slice", window_number(time, max_age))
+    crowded = asked.groupBy(*group).agg(F.ceil(F.count("*") / max_slice_rows).alias("_parts")).where("_parts > 1")
+    offered = _offered(marks, keys, time, fields, max_age)
+
+    is_row, parts = F.col("_mark").isNull(), F.coalesce("_parts", F.lit(1))
+    salts = F.when(is_row, F.array(F.pmod(F.xxhash64(*rows.columns), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
+    so_far = Window.partitionBy(*group, "_salt").orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
     age = F.unix_micros(time) - F.unix_micros(F.col("latest")[time])
-    answers = (
-        instants.unionByName(asked, allowMissingColumns=True)
-        .withColumn("latest", F.last("mark", ignorenulls=True).over(so_far))
-        .where(F.col("mark").isNull() & (age <= micros(max_age)))
-        .select(*keys, time, "latest")
+    return (
+        lookup(asked.unionByName(offered, allowMissingColumns=True), crowded, group, "left")
+        .withColumn("_salt", F.explode(salts))
+        .withColumn("latest", F.last("_mark", ignorenulls=True).over(so_far))
+        .where(is_row)
+        .select(*rows.columns, F.when(age <= micros(max_age), F.col("latest")).alias("latest"))
+    )
+
+
+def _offered(marks: DataFrame, keys: Sequence[str], time: str, fields: Sequence[str], max_age: timedelta) -> DataFrame:
+    """The winning ``_mark`` of each instant for its own slice, and that of each whole slice for the next."""
+    own_slice = window_number(time, max_age)
+    slots = F.stack(F.lit(2), own_slice, time, own_slice + 1, F.lit(None)).alias("_slice", "_instant")
+    return (
+        marks.select(*keys, slots, F.struct(time, *fields).alias("_mark"))
+        .groupBy(*keys, "_slice", "_instant")
+        .agg(F.max("_mark").alias("_mark"))
+        .select(*keys, "_slice", "_mark", F.col("_mark")[time].alias(time))
     )
-    return lookup(rows, answers, [*keys, time], "left")

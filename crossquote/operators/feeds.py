@@ -5,6 +5,8 @@ or might have been a trade gives one, with a ``reject_reason`` if it can't be us
 quantities stay text, exactly as the venue printed them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,10 @@ BROKEN = "broken"
 
 def _with_document(frames: DataFrame) -> DataFrame:
     """Add the parsed payload as ``document``, null unless the payload is exactly one JSON value."""
-    # Spark's parser stops after the first value. Inside an envelope, anything that trails it is noticed.
-    enveloped = F.concat(F.lit('{"frame":'), "payload", F.lit(',"whole":true}'))
-    whole = F.try_variant_get("document", "$.whole", "boolean")
-    parsed = evaluate_once(frames, document=F.try_parse_json(enveloped))
-    return evaluate_once(parsed, document=F.when(whole, F.try_variant_get("document", "$.frame", "variant")))
+    # Spark's parser stops after the first value. Inside a list, anything that trails it is noticed.
+    parsed = evaluate_once(frames, document=list_at(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')))))
+    whole = (F.size("document") == 2) & (text_at(F.get("document", 1)) == "end")
+    return evaluate_once(parsed, document=F.when(whole, F.get("document", 0)))
 
 
 def _kind_in_payload(feed: str) -> Column:
@@ -72,7 +73,9 @@ def _with_split_pair(frames: DataFrame, symbol: Column, venue: str) -> DataFrame
     return split.withColumns({"venue": F.lit(venue), **standard_pair(F.col("tickers"), F.lit(venue))})
 
 
-def _judged(feed: str, trades: DataFrame, time: Column, price: Column, quantity: Column) -> DataFrame:
+def _judged(
+    feed: str, trades: DataFrame, read_time: Callable[[Column], Column], time: Column, price: Column, quantity: Column
+) -> DataFrame:
     """Read the three fields of each candidate trade and bring it into the shape that all feeds share."""
     checks = {
         "broken_payload": F.col("kind") != BROKEN,
@@ -83,7 +86,8 @@ def _judged(feed: str, trades: DataFrame, time: Column, price: Column, quantity:
     }
     part_no = F.col("part_no") if "part_no" in trades.columns else F.lit(0)
     fields = evaluate_once(trades, trade_time=time, price=price, quantity=quantity)
-    return evaluate_once(fields, reject_reason=first_failure(checks)).select(
+    timed = fields.withColumn("trade_time", read_time(F.col("trade_time")))
+    return evaluate_once(timed, reject_reason=first_failure(checks)).select(
         F.lit(feed).alias("feed"),
         "frame_id",
         part_no.alias("part_no"),
@@ -111,7 +115,8 @@ def normalise_binance(frames: DataFrame, catalogue: DataFrame) -> DataFrame:
     return _judged(
         "binance",
         _with_listed_pair(binance_symbols(frames), catalogue),
-        time=from_epoch_millis(integer_at(document, "$.data.T")),
+        from_epoch_millis,
+        time=integer_at(document, "$.data.T"),
         price=text_at(document, "$.data.p"),
         quantity=text_at(document, "$.data.q"),
     )
@@ -128,7 +133,8 @@ def normalise_bitfinex(frames: DataFrame) -> DataFrame:
     return _judged(
         "bitfinex",
         bitfinex_trades(frames).withColumn("payload", F.to_json("trade")),
-        time=from_epoch_millis(F.col("trade.mts")),
+        from_epoch_millis,
+        time=F.col("trade.mts"),
         price=F.col("trade.price").cast("string"),
         quantity=F.abs("trade.amount").cast("string"),
     )
@@ -140,7 +146,8 @@ def normalise_coinbase(frames: DataFrame) -> DataFrame:
     return _judged(
         "coinbase",
         _with_split_pair(_trade_frames("coinbase", frames), text_at(document, "$.product_id"), "coinbase"),
-        time=parse_time(text_at(document, "$.time")),
+        parse_time,
+        time=text_at(document, "$.time"),
         price=text_at(document, "$.price"),
         quantity=text_at(document, "$.size"),
     )
@@ -153,7 +160,8 @@ def normalise_hitbtc(frames: DataFrame, catalogue: DataFrame) -> DataFrame:
     return _judged(
         "hitbtc",
         _unpacked(updates, list_at(F.col("document"), "$.data")),
-        time=parse_time(text_at(element, "$.timestamp")),
+        parse_time,
+        time=text_at(element, "$.timestamp"),
         price=text_at(element, "$.price"),
         quantity=text_at(element, "$.quantity"),
     )
@@ -163,11 +171,11 @@ def normalise_kraken(frames: DataFrame) -> DataFrame:
     """Frames are ``[channel, trades, "trade", pair]`` and trades ``[price, volume, epoch seconds, ...]``."""
     document, element = F.col("document"), F.col("element")
     symbol = text_at(F.try_element_at(list_at(document), F.lit(-1)))
-    seconds = text_at(element, "$[2]")
     return _judged(
         "kraken",
         _unpacked(_with_split_pair(_trade_frames("kraken", frames), symbol, "kraken"), list_at(document, "$[1]")),
-        time=F.when(parse_number(seconds).isNotNull(), from_epoch_seconds(seconds)),
+        from_epoch_seconds,
+        time=text_at(element, "$[2]"),
         price=text_at(element, "$[0]"),
         quantity=text_at(element, "$[1]"),
     )

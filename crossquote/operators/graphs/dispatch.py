@@ -7,7 +7,6 @@ that a long history yields. One task, on the other hand, must never be handed a
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,8 +17,6 @@ from crossquote.session import materialise, materialise_measured
 
 MAX_TASK_EDGES = 500_000
 
-cloudpickle.register_pickle_by_value(kernels)
-
 
 def per_graph(
     edges: DataFrame,

@@ -3,11 +3,15 @@
 This module travels to the executors inside the tasks, so it imports nothing from the package.
 """
 
+import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def keyed(kernel: Callable[[pd.DataFrame], pd.DataFrame], keys: Sequence[str], schema: pa.Schema) -> Callable:

@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from crossquote.functions.numbers import RATIO_DECIMALS
 from crossquote.functions.times import micros, window_number
 from crossquote.keys import LISTING, PAIR
+from crossquote.operators import kernels
 from crossquote.operators.relational import lookup
 from crossquote.session import materialise
 
 MAX_QUIET_CELL = 256
+TILE_SIDE = 500_000
 
 _PROBE = (*LISTING, "trade_time", "price")
 
 
 def dearer_matches(
-    trades: DataFrame, horizon: timedelta, min_ratio: float, max_quiet_cell: int = MAX_QUIET_CELL
+    trades: DataFrame,
+    horizon: timedelta,
+    min_ratio: float,
+    max_quiet_cell: int = MAX_QUIET_CELL,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """One row per trade with a match: its ``match_count`` and their ``best_price``.
 
@@ -47,7 +53,7 @@ def dearer_matches(
     compared = _compared(buys.where(~crowded), sales.where(F.col("crowd") <= max_quiet_cell), horizon)
     if buys.where(crowded).isEmpty():
         return compared
-    counted = _counted(buys.where(crowded), sales.where(F.col("crowd_around") > max_quiet_cell), horizon)
+    counted = _counted(buys.where(crowded), sales.where(F.col("crowd_around") > max_quiet_cell), horizon, tile_side)
     return compared.unionByName(counted)
 
 
@@ -71,13 +77,14 @@ def _surroundings(placed: DataFrame) -> DataFrame:
     )
 
 
+def _buying_cells() -> Column:
+    """Generator: the two cells whose buys a sale can match."""
+    return F.explode(F.array("cell", F.col("cell") - 1))
+
+
 def _compared(buys: DataFrame, sales: DataFrame, horizon: timedelta) -> DataFrame:
     """Join each buy to the sales of two quiet cells."""
-    offers = sales.select(
-        *PAIR,
-        F.explode(F.array("cell", F.col("cell") - 1)).alias("cell"),
-        F.struct("venue", "trade_time", "price").alias("sale"),
-    )
+    offers = sales.select(*PAIR, _buying_cells().alias("cell"), F.struct("venue", "trade_time", "price").alias("sale"))
     delay = F.unix_micros("sale.trade_time") - F.unix_micros("trade_time")
     return (
         buys.join(offers, [*PAIR, "cell"])
@@ -88,49 +95,34 @@ def _compared(buys: DataFrame, sales: DataFrame, horizon: timedelta) -> DataFram
     )
 
 
-def _span_at(instant: Column) -> Column:
-    return F.call_function("shiftright", instant, F.col("level"))
-
-
-def _counted(buys: DataFrame, sales: DataFrame, horizon: timedelta) -> DataFrame:
-    """Count matches without pairing trades.
+def _counted(buys: DataFrame, sales: DataFrame, horizon: timedelta, tile_side: int) -> DataFrame:
+    """Count the matches of crowded cells tile by tile, without pairing trades.
 
-    A buy's horizon is tiled exactly by aligned spans of 2**level microseconds, at most two per
-    level, and a sale lies in one span per level. Time no longer matters within a span: sorted by
-    falling price, a buy matches the sales that precede it, less those of its own venue.
+    Copies of a sale become one row. A cell's buys and its sales are each dealt into parts of about
+    ``tile_side`` rows, and a tile is one part of either, so no task gets a whole cell of unknown size.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit((micros(horizon) + 1).bit_length() - 1))).alias("level")
-    instant = F.unix_micros("trade_time")
-    first, end = -_span_at(-instant), _span_at(instant + micros(horizon) + 1)
-    tiles = F.array_compact(F.array(F.when(first % 2 != 0, first), F.when(end % 2 != 0, end - 1)))
-    probes = (
-        buys.select(*_PROBE, F.col("wanted").alias("rank"))
-        .distinct()
-        .select("*", level)
-        .where(first < end)
-        .withColumn("span", F.explode(tiles))
-    )
-    offers = (
-        sales.select("*", level)
-        .groupBy(*LISTING, "level", _span_at(instant).alias("span"), F.col("price").alias("rank"))
-        .agg(F.count("*").alias("sales"))
+    cell = [*PAIR, "cell"]
+    offers = sales.groupBy(*_PROBE, "cell").agg(F.count("*").alias("copies")).withColumn("cell", _buying_cells())
+    rows = materialise(buys.select("trade_id", *_PROBE, "cell", "wanted").unionByName(offers, allowMissingColumns=True))
+    grids = rows.groupBy(*cell).agg(
+        F.ceil(F.count("wanted") / tile_side).alias("buy_parts"),
+        F.ceil(F.count("copies") / tile_side).alias("sale_parts"),
     )
 
-    def preceding(aggregate: Column, *within: str) -> Column:
-        span = Window.partitionBy(*PAIR, "level", "span", *within).orderBy(F.desc("rank"), F.desc_nulls_last("sales"))
-        return aggregate.over(span.rowsBetween(Window.unboundedPreceding, 0))
-
-    is_sale, rank, top_venue = F.col("sales").isNotNull(), F.col("rank"), F.col("top_venue")
-    sold = F.sum(F.coalesce("sales", F.lit(0)))
-    top_price = preceding(F.max(F.when(is_sale, rank)))
-    runner_up_price = preceding(F.max(F.when(is_sale & (F.col("venue") != top_venue), rank)))
-    totals = (
-        offers.unionByName(probes, allowMissingColumns=True)
-        .withColumn("top_venue", preceding(F.first(F.when(is_sale, F.col("venue")), ignorenulls=True)))
-        .withColumn("best", F.when(F.col("venue") != top_venue, top_price).otherwise(runner_up_price))
-        .withColumn("found", preceding(sold) - preceding(sold, "venue"))
-        .where(~is_sale & (F.col("found") > 0))
-        .groupBy(*_PROBE)
-        .agg(F.sum("found").alias("match_count"), F.max("best").alias("best_price"))
+    def parts(count: str, is_dealt: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("trade_id", *_PROBE), count))
+        return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    tiles = (
+        lookup(rows, grids.where("buy_parts > 0 AND sale_parts > 0"), cell)
+        .withColumn("buy_part", parts("buy_parts", F.col("copies").isNull()))
+        .withColumn("sale_part", parts("sale_parts", F.col("copies").isNotNull()))
+        .select(*rows.columns, "buy_part", "sale_part", F.unix_micros("trade_time").alias("instant"))
+    )
+    schema, horizon_micros = f"{tiles.schema.toDDL()}, match_count bigint, best_price double", micros(horizon)
+    return (
+        tiles.groupBy(*cell, "buy_part", "sale_part")
+        .applyInArrow(lambda tile: kernels.count_matches(tile, horizon_micros), schema)
+        .groupBy("trade_id", *_PROBE)
+        .agg(F.sum("match_count").alias("match_count"), F.max("best_price").alias("best_price"))
     )
-    return lookup(buys.select("trade_id", *_PROBE), totals, _PROBE)

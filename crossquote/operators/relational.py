@@ -35,8 +35,12 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``. A hot key shrinks to one row per task before the shuffle."""
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    winners = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in key]
+    values = [*order, *[name for name in rows.columns if name not in (*key, *order)]]
+    if len(order) == 1:
+        # Without a struct, numbers are aggregated by hashing instead of sorting.
+        winners = [F.max_by(name, order[0]).alias(name) for name in values]
+    else:
+        winners = [F.max(F.struct(*values))[name].alias(name) for name in values]
     return rows.groupBy(*key).agg(*winners).select(*rows.columns)
 
 

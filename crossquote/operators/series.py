@@ -11,11 +11,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crossquote.functions.times import DAY, MINUTE, add_minutes, window_number
+from crossquote.functions.times import DAY, MINUTE, MINUTES_PER_DAY, add_minutes, window_number
 from crossquote.session import materialise
 
-_MINUTES_PER_DAY = DAY // MINUTE
-
 # 2 to the power of minus this is zero in a double.
 _UNDERFLOW_EXPONENT = 1075
 
@@ -99,10 +97,10 @@ def with_fading_mean(rows: DataFrame, keys: Sequence[str], name: str, value: str
     two running sums. Weights restart each midnight so that they fit a double, and each day's sums
     are handed to all the later days on which they haven't yet faded to zero.
     """
-    halvings_per_day = _MINUTES_PER_DAY / half_life
-    if not 0 < halvings_per_day <= _MINUTES_PER_DAY:
+    halvings_per_day = MINUTES_PER_DAY / half_life
+    if not 0 < halvings_per_day <= MINUTES_PER_DAY:
         raise ValueError("The half-life must be at least one minute.")
-    from_noon = F.col("_minute") - F.col("_day") * _MINUTES_PER_DAY - _MINUTES_PER_DAY // 2
+    from_noon = F.col("_minute") - F.col("_day") * MINUTES_PER_DAY - MINUTES_PER_DAY // 2
     weight = F.pow(2.0, from_noon / half_life)
     weighted = materialise(_with_calendar(rows).withColumns({"_weight": weight, "_weighted": weight * F.col(value)}))
 
@@ -139,7 +137,7 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], value: Column) -> Dat
         .withColumn("_end", window_number("first_minute", MINUTE) + F.col("length"))
     )
     end = F.col("_end")
-    touches_midnight = (end % _MINUTES_PER_DAY == 0) | ((end - F.col("length")) % _MINUTES_PER_DAY == 0)
+    touches_midnight = (end % MINUTES_PER_DAY == 0) | ((end - F.col("length")) % MINUTES_PER_DAY == 0)
     joinable = Window.partitionBy(*keys, "_alone").orderBy("_end")
     return (
         pieces.withColumn("_alone", F.when(~touches_midnight, end))

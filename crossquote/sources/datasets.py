@@ -2,13 +2,14 @@
 
 Each write goes to a hidden folder and is then renamed to ``commit=<version>.<kind>.<label>``, so a
 reader sees all of it or nothing. A write under a label that is already there is skipped, which
-makes a replayed micro-batch or delivery harmless. Nothing is ever overwritten or deleted: a
-snapshot only hides what came before it, and `Dataset.superseded` lists the hidden folders.
+makes a replayed micro-batch or delivery harmless. Nothing is ever overwritten or deleted: newer
+commits only hide older ones, and `Dataset.superseded` lists the hidden folders.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,47 +23,88 @@ VERSION = "version"
 _PREFIX = "commit="
 
 
+class Kind(IntEnum):
+    """What a commit hides of those before it."""
+
+    # Nothing.
+    DELTA = 0
+    # All deltas, and what other commits hold of the partitions that it rewrote.
+    COMPACTION = 1
+    # Everything.
+    SNAPSHOT = 2
+
+
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One finished write. A snapshot stands in for all other commits up to its version."""
+    """One finished write."""
 
     version: int
-    is_snapshot: bool
+    kind: Kind
     label: str
 
     @property
     def folder_name(self) -> str:
         """Name of the folder that holds the commit's files."""
-        return f"{_PREFIX}{self.version:010d}.{'snapshot' if self.is_snapshot else 'delta'}.{self.label}"
+        return f"{_PREFIX}{self.version:010d}.{self.kind.name.lower()}.{self.label}"
 
     @classmethod
     def from_folder_name(cls, name: str) -> "Commit":
         """The inverse of `folder_name`."""
         version, kind, label = name.removeprefix(_PREFIX).split(".", 2)
-        return cls(int(version), kind == "snapshot", label)
+        return cls(int(version), Kind[kind.upper()], label)
+
+
+# The commits to read, by the name of a partition's folder. A dataset without partitions has the one name "".
+Partitions = Mapping[str, Sequence[Commit]]
 
 
 class Dataset:
-    """A folder of commits with a fixed schema, optionally partitioned inside each commit."""
+    """A folder of commits with a fixed schema, optionally partitioned by one column inside each commit."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._partition_by = list(partition_by)
+        self._partition_by = [partition_by] if partition_by else []
         self._location = Location(spark, path)
 
+    def append(self, rows: DataFrame, label: str) -> Commit:
+        """Add ``rows``, unless ``label`` was written before."""
+        return self.find(label) or self._write(rows, Kind.DELTA, label)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
+        """Make ``rows`` the whole content, unless ``label`` was written before."""
+        return (label and self.find(label)) or self._write(rows, Kind.SNAPSHOT, label or uuid.uuid4().hex)
+
+    def compact(self, rows: DataFrame, through: int) -> Commit:
+        """Put ``rows`` in place of all partitions that have a delta up to version ``through``."""
+        return self._write(rows, Kind.COMPACTION, uuid.uuid4().hex, through)
+
+    def read(self) -> DataFrame:
+        """The current content."""
+        return self.scan(self.partitions()).drop(VERSION)
+
+    def read_commit(self, commit: Commit) -> DataFrame:
+        """The rows that one write added."""
+        return self.scan(dict.fromkeys(self._partitions_of(commit), [commit])).drop(VERSION)
+
+    def stream(self) -> DataFrame:
+        """Everything appended so far and from now on, as a stream."""
+        self._location.create_folder()
+        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+
+    def scan(self, partitions: Partitions) -> DataFrame:
+        """The rows of ``partitions``, each with the ``version`` that wrote it. No other folder is even listed."""
+        if not partitions:
+            return self._conformed(self.spark.range(0).drop("id")).withColumn(VERSION, F.lit(0).cast("long"))
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*self._folders(partitions))
+        return rows.select(*self.schema.names, F.substring_index("commit", ".", 1).cast("long").alias(VERSION))
+
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         names = self._location.child_names()
         return sorted(Commit.from_folder_name(name) for name in names if name.startswith(_PREFIX))
 
-    def live_commits(self, as_of: int | None = None) -> list[Commit]:
-        """The commits that make up the content now, or at version ``as_of``."""
-        commits = [commit for commit in self.commits() if as_of is None or commit.version <= as_of]
-        newest_snapshot = max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[newest_snapshot:]
-
     def version(self) -> int:
         """The newest version; zero before the first write."""
         return max((commit.version for commit in self.commits()), default=0)
@@ -71,52 +113,48 @@ class Dataset:
         """The commit written under ``label``, if there is one."""
         return next((commit for commit in self.commits() if commit.label == quote(label, safe="")), None)
 
-    def superseded(self) -> list[str]:
-        """Folders whose files new readers no longer need. Keep the folders: their names record the labels."""
-        commits = self.commits()
-        live = set(self.live_commits())
-        return [f"{self.path}/{commit.folder_name}" for commit in commits if commit not in live]
-
-    def append(self, rows: DataFrame, label: str) -> Commit:
-        """Add ``rows``, unless ``label`` was written before."""
-        return self._write(rows, label, is_snapshot=False)
-
-    def replace(self, rows: DataFrame, label: str | None = None, through: int | None = None) -> Commit:
-        """Make ``rows`` the whole content, or the content up to version ``through``."""
-        return self._write(rows, label or uuid.uuid4().hex, is_snapshot=True, version=through)
+    def partitions(self, as_of: int | None = None) -> Partitions:
+        """What makes up the content now, or at version ``as_of``."""
+        live: dict[str, list[Commit]] = {}
+        compacted: set[str] = set()
+        for commit in reversed(self.commits()):
+            if (as_of is not None and commit.version > as_of) or (compacted and commit.kind is Kind.DELTA):
+                continue
+            names = set(self._partitions_of(commit)) - compacted
+            for name in names:
+                live.setdefault(name, []).append(commit)
+            if commit.kind is Kind.SNAPSHOT:
+                break
+            if commit.kind is Kind.COMPACTION:
+                compacted |= names
+        return live
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self.read_commits(self.live_commits()).drop(VERSION)
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention job to remove."""
+        written = [self._folders(dict.fromkeys(self._partitions_of(commit), [commit])) for commit in self.commits()]
+        return sorted(set().union(*written) - set(self._folders(self.partitions())))
 
-    def stream(self) -> DataFrame:
-        """Everything appended so far and from now on, as a stream."""
-        self._location.create_folder()
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+    def _partitions_of(self, commit: Commit) -> list[str]:
+        if not self._partition_by:
+            return [""]
+        return [name for name in self._location.child_names(commit.folder_name) if "=" in name]
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of ``commits``, each with the ``version`` that wrote it."""
-        if not commits:
-            return self._conformed(self.spark.range(0).drop("id")).withColumn(VERSION, F.lit(0).cast("long"))
-        folders = [f"{self.path}/{commit.folder_name}" for commit in commits]
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*self.schema.names, F.substring_index("commit", ".", 1).cast("long").alias(VERSION))
+    def _folders(self, partitions: Partitions) -> list[str]:
+        return [f"{self.path}/{commit.folder_name}/{name}" for name in partitions for commit in partitions[name]]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` in this dataset's schema: other columns are left out and absent ones are null."""
-        present = set(rows.columns)
-        return rows.select(
+        sources = {name: f"`{name}`" for name in rows.columns}
+        return rows.selectExpr(
             *[
-                (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
+                f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
                 for field in self.schema
             ]
         )
 
-    def _write(self, rows: DataFrame, label: str, is_snapshot: bool, version: int | None = None) -> Commit:
-        if existing := self.find(label):
-            return existing
+    def _write(self, rows: DataFrame, kind: Kind, label: str, version: int | None = None) -> Commit:
         staging = f"_staging-{uuid.uuid4().hex}"
         self._conformed(rows).write.partitionBy(self._partition_by).parquet(f"{self.path}/{staging}")
-        commit = Commit(version or self.version() + 1, is_snapshot, quote(label, safe=""))
+        commit = Commit(version or self.version() + 1, kind, quote(label, safe=""))
         self._location.rename_child(staging, commit.folder_name)
         return commit

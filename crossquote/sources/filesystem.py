@@ -27,11 +27,12 @@ class Location:
         facts = (status.getPath().toString(), status.getModificationTime(), summary.getFileCount(), summary.getLength())
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:20]
 
-    def child_names(self) -> list[str]:
-        """Names of the folder's entries; none if the folder doesn't exist."""
-        if not self.is_folder():
+    def child_names(self, subfolder: str = ".") -> list[str]:
+        """Names of the entries of the folder, or of a ``subfolder`` of it; none if it doesn't exist."""
+        folder = self._new_path(self._path, subfolder)
+        if not self._system.isDirectory(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        return [status.getPath().getName() for status in self._system.listStatus(folder)]
 
     def rename_child(self, old_name: str, new_name: str) -> None:
         """Rename an entry of the folder, refusing to land on an existing one."""

@@ -14,7 +14,7 @@ class DatasetSpec:
 
     name: str
     schema: str
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
 
 
 TRADE_TOPIC = "all"
@@ -29,6 +29,7 @@ TRADES = TableSpec(
     key=(*PAIR, "trade_time", "venue"),
     time="trade_time",
     order=("trade_id", "part_no"),
+    fed_in_time_order=True,
 )
 # Trades that arrive as deliveries: a later delivery wins whatever its ids are.
 DELIVERED_TRADES = replace(TRADES, name="delivered_trades", order=(VERSION, "trade_id"))
@@ -93,16 +94,35 @@ MATCHES = TableSpec(
     time="trade_time",
 )
 
+TABLES = {
+    spec.name: spec
+    for spec in (
+        TRADES,
+        DELIVERED_TRADES,
+        AVERAGES,
+        DIFFS,
+        SPREADS,
+        DEVIATIONS,
+        CATALOGUE,
+        BREADTH_SKETCHES,
+        SLIDING_VWAPS,
+        PRICE_BOARD,
+        BURSTS,
+        ALERTS,
+        MATCHES,
+    )
+}
+
 UNIQUE_TRADES = DatasetSpec("datasets/unique_trades", TRADE_COLUMNS)
 
 # These two hold accepted and quarantined rows in separate partitions, so that one pass writes both.
 DECODED_MESSAGES = DatasetSpec(
     "datasets/decoded_messages",
     f"message_id bigint, {TRADE_COLUMNS}, reject_reason string, msg_key binary, msg_value binary, status string",
-    partition_by=("status",),
+    partition_by="status",
 )
 JUDGED_TRADES = DatasetSpec(
-    "datasets/judged_trades", f"{ARCHIVE_SCHEMA}, verdict string, status string", partition_by=("status",)
+    "datasets/judged_trades", f"{ARCHIVE_SCHEMA}, verdict string, status string", partition_by="status"
 )
 
 # What a streaming job hands from one micro-batch to the next.

@@ -1,23 +1,29 @@
 """The store: one root folder for a deployment's tables, topics, quarantines and streaming progress."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from crossquote.session import scratch_folder
 from crossquote.sources.datasets import Dataset
 from crossquote.sources.layout import DatasetSpec
+from crossquote.sources.mirror import MIRRORED_COLUMNS, Mirror
 from crossquote.sources.tables import KeyedTable, TableSpec
 from crossquote.sources.topics import FolderTopic, KafkaTopic
 
 
 @dataclass(frozen=True)
 class Store:
-    """Hands out a deployment's outputs. Topics are on Kafka if ``kafka_servers`` is given."""
+    """Hands out a deployment's outputs.
+
+    Topics are on Kafka if ``kafka_servers`` is given. A ``mirror`` also gets the trades, averages and diffs.
+    """
 
     spark: SparkSession
     root: str
     kafka_servers: str | None = None
+    mirror: Mirror | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Store":
@@ -26,7 +32,8 @@ class Store:
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """The keyed table of that shape."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{spec.name}", spec)
+        forward = partial(self.mirror.write, spec.name) if self.mirror and spec.name in MIRRORED_COLUMNS else None
+        return KeyedTable(self.spark, f"{self.root}/tables/{spec.name}", spec, forward)
 
     def dataset(self, spec: DatasetSpec) -> Dataset:
         """The dataset of that shape."""

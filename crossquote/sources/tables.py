@@ -1,15 +1,14 @@
 """Keyed tables on plain Parquet: upserts are appended, and reads keep each key's winning row."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crossquote.functions.times import utc_day
 from crossquote.operators.relational import latest_by_key
-from crossquote.sources.datasets import VERSION, Commit, Dataset
+from crossquote.sources.datasets import VERSION, Commit, Dataset, Kind, Partitions
 
 _DAY = "day"
 
@@ -21,6 +20,9 @@ class TableSpec:
     Files are sorted by ``key`` and, if ``time`` names a key column, partitioned by its UTC day.
     Of the rows written for one key, the greatest by ``order`` wins. By default that is the one
     written last, and a single write must then hold each key only once.
+
+    ``fed_in_time_order`` says that upserts come straight from a topic or an archive. Each task then
+    holds a day or two, and writes its rows without a shuffle.
     """
 
     name: str
@@ -28,60 +30,86 @@ class TableSpec:
     key: tuple[str, ...]
     time: str | None = None
     order: tuple[str, ...] = (VERSION,)
+    fed_in_time_order: bool = False
 
 
 class KeyedTable:
-    """One row per key. One job may write at a time; `compact` may run beside it."""
+    """One row per key. One job may write at a time; `compact` may run beside it.
+
+    ``forward``, if given, is also handed the rows of every upsert and replacement, one per key.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, forward: Callable[[DataFrame], None] | None = None
+    ):
         self.spec = spec
-        self._partition_by = [_DAY] if spec.time else []
-        schema = f"{spec.schema}, {_DAY} date" if spec.time else spec.schema
-        self.dataset = Dataset(spark, path, schema, self._partition_by)
+        self._forward = forward
+        if spec.time:
+            self.dataset = Dataset(spark, path, f"{spec.schema}, {_DAY} date", partition_by=_DAY)
+        else:
+            self.dataset = Dataset(spark, path, spec.schema)
 
     def upsert(self, rows: DataFrame, label: str) -> Commit:
         """Insert or update ``rows`` without reading the table. Repeating a ``label`` changes nothing."""
-        return self.dataset.append(self._laid_out(rows), label)
+        laid_out = self._laid_out(rows, rebalance=not self.spec.fed_in_time_order)
+        return self._forwarded(self.dataset.append(laid_out, label))
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make ``rows``, one per key, the whole table."""
-        return self.dataset.replace(self._laid_out(rows))
+        return self._forwarded(self.dataset.replace(self._laid_out(rows)))
 
     def compact(self) -> None:
-        """Rewrite the table with one row per key, after which reads need no shuffle.
+        """Rewrite the days that had upserts since the last compaction, with one row per key.
 
         The old files stay in force until the new ones are complete, and upserts that land
         meanwhile stay on top of the result.
         """
-        commits = self.dataset.live_commits()
-        if commits and not commits[-1].is_snapshot:
-            winners = self._winners(commits, self._stored(commits))
-            self.dataset.replace(self._laid_out(winners), through=commits[-1].version)
+        partitions = self.dataset.partitions()
+        touched = {name: commits for name, commits in partitions.items() if max(commits).kind is Kind.DELTA}
+        if touched:
+            newest = max(commit.version for commits in touched.values() for commit in commits)
+            self.dataset.compact(self._laid_out(self._winners(touched)), through=newest)
 
     def read(self, days: Collection[date] | None = None, as_of: int | None = None) -> DataFrame:
         """The table, or the given UTC days of it, now or at version ``as_of``.
 
-        Filters on key columns reach the Parquet scan.
+        Only days that may hold a key twice are shuffled. Filters on key columns reach the Parquet scan.
         """
-        commits = self.dataset.live_commits(as_of)
-        return self._winners(commits, self._stored(commits, days))
-
-    def stored_rows(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        partitions = self.dataset.partitions(as_of)
+        if days is not None:
+            partitions = {name: partitions[name] for name in partitions.keys() & {f"{_DAY}={day}" for day in days}}
+        contested = {name: commits for name, commits in partitions.items() if self._may_repeat_keys(commits)}
+        settled = {name: commits for name, commits in partitions.items() if name not in contested}
+        if contested and not settled:
+            return self._winners(contested)
+        rows = self.dataset.scan(settled).drop(_DAY, VERSION)
+        return rows.unionByName(self._winners(contested)) if contested else rows
+
+    def stored_rows(self) -> DataFrame:
         """Every row on file with its ``version``, including those that lose to a later one."""
-        return self._stored(self.dataset.live_commits() if commits is None else commits)
+        return self.dataset.scan(self.dataset.partitions()).drop(_DAY)
 
-    def _stored(self, commits: Sequence[Commit], days: Collection[date] | None = None) -> DataFrame:
-        rows = self.dataset.read_commits(commits)
-        if days is not None:
-            rows = rows.where(F.col(_DAY).isin(list(days)))
-        return rows.drop(_DAY)
+    def written_by(self, commit: Commit) -> DataFrame:
+        """The rows of one write."""
+        return self.dataset.read_commit(commit).drop(_DAY)
+
+    def _may_repeat_keys(self, commits: Sequence[Commit]) -> bool:
+        return len(commits) > 1 or (commits[0].kind is Kind.DELTA and self.spec.order != (VERSION,))
+
+    def _winners(self, partitions: Partitions) -> DataFrame:
+        return latest_by_key(self.dataset.scan(partitions).drop(_DAY), self.spec.key, self.spec.order).drop(VERSION)
 
-    def _winners(self, commits: Sequence[Commit], rows: DataFrame) -> DataFrame:
-        already_unique = len(commits) == 1 and (commits[0].is_snapshot or self.spec.order == (VERSION,))
-        return (rows if already_unique else latest_by_key(rows, self.spec.key, self.spec.order)).drop(VERSION)
+    def _forwarded(self, commit: Commit) -> Commit:
+        if self._forward:
+            rows, order = self.written_by(commit), [name for name in self.spec.order if name != VERSION]
+            self._forward(latest_by_key(rows, self.spec.key, order) if order else rows)
+        return commit
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows into evenly sized, sorted files: rebalancing splits a busy day and merges quiet ones."""
-        if self.spec.time:
+    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Arrange rows into sorted files. Rebalancing evens them out: it splits a busy day and merges quiet ones."""
+        partition = [_DAY] if self.spec.time else []
+        if partition:
             rows = rows.withColumn(_DAY, utc_day(self.spec.time))
-        return rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self.spec.key)
+        if rebalance:
+            rows = rows.hint("rebalance", *partition)
+        return rows.sortWithinPartitions(*partition, *self.spec.key)

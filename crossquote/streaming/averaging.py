@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.functions.numbers import PRICE_TOLERANCE
-from crossquote.functions.times import MINUTE, interval
+from crossquote.functions.numbers import PRICE_TOLERANCE, varies
+from crossquote.functions.times import HOUR, MINUTE, interval
 from crossquote.keys import LISTING, TRADE
 from crossquote.maintenance.averages import revise_averages
 from crossquote.operators.messages import decode_trades, encode_averages, without_accepted_bytes
@@ -16,7 +16,7 @@ from crossquote.operators.spreads import price_diffs
 from crossquote.operators.trades import at_table_precision
 from crossquote.sources.layout import AVERAGE_TOPIC, AVERAGES, BAD_TRADE_MESSAGES, DIFFS, TRADES, UNIQUE_TRADES
 from crossquote.sources.store import Store
-from crossquote.streaming.runner import Batch, Output
+from crossquote.streaming.runner import Batch, Output, append_to
 
 # How long after its end a window still accepts rows.
 ALLOWED_DELAY = MINUTE
@@ -84,15 +84,18 @@ def revising_job(messages: DataFrame, store: Store) -> list[Output]:
     return [Output("revised_averages", trades, lambda batch: revise_averages(batch.rows, store, batch.label))]
 
 
-def deduplicating_job(messages: DataFrame, store: Store, memory: timedelta = timedelta(hours=1)) -> list[Output]:
-    """Pass on each distinct trade when first seen. Trades ``memory`` older than the newest are forgotten and refused."""
-    # State is compared by its bytes, where -0.0 differs from 0.0; adding zero makes them the same.
-    numbers = {name: F.col(name) + 0.0 for name in ("price", "quantity")}
+def deduplicating_job(messages: DataFrame, store: Store, memory: timedelta = HOUR) -> list[Output]:
+    """Pass on each distinct trade when first seen. Trades ``memory`` older than the newest are forgotten and refused.
+
+    ``dropDuplicates`` would shuffle every copy of a trade to one task, whereas an aggregation merges
+    them beforehand. It reports a trade in each batch that holds it; it is new if that is its only batch.
+    """
     unique = (
         accepted(decode_trades(messages))
-        .select(*TRADE)
-        .withColumns(numbers)
+        .select(*TRADE, F.current_timestamp().alias("batch_time"))
         .withWatermark("trade_time", interval(memory))
-        .dropDuplicates(list(TRADE))
+        .groupBy(*TRADE)
+        .agg(varies("batch_time").alias("seen_before"))
+        .where(~F.col("seen_before"))
     )
-    return [Output("unique_trades", unique, lambda batch: store.dataset(UNIQUE_TRADES).append(batch.rows, batch.label))]
+    return [Output("unique_trades", unique, append_to(store.dataset(UNIQUE_TRADES)), mode="update")]

@@ -1,5 +1,6 @@
 """Start a job's outputs with durable progress, and report the failure of any of them."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossquote.session import cached, overridden
+from crossquote.sources.datasets import Dataset
 from crossquote.sources.store import Store
 from crossquote.sources.tables import KeyedTable
 
 _POLL_SECONDS = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,6 +43,11 @@ def upsert_into(table: KeyedTable) -> Callable[[Batch], object]:
     return lambda batch: table.upsert(batch.rows, batch.label)
 
 
+def append_to(dataset: Dataset) -> Callable[[Batch], object]:
+    """The ``write`` of an output that only fills ``dataset``."""
+    return lambda batch: dataset.append(batch.rows, batch.label)
+
+
 @contextmanager
 def running(outputs: Sequence[Output], store: Store, backlog_only: bool = False) -> Iterator[list[StreamingQuery]]:
     """Start all ``outputs`` from their saved progress, and stop them on leaving the ``with`` block."""
@@ -68,6 +77,7 @@ def _start(output: Output, store: Store, backlog_only: bool) -> StreamingQuery:
         with overridden(spark, {"spark.sql.adaptive.enabled": "true"}), cached(numbered) as (kept, count):
             if count:
                 output.write(Batch(kept, f"{query_id}-{number}"))
+                _log.info("Output %s wrote batch %d with %d rows.", output.name, number, count)
 
     writer = output.rows.writeStream.outputMode(output.mode).foreachBatch(write_batch)
     if backlog_only:

@@ -14,7 +14,7 @@ from crossquote.operators.spreads import on_venues, price_diffs
 from crossquote.sources.layout import ALERTS, BAD_AVERAGE_MESSAGES, DIFFS, OPEN_ALERTS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
-from crossquote.streaming.runner import Batch, Output
+from crossquote.streaming.runner import Batch, Output, append_to
 
 
 def closed_prices(messages: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
@@ -45,12 +45,9 @@ def spread_job(
         # Venues are filtered only here, because the messages of any venue move the clock on.
         store.table(DIFFS).upsert(price_diffs(on_venues(batch.rows, venues), tolerance), batch.label)
 
-    def quarantine(batch: Batch) -> None:
-        store.dataset(BAD_AVERAGE_MESSAGES).append(batch.rows, batch.label)
-
     return [
         Output("diffs", closed_prices(messages, delay), write_diffs),
-        Output("bad_averages", rejected(decode_averages(messages)), quarantine),
+        Output("bad_averages", rejected(decode_averages(messages)), append_to(store.dataset(BAD_AVERAGE_MESSAGES))),
     ]
 
 
@@ -71,7 +68,7 @@ def alert_job(
         if open_alerts.find(batch.label):
             return
         alerts = advance_alerts(minute_edges(batch.rows), open_alerts.read(), open_at, clear_below)
-        written = table.stored_rows([table.upsert(alerts, batch.label)])
+        written = table.written_by(table.upsert(alerts, batch.label))
         open_alerts.replace(written.where(F.col("cleared_at").isNull()), batch.label)
 
     return [Output("alerts", closed_prices(messages, delay), write)]
