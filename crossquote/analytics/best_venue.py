@@ -7,7 +7,7 @@ from crossquote.functions.numbers import PRICE_TOLERANCE, relative_gap
 from crossquote.functions.times import MINUTE, floor_time, utc_day
 from crossquote.keys import LISTING, PAIR
 from crossquote.operators.relational import lookup
-from crossquote.operators.spreads import across_venues
+from crossquote.operators.spreads import across_venues, side_by_side
 
 
 def _contested(prices: DataFrame) -> DataFrame:
@@ -68,3 +68,29 @@ def forgone_savings(trades: DataFrame, prices: DataFrame) -> DataFrame:
             F.sum(F.when(overpaid, (price - rival) * quantity).otherwise(0.0)).alias("savings"),
         )
     )
+
+
+def arbitrage_profits(prices: DataFrame, fee: float) -> DataFrame:
+    """Per day, pair and direction between two venues: what buying on one and selling on the other could have earned.
+
+    Both legs pay ``fee`` as a fraction of their turnover, and move at most what the quieter venue
+    traded in that minute. ``profit`` is in quote units.
+    """
+    low, high = (
+        F.struct(*[F.col(f"{side}_{name}").alias(name) for name in ("price", "venue")]) for side in ("low", "high")
+    )
+    buy, sell, size = F.least(low, high), F.greatest(low, high), F.least("low_volume", "high_volume")
+    cost, proceeds = buy["price"] * (1 + fee), sell["price"] * (1 - fee)
+    direction = [buy["venue"].alias("buy_venue"), sell["venue"].alias("sell_venue")]
+    return (
+        side_by_side(prices, ("window_start", *PAIR), ("price", "volume"))
+        .withColumn("margin", relative_gap(proceeds, cost))
+        .where(F.col("margin") > 0)
+        .groupBy(utc_day("window_start").alias("trade_day"), *PAIR, *direction)
+        .agg(
+            F.count("*").alias("profitable_minutes"),
+            F.sum(size).alias("volume"),
+            F.sum(size * (proceeds - cost)).alias("profit"),
+            F.max("margin").alias("best_margin"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossquote.functions.times import MINUTE, add_minutes, floor_time
@@ -23,6 +23,15 @@ def pair_options(lines: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
+def _is_pair(pair: tuple[str, str]) -> Column:
+    return (F.col("base") == pair[0]) & (F.col("quote") == pair[1])
+
+
+def pair_history(rows: DataFrame, pair: tuple[str, str], time: str = "window_start") -> DataFrame:
+    """One pair's rows of a stored table, such as its averages or its diffs, newest first."""
+    return rows.where(_is_pair(pair)).drop(*PAIR).orderBy(F.desc(time))
+
+
 def chart_series(
     averages: DataFrame,
     diffs: DataFrame,
@@ -32,7 +41,7 @@ def chart_series(
     display_offset: timedelta = timedelta(0),
 ) -> DataFrame:
     """One pair's chart from the two stored tables: a series per other venue, numbered from the newest point."""
-    of_pair = (F.col("base") == pair[0]) & (F.col("quote") == pair[1])
+    of_pair = _is_pair(pair)
     own_prices = averages.where(of_pair & (F.col("venue") == selected) & (F.col("price") != 0))
     selected_is_low = F.col("low_venue") == selected
     differences = diffs.where(of_pair & (selected_is_low | (F.col("high_venue") == selected))).select(

@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossquote.functions.numbers import is_finite
-from crossquote.functions.times import HOUR, MINUTE, floor_time, from_epoch_millis, micros
+from crossquote.functions.times import HOUR, MINUTE, floor_time, from_epoch_millis, micros, utc_day
 from crossquote.keys import PAIR
-from crossquote.operators.feeds import binance_symbols, bitfinex_trades, classify_frames, hitbtc_symbols
+from crossquote.operators.feeds import binance_symbols, bitfinex_trades, classify_frames, hitbtc_symbols, normalise_all
 from crossquote.operators.relational import lookup
 from crossquote.operators.series import with_running
 from crossquote.session import materialise
@@ -34,6 +34,21 @@ def frame_census(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def ingest_outcomes(frames: Mapping[str, DataFrame], catalogue: DataFrame) -> DataFrame:
+    """Per feed, day of arrival and ``outcome``, which is ``published`` or a reject reason: its trades and their share.
+
+    A frame too broken to tell how many trades it held counts as one.
+    """
+    feed_total = F.sum("trade_count").over(Window.partitionBy("feed", "received_day"))
+    outcome = F.coalesce("reject_reason", F.lit("published"))
+    return (
+        normalise_all(frames, catalogue)
+        .groupBy("feed", utc_day("received_at").alias("received_day"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("trade_count"), F.min("frame_id").alias("first_frame_id"))
+        .withColumn("trade_share", F.col("trade_count") / feed_total)
+    )
+
+
 def unknown_symbols(binance_frames: DataFrame, hitbtc_frames: DataFrame, lines: DataFrame) -> DataFrame:
     """The symbols in trade frames that are on no line of their venue's symbol list."""
     columns = ["venue", "symbol", "frame_id", "received_at"]

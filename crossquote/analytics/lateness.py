@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.functions.times import MINUTE, SECOND, floor_time, micros
+from crossquote.functions.times import HOUR, MINUTE, SECOND, floor_time, micros
 from crossquote.keys import LISTING
 from crossquote.operators.relational import lookup
 from crossquote.operators.series import with_running
@@ -76,3 +76,19 @@ def price_drift(trades: DataFrame, delay_seconds: int) -> DataFrame:
         )
         .where(F.col("late_trades") > 0)
     )
+
+
+def publication_delays(deliveries: DataFrame, due_seconds: int) -> DataFrame:
+    """Per venue and hour: the time from a minute's start to the first delivery of its average, and how many were overdue."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("window_start")) / micros(SECOND)
+    return (
+        deliveries.groupBy("window_start", *LISTING)
+        .agg(F.min(delay).alias("delay"))
+        .groupBy("venue", floor_time("window_start", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("average_count"),
+            F.count_if(F.col("delay") > due_seconds).alias("overdue_averages"),
+            F.avg("delay").alias("mean_delay_seconds"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+    )

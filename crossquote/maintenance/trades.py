@@ -1,37 +1,19 @@
 """Move trades between the archive, the topic and the keyed tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.analytics.quality import with_verdict
 from crossquote.functions.times import utc_day
 from crossquote.keys import PAIR
-from crossquote.operators.messages import decode_trades, encode_trades, judge_encodable, without_accepted_bytes
+from crossquote.operators.messages import encode_trades, judge_encodable
 from crossquote.operators.relational import accepted, rejected
 from crossquote.operators.trades import at_table_precision, complete_trades
 from crossquote.sources.datasets import VERSION, Commit
-from crossquote.sources.layout import DECODED_MESSAGES, JUDGED_TRADES, TRADE_TOPIC, UNENCODABLE_TRADES, DatasetSpec
+from crossquote.sources.layout import TRADE_TOPIC, UNENCODABLE_TRADES
 from crossquote.sources.store import Store
 from crossquote.sources.tables import KeyedTable
 
 
-def _file_by_status(rows: DataFrame, is_accepted: Column, spec: DatasetSpec, store: Store) -> DataFrame:
-    dataset = store.dataset(spec)
-    dataset.replace(rows.withColumn("status", F.when(is_accepted, "accepted").otherwise("quarantined")))
-    return dataset.read()
-
-
-def decode_dump(messages: DataFrame, store: Store) -> DataFrame:
-    """Write the trades of a topic dump, quarantine the other messages with their bytes, and return both."""
-    decoded = without_accepted_bytes(decode_trades(messages))
-    return _file_by_status(decoded, F.col("reject_reason").isNull(), DECODED_MESSAGES, store)
-
-
-def validate_archive(trades: DataFrame, venues: DataFrame, store: Store) -> DataFrame:
-    """Write the faultless trades, quarantine the others with their ``verdict``, and return both."""
-    return _file_by_status(with_verdict(trades, venues), F.col("verdict") == "ok", JUDGED_TRADES, store)
-
-
 def publish_archive(trades: DataFrame, store: Store, label: str) -> None:
     """Publish archived trades under their own ids and quarantine those without a wire form, once per ``label``."""
     judged = judge_encodable(trades)

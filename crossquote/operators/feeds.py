@@ -5,7 +5,8 @@ or might have been a trade gives one, with a ``reject_reason`` if it can't be us
 quantities stay text, exactly as the venue printed them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -208,3 +209,8 @@ def normalise(feed: str, frames: DataFrame, catalogue: DataFrame | None = None)
     if catalogue is None:
         raise ValueError(f"The {feed} feed needs the symbol catalogue.")
     return _NORMALISERS[feed](frames, catalogue)
+
+
+def normalise_all(frames: Mapping[str, DataFrame], catalogue: DataFrame | None = None) -> DataFrame:
+    """The trades of several feeds together, from their ``frames`` by feed name."""
+    return reduce(DataFrame.unionByName, [normalise(feed, frames[feed], catalogue) for feed in sorted(frames)])

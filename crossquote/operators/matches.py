@@ -117,12 +117,14 @@ def _counted(buys: DataFrame, sales: DataFrame, horizon: timedelta, tile_side: i
         lookup(rows, grids.where("buy_parts > 0 AND sale_parts > 0"), cell)
         .withColumn("buy_part", parts("buy_parts", F.col("copies").isNull()))
         .withColumn("sale_part", parts("sale_parts", F.col("copies").isNotNull()))
-        .select(*rows.columns, "buy_part", "sale_part", F.unix_micros("trade_time").alias("instant"))
+        .withColumn("instant", F.unix_micros("trade_time"))
+        .drop("trade_time", "buy_parts", "sale_parts")
     )
     schema, horizon_micros = f"{tiles.schema.toDDL()}, match_count bigint, best_price double", micros(horizon)
     return (
         tiles.groupBy(*cell, "buy_part", "sale_part")
         .applyInArrow(lambda tile: kernels.count_matches(tile, horizon_micros), schema)
+        .withColumn("trade_time", F.timestamp_micros("instant"))
         .groupBy("trade_id", *_PROBE)
         .agg(F.sum("match_count").alias("match_count"), F.max("best_price").alias("best_price"))
     )

@@ -1,4 +1,4 @@
-"""Which archived trades a computation may use, and how they are keyed and split into deliveries."""
+"""Which archived trades a computation may use, and how they are keyed."""
 
 import math
 
@@ -35,11 +35,3 @@ def usable_trades(trades: DataFrame) -> DataFrame:
 def at_table_precision(trades: DataFrame) -> DataFrame:
     """Cut ``trade_time`` down to whole milliseconds, the precision of the trades table's key."""
     return trades.withColumn("trade_time", floor_time("trade_time", MILLISECOND))
-
-
-def split_at_midpoint(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows received up to and including the middle of their ``received_at`` range, and the rest."""
-    arrival = F.unix_micros("received_at")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    midpoint = F.timestamp_micros(F.lit(0 if first is None else (first + last) // 2))
-    return rows.where(F.col("received_at") <= midpoint), rows.where(F.col("received_at") > midpoint)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossquote.analytics import feed_health, lateness, listings, quality
 from crossquote.functions.times import SECOND
-from crossquote.maintenance.trades import validate_archive
+from crossquote.maintenance.validation import validate_archive
 from crossquote.operators.catalogue import symbol_lines
-from crossquote.operators.feeds import FEEDS
 from crossquote.operators.messages import decode_averages
 from crossquote.operators.relational import accepted
-from crossquote.plans.loading import read_catalogue, read_gaps, read_prices, read_trades
+from crossquote.plans.loading import read_catalogue, read_frames, read_gaps, read_prices, read_trades
+from crossquote.session import materialise_measured
 from crossquote.sources.inputs import read_input, read_symbol_files
 from crossquote.sources.store import Store
 
@@ -72,7 +72,19 @@ def unknown_feed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the kinds of frames per feed and hour, including those that ingestion skips."""
-    return feed_health.frame_census({feed: read_input(spark, data_dir, f"{feed}_frames") for feed in FEEDS})
+    return feed_health.frame_census(read_frames(spark, data_dir))
+
+
+def feed_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per feed and day, the trades that ingestion publishes and those that it loses, by reason."""
+    catalogue = materialise_measured(read_catalogue(spark, data_dir))
+    return feed_health.ingest_outcomes(read_frames(spark, data_dir), catalogue)
+
+
+def average_publication_delay(spark: SparkSession, data_dir: str, *, due_seconds: int = 240) -> DataFrame:
+    """Measure how long after a minute's start each venue's averages appear, and how many come too late for a spread."""
+    deliveries = accepted(decode_averages(read_input(spark, data_dir, "average_messages")))
+    return lateness.publication_delays(deliveries, due_seconds)
 
 
 def venue_outages(spark: SparkSession, data_dir: str, *, min_seconds: int = 120) -> DataFrame:

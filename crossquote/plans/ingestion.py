@@ -5,23 +5,17 @@ from pyspark.sql import functions as F
 
 from crossquote.keys import TWO_VENUES
 from crossquote.maintenance.catalogue import load_catalogue
-from crossquote.operators.feeds import CATALOGUE_FEEDS, FEEDS
 from crossquote.operators.messages import decode_trades
-from crossquote.plans.loading import read_catalogue
-from crossquote.session import materialise_measured
-from crossquote.sources.inputs import read_symbol_files, stream_input
+from crossquote.sources.inputs import read_symbol_files
 from crossquote.sources.layout import DIFFS, TRADE_TOPIC
 from crossquote.sources.store import Store
-from crossquote.streaming.chain import run_chain
-from crossquote.streaming.ingest import ingest_job
-from crossquote.streaming.runner import run
+from crossquote.streaming.deployment import WHOLE_CHAIN, Deployment
 
 
 def _ingest(feed: str, spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
     """Stream one feed's frames onto the trade topic, and return the topic's messages as text."""
     store = Store.open(spark, store_dir)
-    catalogue = materialise_measured(read_catalogue(spark, data_dir)) if feed in CATALOGUE_FEEDS else None
-    run(ingest_job({feed: stream_input(spark, data_dir, f"{feed}_frames")}, store, catalogue), store)
+    Deployment(store, data_dir, feeds=[feed]).run(["ingest"])
     return store.topic(TRADE_TOPIC).read().select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
 
 
@@ -58,6 +52,5 @@ def load_symbol_catalogue(spark: SparkSession, data_dir: str, *, store_dir: str
 def feeds_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Run all five feeds through both topics into the trades, averages and diffs tables; return the diffs."""
     store = Store.open(spark, store_dir)
-    frames = {feed: stream_input(spark, data_dir, f"{feed}_frames") for feed in FEEDS}
-    run_chain(frames, materialise_measured(read_catalogue(spark, data_dir)), store)
+    Deployment(store, data_dir).run(WHOLE_CHAIN)
     return store.table(DIFFS).read().drop(*TWO_VENUES)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossquote.keys import LISTING, SPREAD, TWO_VENUES
-from crossquote.operators.trades import split_at_midpoint
+from crossquote.operators.deliveries import split_at_midpoint
 from crossquote.sources import layout
 from crossquote.sources.datasets import VERSION
 from crossquote.sources.inputs import read_input, stream_input
 from crossquote.sources.store import Store
 from crossquote.sources.tables import TableSpec
 from crossquote.streaming import averaging, monitors, subtraction
-from crossquote.streaming.replay import Job, in_arrival_order, replay_live, resume_with
+from crossquote.streaming.replay import Job, Replay, replay_in_batches
 from crossquote.streaming.runner import run
 
 _AVERAGE = ("window_start", *LISTING, "price")
@@ -29,14 +29,14 @@ def aggregate_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str
 def store_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Keep the topic's trades in a table keyed by listing and millisecond, where the last message wins."""
     store = Store.open(spark, store_dir)
-    run([averaging.trades_output(stream_input(spark, data_dir, "trade_messages"), store)], store)
+    run(averaging.storing_job(stream_input(spark, data_dir, "trade_messages", in_portions=True), store), store)
     return store.table(layout.TRADES).read().select(*layout.TRADES.key, "price", "quantity")
 
 
 def publish_average_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Publish each closed minute price for the spread job, and read the messages back."""
     store = Store.open(spark, store_dir)
-    run([averaging.averages_output(stream_input(spark, data_dir, "trade_messages"), store)], store)
+    run(averaging.publishing_job(stream_input(spark, data_dir, "trade_messages"), store), store)
     price = F.col("msg_value").cast("string").cast("double")
     return store.topic(layout.AVERAGE_TOPIC).read().select(F.col("msg_key").cast("string"), price.alias("price"))
 
@@ -50,12 +50,17 @@ def subtract_average_stream(spark: SparkSession, data_dir: str, *, store_dir: st
 
 
 def _across_a_restart(job: Job, messages: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
-    """Stop ``job`` halfway through ``messages`` and resume it. Returns every row that it wrote, with its ``run_no``."""
+    """Stop ``job`` halfway through ``messages``, resume it, and start it once more without new input.
+
+    Returns every row that it wrote with its ``run_no``, so a row that was written twice would show.
+    """
     table = store.table(spec)
     first_half, second_half = split_at_midpoint(messages)
-    resume_with(job, first_half, "first-half", store)
+    replay = Replay(job, messages.schema, store)
+    replay.resume(first_half)
     stopped_at = table.dataset.version()
-    resume_with(job, second_half, "second-half", store)
+    replay.resume(second_half)
+    replay.resume()
     run_no = F.when(F.col(VERSION) <= stopped_at, 1).otherwise(2)
     return table.stored_rows().withColumn("run_no", run_no).drop(VERSION)
 
@@ -77,8 +82,8 @@ def restart_spread_subtraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_averages_with_late_drops(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Replay the trade topic in order, batch after batch, so that late trades miss their average as they would live."""
     store = Store.open(spark)
-    deliveries = in_arrival_order(read_input(spark, data_dir, "trade_messages"), "message_id", batches)
-    replay_live(lambda messages, target: [averaging.averages_output(messages, target)], deliveries, store)
+    messages = read_input(spark, data_dir, "trade_messages")
+    replay_in_batches(averaging.publishing_job, messages, "message_id", batches, store)
     return store.table(layout.AVERAGES).stored_rows().select(*_AVERAGE, "trade_count")
 
 
@@ -92,8 +97,8 @@ def stream_trades_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: s
 def stream_revised_averages(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Replay the trade topic into an averages table that is current at once and that late trades revise."""
     store = Store.open(spark)
-    deliveries = in_arrival_order(read_input(spark, data_dir, "trade_messages"), "message_id", batches)
-    replay_live(averaging.revising_job, deliveries, store)
+    messages = read_input(spark, data_dir, "trade_messages")
+    replay_in_batches(averaging.revising_job, messages, "message_id", batches, store)
     return store.table(layout.AVERAGES).read().select(*_AVERAGE, "volume", "trade_count")
 
 
@@ -114,8 +119,7 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str, *, store_dir: str |
 def stream_latest_price_board(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Replay the archive onto a board of every listing's latest trade, which late arrivals can't set back."""
     store = Store.open(spark)
-    deliveries = in_arrival_order(read_input(spark, data_dir, "trades"), "trade_id", batches)
-    replay_live(monitors.price_board_job, deliveries, store)
+    replay_in_batches(monitors.price_board_job, read_input(spark, data_dir, "trades"), "trade_id", batches, store)
     return store.table(layout.PRICE_BOARD).read()
 
 

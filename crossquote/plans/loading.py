@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crossquote.operators.catalogue import catalogue, symbol_lines
+from crossquote.operators.feeds import FEEDS
 from crossquote.operators.prices import minute_prices
 from crossquote.operators.spreads import venue_gaps
 from crossquote.operators.trades import usable_trades
@@ -30,3 +31,8 @@ def read_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue, straight from the symbol lists."""
     return catalogue(symbol_lines(read_symbol_files(spark, data_dir)))
+
+
+def read_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The captured frames of every feed, by the feed's name."""
+    return {feed: read_input(spark, data_dir, f"{feed}_frames") for feed in FEEDS}

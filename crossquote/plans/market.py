@@ -29,6 +29,11 @@ def missed_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_venue.forgone_savings(read_trades(spark, data_dir), read_prices(spark, data_dir))
 
 
+def arbitrage_after_fees(spark: SparkSession, data_dir: str, *, fee: float = 0.002) -> DataFrame:
+    """Add up what each day's spreads were worth after trading fees, within the volume that both venues really saw."""
+    return best_venue.arbitrage_profits(read_prices(spark, data_dir), fee)
+
+
 def consolidated_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pair one market-wide price per minute, with a median that one odd venue can't move far."""
     return prices.price_index(read_prices(spark, data_dir))

@@ -1,11 +1,2 @@
 -- The valid messages of the average topic.
-WITH fields AS (
-    SELECT message_id, msg_value, string_split(try(decode(msg_key)), ',') AS k, try(decode(msg_value)) AS price_text,
-           2 * epoch_us(received_at) <= epoch_us(min(received_at) OVER ()) + epoch_us(max(received_at) OVER ()) AS in_first_run
-    FROM average_messages
-), parsed AS (
-    SELECT *, date_trunc('minute', real_time(k[1])) AS window_start, finite_number(price_text) AS price FROM fields
-)
-SELECT message_id, in_first_run, window_start, k[2] AS base, k[3] AS quote, k[4] AS venue, price
-FROM parsed
-WHERE window_start IS NOT NULL AND k[2] <> '' AND k[3] <> '' AND k[4] <> '' AND (msg_value IS NULL OR price IS NOT NULL)
+SELECT * FROM judged_average_messages WHERE reject_reason IS NULL

@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossquote.keys import TRADE
+from crossquote.keys import LISTING, TRADE
 from crossquote.maintenance.averages import average_changes, backfill_averages, load_average_messages, revise_averages
-from crossquote.maintenance.trades import (
-    compact_with_account,
-    decode_dump,
-    merge_outcomes,
-    publish_archive,
-    upsert_trades,
-)
+from crossquote.maintenance.trades import compact_with_account, merge_outcomes, publish_archive, upsert_trades
+from crossquote.maintenance.validation import decode_average_dump, decode_trade_dump
+from crossquote.operators.deliveries import in_arrival_order, split_at_midpoint
 from crossquote.operators.spreads import all_spreads
-from crossquote.operators.trades import split_at_midpoint, usable_trades
+from crossquote.operators.trades import usable_trades
 from crossquote.plans.loading import read_prices
 from crossquote.sources import layout
 from crossquote.sources.inputs import delivery_label, read_input
 from crossquote.sources.store import Store
-from crossquote.streaming.replay import in_arrival_order
 
 
 def decode_trade_messages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Decode a dump of the trade topic, and quarantine each unusable message with its bytes and a reason."""
-    decoded = decode_dump(read_input(spark, data_dir, "trade_messages"), Store.open(spark, store_dir))
+    decoded = decode_trade_dump(read_input(spark, data_dir, "trade_messages"), Store.open(spark, store_dir))
     return decoded.select("message_id", *TRADE, "reject_reason")
 
 
+def decode_average_messages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Decode a dump of the average topic, and quarantine each unusable message with its bytes and a reason."""
+    decoded = decode_average_dump(read_input(spark, data_dir, "average_messages"), Store.open(spark, store_dir))
+    return decoded.select("message_id", "window_start", *LISTING, "price", "reject_reason")
+
+
 def replay_trades_to_topic(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Publish the archive on the trade topic, so that the streaming jobs can run over history again."""
     store = Store.open(spark, store_dir)

@@ -7,20 +7,36 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# These only affect speed and how times are shown; no result depends on them.
+# These only affect speed, space and how times are shown; no result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this type has statistics by which scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The state of a long backlog has to fit on disk, and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Settings that Spark reads only once, when it starts.
+STARTUP_SETTINGS = {
+    # A long-running job would otherwise keep every result that it ever materialised.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "crossquote", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended settings, overlaid with ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Get a session with ``settings``. Recommended ones apply where neither those nor ``spark-submit`` say otherwise."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -26,6 +26,8 @@ INPUT_SCHEMAS = {
     "venues": "venue string, display_name string",
 }
 
+_PORTION_BYTES = 128 * 2**30
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -38,13 +40,18 @@ def delivery_label(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{name}-{location.fingerprint()}"
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream, from its first row; files added to it later are picked up."""
+def stream_input(spark: SparkSession, data_dir: str, name: str, in_portions: bool = False) -> DataFrame:
+    """Read an input table as a stream, from its first row; files added to it later are picked up.
+
+    A backlog comes as one batch, so that none of it is late. Jobs without a watermark can take it
+    ``in_portions`` instead, which bounds both what they cache and what a failure makes them redo.
+    """
     path = f"{data_dir}/{name}.parquet"
     if not Location(spark, path).is_folder():
         # A file stream takes a folder or a pattern, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(read_input(spark, data_dir, name).schema).parquet(path)
+    options = {"maxBytesPerTrigger": _PORTION_BYTES} if in_portions else {}
+    return spark.readStream.schema(read_input(spark, data_dir, name).schema).options(**options).parquet(path)
 
 
 def read_symbol_files(spark: SparkSession, data_dir: str) -> DataFrame:

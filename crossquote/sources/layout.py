@@ -115,10 +115,14 @@ TABLES = {
 
 UNIQUE_TRADES = DatasetSpec("datasets/unique_trades", TRADE_COLUMNS)
 
-# These two hold accepted and quarantined rows in separate partitions, so that one pass writes both.
-DECODED_MESSAGES = DatasetSpec(
-    "datasets/decoded_messages",
-    f"message_id bigint, {TRADE_COLUMNS}, reject_reason string, msg_key binary, msg_value binary, status string",
+# These hold accepted and quarantined rows in separate partitions, so that one pass writes both.
+_JUDGED_MESSAGE = "reject_reason string, msg_key binary, msg_value binary, status string"
+DECODED_TRADES = DatasetSpec(
+    "datasets/decoded_trades", f"message_id bigint, {TRADE_COLUMNS}, {_JUDGED_MESSAGE}", partition_by="status"
+)
+DECODED_AVERAGES = DatasetSpec(
+    "datasets/decoded_averages",
+    f"message_id bigint, window_start timestamp, {_LISTING}, price double, {_JUDGED_MESSAGE}",
     partition_by="status",
 )
 JUDGED_TRADES = DatasetSpec(

@@ -35,7 +35,7 @@ def closed_averages(messages: DataFrame, delay: timedelta = ALLOWED_DELAY) -> Da
     )
 
 
-def trades_output(messages: DataFrame, store: Store) -> Output:
+def storing_job(messages: DataFrame, store: Store) -> list[Output]:
     """Upsert every valid trade, however late, and quarantine the other messages."""
 
     def write(batch: Batch) -> None:
@@ -43,10 +43,10 @@ def trades_output(messages: DataFrame, store: Store) -> Output:
         store.table(TRADES).upsert(trades, batch.label)
         store.dataset(BAD_TRADE_MESSAGES).append(rejected(batch.rows), batch.label)
 
-    return Output("trades", without_accepted_bytes(decode_trades(messages)), write)
+    return [Output("trades", without_accepted_bytes(decode_trades(messages)), write)]
 
 
-def averages_output(messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY) -> Output:
+def publishing_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY) -> list[Output]:
     """Store and publish closed averages. One aggregation feeds both, so table and topic can't disagree."""
 
     def write(batch: Batch) -> None:
@@ -54,12 +54,12 @@ def averages_output(messages: DataFrame, store: Store, delay: timedelta = ALLOWE
         envelope = {"message_id": F.col("batch_no"), "received_at": F.current_timestamp()}
         store.topic(AVERAGE_TOPIC).publish(encode_averages(batch.rows).withColumns(envelope), batch.label)
 
-    return Output("averages", closed_averages(messages, delay), write)
+    return [Output("averages", closed_averages(messages, delay), write)]
 
 
 def averaging_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY) -> list[Output]:
     """The whole averaging job. Trades later than ``delay`` are stored but miss their average."""
-    return [trades_output(messages, store), averages_output(messages, store, delay)]
+    return [*storing_job(messages, store), *publishing_job(messages, store, delay)]
 
 
 def direct_spread_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY) -> list[Output]:

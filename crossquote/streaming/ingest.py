@@ -1,11 +1,11 @@
 """The ingest job: raw venue frames to standard messages on the trade topic."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from crossquote.operators.feeds import normalise
+from crossquote.keys import PAIR
+from crossquote.operators.feeds import normalise_all
 from crossquote.operators.messages import encode_trades
 from crossquote.operators.relational import accepted, rejected
 from crossquote.sources.layout import BAD_FRAMES, TRADE_TOPIC
@@ -13,17 +13,23 @@ from crossquote.sources.store import Store
 from crossquote.streaming.runner import Batch, Output
 
 
-def ingest_job(frames: Mapping[str, DataFrame], store: Store, catalogue: DataFrame | None = None) -> list[Output]:
+def ingest_job(
+    frames: Mapping[str, DataFrame],
+    store: Store,
+    catalogue: DataFrame | None = None,
+    aliases: Mapping[str, str] | None = None,
+) -> list[Output]:
     """Publish the trades in ``frames``, a stream per feed name, and quarantine the unusable ones.
 
-    The job keeps no state and doesn't shuffle the frames.
+    ``aliases`` rename tickers that the standard rules miss. The job keeps no state and doesn't shuffle the frames.
     """
-    feeds = sorted(frames)
-    candidates = reduce(DataFrame.unionByName, [normalise(feed, frames[feed], catalogue) for feed in feeds])
+    candidates = normalise_all(frames, catalogue)
+    if aliases:
+        candidates = candidates.replace(dict(aliases), subset=list(PAIR))
 
     def publish(batch: Batch) -> None:
         messages = encode_trades(accepted(batch.rows)).withColumnRenamed("frame_id", "message_id")
         store.topic(TRADE_TOPIC).publish(messages, batch.label)
         store.dataset(BAD_FRAMES).append(rejected(batch.rows), batch.label)
 
-    return [Output("_".join(["ingest", *feeds]), candidates, publish)]
+    return [Output("_".join(["ingest", *sorted(frames)]), candidates, publish)]

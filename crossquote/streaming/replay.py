@@ -1,12 +1,11 @@
 """Play recorded rows to a streaming job the way they once arrived."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crossquote.sources.datasets import Dataset
+from crossquote.operators.deliveries import in_arrival_order
 from crossquote.sources.layout import DatasetSpec
 from crossquote.sources.store import Store
 from crossquote.streaming.runner import Output, run, running
@@ -14,33 +13,32 @@ from crossquote.streaming.runner import Output, run, running
 Job = Callable[[DataFrame, Store], Sequence[Output]]
 
 
-def in_arrival_order(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
-    """Cut ``rows`` into at most ``count`` consecutive ranges of ``id_column``, of about equal size."""
-    ids = F.col(id_column)
-    levels = [part / count for part in range(1, count)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(ids, levels, 1000)).first()[0] or ())) if levels else []
-    if not cuts:
-        return [rows]
-    inner = [rows.where((ids > lower) & (ids <= upper)) for lower, upper in pairwise(cuts)]
-    return [rows.where(ids <= cuts[0]), *inner, rows.where(ids > cuts[-1])]
+class Replay:
+    """A job that reads an inbox in the store, into which deliveries are dropped one at a time."""
 
+    def __init__(self, job: Job, schema: StructType, store: Store):
+        self._store = store
+        self._inbox = store.dataset(DatasetSpec("topics/replay", schema.toNullable().toDDL()))
+        self._outputs = job(self._inbox.stream(), store)
 
-def replay_live(job: Job, deliveries: Sequence[DataFrame], store: Store) -> None:
-    """Keep ``job`` running while the ``deliveries`` arrive one after another, each as a batch of its own."""
-    inbox = _inbox(deliveries[0], store)
-    with running(job(inbox.stream(), store), store) as queries:
-        for number, delivery in enumerate(deliveries):
-            inbox.append(delivery, f"delivery-{number}")
-            for query in queries:
-                query.processAllAvailable()
+    def resume(self, *deliveries: DataFrame) -> None:
+        """Start the job from its saved progress with ``deliveries`` as its backlog, and stop it when that is done."""
+        for delivery in deliveries:
+            self._deliver(delivery)
+        run(self._outputs, self._store)
 
+    def play(self, *deliveries: DataFrame) -> None:
+        """Keep the job running while the ``deliveries`` arrive one after another, each as a batch of its own."""
+        with running(self._outputs, self._store) as queries:
+            for delivery in deliveries:
+                self._deliver(delivery)
+                for query in queries:
+                    query.processAllAvailable()
 
-def resume_with(job: Job, delivery: DataFrame, label: str, store: Store) -> None:
-    """Hand a stopped ``job`` one more delivery, resume it from its saved progress, and stop it again."""
-    inbox = _inbox(delivery, store)
-    inbox.append(delivery, label)
-    run(job(inbox.stream(), store), store)
+    def _deliver(self, rows: DataFrame) -> None:
+        self._inbox.append(rows, f"delivery-{self._inbox.version()}")
 
 
-def _inbox(rows: DataFrame, store: Store) -> Dataset:
-    return store.dataset(DatasetSpec("topics/replay", rows.schema.toNullable().toDDL()))
+def replay_in_batches(job: Job, rows: DataFrame, id_column: str, batches: int, store: Store) -> None:
+    """Run ``job`` over all ``rows`` in the order of ``id_column``, cut into that many ``batches``."""
+    Replay(job, rows.schema, store).play(*in_arrival_order(rows, id_column, batches))
