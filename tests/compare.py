@@ -1,6 +1,8 @@
 """Bring results of Spark and DuckDB into one form and compare them."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crossquote.plans.definitions import self_contained
+from crossquote.session import overridden
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -19,8 +22,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns]))
 
 
-def records_of(frame: DataFrame) -> list[dict]:
-    return [dict(zip(frame.columns, row)) for row in rows_of(frame)]
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with nothing abbreviated."""
+    with overridden(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            frame.explain()
+    return printed.getvalue()
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,3 +1,5 @@
+"""One Spark session for all tests, and the data folders that they share."""
+
 import os
 from pathlib import Path
 
@@ -5,6 +7,9 @@ import pytest
 
 from crossquote.session import build_session
 from crossquote.sources.store import Store
+from tests.odd_market import write_odd_market
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +17,6 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # A zone with daylight saving and a half-hour offset, so that any dependence on it shows.
@@ -33,6 +37,18 @@ def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd_market")
+    write_odd_market(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_data", "odd_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
