@@ -35,10 +35,11 @@ def with_lateness(trades: DataFrame, delay_seconds: Sequence[int]) -> DataFrame:
         .groupBy("delay", "window_start")
         .agg(F.min("first_id").alias("first_id"))
     )
+    per_delay = [F.min(F.when(F.col("delay") == it, F.col("closer"))).alias(f"late_{it}") for it in delay_seconds]
     closers = (
         with_running(minutes, ["delay"], "closer", "min", "first_id", backwards=True)
         .groupBy("window_start")
-        .agg(*[F.min(F.when(F.col("delay") == delay, F.col("closer"))).alias(f"late_{delay}") for delay in delay_seconds])
+        .agg(*per_delay)
     )
     flags = {name: (F.col("trade_id") > F.col(name)).eqNullSafe(True) for name in closers.columns[1:]}
     return lookup(
@@ -79,7 +80,7 @@ def price_drift(trades: DataFrame, delay_seconds: int) -> DataFrame:
 
 
 def publication_delays(deliveries: DataFrame, due_seconds: int) -> DataFrame:
-    """Per venue and hour: the time from a minute's start to the first delivery of its average, and how many were overdue."""
+    """Per venue and hour: the time from a minute's start until its average first came, and how many were overdue."""
     delay = (F.unix_micros("received_at") - F.unix_micros("window_start")) / micros(SECOND)
     return (
         deliveries.groupBy("window_start", *LISTING)

@@ -60,9 +60,8 @@ def clashing_tickers(gaps: DataFrame, min_ratio: float = 1.2, min_minutes: int =
     far_apart = F.count_if(F.col("ratio") >= min_ratio - PRICE_TOLERANCE)
     possible = ratios.groupBy(*SPREAD).agg((2 * far_apart >= F.count("*")).alias("possible")).where("possible")
     medians = weighted_median(materialise(ratios.join(possible, [*SPREAD], "left_semi")), SPREAD, "ratio", "minutes")
-    return medians.select(*SPREAD, F.col("total").alias("shared_minutes"), rounded("median").alias("median_ratio")).where(
-        (F.col("shared_minutes") >= min_minutes) & (F.col("median_ratio") >= min_ratio)
-    )
+    summary = medians.select(*SPREAD, F.col("total").alias("shared_minutes"), rounded("median").alias("median_ratio"))
+    return summary.where((F.col("shared_minutes") >= min_minutes) & (F.col("median_ratio") >= min_ratio))
 
 
 def _as_side(rows: DataFrame, side: str, *names: str) -> DataFrame:

@@ -79,7 +79,7 @@ def outliers(trades: DataFrame, min_distance: float = 0.05, factor: float = 10.0
         .agg(F.sum("trades").alias("size"), relative_gap(F.max("price"), F.min("price")).alias("range"))
         .where((F.col("size") >= min_trades) & (F.col("range") > min_distance))
     )
-    suspect = materialise(lookup(levels, wide_groups, group, "left_semi"))
+    suspect = materialise(lookup(levels, wide_groups.select(*group), group))
     centres = weighted_median(suspect, group, "price", "trades").select(*group, F.col("median").alias("median_price"))
 
     distance = F.abs(relative_gap("price", "median_price")).alias("distance")

@@ -73,7 +73,8 @@ def carried_forward_gaps(prices: DataFrame, max_age: int = 5) -> DataFrame:
 
 def smoothed(gaps: DataFrame, half_life_minutes: float = 10) -> DataFrame:
     """Each gap with the exponentially fading mean of its series up to then."""
-    return with_fading_mean(gaps.select("window_start", *SPREAD, "gap"), SPREAD, "smoothed_gap", "gap", half_life_minutes)
+    series = gaps.select("window_start", *SPREAD, "gap")
+    return with_fading_mean(series, SPREAD, "smoothed_gap", "gap", half_life_minutes)
 
 
 def unusual(gaps: DataFrame, history_minutes: int = 60, min_history: int = 5, min_score: float = 3.0) -> DataFrame:

@@ -17,6 +17,7 @@ from crossquote.sources.layout import AVERAGES, DIFFS, TABLES
 from crossquote.sources.mirror import Mirror
 from crossquote.sources.store import Store
 from crossquote.streaming.deployment import JOB_NAMES, Deployment
+from crossquote.streaming.progress import ProgressLog
 
 
 def list_queries(_: argparse.Namespace) -> None:
@@ -37,7 +38,12 @@ def run_jobs(arguments: argparse.Namespace) -> None:
     mirror = Mirror.cassandra(arguments.cassandra_keyspace) if arguments.cassandra_keyspace else None
     store = Store(_session(arguments), arguments.store, arguments.kafka, mirror)
     deployment = Deployment(store, arguments.data, arguments.feed or FEEDS, dict(arguments.alias))
-    deployment.run(arguments.jobs, backlog_only=arguments.backlog)
+    listener = ProgressLog()
+    store.spark.streams.addListener(listener)
+    try:
+        deployment.run(arguments.jobs, backlog_only=arguments.backlog)
+    finally:
+        store.spark.streams.removeListener(listener)
 
 
 def show_chart(arguments: argparse.Namespace) -> None:

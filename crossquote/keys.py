@@ -14,3 +14,6 @@ SPREAD = (*PAIR, *TWO_VENUES)
 
 # Everything a trade says. Two trades equal in all six are repeats.
 TRADE = ("trade_time", *LISTING, "price", "quantity")
+
+# Everything a minute average says.
+AVERAGE = ("window_start", *LISTING, "price")

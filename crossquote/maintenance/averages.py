@@ -41,7 +41,12 @@ def revise_averages(trades: DataFrame, store: Store, label: str) -> Commit:
     additions = materialise(additions)
     days = [row[0] for row in additions.select(utc_day("window_start")).distinct().collect()]
     no_sums = F.raise_error("An average that was loaded from the topic has no sums to revise; backfill it first.")
-    stored = table.read(days).join(additions, _KEY, "left_semi").withColumn("volume", F.coalesce("volume", no_sums))
+    stored = (
+        table.read(days)
+        .select(*additions.columns)
+        .join(additions, _KEY, "left_semi")
+        .withColumn("volume", F.coalesce("volume", no_sums))
+    )
     return table.upsert(additions.unionByName(stored).groupBy(*_KEY).agg(*merged_price_aggregates()), label)
 
 
@@ -64,15 +69,15 @@ def average_changes(store: Store, commit: Commit) -> DataFrame:
     )
 
 
-def load_average_messages(messages: DataFrame, store: Store, label: str) -> DataFrame:
+def load_average_messages(messages: DataFrame, store: Store, label: str) -> None:
     """Upsert a dump of the average topic and quarantine its invalid messages, once per ``label``.
 
-    Returns the winning prices, each with its number of ``deliveries`` and whether they ``changed``.
+    Each winning price is stored with its number of ``deliveries`` in the dump, and whether they ``changed``.
     """
     decoded = materialise(without_accepted_bytes(decode_averages(messages)))
     deliveries = F.count("*")
     some_null = F.count("price").between(1, deliveries - 1)
-    winners = materialise(
+    winners = (
         accepted(decoded)
         .groupBy(*_KEY)
         .agg(
@@ -83,7 +88,6 @@ def load_average_messages(messages: DataFrame, store: Store, label: str) -> Data
     )
     store.table(AVERAGES).upsert(winners, label)
     store.dataset(BAD_AVERAGE_MESSAGES).append(rejected(decoded), label)
-    return winners
 
 
 def rebuild_diffs(store: Store, venues: DataFrame | None = None) -> None:

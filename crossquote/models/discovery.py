@@ -23,7 +23,8 @@ _PRIOR_SAMPLES = 5
 def discovery_shares(prices: DataFrame) -> DataFrame:
     """Per listing: its ``adjustment_speed``, and its ``discovery_share`` beside its ``volume_share``.
 
-    Both shares add up to one per pair. Venues that never overlap, with a ``sample_count`` of zero, share equally.
+    Both shares add up to one per pair. A venue that was never seen next to another, with a
+    ``sample_count`` of zero, has no share in discovery; if that goes for all, they share equally.
     """
     level = F.col("level")
     others = F.try_divide(F.sum(level).over(across_venues()) - level, F.count("*").over(across_venues()) - 1)
@@ -41,8 +42,9 @@ def discovery_shares(prices: DataFrame) -> DataFrame:
     )
 
     pair = Window.partitionBy(*PAIR)
-    inertia = 1 / F.col("adjustment_speed")
-    return speeds.select(
+    takes_part = (F.col("sample_count") > 0) | (F.max("sample_count").over(pair) == 0)
+    inertia = F.col("inertia")
+    return speeds.withColumn("inertia", takes_part.cast("int") / F.col("adjustment_speed")).select(
         *LISTING,
         "sample_count",
         "adjustment_speed",

@@ -25,7 +25,7 @@ _PLAUSIBLE_PREMIUM = 0.03
 
 
 def premium_features(prices: DataFrame) -> DataFrame:
-    """Each price that has rivals, with ``others_price``, its ``premium``, and `FEATURES` that don't use its own value."""
+    """Each price that has rivals, with ``others_price``, its ``premium``, and `FEATURES` that don't depend on it."""
 
     def premium_of(price: Column) -> Column:
         return F.log(F.try_divide(price, "others_price"))

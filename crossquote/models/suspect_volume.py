@@ -18,7 +18,9 @@ from crossquote.session import materialise
 
 TRAITS = ("size_spread", "round_sizes", "digit_bias", "minute_rhythm", "second_rhythm", "burstiness")
 
-# A trait of few trades is noisy. Beyond about this many, what is left are real differences between listings.
+# Fewer trades than the first number say nothing. Beyond about the second, noise has given way to the
+# real differences between listings.
+_MIN_TRADES = 10
 _SETTLED_TRADES = 200
 
 # The deviation, in standard errors, that scores one half.
@@ -31,12 +33,18 @@ def _phase_in(period: timedelta) -> Column:
     return F.pmod(F.unix_micros("trade_time"), F.lit(micros(period))) / micros(period)
 
 
+def _agreement(phase: str) -> Column:
+    """The cosine of the angle between two trades' phases, summed over all couples, from the sums over single trades."""
+    return F.col(f"{phase}_cos") ** 2 + F.col(f"{phase}_sin") ** 2
+
+
 def trading_traits(trades: DataFrame) -> DataFrame:
-    """The `TRAITS` per day and listing; null for a single trade.
+    """The `TRAITS` per day and listing; null where there are too few trades to tell.
 
-    ``digit_bias`` and the two rhythms measure how much a phase bunches up, from 0 when it is evenly
-    spread to 1 when it is constant. ``burstiness`` is the variance over the mean of the trades per
-    minute: 0 for a metronome, 1 for independent arrivals, and cut off at 2.
+    ``digit_bias`` and the two rhythms measure how well the phases of two trades agree, from 0 when
+    they are evenly spread to 1 when they are constant. Only trades of different minutes are compared,
+    so the many fills of one large order don't count as a rhythm. ``burstiness`` is the variance over
+    the mean of the trades per minute: 0 for a metronome, 1 for independent arrivals, and cut off at 2.
     """
     magnitude = F.log10("quantity")
     two_digits = F.pow(10.0, F.pmod(magnitude, F.lit(1.0)) + 1)
@@ -49,25 +57,28 @@ def trading_traits(trades: DataFrame) -> DataFrame:
         **{f"{name}_cos": F.cos(math.tau * phase) for name, phase in phases.items()},
         **{f"{name}_sin": F.sin(math.tau * phase) for name, phase in phases.items()},
     }
-    count = F.col("trade_count")
+    count, minute = F.col("trade_count"), window_number("trade_time", MINUTE).alias("minute")
     sums = (
-        trades.groupBy(utc_day("trade_time").alias("trade_day"), *LISTING, window_number("trade_time", MINUTE).alias("minute"))
+        trades.groupBy(utc_day("trade_time").alias("trade_day"), *LISTING, minute)
         .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
         .groupBy(*_DAY_AND_LISTING)
         .agg(
             *[F.sum(name).alias(name) for name in terms],
+            *[F.sum(_agreement(name)).alias(f"{name}_within_minutes") for name in phases],
             F.sum(count**2).alias("squared_counts"),
             (F.max("minute") - F.min("minute") + 1).alias("span"),
         )
     )
     size_variance = (F.col("squares") - F.col("magnitudes") ** 2 / count) / (count - 1)
+    couples = count**2 - F.col("squared_counts")
     traits = {
         "size_spread": F.sqrt(F.greatest(size_variance, F.lit(0.0))),
         "round_sizes": F.col("round_trades") / count,
-        **{name: (F.hypot(f"{name}_cos", f"{name}_sin") ** 2 / count - 1) / (count - 1) for name in phases},
+        **{name: F.try_divide(_agreement(name) - F.col(f"{name}_within_minutes"), couples) for name in phases},
         "burstiness": F.least(F.col("squared_counts") / count - count / F.col("span"), F.lit(2.0)),
     }
-    return sums.select(*_DAY_AND_LISTING, "trade_count", *[F.when(count > 1, traits[name]).alias(name) for name in TRAITS])
+    measured = [F.when(count >= _MIN_TRADES, traits[name]).alias(name) for name in TRAITS]
+    return sums.select(*_DAY_AND_LISTING, "trade_count", *measured)
 
 
 def _norms_elsewhere(observed: DataFrame) -> DataFrame:

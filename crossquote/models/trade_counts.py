@@ -25,14 +25,17 @@ def _day_of(minute: Column) -> Column:
 
 
 def _by_day(counts: DataFrame, timeline: Timeline) -> DataFrame:
-    """Per ``day`` of each pair that traded before the cutoff: the counts that it needs, led by a row where they start."""
+    """Per ``day`` of each pair that traded before the cutoff: the counts that it needs, after a zero to start from."""
     minute, day = F.col("minute"), F.col("day")
     counts = counts.select(*PAIR, window_number("window_start", MINUTE).alias("minute"), "trade_count")
     known = counts.groupBy(*PAIR).agg(F.min(minute).alias("minute")).where(minute < timeline.cutoff)
-    starts = known.withColumn("day", F.explode(F.sequence(_day_of(minute), _day_of(F.lit(timeline.last)))))
-    starts = starts.withColumns({"minute": F.greatest(minute, day * MINUTES_PER_DAY - _LOOKBACK), "trade_count": F.lit(0)})
+    starts = (
+        known.withColumn("day", F.explode(F.sequence(_day_of(minute), _day_of(F.lit(timeline.last)))))
+        .withColumn("minute", F.greatest(minute, day * MINUTES_PER_DAY - _LOOKBACK))
+        .withColumn("trade_count", F.lit(0))
+    )
     return (
-        lookup(counts, known, PAIR, "left_semi")
+        lookup(counts, known.select(*PAIR), PAIR)
         .withColumn("day", F.explode(F.sequence(_day_of(minute), _day_of(minute + _LOOKBACK))))
         .unionByName(starts)
     )

@@ -1,17 +1,18 @@
-"""A time-ordered split into training and scoring minutes, and linear models fitted with Spark ML."""
+"""A time-ordered split into training and scoring minutes, and the linear models fitted on them."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossquote.functions.times import MINUTE, minute_start, window_number
 
-# Just enough to keep the fit defined when features are collinear or classes separable.
+# Just enough to keep a fit defined when features are collinear or classes separable.
+_COLLINEARITY = 1e-12
 _REGULARISATION = 1e-4
 
 
@@ -52,20 +53,22 @@ class LinearModel:
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Regress ``label`` on ``features`` in one pass. Without rows, the model predicts zero."""
-    return _fit(LinearRegression(solver="normal", regParam=_REGULARISATION), rows, features, label)
+    """Regress ``label`` on ``features``, none of which may be null. Without rows, the model predicts zero.
+
+    One aggregation gives the normal equations, so ``rows`` is computed once and needn't be cached.
+    """
+    terms = [F.lit(1.0), *map(F.col, features), F.col(label)]
+    sums = rows.agg(*[F.zeroifnull(F.sum(one * other)) for one in terms[:-1] for other in terms]).first()
+    equations = np.reshape(sums, (-1, len(terms)))
+    intercept, *weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=_COLLINEARITY)[0].tolist()
+    return LinearModel(dict(zip(features, weights)), intercept)
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit the log-odds of the boolean ``label``. Without rows, the model predicts even odds."""
-    return _fit(LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4), rows, features, label)
-
-
-def _fit(
-    estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: str
-) -> LinearModel:
     if rows.isEmpty():
         return LinearModel({})
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip")
-    fitted = estimator.fit(assembler.transform(rows).select("features", F.col(label).cast("double").alias("label")))
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    estimator = LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4)
+    fitted = estimator.fit(examples.select("features", F.col(label).cast("double").alias("label")))
     return LinearModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)

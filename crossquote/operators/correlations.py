@@ -72,7 +72,7 @@ def correlation_matrices(
 
 
 def _dealt_members(points: DataFrame, min_samples: int, block_members: int) -> DataFrame:
-    """The members with enough points: their ``block`` out of ``blocks``, and a ``centre`` that keeps their sums small."""
+    """The members with enough points: their ``block`` out of ``blocks``, and a ``centre`` to keep sums small."""
     members = (
         points.groupBy("family", "member")
         .agg(F.count("*").alias("points"), F.rint(F.avg("value")).alias("centre"))

@@ -15,7 +15,7 @@ def split_at_midpoint(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def in_arrival_order(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
-    """``count`` consecutive, equally wide ranges of ``id_column``. Parquet's statistics skip the files of the others."""
+    """``count`` consecutive, equally wide ranges of ``id_column``. Each skips most files of the others."""
     if count < 1:
         raise ValueError("There must be at least one delivery.")
     first, last = (bound or 0 for bound in rows.agg(F.min(id_column), F.max(id_column)).first())

@@ -1,8 +1,8 @@
 """Normalisers: each venue's raw frames in, standard trades out.
 
 Frames that aren't trades (heartbeats, acknowledgements, snapshots) give no row. Everything that is
-or might have been a trade gives one, with a ``reject_reason`` if it can't be used. Prices and
-quantities stay text, exactly as the venue printed them.
+or might have been a trade gives one, with a ``reject_reason`` and its raw ``content`` if it can't be
+used. Prices and quantities stay text, exactly as the venue printed them.
 """
 
 from collections.abc import Callable, Mapping
@@ -38,7 +38,8 @@ BROKEN = "broken"
 def _with_document(frames: DataFrame) -> DataFrame:
     """Add the parsed payload as ``document``, null unless the payload is exactly one JSON value."""
     # Spark's parser stops after the first value. Inside a list, anything that trails it is noticed.
-    parsed = evaluate_once(frames, document=list_at(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')))))
+    listed = F.concat(F.lit("["), "payload", F.lit(',"end"]'))
+    parsed = evaluate_once(frames, document=list_at(F.try_parse_json(listed)))
     whole = (F.size("document") == 2) & (text_at(F.get("document", 1)) == "end")
     return evaluate_once(parsed, document=F.when(whole, F.get("document", 0)))
 
@@ -85,7 +86,9 @@ def _judged(
         "bad_time": F.col("trade_time").isNotNull(),
         "bad_number": parse_number(F.col("price")).isNotNull() & parse_number(F.col("quantity")).isNotNull(),
     }
-    part_no = F.col("part_no") if "part_no" in trades.columns else F.lit(0)
+    part_no, content = F.lit(0), F.col("payload")
+    if "element" in trades.columns:
+        part_no, content = F.col("part_no"), F.coalesce(F.to_json("element"), "payload")
     fields = evaluate_once(trades, trade_time=time, price=price, quantity=quantity)
     timed = fields.withColumn("trade_time", read_time(F.col("trade_time")))
     return evaluate_once(timed, reject_reason=first_failure(checks)).select(
@@ -93,7 +96,8 @@ def _judged(
         "frame_id",
         part_no.alias("part_no"),
         "received_at",
-        F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("content"),
+        "symbol",
+        F.when(F.col("reject_reason").isNotNull(), content).alias("content"),
         *TRADE,
         "reject_reason",
     )

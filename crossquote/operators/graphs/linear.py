@@ -46,7 +46,8 @@ def page_rank(
     others = edges.withColumns({"coefficient": -damping * F.col("weight"), "constant": F.lit(0.0)})
     solved = solve(diagonal.unionByName(others, allowMissingColumns=True), keys, max_task_edges)
     score = F.col("strength") * F.col("solution") * (1 - damping) / F.col("size")
-    return solved.join(nodes, [*keys, "node"]).join(sizes, list(keys)).select(*keys, "node", score.alias("score"), "degree")
+    described = solved.join(nodes, [*keys, "node"]).join(sizes, list(keys))
+    return described.select(*keys, "node", score.alias("score"), "degree")
 
 
 def fit_levels(edges: DataFrame, keys: Sequence[str], root: str, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:

@@ -1,8 +1,8 @@
 """The short paths and cycles with the greatest product of rates that visit no node twice.
 
-Listing all paths explodes at hubs, and keeping only each node's best path is wrong, because the
-node put in front of it may already lie on it. So each node keeps its best path plus the two spares
-that cover any such clash. The result is exact and every step is linear in the number of edges.
+Listing all paths explodes at hubs, and keeping only each node's best path is wrong, because a node
+that is added to it may already lie on it. So each node keeps its best path plus the few spares that
+cover any such clash. The result is exact and every step is linear in the number of edges.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,9 @@ def best_paths(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
     ``direct_gain`` is that of its best single edge, null if it has none.
     """
     edges = _best_edges(edges, keys)
-    one, two = _up_to_two_edges(edges, keys, root)
+    one = _single_edges(edges, keys, root)
+    # Two more nodes will be put in front, which can block two of the three.
+    two = materialise(_best_few(_extended(edges, one, keys), keys, 3))
     three = materialise(_best_and_detours(materialise(_extended(edges, two, keys)), keys))
     paths = reduce(DataFrame.unionByName, [one, two, three, _extended(edges, three, keys)])
     direct_gain = F.max(F.when(F.size("route") == 2, F.col("gain"))).alias("direct_gain")
@@ -31,11 +33,24 @@ def best_paths(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
 
 
 def best_cycles(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
-    """Per graph and number of ``legs`` from two to four: the ``gain`` and ``route`` of the best cycle through ``root``."""
+    """Per graph and number of ``legs``, two to four: the ``gain`` and ``route`` of the best cycle through ``root``.
+
+    A cycle is a way out and a way back, each of one or two edges, that meet in a node. The ways out
+    are the ways back of the reversed graph. Either half can block one of the other's best two.
+    """
     edges = _best_edges(edges, keys)
-    one, two = _up_to_two_edges(edges, keys, root)
-    returns = reduce(DataFrame.unionByName, [one, two, _extended(edges, two, keys)])
-    cycles = _prepended(edges.where(F.col("node") == root), returns, keys)
+
+    def halves(directed: DataFrame) -> DataFrame:
+        one = _single_edges(directed, keys, root)
+        return one.unionByName(_best_few(_extended(directed, one, keys), keys, 2))
+
+    reversed_edges = edges.withColumns({"node": F.col("neighbour"), "neighbour": F.col("node")})
+    ways_out = halves(reversed_edges).select(*keys, "node", F.col("gain").alias("gain_out"), _rest().alias("way_out"))
+    cycles = (
+        ways_out.join(halves(edges), [*keys, "node"])
+        .where(F.size(F.array_intersect("way_out", "route")) == 1)
+        .withColumns({"gain": F.col("gain_out") * F.col("gain"), "route": F.concat(F.reverse("way_out"), "route")})
+    )
     best = cycles.groupBy(*keys, (F.size("route") - 1).alias("legs")).agg(_best().alias("best"))
     return best.select(*keys, "legs", "best.*")
 
@@ -45,33 +60,33 @@ def _best(eligible: Column | None = None) -> Column:
     return F.max(path if eligible is None else F.when(eligible, path))
 
 
+def _rest() -> Column:
+    """A path's route without its first node."""
+    return F.slice("route", 2, F.size("route"))
+
+
 def _best_edges(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     distinct_ends = edges.where(F.col("node") != F.col("neighbour"))
     return materialise(distinct_ends.groupBy(*keys, "node", "neighbour").agg(F.max("rate").alias("rate")))
 
 
-def _prepended(edges: DataFrame, paths: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return edges.join(at_neighbour(paths, keys, gain="gain", route="route"), [*keys, "neighbour"]).select(
-        *keys,
-        "node",
-        (F.col("rate") * F.col("gain")).alias("gain"),
-        F.concat(F.array("node"), "route").alias("route"),
-    )
+def _single_edges(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
+    route = F.array("node", "neighbour").alias("route")
+    return edges.where(F.col("neighbour") == root).select(*keys, "node", F.col("rate").alias("gain"), route)
 
 
 def _extended(edges: DataFrame, paths: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every path one edge longer than one of ``paths`` whose new first node isn't on it already."""
-    rest = F.slice("route", 2, F.size("route"))
-    return _prepended(edges, paths, keys).where(~F.array_contains(rest, F.col("node")))
+    gain, route = F.col("rate") * F.col("gain"), F.concat(F.array("node"), "route")
+    return (
+        edges.join(at_neighbour(paths, keys, gain="gain", route="route"), [*keys, "neighbour"])
+        .where(~F.array_contains("route", F.col("node")))
+        .select(*keys, "node", gain.alias("gain"), route.alias("route"))
+    )
 
 
-def _up_to_two_edges(edges: DataFrame, keys: Sequence[str], root: str) -> tuple[DataFrame, DataFrame]:
-    """All paths of one edge, and each node's best three of two: two more nodes can block only two of them."""
-    one = edges.where(F.col("neighbour") == root).select(
-        *keys, "node", F.col("rate").alias("gain"), F.array("node", "neighbour").alias("route")
-    )
-    two = top_per_group(_extended(edges, one, keys), [*keys, "node"], [F.desc("gain"), "route"], 3)
-    return one, materialise(two.drop("place"))
+def _best_few(paths: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    return top_per_group(paths, [*keys, "node"], [F.desc("gain"), "route"], count).drop("place")
 
 
 def _best_and_detours(paths: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """General-purpose steps that the other operators share."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,11 +51,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
     """Join many ``rows`` to a ``summary`` with few rows per key, however hot a key is.
 
     The summary is measured first, and Spark broadcasts it if it is below the session's threshold.
-    Beyond that, both sides are shuffled afresh, which is the only shape of join whose oversized
-    partitions adaptive execution splits; a summary fed in straight from its aggregation isn't.
+    Beyond that, adaptive execution splits the join's oversized partitions, but only if both sides
+    are shuffled afresh and no later step counts on their partitioning. So the summary is cut off
+    from the aggregation that made it, and the result's keys are new expressions.
     """
-    return rows.join(materialise_measured(summary), list(keys), how)
+    found = materialise_measured(summary).withColumnsRenamed({key: f"_{key}" for key in keys})
+    joined = rows.join(found, [F.col(key) == F.col(f"_{key}") for key in keys], how)
+    return joined.withColumns({key: F.coalesce(key, f"_{key}") for key in keys}).drop(*[f"_{key}" for key in keys])

@@ -56,11 +56,11 @@ def price_diffs(prices: DataFrame, tolerance: float = 0.0) -> DataFrame:
     Prices closer than ``tolerance`` of the larger magnitude count as equal.
     """
     priced = prices.select("window_start", *LISTING, "price").where(F.col("price").isNotNull())
-    diff = F.col("high_price") - F.col("low_price")
+    venue_pair, diff = F.concat_ws(" ", *TWO_VENUES), F.col("high_price") - F.col("low_price")
     return (
         side_by_side(priced, ("window_start", *PAIR), ["price"])
         .where(F.abs(diff) > tolerance * F.greatest(F.abs("low_price"), F.abs("high_price")))
-        .select(*PAIR, "window_start", F.concat_ws(" ", *TWO_VENUES).alias("venue_pair"), *TWO_VENUES, diff.alias("diff"))
+        .select(*PAIR, "window_start", venue_pair.alias("venue_pair"), *TWO_VENUES, diff.alias("diff"))
     )
 
 

@@ -93,7 +93,7 @@ def venue_outages(spark: SparkSession, data_dir: str, *, min_seconds: int = 120)
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trades that each venue would lose under different allowed delays, to judge the live setting."""
+    """Count the trades that each venue would lose under different allowed delays, to help choose one."""
     return lateness.delay_sweep(read_trades(spark, data_dir), SWEPT_DELAY_SECONDS)
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossquote.keys import LISTING, SPREAD, TWO_VENUES
+from crossquote.keys import AVERAGE, SPREAD, TWO_VENUES
 from crossquote.operators.deliveries import split_at_midpoint
 from crossquote.sources import layout
 from crossquote.sources.datasets import VERSION
@@ -16,14 +16,12 @@ from crossquote.streaming import averaging, monitors, subtraction
 from crossquote.streaming.replay import Job, Replay, replay_in_batches
 from crossquote.streaming.runner import run
 
-_AVERAGE = ("window_start", *LISTING, "price")
-
 
 def aggregate_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The averaging job: store the topic's trades, then store and publish a price per closed minute and listing."""
     store = Store.open(spark, store_dir)
     run(averaging.averaging_job(stream_input(spark, data_dir, "trade_messages"), store), store)
-    return store.table(layout.AVERAGES).read().select(*_AVERAGE)
+    return store.table(layout.AVERAGES).read().select(*AVERAGE)
 
 
 def store_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -69,7 +67,7 @@ def restart_trade_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill for the averaging job: open minutes carry over, and late trades reach only the trades table."""
     messages = read_input(spark, data_dir, "trade_messages")
     averages = _across_a_restart(averaging.averaging_job, messages, layout.AVERAGES, Store.open(spark))
-    return averages.select(*_AVERAGE, "trade_count", "run_no")
+    return averages.select(*AVERAGE, "trade_count", "run_no")
 
 
 def restart_spread_subtraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def live_averages_with_late_drops(spark: SparkSession, data_dir: str, *, batches
     store = Store.open(spark)
     messages = read_input(spark, data_dir, "trade_messages")
     replay_in_batches(averaging.publishing_job, messages, "message_id", batches, store)
-    return store.table(layout.AVERAGES).stored_rows().select(*_AVERAGE, "trade_count")
+    return store.table(layout.AVERAGES).stored_rows().select(*AVERAGE, "trade_count")
 
 
 def stream_trades_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -99,7 +97,7 @@ def stream_revised_averages(spark: SparkSession, data_dir: str, *, batches: int
     store = Store.open(spark)
     messages = read_input(spark, data_dir, "trade_messages")
     replay_in_batches(averaging.revising_job, messages, "message_id", batches, store)
-    return store.table(layout.AVERAGES).read().select(*_AVERAGE, "volume", "trade_count")
+    return store.table(layout.AVERAGES).read().select(*AVERAGE, "volume", "trade_count")
 
 
 def stream_drop_resent_trades(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH in_force AS (
-    SELECT p.window_start + to_minutes(step) AS window_start, base, quote, venue, arg_min(price, step) AS newest, min(step)::INTEGER AS age
+    SELECT p.window_start + to_minutes(step) AS window_start, base, quote, venue, arg_min(price, step) AS newest,
+           min(step)::INTEGER AS age
     FROM (SELECT *, unnest(range(6)) AS step FROM minute_prices) p
     GROUP BY ALL
 )

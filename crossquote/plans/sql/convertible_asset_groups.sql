@@ -5,6 +5,7 @@ WITH RECURSIVE links AS (
     UNION
     SELECT r.venue, r.asset, l.other FROM reach r JOIN links l ON l.venue = r.venue AND l.asset = r.member
 )
-SELECT venue, asset, min(member) AS group_asset, count(*) AS group_size, bool_or(member IN ('USD', 'USDT')) AS has_dollar
+SELECT venue, asset, min(member) AS group_asset, count(*) AS group_size,
+       bool_or(member IN ('USD', 'USDT')) AS has_dollar
 FROM reach
 GROUP BY ALL

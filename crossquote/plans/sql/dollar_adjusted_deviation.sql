@@ -5,4 +5,5 @@ WITH compared AS (
 )
 SELECT c.window_start, c.base, venue, rate AS usdt_rate, price * rate AS usd_price,
        round(price * rate / selected_price - 1, 9) AS deviation
-FROM compared c ASOF JOIN (SELECT * FROM pair_rates WHERE base = 'USDT' AND quote = 'USD') r ON c.window_start >= r.window_start
+FROM compared c ASOF JOIN (SELECT * FROM pair_rates WHERE base = 'USDT' AND quote = 'USD') r
+  ON c.window_start >= r.window_start

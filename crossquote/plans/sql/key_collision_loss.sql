@@ -5,7 +5,8 @@ WITH ranked AS (
     WINDOW same_key AS (PARTITION BY base, quote, venue, key_time)
 )
 SELECT base, quote, venue, count(*) AS trade_count, count(*) FILTER (lost) AS lost_trades,
-       count(*) FILTER (lost AND as_winner) AS lost_repeats, sum(if(lost, quantity, 0)) / sum(quantity) AS lost_volume_share,
+       count(*) FILTER (lost AND as_winner) AS lost_repeats,
+       sum(if(lost, quantity, 0)) / sum(quantity) AS lost_volume_share,
        max(collision) AS worst_collision
 FROM ranked
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, trade_time > lag(trade_time) OVER (PARTITION BY base, quote, venue ORDER BY trade_time) + INTERVAL 5 SECOND AS starts
+    SELECT *, trade_time > lag(trade_time)
+           OVER (PARTITION BY base, quote, venue ORDER BY trade_time) + INTERVAL 5 SECOND AS starts
     FROM usable_trades
 ), numbered AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY base, quote, venue ORDER BY trade_time) AS burst FROM marked

@@ -4,7 +4,8 @@ WITH judged AS (
                    WHEN venue NOT IN (SELECT venue FROM venues) THEN 'unknown_venue'
                    WHEN (isfinite(price) AND isfinite(quantity)) IS NOT TRUE THEN 'no_number'
                    WHEN price <= 0 OR quantity <= 0 THEN 'not_positive'
-                   WHEN trade_id > min(trade_id) OVER (PARTITION BY trade_time, base, quote, venue, price, quantity) THEN 'repeat'
+                   WHEN trade_id > min(trade_id) OVER (PARTITION BY trade_time, base, quote, venue, price, quantity)
+                       THEN 'repeat'
                    ELSE 'ok' END AS verdict
     FROM utc_trades
 )

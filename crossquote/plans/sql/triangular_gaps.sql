@@ -1,4 +1,5 @@
-SELECT d.window_start, d.venue, d.base, a.quote AS via, d.quote, d.price AS direct_price, a.price * b.price AS implied_price,
+SELECT d.window_start, d.venue, d.base, a.quote AS via, d.quote, d.price AS direct_price,
+       a.price * b.price AS implied_price,
        round(a.price * b.price / d.price - 1, 9) AS gap
 FROM minute_prices d
 JOIN minute_prices a ON a.window_start = d.window_start AND a.venue = d.venue AND a.base = d.base

@@ -2,7 +2,8 @@ WITH rates AS (
     SELECT hour_start, base, quote, sum(price * quantity) / sum(quantity) AS rate FROM usable_trades GROUP BY ALL
 ), valued AS (
     SELECT t.hour_start, venue,
-           price * quantity * if(t.quote = 'USD', 1, coalesce(direct.rate, via.rate * coin.rate, coin.rate / inverse.rate)) AS dollars
+           price * quantity * if(t.quote = 'USD', 1,
+           coalesce(direct.rate, via.rate * coin.rate, coin.rate / inverse.rate)) AS dollars
     FROM usable_trades t
     LEFT JOIN rates direct ON direct.hour_start = t.hour_start AND direct.base = t.quote AND direct.quote = 'USD'
     LEFT JOIN rates via ON via.hour_start = t.hour_start AND via.base = t.quote AND via.quote = 'XBT'

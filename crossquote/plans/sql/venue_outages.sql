@@ -1,5 +1,6 @@
 WITH pauses AS (
-    SELECT venue, lag(trade_time) OVER (PARTITION BY venue ORDER BY trade_time) AS silent_from, trade_time AS silent_until
+    SELECT venue, lag(trade_time) OVER (PARTITION BY venue ORDER BY trade_time) AS silent_from,
+           trade_time AS silent_until
     FROM usable_trades
     QUALIFY silent_until > silent_from + INTERVAL 120 SECOND
 )

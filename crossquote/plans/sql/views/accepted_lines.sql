@@ -1,3 +1,4 @@
+-- The symbol lines that name a pair, with standard tickers.
 WITH known(venue) AS (
     VALUES ('binance'), ('binance_jersey'), ('binance_us'), ('bitfinex'), ('coinbase'), ('hitbtc'), ('kraken')
 ), split AS (

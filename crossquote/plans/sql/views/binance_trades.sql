@@ -1,3 +1,4 @@
+-- The trades that the binance feed publishes.
 WITH fields AS (
     SELECT venue, document ->> '$.data.s' AS symbol, document ->> '$.data.T' AS millis,
            document ->> '$.data.p' AS price, document ->> '$.data.q' AS quantity

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossquote.keys import LISTING, TRADE
+from crossquote.keys import AVERAGE, TRADE
 from crossquote.maintenance.averages import average_changes, backfill_averages, load_average_messages, revise_averages
 from crossquote.maintenance.trades import compact_with_account, merge_outcomes, publish_archive, upsert_trades
 from crossquote.maintenance.validation import decode_average_dump, decode_trade_dump
@@ -25,7 +25,7 @@ def decode_trade_messages(spark: SparkSession, data_dir: str, *, store_dir: str
 def decode_average_messages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Decode a dump of the average topic, and quarantine each unusable message with its bytes and a reason."""
     decoded = decode_average_dump(read_input(spark, data_dir, "average_messages"), Store.open(spark, store_dir))
-    return decoded.select("message_id", "window_start", *LISTING, "price", "reject_reason")
+    return decoded.select("message_id", *AVERAGE, "reject_reason")
 
 
 def replay_trades_to_topic(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def backfill_minute_averages(spark: SparkSession, data_dir: str, *, store_dir: s
     """Recompute the averages table from the whole archive, late trades and the newest minutes included."""
     store = Store.open(spark, store_dir)
     backfill_averages(read_input(spark, data_dir, "trades"), store)
-    return store.table(layout.AVERAGES).read().drop("turnover")
+    return store.table(layout.AVERAGES).read().select(*AVERAGE, "volume", "trade_count")
 
 
 def backfill_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -52,9 +52,9 @@ def backfill_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | Non
 
 def rebuild_averages_table(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Rebuild the averages table from the average topic, showing which rows were redelivered or changed."""
-    messages = read_input(spark, data_dir, "average_messages")
-    label = delivery_label(spark, data_dir, "average_messages")
-    return load_average_messages(messages, Store.open(spark, store_dir), label)
+    store, label = Store.open(spark, store_dir), delivery_label(spark, data_dir, "average_messages")
+    load_average_messages(read_input(spark, data_dir, "average_messages"), store, label)
+    return store.table(layout.AVERAGES).read().select(*AVERAGE, "deliveries", "changed")
 
 
 def merge_new_trades(spark: SparkSession, data_dir: str) -> DataFrame:

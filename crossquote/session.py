@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default, this type has statistics by which scans skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The state of a long backlog has to fit on disk, and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,7 +29,7 @@ STARTUP_SETTINGS = {
 
 
 def build_session(app_name: str = "crossquote", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with ``settings``. Recommended ones apply where neither those nor ``spark-submit`` say otherwise."""
+    """Get a session with ``settings``. Recommended ones apply unless those or ``spark-submit`` say otherwise."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:

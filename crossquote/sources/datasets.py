@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crossquote.session import overridden
 from crossquote.sources.filesystem import Location
 
 VERSION = "version"
 
-_PREFIX = "commit="
+_COMMIT = "commit"
+
+# Unlike Spark's default for timestamps, this type has statistics by which scans skip data.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Kind(IntEnum):
@@ -45,12 +49,12 @@ class Commit:
     @property
     def folder_name(self) -> str:
         """Name of the folder that holds the commit's files."""
-        return f"{_PREFIX}{self.version:010d}.{self.kind.name.lower()}.{self.label}"
+        return f"{_COMMIT}={self.version:010d}.{self.kind.name.lower()}.{self.label}"
 
     @classmethod
     def from_folder_name(cls, name: str) -> "Commit":
         """The inverse of `folder_name`."""
-        version, kind, label = name.removeprefix(_PREFIX).split(".", 2)
+        version, kind, label = name.removeprefix(f"{_COMMIT}=").split(".", 2)
         return cls(int(version), Kind[kind.upper()], label)
 
 
@@ -98,12 +102,11 @@ class Dataset:
         if not partitions:
             return self._conformed(self.spark.range(0).drop("id")).withColumn(VERSION, F.lit(0).cast("long"))
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*self._folders(partitions))
-        return rows.select(*self.schema.names, F.substring_index("commit", ".", 1).cast("long").alias(VERSION))
+        return rows.select(*self.schema.names, F.substring_index(_COMMIT, ".", 1).cast("long").alias(VERSION))
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        names = self._location.child_names()
-        return sorted(Commit.from_folder_name(name) for name in names if name.startswith(_PREFIX))
+        return sorted(map(Commit.from_folder_name, self._location.partition_names(_COMMIT)))
 
     def version(self) -> int:
         """The newest version; zero before the first write."""
@@ -111,7 +114,7 @@ class Dataset:
 
     def find(self, label: str) -> Commit | None:
         """The commit written under ``label``, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == quote(label, safe="")), None)
+        return {commit.label: commit for commit in self.commits()}.get(quote(label, safe=""))
 
     def partitions(self, as_of: int | None = None) -> Partitions:
         """What makes up the content now, or at version ``as_of``."""
@@ -137,7 +140,7 @@ class Dataset:
     def _partitions_of(self, commit: Commit) -> list[str]:
         if not self._partition_by:
             return [""]
-        return [name for name in self._location.child_names(commit.folder_name) if "=" in name]
+        return self._location.partition_names(self._partition_by[0], commit.folder_name)
 
     def _folders(self, partitions: Partitions) -> list[str]:
         return [f"{self.path}/{commit.folder_name}/{name}" for name in partitions for commit in partitions[name]]
@@ -154,7 +157,8 @@ class Dataset:
 
     def _write(self, rows: DataFrame, kind: Kind, label: str, version: int | None = None) -> Commit:
         staging = f"_staging-{uuid.uuid4().hex}"
-        self._conformed(rows).write.partitionBy(self._partition_by).parquet(f"{self.path}/{staging}")
+        with overridden(rows.sparkSession, _WRITE_SETTINGS):
+            self._conformed(rows).write.partitionBy(self._partition_by).parquet(f"{self.path}/{staging}")
         commit = Commit(version or self.version() + 1, kind, quote(label, safe=""))
         self._location.rename_child(staging, commit.folder_name)
         return commit

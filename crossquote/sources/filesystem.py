@@ -1,6 +1,7 @@
 """The few folder operations that the library needs, on any file system that Spark can read."""
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._new_path = self._apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,12 +29,14 @@ class Location:
         facts = (status.getPath().toString(), status.getModificationTime(), summary.getFileCount(), summary.getLength())
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:20]
 
-    def child_names(self, subfolder: str = ".") -> list[str]:
-        """Names of the entries of the folder, or of a ``subfolder`` of it; none if it doesn't exist."""
+    def partition_names(self, column: str, subfolder: str = ".") -> list[str]:
+        """The entries named ``<column>=<value>`` in the folder or a ``subfolder``, for values without a comma."""
         folder = self._new_path(self._path, subfolder)
         if not self._system.isDirectory(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(folder)]
+        # The listing comes over as one text: a call per entry would slow a stream down as its commits add up.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(folder))
+        return re.findall(rf"/({column}=[^/,]*)[,}}]", self._apache.commons.lang3.ArrayUtils.toString(paths))
 
     def rename_child(self, old_name: str, new_name: str) -> None:
         """Rename an entry of the folder, refusing to land on an existing one."""

@@ -33,9 +33,11 @@ TRADES = TableSpec(
 )
 # Trades that arrive as deliveries: a later delivery wins whatever its ids are.
 DELIVERED_TRADES = replace(TRADES, name="delivered_trades", order=(VERSION, "trade_id"))
+# An average computed from trades has their sums. One loaded from the topic has a record of its deliveries instead.
 AVERAGES = TableSpec(
     "averages",
-    f"window_start timestamp, {_LISTING}, price double, volume double, trade_count bigint, turnover double",
+    f"window_start timestamp, {_LISTING}, price double, volume double, trade_count bigint, turnover double, "
+    "deliveries bigint, changed boolean",
     key=(*PAIR, "window_start", "venue"),
     time="window_start",
 )
@@ -131,11 +133,12 @@ JUDGED_TRADES = DatasetSpec(
 
 # What a streaming job hands from one micro-batch to the next.
 OPEN_ALERTS = DatasetSpec("state/open_alerts", ALERTS.schema)
-RECENT_TRADES = DatasetSpec("state/recent_trades", ARCHIVE_SCHEMA)
+RECENT_TRADES = DatasetSpec("state/recent_trades", f"trade_id bigint, {TRADE_COLUMNS}")
 
 BAD_FRAMES = DatasetSpec(
     "quarantine/frames",
-    "feed string, frame_id bigint, part_no int, received_at timestamp, content string, reject_reason string",
+    "feed string, frame_id bigint, part_no int, received_at timestamp, "
+    "symbol string, content string, reject_reason string",
 )
 BAD_TRADE_MESSAGES = DatasetSpec("quarantine/trade_messages", f"{MESSAGE_SCHEMA}, reject_reason string")
 BAD_AVERAGE_MESSAGES = DatasetSpec("quarantine/average_messages", f"{MESSAGE_SCHEMA}, reject_reason string")

@@ -16,7 +16,7 @@ from crossquote.operators.spreads import price_diffs
 from crossquote.operators.trades import at_table_precision
 from crossquote.sources.layout import AVERAGE_TOPIC, AVERAGES, BAD_TRADE_MESSAGES, DIFFS, TRADES, UNIQUE_TRADES
 from crossquote.sources.store import Store
-from crossquote.streaming.runner import Batch, Output, append_to
+from crossquote.streaming.runner import Output
 
 # How long after its end a window still accepts rows.
 ALLOWED_DELAY = MINUTE
@@ -38,10 +38,10 @@ def closed_averages(messages: DataFrame, delay: timedelta = ALLOWED_DELAY) -> Da
 def storing_job(messages: DataFrame, store: Store) -> list[Output]:
     """Upsert every valid trade, however late, and quarantine the other messages."""
 
-    def write(batch: Batch) -> None:
-        trades = at_table_precision(accepted(batch.rows)).withColumnRenamed("message_id", "trade_id")
-        store.table(TRADES).upsert(trades, batch.label)
-        store.dataset(BAD_TRADE_MESSAGES).append(rejected(batch.rows), batch.label)
+    def write(batch: DataFrame, label: str) -> None:
+        trades = at_table_precision(accepted(batch)).withColumnRenamed("message_id", "trade_id")
+        store.table(TRADES).upsert(trades, label)
+        store.dataset(BAD_TRADE_MESSAGES).append(rejected(batch), label)
 
     return [Output("trades", without_accepted_bytes(decode_trades(messages)), write)]
 
@@ -49,10 +49,10 @@ def storing_job(messages: DataFrame, store: Store) -> list[Output]:
 def publishing_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY) -> list[Output]:
     """Store and publish closed averages. One aggregation feeds both, so table and topic can't disagree."""
 
-    def write(batch: Batch) -> None:
-        store.table(AVERAGES).upsert(batch.rows, batch.label)
-        envelope = {"message_id": F.col("batch_no"), "received_at": F.current_timestamp()}
-        store.topic(AVERAGE_TOPIC).publish(encode_averages(batch.rows).withColumns(envelope), batch.label)
+    def write(batch: DataFrame, label: str) -> None:
+        store.table(AVERAGES).upsert(batch, label)
+        envelope = {"message_id": F.unix_micros(F.current_timestamp()), "received_at": F.current_timestamp()}
+        store.topic(AVERAGE_TOPIC).publish(encode_averages(batch).withColumns(envelope), label)
 
     return [Output("averages", closed_averages(messages, delay), write)]
 
@@ -68,9 +68,9 @@ def direct_spread_job(messages: DataFrame, store: Store, delay: timedelta = ALLO
     All venues' averages of a minute close in the same batch, so the diffs need no state of their own.
     """
 
-    def write(batch: Batch) -> None:
-        store.table(AVERAGES).upsert(batch.rows, batch.label)
-        store.table(DIFFS).upsert(price_diffs(batch.rows, PRICE_TOLERANCE), batch.label)
+    def write(batch: DataFrame, label: str) -> None:
+        store.table(AVERAGES).upsert(batch, label)
+        store.table(DIFFS).upsert(price_diffs(batch, PRICE_TOLERANCE), label)
 
     return [Output("direct_spreads", closed_averages(messages, delay), write)]
 
@@ -80,8 +80,11 @@ def revising_job(messages: DataFrame, store: Store) -> list[Output]:
 
     The sums live in the table and not in streaming state, which would grow with the whole history.
     """
-    trades = accepted(decode_trades(messages)).select(*TRADE)
-    return [Output("revised_averages", trades, lambda batch: revise_averages(batch.rows, store, batch.label))]
+
+    def write(batch: DataFrame, label: str) -> None:
+        revise_averages(batch, store, label)
+
+    return [Output("revised_averages", accepted(decode_trades(messages)).select(*TRADE), write, cache=False)]
 
 
 def deduplicating_job(messages: DataFrame, store: Store, memory: timedelta = HOUR) -> list[Output]:
@@ -98,4 +101,4 @@ def deduplicating_job(messages: DataFrame, store: Store, memory: timedelta = HOU
         .agg(varies("batch_time").alias("seen_before"))
         .where(~F.col("seen_before"))
     )
-    return [Output("unique_trades", unique, append_to(store.dataset(UNIQUE_TRADES)), mode="update")]
+    return [Output("unique_trades", unique, store.dataset(UNIQUE_TRADES).append, mode="update")]

@@ -10,7 +10,7 @@ from crossquote.operators.messages import encode_trades
 from crossquote.operators.relational import accepted, rejected
 from crossquote.sources.layout import BAD_FRAMES, TRADE_TOPIC
 from crossquote.sources.store import Store
-from crossquote.streaming.runner import Batch, Output
+from crossquote.streaming.runner import Output
 
 
 def ingest_job(
@@ -27,9 +27,9 @@ def ingest_job(
     if aliases:
         candidates = candidates.replace(dict(aliases), subset=list(PAIR))
 
-    def publish(batch: Batch) -> None:
-        messages = encode_trades(accepted(batch.rows)).withColumnRenamed("frame_id", "message_id")
-        store.topic(TRADE_TOPIC).publish(messages, batch.label)
-        store.dataset(BAD_FRAMES).append(rejected(batch.rows), batch.label)
+    def publish(batch: DataFrame, label: str) -> None:
+        messages = encode_trades(accepted(batch)).withColumnRenamed("frame_id", "message_id")
+        store.topic(TRADE_TOPIC).publish(messages, label)
+        store.dataset(BAD_FRAMES).append(rejected(batch), label)
 
     return [Output("_".join(["ingest", *sorted(frames)]), candidates, publish)]

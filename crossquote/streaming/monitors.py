@@ -13,7 +13,7 @@ from crossquote.operators.trades import usable_trades
 from crossquote.sources.layout import BURSTS, MATCHES, PRICE_BOARD, RECENT_TRADES, SLIDING_VWAPS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
-from crossquote.streaming.runner import Batch, Output, upsert_into
+from crossquote.streaming.runner import Output
 
 
 def _watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
@@ -30,7 +30,7 @@ def sliding_vwap_job(
         .agg(*price_aggregates("vwap"))
         .select(F.col("window.start").alias("window_start"), *LISTING, "vwap", "volume", "trade_count")
     )
-    return [Output("sliding_vwaps", windows, upsert_into(store.table(SLIDING_VWAPS)))]
+    return [Output("sliding_vwaps", windows, store.table(SLIDING_VWAPS).upsert)]
 
 
 def price_board_job(trades: DataFrame, store: Store) -> list[Output]:
@@ -45,7 +45,7 @@ def price_board_job(trades: DataFrame, store: Store) -> list[Output]:
             "trade_count",
         )
     )
-    return [Output("price_board", board, upsert_into(store.table(PRICE_BOARD)), mode="update")]
+    return [Output("price_board", board, store.table(PRICE_BOARD).upsert, mode="update")]
 
 
 def burst_job(
@@ -68,7 +68,7 @@ def burst_job(
         .drop("session_window", "turnover")
     )
     merge_first = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return [Output("bursts", bursts, upsert_into(store.table(BURSTS)), settings=merge_first)]
+    return [Output("bursts", bursts, store.table(BURSTS).upsert, settings=merge_first)]
 
 
 def matching_job(
@@ -85,19 +85,19 @@ def matching_job(
     older ones are forgotten. A trade more than ``delay`` behind those of earlier batches is late
     and left out, as under a watermark.
     """
-    instant = F.unix_micros("trade_time")
 
-    def write(batch: Batch) -> None:
+    def near_the_clock(rows: DataFrame, seen: DataFrame, reach: timedelta) -> DataFrame:
+        instant = F.unix_micros("trade_time")
+        return rows.where(instant >= seen.agg(F.max(instant)).first()[0] - micros(reach))
+
+    def write(batch: DataFrame, label: str) -> None:
         state = store.dataset(RECENT_TRADES)
-        if state.find(batch.label):
+        if state.find(label):
             return
-        live = batch.rows.drop("batch_no")
         if state.commits():
             recent = state.read()
-            clock = recent.agg(F.max(instant)).first()[0]
-            live = live.where(instant >= clock - micros(delay)).unionByName(recent)
-        store.table(MATCHES).upsert(dearer_matches(live, horizon, min_ratio), batch.label)
-        clock = live.agg(F.max(instant)).first()[0]
-        state.replace(live.where(instant >= clock - micros(delay + horizon)), batch.label)
+            batch = near_the_clock(batch, recent, delay).unionByName(recent)
+        store.table(MATCHES).upsert(dearer_matches(batch, horizon, min_ratio), label)
+        state.replace(near_the_clock(batch, batch, delay + horizon), label)
 
-    return [Output("matches", usable_trades(trades), write)]
+    return [Output("matches", usable_trades(trades).select("trade_id", *TRADE), write)]

@@ -1,86 +1,82 @@
 """Start a job's outputs with durable progress, and report the failure of any of them."""
 
-import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crossquote.session import cached, overridden
-from crossquote.sources.datasets import Dataset
 from crossquote.sources.store import Store
-from crossquote.sources.tables import KeyedTable
 
-_POLL_SECONDS = 0.5
-
-_log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Batch:
-    """A non-empty, cached micro-batch, with its ``batch_no`` as a column. A replay has the same ``label``."""
+# A live job writes at most one commit per output in this time.
+LIVE_PACE = "5 seconds"
 
-    rows: DataFrame
-    label: str
+_POLL_SECONDS = 0.5
 
 
 @dataclass(frozen=True)
 class Output:
-    """One streaming query: its rows, what to do with each batch of them, and the settings that it needs."""
+    """One streaming query.
+
+    ``write`` gets each batch of ``rows`` with a label, which is the same when the batch is replayed
+    after a failure. Batches are computed into a cache first, and empty ones are left out. That lets
+    ``write`` read a batch twice, or skip it, without updating the query's state twice or not at all.
+    A query without state whose ``write`` reads once can do without: it sets ``cache`` to false.
+    """
 
     name: str
     rows: DataFrame
-    write: Callable[[Batch], object]
+    write: Callable[[DataFrame, str], object]
     mode: str = "append"
+    cache: bool = True
     settings: Mapping[str, str] = field(default_factory=dict)
 
 
-def upsert_into(table: KeyedTable) -> Callable[[Batch], object]:
-    """The ``write`` of an output that only fills ``table``."""
-    return lambda batch: table.upsert(batch.rows, batch.label)
-
-
-def append_to(dataset: Dataset) -> Callable[[Batch], object]:
-    """The ``write`` of an output that only fills ``dataset``."""
-    return lambda batch: dataset.append(batch.rows, batch.label)
-
-
 @contextmanager
-def running(outputs: Sequence[Output], store: Store, backlog_only: bool = False) -> Iterator[list[StreamingQuery]]:
+def running(outputs: Sequence[Output], store: Store, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
     """Start all ``outputs`` from their saved progress, and stop them on leaving the ``with`` block."""
     with ExitStack() as stack:
         queries = []
         for output in outputs:
-            queries.append(_start(output, store, backlog_only))
+            queries.append(_start(output, store, trigger))
             stack.callback(queries[-1].stop)
         yield queries
 
 
 def run(outputs: Sequence[Output], store: Store, backlog_only: bool = True) -> None:
     """Run ``outputs`` until the backlog is done, or for good. The first failure stops them all and is raised."""
-    with running(outputs, store, backlog_only) as queries:
+    trigger = {"availableNow": True} if backlog_only else {"processingTime": LIVE_PACE}
+    with running(outputs, store, **trigger) as queries:
         while queries:
             queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
 
 
-def _start(output: Output, store: Store, backlog_only: bool) -> StreamingQuery:
-    def write_batch(rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
-        # The query id belongs to the checkpoint, so labels from a fresh start never collide with old ones.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # The projection also sheds a stale sort order that batches can carry, on which Spark 4.1's cache fails.
-        numbered = rows.withColumn("batch_no", F.lit(number))
-        # Stateful queries switch adaptive execution off, but the batch work that follows them needs it.
-        with overridden(spark, {"spark.sql.adaptive.enabled": "true"}), cached(numbered) as (kept, count):
-            if count:
-                output.write(Batch(kept, f"{query_id}-{number}"))
-                _log.info("Output %s wrote batch %d with %d rows.", output.name, number, count)
-
-    writer = output.rows.writeStream.outputMode(output.mode).foreachBatch(write_batch)
-    if backlog_only:
-        writer = writer.trigger(availableNow=True)
+def _start(output: Output, store: Store, trigger: Mapping[str, str | bool]) -> StreamingQuery:
+    writer = (
+        output.rows.writeStream.queryName(f"{output.name} in {store.root}")
+        .outputMode(output.mode)
+        .option("checkpointLocation", store.progress(output.name))
+        .foreachBatch(partial(_write_batch, output))
+    )
     with overridden(store.spark, output.settings):
-        return writer.option("checkpointLocation", store.progress(output.name)).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def _write_batch(output: Output, rows: DataFrame, number: int) -> None:
+    spark = rows.sparkSession
+    # The query id belongs to the checkpoint, so labels from a fresh start never collide with old ones.
+    label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+    # Stateful queries switch adaptive execution off, but the batch work that follows them needs it.
+    with overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
+        if not output.cache:
+            output.write(rows, label)
+            return
+        # A batch can claim to be sorted by columns that it lacks, on which Spark 4.1's cache fails.
+        # Any projection that the optimiser can't remove clears the claim.
+        with cached(rows.withColumn("_projected", F.lit(True))) as (kept, count):
+            if count:
+                output.write(kept.drop("_projected"), label)

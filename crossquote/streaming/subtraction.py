@@ -14,7 +14,7 @@ from crossquote.operators.spreads import on_venues, price_diffs
 from crossquote.sources.layout import ALERTS, BAD_AVERAGE_MESSAGES, DIFFS, OPEN_ALERTS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
-from crossquote.streaming.runner import Batch, Output, append_to
+from crossquote.streaming.runner import Output
 
 
 def closed_prices(messages: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
@@ -41,13 +41,14 @@ def spread_job(
 ) -> list[Output]:
     """Store the diff of every two ``venues`` per closed minute and pair, and quarantine invalid messages."""
 
-    def write_diffs(batch: Batch) -> None:
+    def write_diffs(batch: DataFrame, label: str) -> None:
         # Venues are filtered only here, because the messages of any venue move the clock on.
-        store.table(DIFFS).upsert(price_diffs(on_venues(batch.rows, venues), tolerance), batch.label)
+        store.table(DIFFS).upsert(price_diffs(on_venues(batch, venues), tolerance), label)
 
+    quarantine = store.dataset(BAD_AVERAGE_MESSAGES)
     return [
         Output("diffs", closed_prices(messages, delay), write_diffs),
-        Output("bad_averages", rejected(decode_averages(messages)), append_to(store.dataset(BAD_AVERAGE_MESSAGES))),
+        Output("bad_averages", rejected(decode_averages(messages)), quarantine.append, cache=False),
     ]
 
 
@@ -63,12 +64,12 @@ def alert_job(
     The open alerts are saved after each batch, so they survive a restart.
     """
 
-    def write(batch: Batch) -> None:
+    def write(batch: DataFrame, label: str) -> None:
         table, open_alerts = store.table(ALERTS), store.dataset(OPEN_ALERTS)
-        if open_alerts.find(batch.label):
+        if open_alerts.find(label):
             return
-        alerts = advance_alerts(minute_edges(batch.rows), open_alerts.read(), open_at, clear_below)
-        written = table.written_by(table.upsert(alerts, batch.label))
-        open_alerts.replace(written.where(F.col("cleared_at").isNull()), batch.label)
+        alerts = advance_alerts(minute_edges(batch), open_alerts.read(), open_at, clear_below)
+        written = table.written_by(table.upsert(alerts, label))
+        open_alerts.replace(written.where(F.col("cleared_at").isNull()), label)
 
     return [Output("alerts", closed_prices(messages, delay), write)]

@@ -27,7 +27,7 @@ _LISTINGS = [
     ("ETH", "USDT", 2000, ["binance", "kraken"], 8),
     ("ETH", "XBT", 0.0625, ["coinbase", "kraken"], 10),
     ("USDT", "USD", 1, ["kraken", "coinbase"], 0.5),
-    # Pairs that are the wrong way round, or of an asset with itself.
+    # Pairs that are inverted, or of an asset with itself.
     ("USD", "XBT", 1 / 32000, ["kraken"], 2),
     ("XBT", "EUR", 30000, ["kraken"], 2),
     ("USD", "USD", 1, ["kraken", "stray"], 2),
@@ -216,8 +216,9 @@ def _kraken_frame(trade: dict, rng: random.Random) -> dict:
         return _rarely([*fields, "b"], [fields, fields[:2], None, "text", {}], rng)
 
     elements, pair = [element() for _ in range(rng.randrange(4))], _symbol(trade, "/", rng)
-    others = [{"event": "heartbeat"}, {"event": "trade"}, [0, elements, "spread", pair], [0, elements, 1, "trade", pair]]
-    return {"payload": _payload([0, elements, "trade", pair], [*others, ["trade", pair], [0]], rng)}
+    events = [{"event": "heartbeat"}, {"event": "trade"}]
+    lists = [[0, elements, "spread", pair], [0, elements, 1, "trade", pair], ["trade", pair], [0]]
+    return {"payload": _payload([0, elements, "trade", pair], events + lists, rng)}
 
 
 _FRAME_MAKERS = {

@@ -26,7 +26,8 @@ def test_an_unknown_option_names_the_known_ones(small_data):
 
 def test_streaming_compacting_and_charting_one_store(spark, small_data, store, tmp_path, capsys):
     data, root, pair, out = ["--data", small_data], ["--store", store.root], ["--pair", "XBT/USD"], f"{tmp_path}/chart"
-    main(["stream", "ingest", "averages", "spreads", "--backlog", "--feed", "coinbase", "--feed", "kraken", *data, *root])
+    feeds = ["--feed", "coinbase", "--feed", "kraken"]
+    main(["stream", "ingest", "averages", "spreads", "--backlog", *feeds, *data, *root])
     main(["compact", "averages", "diffs", *root])
     assert f"{store.root}/tables/diffs/" in capsys.readouterr().out
 

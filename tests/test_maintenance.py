@@ -34,7 +34,8 @@ def test_a_revision_writes_only_its_minutes_counts_once_and_equals_a_recomputati
 
     changes = average_changes(store, revision).drop("base", "quote", "venue")
     assert_same_rows(changes, [(at(1), 10, 17.5, 1, "revised"), (at(2), None, 5, 1, "inserted")])
-    assert_same_rows(store.table(AVERAGES).read(), rows_of(minute_prices(old.union(new))))
+    recomputed = minute_prices(old.union(new))
+    assert_same_rows(store.table(AVERAGES).read().select(*recomputed.columns), rows_of(recomputed))
 
 
 def test_loading_the_average_topic_twice_changes_nothing(spark, store):

@@ -57,7 +57,8 @@ def test_the_trade_count_forecast_beats_repeating_the_last_minute(spark, sample_
         WITH counts AS (SELECT window_start, base, quote, count(*) AS seen FROM usable_trades GROUP BY ALL),
         grid AS (
             SELECT base, quote, unnest(generate_series(
-                {CUTOFF} - INTERVAL 1 MINUTE, (SELECT max(window_start) FROM counts), INTERVAL 1 MINUTE)) AS window_start
+                {CUTOFF} - INTERVAL 1 MINUTE, (SELECT max(window_start) FROM counts), INTERVAL 1 MINUTE
+            )) AS window_start
             FROM (SELECT DISTINCT base, quote FROM counts WHERE window_start < {CUTOFF})
         )
         SELECT window_start, base, quote, coalesce(seen, 0),
@@ -183,7 +184,10 @@ def test_a_clockwork_trader_is_the_only_suspect(spark):
         for _ in range(300)
     ]
     clockwork = [(at(0, 20 * n), "bot", 100, rng.uniform(4, 5)) for n in range(360)]
-    scores = dict(rows_of(score_listings(trades(spark, organic + clockwork)).select("venue", "suspicion")))
+    one_large_order = [(at(7), "a", 100, rng.lognormvariate(0, 2)) for _ in range(40)]
+    too_few_to_tell = [(at(minute), "thin", 100, 1) for minute in range(3)]
+    table = trades(spark, organic + clockwork + one_large_order + too_few_to_tell)
+    scores = dict(rows_of(score_listings(table).select("venue", "suspicion")))
     assert scores.pop("bot") > 0.9
     assert max(scores.values()) < 0.5
 

@@ -126,7 +126,7 @@ def test_paths_stay_simple_where_going_in_circles_would_pay(spark):
     for rates in graphs:
         for target, source in rng.choice(nodes, (30, 2)).tolist():
             rates[target][source] = rng.lognormal(0, 2)
-    rows = [(n, source, to, rate) for n, rates in enumerate(graphs) for to in rates for source, rate in rates[to].items()]
+    rows = [(n, node, to, rate) for n, rates in enumerate(graphs) for to in rates for node, rate in rates[to].items()]
     edges = frame(spark, "graph int, node string, neighbour string, rate double", rows)
 
     paths = [(n, *best) for n, rates in enumerate(graphs) for best in best_path_gains(rates).items()]
@@ -179,6 +179,7 @@ def test_a_graph_too_large_for_one_task_gets_the_same_answer(spark, algorithm, a
         for graph, one, other, size in links
         for ends, sign in (((one, other), 1), ((other, one), -1))
     ]
-    edges = frame(spark, "graph string, node string, neighbour string, weight int, rate double, difference double", rows)
+    schema = "graph string, node string, neighbour string, weight int, rate double, difference double"
+    edges = frame(spark, schema, rows)
     in_tasks = rows_of(algorithm(edges, ["graph"], *arguments))
     assert_same_rows(algorithm(edges, ["graph"], *arguments, max_task_edges=4), in_tasks)

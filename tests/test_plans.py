@@ -36,20 +36,21 @@ def test_a_pair_filter_reaches_the_scan_of_an_uncompacted_table(spark, store):
 
 
 def test_a_lookup_broadcasts_only_a_small_summary_and_otherwise_splits_the_hot_key(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 1000)"))
-    summary = rows.groupBy("key").count()
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 1000), 7) AS key")
+    summary = rows.groupBy("key").agg(F.min("id").alias("first_id"))
     assert "BroadcastHashJoin" in plan_of(lookup(rows, summary, ["key"]))
 
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "100b",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with overridden(spark, tiny_limits):
-        joined = lookup(rows, summary, ["key"])
-        assert len(joined.collect()) == 90_000
-        assert "skew=true" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+        counts = lookup(rows, summary, ["key"], "left").groupBy("key", "first_id").count()
+        assert sum(row["count"] for row in counts.collect()) == 90_000
+        assert "skew=true" in plan_of(counts) and "Broadcast" not in plan_of(counts)
 
 
 def test_materialised_rows_do_not_live_on_the_executors(spark):

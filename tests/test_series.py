@@ -36,7 +36,10 @@ def test_adjacent_minutes(rows, step):
 
 
 def test_a_trailing_window_counts_clock_minutes(rows):
-    found = series.over_nearby_minutes(rows, ["key"], -5, lambda it: {"sum": F.sum("value").over(it.rangeBetween(-5, 0))})
+    def trailing(window):
+        return {"sum": F.sum("value").over(window.rangeBetween(-5, 0))}
+
+    found = series.over_nearby_minutes(rows, ["key"], -5, trailing)
     assert_same_rows(found, expect(lambda points, now: sum(points.get(now - age, 0) for age in range(6))))
 
 

@@ -28,7 +28,7 @@ def crashing_after_each_write(job):
     """``job``, except that it dies after writing a batch and before recording that it did."""
 
     def doomed(output):
-        return replace(output, write=lambda batch: crash(output.write(batch)))
+        return replace(output, write=lambda batch, label: crash(output.write(batch, label)))
 
     return lambda rows, store: [doomed(output) for output in job(rows, store)]
 
