@@ -14,6 +14,7 @@ from crossquote.operators.graphs.linear import fit_levels, page_rank
 from crossquote.operators.graphs.paths import best_cycles, best_paths
 from crossquote.operators.graphs.routes import shortest_routes
 from crossquote.operators.prices import price_aggregates, window_prices
+from crossquote.operators.triangles import price_triangles
 from crossquote.session import materialise
 
 
@@ -36,42 +37,8 @@ def _venue_links(trades: DataFrame) -> DataFrame:
 
 
 def triangles(prices: DataFrame) -> DataFrame:
-    """Each price beside the one implied by two other pairs of the same venue and minute, through ``via``.
-
-    The third asset is a quote of the pair's base and a base of its quote. Each pair searches the
-    shorter of those two lists, so a hub currency with thousands of pairs is never paired with itself.
-    """
-    market = ["window_start", "venue"]
-    prices = materialise(_of_two_assets(prices).select(*market, *PAIR, "price"))
-    both_ends = F.stack(F.lit(2), F.lit(True), "base", "quote", F.lit(False), "quote", "base")
-    ends = prices.select("*", both_ends.alias("from_base", "anchor", "via"))
-    anchor = [*market, "from_base", "anchor"]
-    degrees = ends.groupBy(*anchor).agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
-    from_base = F.col("from_base")
-    searches = (
-        ends.join(degrees, anchor)
-        .groupBy(*market, *PAIR, F.col("price").alias("direct_price"))
-        .agg(F.min_by("from_base", "degree").alias("from_base"), F.count("*").alias("linked_ends"))
-        .where(F.col("linked_ends") == 2)
-        .withColumn("anchor", F.when(from_base, F.col("base")).otherwise(F.col("quote")))
-    )
-    closing = prices.withColumnsRenamed({"base": "last_base", "quote": "last_quote", "price": "last_price"})
-    implied = F.col("price") * F.col("last_price")
-    return (
-        searches.join(ends.drop(*PAIR), anchor)
-        .withColumn("last_base", F.when(from_base, F.col("via")).otherwise(F.col("base")))
-        .withColumn("last_quote", F.when(from_base, F.col("quote")).otherwise(F.col("via")))
-        .join(closing, [*market, "last_base", "last_quote"])
-        .select(
-            *market,
-            "base",
-            "via",
-            "quote",
-            "direct_price",
-            implied.alias("implied_price"),
-            relative_gap(implied, "direct_price").alias("gap"),
-        )
-    )
+    """Each price beside the one implied by two other pairs of the same venue and minute, and the ``gap`` between."""
+    return price_triangles(prices).withColumn("gap", relative_gap("implied_price", "direct_price"))
 
 
 def asset_groups(trades: DataFrame) -> DataFrame:

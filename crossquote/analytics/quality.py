@@ -72,14 +72,14 @@ def outliers(trades: DataFrame, min_distance: float = 0.05, factor: float = 10.0
     """
     group = ["hour_start", *LISTING]
     hourly = trades.withColumn("hour_start", floor_time("trade_time", HOUR))
-    levels = materialise(hourly.groupBy(*group, "price").agg(F.count("*").alias("trades")))
     # The median lies within a group's price range, so a narrow range rules the group out.
     wide_groups = (
-        levels.groupBy(*group)
-        .agg(F.sum("trades").alias("size"), relative_gap(F.max("price"), F.min("price")).alias("range"))
+        hourly.groupBy(*group)
+        .agg(F.count("*").alias("size"), relative_gap(F.max("price"), F.min("price")).alias("range"))
         .where((F.col("size") >= min_trades) & (F.col("range") > min_distance))
+        .select(*group)
     )
-    suspect = materialise(lookup(levels, wide_groups.select(*group), group))
+    suspect = materialise(lookup(hourly, wide_groups, group).groupBy(*group, "price").agg(F.count("*").alias("trades")))
     centres = weighted_median(suspect, group, "price", "trades").select(*group, F.col("median").alias("median_price"))
 
     distance = F.abs(relative_gap("price", "median_price")).alias("distance")

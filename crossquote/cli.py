@@ -26,6 +26,14 @@ def list_queries(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def describe_query(arguments: argparse.Namespace) -> None:
+    """Say what a named query returns, and which options it takes."""
+    query = named_queries()[arguments.name]
+    print(inspect.getdoc(query))
+    for option in _options_of(query).values():
+        print(f"  option {option}")
+
+
 def run_query(arguments: argparse.Namespace) -> None:
     """Run a named query over a data folder."""
     query = named_queries()[arguments.name]
@@ -75,9 +83,13 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(settings=dict(arguments.conf))
 
 
+def _options_of(query: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    return {name: it for name, it in inspect.signature(query).parameters.items() if it.kind is it.KEYWORD_ONLY}
+
+
 def _typed_options(query: Callable[..., DataFrame], texts: dict[str, str]) -> dict[str, object]:
     """Convert ``--set`` values to the types of the query's keyword parameters."""
-    known = {name: it for name, it in inspect.signature(query).parameters.items() if it.kind is it.KEYWORD_ONLY}
+    known = _options_of(query)
     if unknown := sorted(texts.keys() - known.keys()):
         raise SystemExit(f"{query.__name__} has no option {unknown[0]}; it takes: {', '.join(known) or 'none'}.")
     numeric = {name: it.annotation for name, it in known.items() if it.annotation in (int, float)}
@@ -120,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", list_queries)
+    command("describe", describe_query).add_argument("name", choices=named_queries(), metavar="name")
 
     query = command("query", run_query, data, result)
     query.add_argument("name", choices=named_queries(), metavar="name")

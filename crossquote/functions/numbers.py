@@ -26,10 +26,13 @@ def parse_number(text: Column) -> Column:
 
 
 def rounded(ratio: Column | str) -> Column:
-    """``ratio`` without its floating-point noise. Spark's ``round`` would detour through a decimal for every row."""
+    """``ratio`` without its floating-point noise; halves go away from zero.
+
+    Spark's own function does the same by way of a decimal, which costs as much as pairing the venues.
+    """
     scale = 10.0**RATIO_DECIMALS
-    # Adding zero turns the -0.0 of a tiny negative ratio into 0.0.
-    return F.rint(F.try_multiply(ratio, F.lit(scale))) / scale + 0.0
+    steps = (F.try_multiply(ratio, F.lit(scale)) + F.signum(ratio) * 0.5).try_cast("bigint")
+    return F.coalesce(steps / scale, ratio)
 
 
 def relative_gap(price: Column | str, against: Column | str) -> Column:

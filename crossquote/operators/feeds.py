@@ -71,7 +71,7 @@ def _with_listed_pair(frames: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _with_split_pair(frames: DataFrame, symbol: Column, venue: str) -> DataFrame:
-    split = evaluate_once(frames, symbol=symbol).withColumn("tickers", split_symbol(F.col("symbol"), venue))
+    split = evaluate_once(frames.withColumn("symbol", symbol), tickers=split_symbol(F.col("symbol"), venue))
     return split.withColumns({"venue": F.lit(venue), **standard_pair(F.col("tickers"), F.lit(venue))})
 
 

@@ -72,6 +72,7 @@ def with_running(
     """Add ``name``: the aggregate of ``value`` over all earlier minutes, or later ones if ``backwards``.
 
     ``inclusive`` says whether the row's own minute counts. The result is null where nothing does.
+    Without ``keys`` Spark warns of a window over a single partition, which holds one row per day.
     """
     aggregate, combine = _RUNNING_AGGREGATES[how]
     direction = F.desc if backwards else F.asc

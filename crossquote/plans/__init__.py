@@ -1,5 +1,6 @@
 """The named queries: each takes a session and a data folder, and returns a DataFrame.
 
-Queries that write tables also take ``store_dir``. Without it they use a new folder under
-``spark.checkpoint.dir``. Where plain SQL can state a result, ``sql/<query>.sql`` does so.
+Queries that write tables do so in a new folder under ``spark.checkpoint.dir``, or in ``store_dir``
+if they take one; drills and replays don't, as they need an empty store. Where plain SQL can state a
+result, ``sql/<query>.sql`` does so. The README explains the words that the descriptions use.
 """

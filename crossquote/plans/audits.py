@@ -17,86 +17,151 @@ SWEPT_DELAY_SECONDS = (0, 10, 30, 60, 120, 300, 900)
 
 
 def redelivery_spread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spreads that a plain signed sum gets wrong when the average topic delivers a message twice."""
+    """Find the spreads that a plain signed sum gets wrong when the average topic delivers a message twice.
+
+    One row per pair, minute and ``venue_pair`` of which either venue has several priced messages.
+    ``summed_diff`` adds all of them up, and ``clean_diff`` uses each venue's last; either is null where
+    that method would store nothing.
+    """
     deliveries = accepted(decode_averages(read_input(spark, data_dir, "average_messages")))
     return quality.redelivery_errors(deliveries, read_input(spark, data_dir, "venues"))
 
 
 def key_collision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the trades and volume that the trades table loses because fills share its millisecond key."""
+    """Measure the trades and volume that the trades table loses because fills share its millisecond key.
+
+    Per listing: ``lost_trades``, the harmless ``lost_repeats`` among them that equal the surviving trade,
+    the ``lost_volume_share``, and the most trades on one key.
+    """
     return quality.collision_losses(read_trades(spark, data_dir))
 
 
 def trade_quality_report(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Sort the archive into good and quarantined trades, and count each kind of fault per day and venue."""
+    """Sort the archive into good and quarantined trades, and count each kind of fault per day and venue.
+
+    One row per day of arrival, venue and ``verdict``, with a ``first_trade_id`` to look at. Each trade gets
+    the first that applies of ``no_time``, ``no_listing``, ``unknown_venue``, ``no_number``,
+    ``not_positive``, ``repeat`` and ``ok``, so the counts add up to the archive.
+    """
     archive, venues = read_input(spark, data_dir, "trades"), read_input(spark, data_dir, "venues")
     return quality.verdict_counts(validate_archive(archive, venues, Store.open(spark, store_dir)))
 
 
 def outlier_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find mistyped or off-market trades, far from their listing's hourly median, that distort its averages."""
+    """Find mistyped or off-market trades, far from their listing's hourly median, that distort its averages.
+
+    A trade is listed if its relative ``distance`` from ``median_price`` is over 5% and over ten times the
+    hour's median distance. Hours with fewer than five trades are left alone.
+    """
     return quality.outliers(read_trades(spark, data_dir))
 
 
 def common_pairs(spark: SparkSession, data_dir: str, *, min_venues: int = 2) -> DataFrame:
-    """List the pairs that venues have in common: the ones for which spreads can exist."""
+    """List the pairs that venues have in common: the ones for which spreads can exist.
+
+    One row per pair in the symbol lists of at least ``min_venues`` venues, with their sorted ids.
+    """
     return listings.shared_pairs(read_catalogue(spark, data_dir), min_venues)
 
 
 def venue_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every two venues, count the pairs that both list and the minutes in which both really traded one."""
+    """For every two venues, count the pairs that both list and the minutes in which both really traded one.
+
+    One row per two venues of the venues table, even if they share nothing. ``traded_pairs`` counts the
+    pairs behind the ``shared_minutes``, listed or not.
+    """
     venues = read_input(spark, data_dir, "venues")
     return listings.venue_overlap(read_catalogue(spark, data_dir), read_trades(spark, data_dir), venues)
 
 
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the symbol lists are current: find listings that never trade and trades that aren't listed."""
+    """Test whether the symbol lists are current: find listings that never trade and trades that aren't listed.
+
+    One row per listing that is listed or traded. Its ``coverage`` is ``active`` if both, ``silent`` if only
+    listed, and ``unlisted`` if only traded.
+    """
     return listings.coverage(read_catalogue(spark, data_dir), read_trades(spark, data_dir))
 
 
 def ticker_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tickers that the standardising rules miss: different names on different venues with the same price."""
+    """Find tickers that the standardising rules miss: different names on different venues with the same price.
+
+    One row per two listings of one quote whose prices are within 2% in at least five minutes and in 80% of
+    those they share. Two names that trade side by side on any venue are different coins, and are left out.
+    """
     return listings.alias_candidates(read_prices(spark, data_dir))
 
 
 def ticker_clash_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs whose spread is false because two venues use one ticker for different coins."""
+    """Find pairs whose spread is false because two venues use one ticker for different coins.
+
+    One row per pair and two venues whose dearer price is, at the median of three or more shared minutes, at
+    least 1.2 times the cheaper.
+    """
     return listings.clashing_tickers(read_gaps(spark, data_dir))
 
 
 def unknown_feed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the symbols that the binance and hitbtc feeds send but their lists lack, whose trades are being lost."""
+    """List the symbols that the binance and hitbtc feeds send but their lists lack, whose trades are being lost.
+
+    One row per venue and symbol, with the number of distinct frames and the first and last time that one
+    arrived.
+    """
     binance, hitbtc = read_input(spark, data_dir, "binance_frames"), read_input(spark, data_dir, "hitbtc_frames")
     return feed_health.unknown_symbols(binance, hitbtc, symbol_lines(read_symbol_files(spark, data_dir)))
 
 
 def feed_frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the kinds of frames per feed and hour, including those that ingestion skips."""
+    """Count the kinds of frames per feed and hour, including those that ingestion skips.
+
+    ``frame_kind`` is the venue's own name for a frame, ``broken`` if it isn't JSON, and ``other`` if it has
+    no name. ``row_count`` includes frames that were captured twice, and ``frame_count`` doesn't.
+    """
     return feed_health.frame_census(read_frames(spark, data_dir))
 
 
 def feed_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per feed and day, the trades that ingestion publishes and those that it loses, by reason."""
+    """Count, per feed and day, the trades that ingestion publishes and those that it loses, by reason.
+
+    One row per ``outcome``, which is ``published`` or a reject reason, with its share of the day and a
+    ``first_frame_id`` to look at. Nothing is published by this query.
+    """
     catalogue = materialise_measured(read_catalogue(spark, data_dir))
     return feed_health.ingest_outcomes(read_frames(spark, data_dir), catalogue)
 
 
 def average_publication_delay(spark: SparkSession, data_dir: str, *, due_seconds: int = 240) -> DataFrame:
-    """Measure how long after a minute's start each venue's averages appear, and how many come too late for a spread."""
+    """Measure how long after a minute's start each venue's averages appear, and how many come too late for a spread.
+
+    One row per venue and hour, counting each average's first delivery. By default one is overdue after four
+    minutes, which is when the spread job closes its minute if the other averages are on time.
+    """
     deliveries = accepted(decode_averages(read_input(spark, data_dir, "average_messages")))
     return lateness.publication_delays(deliveries, due_seconds)
 
 
 def venue_outages(spark: SparkSession, data_dir: str, *, min_seconds: int = 120) -> DataFrame:
-    """Find the periods in which a venue was silent, and how busy the other venues were meanwhile."""
+    """Find the periods in which a venue was silent, and how busy the other venues were meanwhile.
+
+    One row per pause of more than ``min_seconds`` between two trades of a venue, on any pair. Many
+    ``trades_elsewhere`` point to a broken feed, and few to a quiet market.
+    """
     return feed_health.outages(read_trades(spark, data_dir), min_seconds * SECOND)
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trades that each venue would lose under different allowed delays, to help choose one."""
+    """Count the trades that each venue would lose under different allowed delays, to help choose one.
+
+    One row per venue and delay. Trades arrive in the order of their ids, and one is late if an earlier
+    arrival is already that delay past the end of its minute.
+    """
     return lateness.delay_sweep(read_trades(spark, data_dir), SWEPT_DELAY_SECONDS)
 
 
 def late_trade_price_drift(spark: SparkSession, data_dir: str, *, delay_seconds: int = 60) -> DataFrame:
-    """Show where live averages, which drop late trades, differ from averages over all stored trades."""
+    """Show where live averages, which drop late trades, differ from averages over all stored trades.
+
+    One row per minute and listing with a late trade. ``live_price`` leaves the late trades out, and is null
+    if that is all of them; ``full_price`` has them in.
+    """
     return lateness.price_drift(read_trades(spark, data_dir), delay_seconds)

@@ -20,37 +20,68 @@ def _ingest(feed: str, spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def ingest_binance_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish the trades of the three binance sites, looking each symbol up in its site's lists."""
+    """Publish the trades of the three binance sites, looking each symbol up in its site's lists.
+
+    Returns the topic: a ``msg_key`` of time, base, quote and venue and a ``msg_value`` of price and
+    quantity per trade. A frame that was captured twice is published twice. Unusable trades, such as those
+    with an unlisted symbol, go to the store's quarantine.
+    """
     return _ingest("binance", spark, data_dir, store_dir)
 
 
 def ingest_bitfinex_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish bitfinex's new trades; this feed sends doubles, so the numbers are shown as they read back."""
+    """Publish bitfinex's new trades; this feed sends doubles, so the numbers are shown as they read back.
+
+    Returns each message's ``msg_key`` with its ``price`` and ``quantity``. Sales come with a negative
+    amount, whose sign is dropped. Unusable trades are quarantined.
+    """
     return decode_trades(_ingest("bitfinex", spark, data_dir, store_dir)).select("msg_key", "price", "quantity")
 
 
 def ingest_coinbase_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish coinbase's matches, skipping heartbeats and replays of old matches."""
+    """Publish coinbase's matches, skipping heartbeats and replays of old matches.
+
+    Returns each message's ``msg_key`` and ``msg_value``, with the numbers as the venue printed them.
+    Unusable matches are quarantined.
+    """
     return _ingest("coinbase", spark, data_dir, store_dir)
 
 
 def ingest_hitbtc_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish each trade in hitbtc's updates, with the venue's USD renamed to the tether that it is."""
+    """Publish each trade in hitbtc's updates, with the venue's USD renamed to the tether that it is.
+
+    Returns each message's ``msg_key`` and ``msg_value``. Snapshots of old trades are skipped. An unreadable
+    trade is quarantined without the others of its update.
+    """
     return _ingest("hitbtc", spark, data_dir, store_dir)
 
 
 def ingest_kraken_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish each trade in kraken's positional lists, exact to the microsecond."""
+    """Publish each trade in kraken's positional lists, exact to the microsecond.
+
+    Returns each message's ``msg_key`` and ``msg_value``. Events and other channels are skipped. An
+    unreadable trade is quarantined without the others of its frame.
+    """
     return _ingest("kraken", spark, data_dir, store_dir)
 
 
 def load_symbol_catalogue(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Validate the hand-kept symbol lists, report their faults, and store them as one standardised catalogue."""
+    """Validate the hand-kept symbol lists, report their faults, and store them as one standardised catalogue.
+
+    One row per venue and symbol, with its pair and the ``line_no`` that it came from; a later line
+    overrides an earlier one. Lines that are rejected, overridden, or missing from one of a venue's three
+    files are listed in the store's quarantine.
+    """
     return load_catalogue(read_symbol_files(spark, data_dir), Store.open(spark, store_dir))
 
 
 def feeds_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Run all five feeds through both topics into the trades, averages and diffs tables; return the diffs."""
+    """Run all five feeds through both topics into the trades, averages and diffs tables; return the diffs.
+
+    One row per pair, minute and ``venue_pair`` whose averages differ by more than rounding noise. Each of
+    the two stages holds its newest two minutes back, so the diffs end about four minutes before the feeds
+    do.
+    """
     store = Store.open(spark, store_dir)
     Deployment(store, data_dir).run(WHOLE_CHAIN)
     return store.table(DIFFS).read().drop(*TWO_VENUES)

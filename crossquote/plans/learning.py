@@ -10,36 +10,66 @@ from crossquote.plans.loading import read_prices, read_trades
 
 
 def wide_spread_classifier(spark: SparkSession, data_dir: str, *, wide_gap: float = 0.005) -> DataFrame:
-    """Predict whether a spread will be wide in the next minute, when a trader could act on it."""
+    """Predict whether a spread will be wide in the next minute, when a trader could act on it.
+
+    One row per held-out gap that has a successor, with the predicted ``probability`` and the true
+    ``wide_next``. The model is a logistic regression on the spread's present and recent width.
+    """
     return wide_spreads.predict_wide_spreads(read_prices(spark, data_dir), wide_gap)
 
 
 def venue_price_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a venue's price from the other venues and its own past, to stand in when its feed is silent."""
+    """Estimate a venue's price from the other venues and its own past, to stand in when its feed is silent.
+
+    One row per held-out minute price that has a rival. ``estimated_price`` is the rivals' median,
+    ``others_price``, corrected by a regression on the venue's earlier premiums.
+    """
     return price_estimates.estimate_prices(read_prices(spark, data_dir))
 
 
 def trade_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast how many trades each pair will see in the next minute."""
+    """Forecast how many trades each pair will see in the next minute.
+
+    One row per held-out minute, silent or not, and pair that traded before the first of them. The model is
+    one autoregression for all pairs, on the last two hours of each.
+    """
     return trade_counts.forecast_trade_counts(read_trades(spark, data_dir))
 
 
 def liquidity_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5) -> DataFrame:
-    """Cluster listings by how much and how densely they trade, to tell dependable prices from thin ones."""
+    """Cluster listings by how much and how densely they trade, to tell dependable prices from thin ones.
+
+    One row per listing, with its three features and a ``cluster_no`` from k-means on their standard scores.
+    Cluster 0 has the fewest trades.
+    """
     return liquidity.cluster_listings(read_prices(spark, data_dir), clusters)
 
 
 def common_return_factors(spark: SparkSession, data_dir: str, *, quote: str = DOLLAR, count: int = 3) -> DataFrame:
-    """Extract the main common movements of the assets priced in one currency."""
+    """Extract the main common movements of the assets priced in one currency.
+
+    One row per principal component of the minute returns and base with five or more of them: the base's
+    ``loading``, and the component's ``variance_share``. Returns are clipped to 2%, and missing ones count
+    as zero.
+    """
     trades = read_trades(spark, data_dir).where(F.col("quote") == quote)
     return factors.return_factors(minute_prices(trades, ["base"]), count)
 
 
 def price_discovery_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each venue's share in setting a pair's common price, from which venues move towards which."""
+    """Estimate each venue's share in setting a pair's common price, from which venues move towards which.
+
+    One row per listing. ``adjustment_speed`` is the part of its distance from the other venues that it
+    closes per minute; the slower it is, the greater its ``discovery_share``. ``volume_share`` is there to
+    compare with.
+    """
     return discovery.discovery_shares(read_prices(spark, data_dir))
 
 
 def suspect_volume_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each listing and day for made-up volume, by how its sizes and timing differ from other venues'."""
+    """Score each listing and day for made-up volume, by how its sizes and timing differ from other venues'.
+
+    ``suspicion`` runs from 0 to 1, and ``main_trait`` names what stands out most. No labelled cases stand
+    behind it, so a high score is a reason to look and not a proof.
+    """
     return suspect_volume.score_listings(read_trades(spark, data_dir))

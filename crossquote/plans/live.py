@@ -18,21 +18,33 @@ from crossquote.streaming.runner import run
 
 
 def aggregate_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """The averaging job: store the topic's trades, then store and publish a price per closed minute and listing."""
+    """The averaging job: store the topic's trades, then store and publish a price per closed minute and listing.
+
+    Returns the averages table. Every valid message counts, repeats too, and invalid ones are quarantined.
+    Minutes that are still open stay in the job's saved progress until a later run closes them.
+    """
     store = Store.open(spark, store_dir)
     run(averaging.averaging_job(stream_input(spark, data_dir, "trade_messages"), store), store)
     return store.table(layout.AVERAGES).read().select(*AVERAGE)
 
 
 def store_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Keep the topic's trades in a table keyed by listing and millisecond, where the last message wins."""
+    """Keep the topic's trades in a table keyed by listing and millisecond, where the last message wins.
+
+    Returns that table. It takes trades however late they are, but fills that share a millisecond become one
+    row; `key_collision_loss` measures what that costs.
+    """
     store = Store.open(spark, store_dir)
     run(averaging.storing_job(stream_input(spark, data_dir, "trade_messages", in_portions=True), store), store)
     return store.table(layout.TRADES).read().select(*layout.TRADES.key, "price", "quantity")
 
 
 def publish_average_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish each closed minute price for the spread job, and read the messages back."""
+    """Publish each closed minute price for the spread job, and read the messages back.
+
+    One message per minute and listing: a ``msg_key`` of UTC start, base, quote and venue, and its
+    ``price``, which is null for a minute without volume.
+    """
     store = Store.open(spark, store_dir)
     run(averaging.publishing_job(stream_input(spark, data_dir, "trade_messages"), store), store)
     price = F.col("msg_value").cast("string").cast("double")
@@ -40,7 +52,12 @@ def publish_average_stream(spark: SparkSession, data_dir: str, *, store_dir: str
 
 
 def subtract_average_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """The spread job: store the price difference of every two venues per closed minute and pair."""
+    """The spread job: store the price difference of every two venues per closed minute and pair.
+
+    Returns the diffs table. ``venue_pair`` is two ids of the venues table in sorted order, and ``diff`` the
+    second one's price minus the first one's. Equal prices give no row, and of a redelivered average only
+    the last message counts.
+    """
     store = Store.open(spark, store_dir)
     messages, venues = stream_input(spark, data_dir, "average_messages"), read_input(spark, data_dir, "venues")
     run(subtraction.spread_job(messages, store, venues), store)
@@ -64,21 +81,33 @@ def _across_a_restart(job: Job, messages: DataFrame, spec: TableSpec, store: Sto
 
 
 def restart_trade_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill for the averaging job: open minutes carry over, and late trades reach only the trades table."""
+    """A restart drill for the averaging job: open minutes carry over, and late trades reach only the trades table.
+
+    The job is stopped halfway through the topic's arrival times. Returns each average with its
+    ``trade_count`` and the ``run_no``, 1 or 2, in which its minute closed.
+    """
     messages = read_input(spark, data_dir, "trade_messages")
     averages = _across_a_restart(averaging.averaging_job, messages, layout.AVERAGES, Store.open(spark))
     return averages.select(*AVERAGE, "trade_count", "run_no")
 
 
 def restart_spread_subtraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill for the spread job: no spread is lost, doubled or rewritten."""
+    """A restart drill for the spread job: no spread is lost, doubled or rewritten.
+
+    The job is stopped halfway through the topic's arrival times. Returns each diff with the ``run_no``, 1
+    or 2, in which its minute closed; messages for a closed minute are ignored.
+    """
     job = partial(subtraction.spread_job, venues=read_input(spark, data_dir, "venues"))
     messages = read_input(spark, data_dir, "average_messages")
     return _across_a_restart(job, messages, layout.DIFFS, Store.open(spark)).drop(*TWO_VENUES)
 
 
 def live_averages_with_late_drops(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Replay the trade topic in order, batch after batch, so that late trades miss their average as they would live."""
+    """Replay the trade topic in order, batch after batch, so that late trades miss their average as they would live.
+
+    Returns the closed averages with the ``trade_count`` behind each. The clock moves only between batches,
+    so more ``batches`` drop more of the late trades; a trade that is on time always counts.
+    """
     store = Store.open(spark)
     messages = read_input(spark, data_dir, "trade_messages")
     replay_in_batches(averaging.publishing_job, messages, "message_id", batches, store)
@@ -86,14 +115,22 @@ def live_averages_with_late_drops(spark: SparkSession, data_dir: str, *, batches
 
 
 def stream_trades_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Go from the trade topic to stored spreads in one job, two minutes sooner than by way of the average topic."""
+    """Go from the trade topic to stored spreads in one job, two minutes sooner than by way of the average topic.
+
+    One row per closed minute, pair and any two venues whose averages differ by more than rounding noise.
+    The diffs are made from the same batch of averages that is stored.
+    """
     store = Store.open(spark, store_dir)
     run(averaging.direct_spread_job(stream_input(spark, data_dir, "trade_messages"), store), store)
     return store.table(layout.DIFFS).read().select("window_start", *SPREAD, "diff")
 
 
 def stream_revised_averages(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Replay the trade topic into an averages table that is current at once and that late trades revise."""
+    """Replay the trade topic into an averages table that is current at once and that late trades revise.
+
+    Returns the final table with ``volume`` and ``trade_count``. No minute ever closes, so it is the same
+    however the topic is cut into ``batches``.
+    """
     store = Store.open(spark)
     messages = read_input(spark, data_dir, "trade_messages")
     replay_in_batches(averaging.revising_job, messages, "message_id", batches, store)
@@ -101,42 +138,65 @@ def stream_revised_averages(spark: SparkSession, data_dir: str, *, batches: int
 
 
 def stream_drop_resent_trades(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Remove the trades that a feed sends again after a reconnect, before they distort any average."""
+    """Remove the trades that a feed sends again after a reconnect, before they distort any average.
+
+    One row per distinct trade. Trades are the same if all six decoded fields are, so ``1.50`` repeats
+    ``1.5``, while fills that share only their time all stay.
+    """
     store = Store.open(spark, store_dir)
     run(averaging.deduplicating_job(stream_input(spark, data_dir, "trade_messages"), store), store)
     return store.dataset(layout.UNIQUE_TRADES).read()
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Stream each listing's five-minute weighted price, which moves on every minute."""
+    """Stream each listing's five-minute weighted price, which moves on every minute.
+
+    One row per listing and window with a usable trade, written once the newest trade is a minute past the
+    window's end.
+    """
     store = Store.open(spark, store_dir)
     run(monitors.sliding_vwap_job(stream_input(spark, data_dir, "trades"), store), store)
     return store.table(layout.SLIDING_VWAPS).read()
 
 
 def stream_latest_price_board(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Replay the archive onto a board of every listing's latest trade, which late arrivals can't set back."""
+    """Replay the archive onto a board of every listing's latest trade, which late arrivals can't set back.
+
+    Returns the final board, with each listing's ``trade_count``. Latest means by the venue's clock, and
+    among equal times by id.
+    """
     store = Store.open(spark)
     replay_in_batches(monitors.price_board_job, read_input(spark, data_dir, "trades"), "trade_id", batches, store)
     return store.table(layout.PRICE_BOARD).read()
 
 
 def stream_spread_alerts(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Raise one alert when a pair's venues drift a percent apart, and clear it below half a percent."""
+    """Raise one alert when a pair's venues drift a percent apart, and clear it below half a percent.
+
+    One row per alert, with the minutes it was ``opened_at`` and ``cleared_at`` (null while open) and its
+    ``peak_edge``: the most by which the dearest venue exceeded the cheapest.
+    """
     store = Store.open(spark, store_dir)
     run(subtraction.alert_job(stream_input(spark, data_dir, "average_messages"), store), store)
     return store.table(layout.ALERTS).read()
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Detect, as they end, runs of three or more trades on a listing with no pause over five seconds."""
+    """Detect, as they end, runs of three or more trades on a listing with no pause over five seconds.
+
+    One row per burst, with its first and last time, size and weighted price. A burst is written when the
+    newest trade is 65 seconds past its end: the pause plus the allowed delay.
+    """
     store = Store.open(spark, store_dir)
     run(monitors.burst_job(stream_input(spark, data_dir, "trades"), store), store)
     return store.table(layout.BURSTS).read()
 
 
 def stream_cross_venue_matches(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Find real arbitrage: trades followed within two seconds by ones half a percent dearer on another venue."""
+    """Find real arbitrage: trades followed within two seconds by ones half a percent dearer on another venue.
+
+    One row per such trade, with the ``match_count`` of those dearer trades and their ``best_price``.
+    """
     store = Store.open(spark, store_dir)
     run(monitors.matching_job(stream_input(spark, data_dir, "trades"), store), store)
     return store.table(layout.MATCHES).read().drop("trade_time")

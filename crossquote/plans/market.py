@@ -15,97 +15,173 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 
 def best_venue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the venue with the best rate to buy and to sell each pair, minute by minute."""
+    """Name the venue with the best rate to buy and to sell each pair, minute by minute.
+
+    One row per minute and pair with at least two venues. ``edge`` is how much the best selling price
+    exceeds the best buying price, as a fraction. Ties go to the first venue by id.
+    """
     return best_venue.best_venues(read_prices(spark, data_dir))
 
 
 def best_venue_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each venue per day and pair by how often it was the cheapest or the dearest."""
+    """Score each venue per day and pair by how often it was the cheapest or the dearest.
+
+    Only minutes with a rival count, and tied venues all score. ``mean_markup`` is the venue's usual excess
+    over the lowest price, as a fraction.
+    """
     return best_venue.scoreboard(read_prices(spark, data_dir))
 
 
 def missed_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up what buyers would have saved on the cheapest other venue in the same minute."""
+    """Add up what buyers would have saved on the cheapest other venue in the same minute.
+
+    Per day and listing, over the trades that had a rival price: how many were overpaid, their ``turnover``,
+    and the ``savings``, both in quote units.
+    """
     return best_venue.forgone_savings(read_trades(spark, data_dir), read_prices(spark, data_dir))
 
 
 def arbitrage_after_fees(spark: SparkSession, data_dir: str, *, fee: float = 0.002) -> DataFrame:
-    """Add up what each day's spreads were worth after trading fees, within the volume that both venues really saw."""
+    """Add up what each day's spreads were worth after trading fees, within the volume that both venues really saw.
+
+    One row per day, pair, ``buy_venue`` and ``sell_venue`` with a minute that paid. ``profit`` is in quote
+    units and is an upper bound: it assumes trading at both minute prices without moving them.
+    """
     return best_venue.arbitrage_profits(read_prices(spark, data_dir), fee)
 
 
 def consolidated_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pair one market-wide price per minute, with a median that one odd venue can't move far."""
+    """Give each pair one market-wide price per minute, with a median that one odd venue can't move far.
+
+    ``vwap`` weighs all trades by quantity, while ``median_price`` gives each venue one vote.
+    ``top_venue_share`` is the busiest venue's part of the volume.
+    """
     return prices.price_index(read_prices(spark, data_dir))
 
 
 def ohlcv_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every listing's candles at minute, five-minute, hour and day width."""
+    """Build every listing's candles at minute, five-minute, hour and day width.
+
+    One row per width, UTC window and listing with a trade. Open and close follow the venue's clock, and
+    among equal times the id.
+    """
     return prices.candles(read_trades(spark, data_dir), CANDLE_MINUTES)
 
 
 def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each listing's trailing fifteen-minute and day-to-date weighted prices."""
+    """Track each listing's trailing fifteen-minute and day-to-date weighted prices.
+
+    One row per minute price. The fifteen minutes are clock minutes and reach across midnight; ``vwap_day``
+    starts afresh each UTC day.
+    """
     return prices.trailing_vwaps(read_prices(spark, data_dir))
 
 
 def trade_deviation_asof(spark: SparkSession, data_dir: str, *, venue: str = DEFAULT_VENUE) -> DataFrame:
-    """Compare every trade with the selected venue's latest trade of the pair, without waiting for averages."""
+    """Compare every trade with the selected venue's latest trade of the pair, without waiting for averages.
+
+    One row per usable trade on another venue, with the id and age of the trade that it is compared with and
+    its ``deviation`` from it. All three are null if that trade would be more than a minute old.
+    """
     return prices.trade_deviations(read_trades(spark, data_dir), venue)
 
 
 def approx_weighted_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pair an hourly quantity-weighted median price: a rate that mistyped trades hardly move."""
+    """Give each pair an hourly quantity-weighted median price: a rate that mistyped trades hardly move.
+
+    One row per hour and pair, over all venues. At most half of the ``volume`` lies on either side of
+    ``median_price``: the method used leaves no error.
+    """
     return prices.weighted_median_prices(read_trades(spark, data_dir))
 
 
 def usd_turnover_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value all trading in dollars, whatever its quote currency, and give each venue's hourly market share."""
+    """Value all trading in dollars, whatever its quote currency, and give each venue's hourly market share.
+
+    A quote currency is valued at the hour's rate against the dollar, or else through bitcoin. Trades for
+    which neither exists are counted as ``unvalued_trades``.
+    """
     return dollars.turnover_shares(read_trades(spark, data_dir))
 
 
 def stablecoin_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each minute what USDT is worth in USD, without which venues quoting one or the other don't compare."""
+    """Measure each minute what USDT is worth in USD, without which venues quoting one or the other don't compare.
+
+    Each asset that trades against both implies a value. ``implied_usd`` is the median over these
+    ``base_count`` assets, and ``direct_usd`` the price of USDT/USD itself if it traded.
+    """
     return dollars.tether_basis(read_trades(spark, data_dir))
 
 
 def dollar_adjusted_deviation(spark: SparkSession, data_dir: str, *, venue: str = DEFAULT_VENUE) -> DataFrame:
-    """Bring venues that quote in USDT into the comparison with the selected venue's USD price."""
+    """Bring venues that quote in USDT into the comparison with the selected venue's USD price.
+
+    One row per minute, base and other venue. Its USDT price is converted at ``usdt_rate``, the market's
+    last minute price of USDT/USD however old, before the ``deviation`` is taken.
+    """
     return dollars.tether_adjusted_deviations(read_trades(spark, data_dir), venue)
 
 
 def signed_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the buying and selling pressure per minute that normalising bitfinex's amounts throws away."""
+    """Recover the buying and selling pressure per minute that normalising bitfinex's amounts throws away.
+
+    Per minute and pair: the quantities ``bought`` and ``sold``, and the ``buy_share``. A frame that was
+    captured twice counts once.
+    """
     return feed_health.order_flow(read_input(spark, data_dir, "bitfinex_frames"))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each listing's hourly volatility from its minute prices."""
+    """Measure each listing's hourly volatility from its minute prices.
+
+    Returns are logarithmic and need a price in two consecutive minutes. ``volatility`` is the root of their
+    summed squares, not annualised.
+    """
     return returns.hourly_volatility(read_prices(spark, data_dir))
 
 
 def venue_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which of two venues moves first: a peak at a positive lag means that the low venue leads."""
+    """Show which of two venues moves first: a peak at a positive lag means that the low venue leads.
+
+    One row per pair, two venues and shift of up to three minutes either way that has ten or more samples,
+    with the correlation of their returns.
+    """
     return returns.lead_lag(read_prices(spark, data_dir))
 
 
 def asset_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the minute returns of every two assets that are priced in the same currency."""
+    """Correlate the minute returns of every two assets that are priced in the same currency.
+
+    One row per quote and two bases with returns in ten or more of the same minutes. Only those minutes are
+    used, and the ``correlation`` is null if either is constant in them.
+    """
     return returns.asset_correlations(minute_prices(read_trades(spark, data_dir), PAIR))
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each venue's hourly percentiles of delivery delay."""
+    """Estimate each venue's hourly percentiles of delivery delay.
+
+    One row per venue, hour of arrival and level of 50, 95 and 99, whose rank is off by at most 0.1%. Count
+    and maximum are exact. A venue whose clock runs ahead has negative delays.
+    """
     return sketches.latency_quantiles(read_input(spark, data_dir, "trades"), LATENCY_PERCENTILES)
 
 
 def approx_market_breadth(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Estimate how many pairs and price levels each venue trades, per day and so far, from stored daily sketches."""
+    """Estimate how many pairs and price levels each venue trades, per day and so far, from stored daily sketches.
+
+    One row per venue and day. The sketches merge, so the running totals need no second look at the trades;
+    the standard error is under 1%.
+    """
     table = Store.open(spark, store_dir).table(BREADTH_SKETCHES)
     table.replace(sketches.breadth_sketches(read_trades(spark, data_dir)))
     return sketches.market_breadth(table.read())
 
 
 def approx_busiest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs that make up two percent or more of a venue's daily trades, with approximate counts."""
+    """Find the pairs that make up two percent or more of a venue's daily trades, with approximate counts.
+
+    No such pair is missed, and none with under one percent is listed. ``venue_trades`` is exact, and
+    ``pair_trades`` is off by less than 0.2% of it.
+    """
     return sketches.busiest_pairs(read_trades(spark, data_dir))

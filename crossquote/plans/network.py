@@ -9,37 +9,65 @@ from crossquote.plans.loading import read_prices, read_trades
 
 
 def triangular_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each direct price with the price implied through a third currency on the same venue."""
+    """Compare each direct price with the price implied through a third currency on the same venue.
+
+    One row per minute, venue and three assets with prices for base/via, via/quote and base/quote. Pairs are
+    taken as listed and never inverted.
+    """
     return conversions.triangles(read_prices(spark, data_dir))
 
 
 def convertible_asset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each venue's assets by whether they convert into each other, and so into dollars."""
+    """Group each venue's assets by whether they convert into each other, and so into dollars.
+
+    One row per venue and asset. Its group is everything that a chain of the venue's traded pairs leads to,
+    and is named after its first ticker. ``has_dollar`` counts USDT too.
+    """
     return conversions.asset_groups(read_trades(spark, data_dir))
 
 
 def usd_valuation_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every asset in dollars each day along its shortest chain of traded pairs."""
+    """Value every asset in dollars each day along its shortest chain of traded pairs.
+
+    One row per day and asset, with its ``hops`` to the dollar and the ``next_asset`` on the way, chosen by
+    the most trades. An asset without any such chain has nulls.
+    """
     return conversions.valuation_routes(read_trades(spark, data_dir))
 
 
 def best_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most dollars that a unit of each asset fetches per hour, through up to four conversions."""
+    """Find the most dollars that a unit of each asset fetches per hour, through up to four conversions.
+
+    One row per hour and asset, with the best ``route`` over any venues and the ``direct_usd`` of a single
+    conversion beside it. Routes visit no asset twice, and fees are ignored.
+    """
     rates = conversions.best_dollar_rates(window_prices(read_trades(spark, data_dir), HOUR))
     return rates.withColumnRenamed("window_start", "hour_start")
 
 
 def arbitrage_cycles(spark: SparkSession, data_dir: str, *, min_yield: float = 1.005) -> DataFrame:
-    """Find each minute's most profitable ways from dollars back to dollars, across venues."""
+    """Find each minute's most profitable ways from dollars back to dollars, across venues.
+
+    One row per minute and number of ``legs``, two to four, whose best ``route`` multiplies a dollar by more
+    than ``min_yield``. Fees and sizes are ignored.
+    """
     return conversions.profitable_cycles(read_prices(spark, data_dir), min_yield)
 
 
 def asset_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each venue's hub currencies by PageRank over the pairs traded there."""
+    """Rank each venue's hub currencies by PageRank over the pairs traded there.
+
+    One row per venue and asset. Links are weighted by their number of trades, and a venue's scores add up
+    to one.
+    """
     return conversions.centrality(read_trades(spark, data_dir))
 
 
 def consistent_asset_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile all prices of an hour into one consistent dollar value per asset."""
+    """Reconcile all prices of an hour into one consistent dollar value per asset.
+
+    One row per hour and asset that any chain of listings joins to the dollar. The values fit the logarithms
+    of all those prices best, each weighted by its number of trades.
+    """
     values = conversions.consistent_values(read_trades(spark, data_dir), HOUR)
     return values.withColumnRenamed("window_start", "hour_start")

@@ -21,7 +21,11 @@ def _charted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def venue_pair_options(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Each venue's sorted list of standardised pairs to chart; rejected lines are reported to the store."""
+    """Each venue's sorted list of standardised pairs to chart; rejected lines are reported to the store.
+
+    One row per accepted line of the symbol lists, as ``base/quote``, numbered in ``option_no`` within its
+    venue. Repeated lines stay.
+    """
     lines = check_symbol_files(read_symbol_files(spark, data_dir), Store.open(spark, store_dir))
     return charts.pair_options(lines, read_input(spark, data_dir, "venues"))
 
@@ -36,7 +40,12 @@ def deviation_chart_series(
     utc_offset_hours: float = -5.0,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Fill the averages and diffs tables, and chart from them how far other venues lie from one venue's price."""
+    """Fill the averages and diffs tables, and chart from them how far other venues lie from one venue's price.
+
+    One point per minute and other venue whose price differs from the selected one's. ``deviation`` is a
+    fraction of the selected price, ``display_time`` the minute shifted by a fixed offset, and ``point_no``
+    counts each venue's points from the newest.
+    """
     store, venues = Store.open(spark, store_dir), read_input(spark, data_dir, "venues")
     messages = read_input(spark, data_dir, "average_messages")
     load_average_messages(messages, store, delivery_label(spark, data_dir, "average_messages"))
@@ -46,7 +55,11 @@ def deviation_chart_series(
 
 
 def deviation_all_pairs(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Precompute every chart into a table sorted by pair and selected venue, so that serving one is a lookup."""
+    """Precompute every chart into a table sorted by pair and selected venue, so that serving one is a lookup.
+
+    One row per pair, minute, ``selected_venue`` and ``other_venue`` with different prices. ``deviation`` is
+    a fraction of the selected price, which must not be zero.
+    """
     table = Store.open(spark, store_dir).table(DEVIATIONS)
     table.replace(charts.all_deviations(_charted_prices(spark, data_dir)))
     return table.read()
@@ -55,10 +68,18 @@ def deviation_all_pairs(spark: SparkSession, data_dir: str, *, store_dir: str |
 def downsample_deviation_chart(
     spark: SparkSession, data_dir: str, *, venue: str = DEFAULT_VENUE, bucket_minutes: int = 15
 ) -> DataFrame:
-    """Shrink every pair's deviation chart to quarter hours without hiding its spikes."""
+    """Shrink every pair's deviation chart to quarter hours without hiding its spikes.
+
+    Per pair, other venue and bucket: the number of points, and the first, last, least and greatest
+    deviation from the selected ``venue``.
+    """
     return charts.downsample(charts.deviations_from(_charted_prices(spark, data_dir), venue), bucket_minutes * MINUTE)
 
 
 def venue_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the seven venues' published minute prices side by side for every pair."""
+    """Lay the seven venues' published minute prices side by side for every pair.
+
+    One row per minute and pair with any price, a column per venue id, and the ``venue_count`` of those that
+    are filled.
+    """
     return charts.price_matrix(winning_averages(read_input(spark, data_dir, "average_messages")), VENUE_IDS)

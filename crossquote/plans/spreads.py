@@ -9,40 +9,72 @@ GAP_PERCENTILES = (50, 90, 99)
 
 
 def spread_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each day's gaps for every pair and two venues."""
+    """Summarise each day's gaps for every pair and two venues.
+
+    Gives their number, mean and standard deviation, how often the high venue was dearer, and the exact
+    median and 95th percentile of their size. Zero gaps count.
+    """
     return spreads.daily_stats(read_gaps(spark, data_dir))
 
 
 def widest_spreads_per_day(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Rank the pairs with the widest gap for each day and two venues."""
+    """Rank the pairs with the widest gap for each day and two venues.
+
+    The first ``count`` pairs, each with the minute and signed ``gap`` of its widest moment. Ties go to the
+    earlier minute and then to the first pair by name.
+    """
     return spreads.widest_per_day(read_gaps(spark, data_dir), count)
 
 
 def spread_episodes(spark: SparkSession, data_dir: str, *, min_gap: float = 0.005) -> DataFrame:
-    """Find how long each arbitrage opening between two venues lasted."""
+    """Find how long each arbitrage opening between two venues lasted.
+
+    One row per unbroken run of minutes in which the same venue was cheaper by at least ``min_gap``. A
+    minute without both prices ends a run; midnight doesn't.
+    """
     return spreads.episodes(read_gaps(spark, data_dir), min_gap)
 
 
 def carried_forward_spreads(spark: SparkSession, data_dir: str, *, max_age_minutes: int = 5) -> DataFrame:
-    """Give thinly traded pairs a spread too, by carrying each venue's last price forward for a few minutes."""
+    """Give thinly traded pairs a spread too, by carrying each venue's last price forward for a few minutes.
+
+    One row per minute, pair and two venues whose prices are both at most ``max_age_minutes`` old, with the
+    ``gap`` and both ages. Nothing is carried past the archive's last minute.
+    """
     return spreads.carried_forward_gaps(read_prices(spark, data_dir), max_age_minutes)
 
 
 def smoothed_spreads(spark: SparkSession, data_dir: str, *, half_life_minutes: float = 10.0) -> DataFrame:
-    """Smooth each series of gaps with an exponentially fading mean in which silent minutes count as time."""
+    """Smooth each series of gaps with an exponentially fading mean in which silent minutes count as time.
+
+    One row per gap. In its ``smoothed_gap``, all earlier gaps of the pair and venues count with a weight
+    that halves every ``half_life_minutes``.
+    """
     return spreads.smoothed(read_gaps(spark, data_dir), half_life_minutes)
 
 
 def unusual_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the gaps that stand three standard deviations out from their own last hour."""
+    """Flag the gaps that stand three standard deviations out from their own last hour.
+
+    One row per such gap with its ``z_score``. The hour before it must hold five or more gaps, not all
+    equal.
+    """
     return spreads.unusual(read_gaps(spark, data_dir))
 
 
 def spread_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, for every pair and two venues, how fast a gap fades."""
+    """Fit, for every pair and two venues, how fast a gap fades.
+
+    ``slope`` and ``intercept`` give the least squares line from a minute's gap to the next, over ten or
+    more such steps. ``half_life_minutes`` is null unless the slope lies between 0 and 1.
+    """
     return spreads.mean_reversion(read_gaps(spark, data_dir))
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme gap between every two venues, over all pairs and history."""
+    """Estimate the typical and the extreme gap between every two venues, over all pairs and history.
+
+    One row per two venues and level of 50, 90 and 99, with an ``abs_gap`` whose rank is off by at most
+    0.1%.
+    """
     return sketches.gap_quantiles(read_gaps(spark, data_dir), GAP_PERCENTILES)

@@ -17,19 +17,31 @@ from crossquote.sources.store import Store
 
 
 def decode_trade_messages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Decode a dump of the trade topic, and quarantine each unusable message with its bytes and a reason."""
+    """Decode a dump of the trade topic, and quarantine each unusable message with its bytes and a reason.
+
+    One row per message. A rejected one has null fields and the first ``reject_reason`` that applies:
+    ``bad_key``, ``bad_time``, ``bad_value`` or ``bad_number``.
+    """
     decoded = decode_trade_dump(read_input(spark, data_dir, "trade_messages"), Store.open(spark, store_dir))
     return decoded.select("message_id", *TRADE, "reject_reason")
 
 
 def decode_average_messages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Decode a dump of the average topic, and quarantine each unusable message with its bytes and a reason."""
+    """Decode a dump of the average topic, and quarantine each unusable message with its bytes and a reason.
+
+    One row per message. A rejected one has null fields and the first ``reject_reason`` that applies:
+    ``bad_key``, ``bad_time`` or ``bad_number``.
+    """
     decoded = decode_average_dump(read_input(spark, data_dir, "average_messages"), Store.open(spark, store_dir))
     return decoded.select("message_id", *AVERAGE, "reject_reason")
 
 
 def replay_trades_to_topic(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Publish the archive on the trade topic, so that the streaming jobs can run over history again."""
+    """Publish the archive on the trade topic, so that the streaming jobs can run over history again.
+
+    Returns each message with its ``trade_id``; it decodes to exactly that trade. Incomplete trades are
+    quarantined, as are those with an empty name or a comma in one.
+    """
     store = Store.open(spark, store_dir)
     publish_archive(read_input(spark, data_dir, "trades"), store, delivery_label(spark, data_dir, "trades"))
     text = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
@@ -37,28 +49,44 @@ def replay_trades_to_topic(spark: SparkSession, data_dir: str, *, store_dir: str
 
 
 def backfill_minute_averages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Recompute the averages table from the whole archive, late trades and the newest minutes included."""
+    """Recompute the averages table from the whole archive, late trades and the newest minutes included.
+
+    Returns the table, with ``volume`` and ``trade_count``. Like the live job it counts zero and negative
+    numbers; trades with a missing or non-finite field are quarantined. A rerun replaces the table.
+    """
     store = Store.open(spark, store_dir)
     backfill_averages(read_input(spark, data_dir, "trades"), store)
     return store.table(layout.AVERAGES).read().select(*AVERAGE, "volume", "trade_count")
 
 
 def backfill_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Recompute the spread of every two venues from the archive, keeping the zero spreads that the live job drops."""
+    """Recompute the spread of every two venues from the archive, keeping the zero spreads that the live job drops.
+
+    Returns the spreads table: per minute, pair and two venues both prices, their ``diff`` and their
+    relative ``gap``. A rerun replaces the table.
+    """
     table = Store.open(spark, store_dir).table(layout.SPREADS)
     table.replace(all_spreads(read_prices(spark, data_dir)))
     return table.read()
 
 
 def rebuild_averages_table(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the averages table from the average topic, showing which rows were redelivered or changed."""
+    """Rebuild the averages table from the average topic, showing which rows were redelivered or changed.
+
+    One row per minute and listing, with the last valid message's price, the number of ``deliveries``, and
+    whether the price ``changed`` between them. Loading the same dump again does nothing.
+    """
     store, label = Store.open(spark, store_dir), delivery_label(spark, data_dir, "average_messages")
     load_average_messages(read_input(spark, data_dir, "average_messages"), store, label)
     return store.table(layout.AVERAGES).read().select(*AVERAGE, "deliveries", "changed")
 
 
 def merge_new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's earlier half, merge the later half in, and show what became of each key."""
+    """Store the archive's earlier half, merge the later half in, and show what became of each key.
+
+    Returns the merged table, keyed by listing and millisecond. The later half wins, and within a half the
+    greatest id. A key's ``outcome`` is ``kept``, ``inserted`` or ``updated``.
+    """
     table = Store.open(spark).table(layout.DELIVERED_TRADES)
     old, new = split_at_midpoint(read_input(spark, data_dir, "trades"))
     upsert_trades(old, table, "old")
@@ -66,7 +94,11 @@ def merge_new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_stored_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the averages of the archive's earlier half, revise them with the later half, and list the changes."""
+    """Store the averages of the archive's earlier half, revise them with the later half, and list the changes.
+
+    One row per minute and listing that got ``new_trades``, with its ``old_price`` and an ``outcome`` of
+    ``revised`` or ``inserted``. No other row is rewritten.
+    """
     store = Store.open(spark)
     old, new = split_at_midpoint(read_input(spark, data_dir, "trades"))
     revise_averages(usable_trades(old), store, "old")
@@ -74,7 +106,11 @@ def repair_stored_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_trade_table(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Append the archive to a trades table in batches, compact it to one row per key, and account for every row."""
+    """Append the archive to a trades table in batches, compact it to one row per key, and account for every row.
+
+    Per day and pair: the rows on file before and after, and the volume and greatest id of those that are
+    left.
+    """
     table = Store.open(spark).table(layout.TRADES)
     for number, batch in enumerate(in_arrival_order(read_input(spark, data_dir, "trades"), "trade_id", batches)):
         upsert_trades(batch, table, f"batch-{number}")

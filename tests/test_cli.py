@@ -13,6 +13,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
 
 
+def test_a_description_has_the_rules_and_the_options(capsys):
+    main(["describe", "spread_episodes"])
+    described = capsys.readouterr().out
+    assert "One row per" in described and "min_gap: float = 0.005" in described
+
+
 def test_a_query_takes_typed_options_and_writes_its_result(spark, small_data, tmp_path):
     out = str(tmp_path / "result")
     main(["query", "common_pairs", "--data", small_data, "--set", "min_venues=4", "--out", out])

@@ -63,6 +63,7 @@ def test_epoch_counts_keep_every_digit_and_never_overflow(check):
 
 def test_rounding_removes_noise_and_leaves_no_negative_zero(check):
     check(numbers.rounded, "double", {0.1 + 0.2: 0.3, 1.005 - 1: 0.005, 6e-10: 1e-9, math.inf: math.inf, None: None})
+    check(numbers.rounded, "double", {2**-10: 0.000976563, -(2**-10): -0.000976563, 1e300: 1e300})
     check(lambda ratio: numbers.rounded(ratio).cast("string"), "double", {-1e-16: "0.0"})
 
 

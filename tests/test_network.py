@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
@@ -11,8 +11,9 @@ from crossquote.operators.graphs.components import connected_components
 from crossquote.operators.graphs.linear import fit_levels, page_rank
 from crossquote.operators.graphs.paths import best_cycles, best_paths
 from crossquote.operators.graphs.routes import shortest_routes
+from crossquote.operators.triangles import price_triangles
 from crossquote.plans import network
-from tests.builders import frame
+from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
 
@@ -135,6 +136,23 @@ def test_paths_stay_simple_where_going_in_circles_would_pay(spark):
     assert_same_rows(best_cycles(edges, ["graph"], "USD").select("graph", "legs", "gain"), cycles)
 
 
+def test_triangles_are_found_once_whichever_corner_is_least_connected(spark):
+    rng, assets = np.random.default_rng(2), "ABCDEFG"
+    markets = {
+        f"venue {n}": {tuple(pair): rng.lognormal() for pair in rng.choice(list(assets), (20, 2)).tolist()}
+        for n in range(20)
+    }
+    expected = [
+        (at(0), venue, base, via, quote, price[base, quote], price[base, via] * price[via, quote])
+        for venue, price in markets.items()
+        for base, via, quote in permutations(assets, 3)
+        if {(base, via), (via, quote), (base, quote)} <= price.keys()
+    ]
+    rows = [(at(0), venue, *pair, price[pair]) for venue, price in markets.items() for pair in price]
+    prices = frame(spark, "window_start timestamp, venue string, base string, quote string, price double", rows)
+    assert_same_rows(price_triangles(prices), expected)
+
+
 def test_asset_centrality(spark, data_dir):
     expected = []
     for venue, listings in listings_by(data_dir, "venue").items():
