@@ -1,9 +1,9 @@
 """Principal components of the minute returns of many assets.
 
-The returns stay a sparse table of (minute, asset) rows, and Spark multiplies their covariance by a
-basis with two joins. With few assets the basis is the identity, and one product is the exact answer.
-With many, the covariance matrix is never formed: a narrow basis is refined until it stops moving
-(Knyazev's locally optimal block conjugate gradient method).
+The returns stay a sparse table of minutes and assets. Spark cuts it into spans of time, multiplies
+each span's sums of products by a basis, and adds the results up. With few assets the basis is the
+identity, and one product is the exact answer. With many, the covariance matrix is never formed: a narrow
+basis is refined until it stops moving (Knyazev's locally optimal block conjugate gradient method).
 """
 
 from collections.abc import Callable
@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossquote.functions.numbers import clip, varies
+from crossquote.functions.times import MINUTE, window_number
+from crossquote.operators import kernels
 from crossquote.operators.prices import log_returns
-from crossquote.session import materialise, materialise_measured
+from crossquote.session import materialise
 
-MAX_DENSE_ASSETS = 500
+MAX_DENSE_ASSETS = 1000
+
+# The model itself, a few dozen numbers per asset, is held in one process and sent to the tasks.
+MAX_ASSETS = 500_000
 
 _SCHEMA = "factor_no int, base string, variance_share double, loading double"
+_CELLS_PER_SPAN = 4_000_000
 _SPARE_VECTORS = 5
 _TOLERANCE = 1e-5
 _MAX_ITERATIONS = 500
@@ -38,27 +44,14 @@ def return_factors(
     ``asset_prices`` has one price per minute and ``base``. A component's largest loading is positive.
     """
     spark = asset_prices.sparkSession
-    returns = log_returns(asset_prices, ["base"]).withColumn("log_return", clip(F.col("log_return"), return_limit))
+    minute, clipped = window_number("window_start", MINUTE), clip(F.col("log_return"), return_limit)
+    returns = log_returns(asset_prices, ["base"]).select("base", minute.alias("minute"), clipped.alias("value"))
     returns = materialise(returns)
-    value = F.col("log_return")
-    assets = (
-        returns.groupBy("base")
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(value).alias("sum"),
-            F.sum(value * value).alias("squares"),
-            varies(value).alias("varies"),
-        )
-        .where(F.col("count") >= min_returns)
-        .toArrow()
-        .sort_by("base")
-    )
-    if not assets.num_rows:
-        return spark.createDataFrame([], _SCHEMA)
+    assets = _asset_sums(returns, min_returns)
 
     numbers = spark.createDataFrame(pa.table({"base": assets["base"], "asset": np.arange(assets.num_rows)}))
-    returns = materialise_measured(returns.join(numbers, "base").drop("base"))
-    minutes = returns.select("window_start").distinct().count()
+    returns = materialise(returns.join(numbers, "base").drop("base"))
+    minutes = returns.select("minute").distinct().count()
     sums, squares = assets["sum"].to_numpy(), assets["squares"].to_numpy()
     moves = assets["varies"].to_numpy() | ((assets["count"].to_numpy() < minutes) & (squares > 0))
     if not moves.any():
@@ -66,28 +59,43 @@ def return_factors(
 
     multiply = partial(_scatter_times, returns, sums / np.sqrt(minutes))
     values, vectors = _leading_eigenpairs(multiply, assets.num_rows, factors, max_dense_assets)
-    shares = values / (squares - sums**2 / minutes).sum()
-    rows = [
-        (number, base, share, loading)
-        for number, (share, vector) in enumerate(zip(shares.tolist(), vectors.T), start=1)
-        for base, loading in zip(assets["base"].to_pylist(), (vector * np.sign(max(vector, key=abs))).tolist())
-    ]
-    return spark.createDataFrame(rows, _SCHEMA)
+    vectors *= np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
+    asset, factor = np.indices(vectors.shape).reshape(2, -1)
+    loadings = {
+        "factor_no": factor + 1,
+        "base": assets["base"].take(asset),
+        "variance_share": values[factor] / (squares - sums**2 / minutes).sum(),
+        "loading": vectors[asset, factor],
+    }
+    return spark.createDataFrame(pa.table(loadings), _SCHEMA)
+
+
+def _asset_sums(returns: DataFrame, min_returns: int) -> pa.Table:
+    """The bases with enough returns, in order, with the count, sum and summed squares of those."""
+    value = F.col("value")
+    assets = materialise(
+        returns.groupBy("base")
+        .agg(
+            F.count("*").alias("count"),
+            F.sum(value).alias("sum"),
+            F.sum(value * value).alias("squares"),
+            varies(value).alias("varies"),
+        )
+        .where(F.col("count") >= min_returns)
+    )
+    if assets.count() > MAX_ASSETS:
+        raise ValueError(f"A factor model can hold at most {MAX_ASSETS} assets.")
+    return assets.toArrow().sort_by("base")
 
 
 def _scatter_times(returns: DataFrame, centring: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The centred sums of squares and products of the returns, times ``basis``."""
-    asset, vector = np.nonzero(basis)
-    entries = pa.table({"asset": asset, "vector": vector, "weight": basis[asset, vector]})
-    scores = (
-        returns.join(returns.sparkSession.createDataFrame(entries), "asset")
-        .groupBy("window_start", "vector")
-        .agg(F.sum(F.col("log_return") * F.col("weight")).alias("score"))
-    )
     cells = (
-        returns.join(scores, "window_start")
+        returns.withColumn("span", F.floor(F.col("minute") / (_CELLS_PER_SPAN // len(basis))))
+        .groupBy("span")
+        .applyInPandas(lambda span: kernels.products_times(span, basis), "asset bigint, vector bigint, product double")
         .groupBy("asset", "vector")
-        .agg(F.sum(F.col("log_return") * F.col("score")).alias("product"))
+        .agg(F.sum("product").alias("product"))
         .toArrow()
     )
     product = np.zeros_like(basis)

@@ -24,7 +24,8 @@ def aggregate_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str
     Minutes that are still open stay in the job's saved progress until a later run closes them.
     """
     store = Store.open(spark, store_dir)
-    run(averaging.averaging_job(stream_input(spark, data_dir, "trade_messages"), store), store)
+    topic = partial(stream_input, spark, data_dir, "trade_messages")
+    run(averaging.averaging_job(topic(), store, portions=topic(in_portions=True)), store)
     return store.table(layout.AVERAGES).read().select(*AVERAGE)
 
 

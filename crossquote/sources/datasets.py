@@ -92,10 +92,10 @@ class Dataset:
         """The rows that one write added."""
         return self.scan(dict.fromkeys(self._partitions_of(commit), [commit])).drop(VERSION)
 
-    def stream(self) -> DataFrame:
-        """Everything appended so far and from now on, as a stream."""
+    def stream(self, **options: int) -> DataFrame:
+        """Everything appended so far and from now on, as a file stream with the given ``options``."""
         self._location.create_folder()
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        return self.spark.readStream.schema(self.schema).options(**options).parquet(self.path, recursiveFileLookup=True)
 
     def scan(self, partitions: Partitions) -> DataFrame:
         """The rows of ``partitions``, each with the ``version`` that wrote it. No other folder is even listed."""

@@ -26,7 +26,9 @@ INPUT_SCHEMAS = {
     "venues": "venue string, display_name string",
 }
 
-_PORTION_BYTES = 128 * 2**30
+# The options of a file stream and of a Kafka stream that deliver a backlog in bounded batches.
+FILE_PORTIONS = {"maxBytesPerTrigger": 128 * 2**30}
+KAFKA_PORTIONS = {"maxOffsetsPerTrigger": 10**9}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +52,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, in_portions: boo
     if not Location(spark, path).is_folder():
         # A file stream takes a folder or a pattern, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    options = {"maxBytesPerTrigger": _PORTION_BYTES} if in_portions else {}
+    options = FILE_PORTIONS if in_portions else {}
     return spark.readStream.schema(read_input(spark, data_dir, name).schema).options(**options).parquet(path)
 
 

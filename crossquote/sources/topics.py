@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossquote.sources.datasets import Dataset
-from crossquote.sources.inputs import MESSAGE_SCHEMA
+from crossquote.sources.inputs import FILE_PORTIONS, KAFKA_PORTIONS, MESSAGE_SCHEMA
 
 
 class FolderTopic:
@@ -21,9 +21,9 @@ class FolderTopic:
         """All messages published so far."""
         return self._dataset.read()
 
-    def subscribe(self) -> DataFrame:
-        """Stream the topic from its earliest message."""
-        return self._dataset.stream()
+    def subscribe(self, in_portions: bool = False) -> DataFrame:
+        """Stream the topic from its earliest message: a backlog as one batch, or ``in_portions``."""
+        return self._dataset.stream(**(FILE_PORTIONS if in_portions else {}))
 
 
 class KafkaTopic:
@@ -45,9 +45,10 @@ class KafkaTopic:
         """All messages that the topic still retains."""
         return self.from_records(self._spark.read.format("kafka").options(**self.read_options).load())
 
-    def subscribe(self) -> DataFrame:
-        """Stream the topic from its earliest message."""
-        return self.from_records(self._spark.readStream.format("kafka").options(**self.read_options).load())
+    def subscribe(self, in_portions: bool = False) -> DataFrame:
+        """Stream the topic from its earliest message: a backlog as one batch, or ``in_portions``."""
+        options = {**self.read_options, **(KAFKA_PORTIONS if in_portions else {})}
+        return self.from_records(self._spark.readStream.format("kafka").options(**options).load())
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:

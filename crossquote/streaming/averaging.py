@@ -57,9 +57,14 @@ def publishing_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED
     return [Output("averages", closed_averages(messages, delay), write)]
 
 
-def averaging_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY) -> list[Output]:
-    """The whole averaging job. Trades later than ``delay`` are stored but miss their average."""
-    return [*storing_job(messages, store), *publishing_job(messages, store, delay)]
+def averaging_job(
+    messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY, portions: DataFrame | None = None
+) -> list[Output]:
+    """The whole averaging job. Trades later than ``delay`` are stored but miss their average.
+
+    If ``portions`` is a stream of the same topic in bounded batches, the trades are stored from that.
+    """
+    return [*storing_job(messages if portions is None else portions, store), *publishing_job(messages, store, delay)]
 
 
 def direct_spread_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED_DELAY) -> list[Output]:

@@ -16,7 +16,6 @@ from crossquote.streaming.ingest import ingest_job
 from crossquote.streaming.runner import Output, run
 
 _TRADE_TOPIC_JOBS = {
-    "averages": averaging.averaging_job,
     "direct_spreads": averaging.direct_spread_job,
     "revised_averages": averaging.revising_job,
     "unique_trades": averaging.deduplicating_job,
@@ -32,7 +31,7 @@ _ARCHIVE_JOBS = {
     "matches": monitors.matching_job,
 }
 
-JOB_NAMES = ("ingest", *_TRADE_TOPIC_JOBS, *_AVERAGE_TOPIC_JOBS, *_ARCHIVE_JOBS)
+JOB_NAMES = ("ingest", "averages", *_TRADE_TOPIC_JOBS, *_AVERAGE_TOPIC_JOBS, *_ARCHIVE_JOBS)
 
 # Feeds, trade topic, trades and averages, average topic, diffs.
 WHOLE_CHAIN = ("ingest", "averages", "spreads")
@@ -71,11 +70,14 @@ class Deployment:
 
     def outputs(self, job: str) -> list[Output]:
         """The outputs of one of the `JOB_NAMES`, not yet started."""
-        store = self.store
+        store, trade_topic = self.store, self.store.topic(TRADE_TOPIC)
         if job == "ingest":
             return self._ingest()
+        if job == "averages":
+            portions = trade_topic.subscribe(in_portions=True)
+            return averaging.averaging_job(trade_topic.subscribe(), store, portions=portions)
         if job in _TRADE_TOPIC_JOBS:
-            return _TRADE_TOPIC_JOBS[job](store.topic(TRADE_TOPIC).subscribe(), store)
+            return _TRADE_TOPIC_JOBS[job](trade_topic.subscribe(), store)
         if job in _AVERAGE_TOPIC_JOBS:
             return _AVERAGE_TOPIC_JOBS[job](store.topic(AVERAGE_TOPIC).subscribe(), store)
         if job in _ARCHIVE_JOBS:

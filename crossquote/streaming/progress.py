@@ -2,30 +2,28 @@
 
 import logging
 
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryListener,
-)
+from pyspark.sql.streaming import StreamingQuery
 
 _log = logging.getLogger(__name__)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Register with ``spark.streams.addListener``."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        """Name the query."""
-        _log.info("Started %s as query %s.", event.name, event.id)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        """Give each batch's size, and warn if a watermark refused anything."""
-        batch = event.progress
-        _log.info("Batch %d of %s read %d rows.", batch.batchId, batch.name, batch.numInputRows)
-        if late := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            _log.warning("Batch %d of %s dropped the late rows of %d groups.", batch.batchId, batch.name, late)
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        """Say that the query ended. Its failure, if any, is raised where it was started."""
-        _log.info("Query %s stopped.", event.id)
+class ProgressLog:
+    """Reports each finished batch of a query once. It asks Spark nothing unless this logger is at level INFO."""
+
+    def __init__(self, query: StreamingQuery):
+        self._query = query
+        self._latest_timestamp = ""
+
+    def catch_up(self) -> None:
+        """Log the batches that finished since the last call."""
+        last = self._query.lastProgress if _log.isEnabledFor(logging.INFO) else None
+        if last is None or last.timestamp == self._latest_timestamp:
+            return
+        for batch in self._query.recentProgress:
+            if batch.timestamp <= self._latest_timestamp:
+                continue
+            self._latest_timestamp = batch.timestamp
+            if batch.numInputRows:
+                _log.info("Batch %d of %s read %d rows.", batch.batchId, batch.name, batch.numInputRows)
+            if late := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+                _log.warning("Batch %d of %s dropped the late rows of %d groups.", batch.batchId, batch.name, late)

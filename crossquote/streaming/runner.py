@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crossquote.session import cached, overridden
 from crossquote.sources.store import Store
+from crossquote.streaming.progress import ProgressLog
 
 # A live job writes at most one commit per output in this time.
 LIVE_PACE = "5 seconds"
@@ -51,8 +52,11 @@ def run(outputs: Sequence[Output], store: Store, backlog_only: bool = True) -> N
     """Run ``outputs`` until the backlog is done, or for good. The first failure stops them all and is raised."""
     trigger = {"availableNow": True} if backlog_only else {"processingTime": LIVE_PACE}
     with running(outputs, store, **trigger) as queries:
+        logs = [ProgressLog(query) for query in queries]
         while queries:
             queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+            for log in logs:
+                log.catch_up()
 
 
 def _start(output: Output, store: Store, trigger: Mapping[str, str | bool]) -> StreamingQuery:

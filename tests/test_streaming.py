@@ -37,7 +37,8 @@ def written(store, spec, *columns):
     return store.table(spec).stored_rows().select(*columns)
 
 
-def test_a_minute_closes_exactly_two_minutes_after_its_start_and_then_refuses_trades(spark, store):
+def test_a_minute_closes_exactly_two_minutes_after_its_start_and_then_refuses_trades(spark, store, caplog):
+    caplog.set_level("INFO", "crossquote")
     first = trade_messages(spark, [(at(0), "x", 100, 1), (at(1, 59.999999), "x", 1, 1), (at(9), "x", "nan", 1)])
     replay = Replay(averaging.averaging_job, first.schema, store)
     replay.resume(first)
@@ -52,6 +53,7 @@ def test_a_minute_closes_exactly_two_minutes_after_its_start_and_then_refuses_tr
     assert rows_of(published) == [(b"2020-01-31 10:00:00,XBT,USD,x", b"107.5")]
     assert_same_rows(written(store, layout.TRADES, "trade_id"), [(1,), (2,), (10,), (11,), (20,), (21,)])
     assert rows_of(store.dataset(layout.BAD_TRADE_MESSAGES).read().select("msg_value")) == [(b"nan,1",)]
+    assert caplog.text.count("dropped the late rows of 2 groups") == 1
 
 
 def test_closed_minutes_leave_the_state(spark, store):
