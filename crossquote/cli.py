@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,10 @@ from crossquote.operators.feeds import FEEDS
 from crossquote.plans.registry import named_queries
 from crossquote.session import build_session
 from crossquote.sources.inputs import read_input
-from crossquote.sources.layout import AVERAGES, DIFFS, TABLES
+from crossquote.sources.layout import AVERAGES, DIFFS, JOB_STATES, TABLES
 from crossquote.sources.mirror import Mirror
 from crossquote.sources.store import Store
+from crossquote.streaming.averaging import ALLOWED_DELAY
 from crossquote.streaming.deployment import JOB_NAMES, Deployment
 
 
@@ -44,7 +46,8 @@ def run_jobs(arguments: argparse.Namespace) -> None:
     """Run streaming jobs from their saved progress, until one fails or the backlog is done."""
     mirror = Mirror.cassandra(arguments.cassandra_keyspace) if arguments.cassandra_keyspace else None
     store = Store(_session(arguments), arguments.store, arguments.kafka, mirror)
-    deployment = Deployment(store, arguments.data, arguments.feed or FEEDS, dict(arguments.alias))
+    feeds, aliases = arguments.feed or FEEDS, dict(arguments.alias)
+    deployment = Deployment(store, arguments.data, feeds, arguments.delay, aliases, arguments.max_clock_lead)
     deployment.run(arguments.jobs, backlog_only=arguments.backlog)
 
 
@@ -66,10 +69,11 @@ def show_history(arguments: argparse.Namespace) -> None:
 def compact_tables(arguments: argparse.Namespace) -> None:
     """Compact stored tables, and print the folders that are no longer needed. Nothing is deleted."""
     store = Store(_session(arguments), arguments.store)
-    for name in arguments.tables:
-        table = store.table(TABLES[name])
+    tables = [store.table(TABLES[name]) for name in arguments.tables]
+    for table in tables:
         table.compact()
-        for folder in table.dataset.superseded():
+    for dataset in [*(table.dataset for table in tables), *map(store.dataset, JOB_STATES)]:
+        for folder in dataset.superseded():
             print(folder)
 
 
@@ -107,6 +111,10 @@ def _two_parts(separator: str) -> Callable[[str], tuple[str, str]]:
     return split
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     data, store, pair, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
@@ -115,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--out", help="write the whole result as Parquet to this new folder instead of printing it")
     result.add_argument("--rows", type=int, default=20, help="number of rows to print")
     assignments = {"action": "append", "default": [], "type": _two_parts("=")}
+    duration = {"type": _seconds, "metavar": "SECONDS"}
 
     parser = argparse.ArgumentParser(prog="crossquote", description="Cross-venue price analytics on Spark.")
     parser.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **assignments)
@@ -136,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("jobs", nargs="+", choices=JOB_NAMES)
     stream.add_argument("--backlog", action="store_true", help="stop when the input that is there now is used up")
     stream.add_argument("--feed", action="append", choices=FEEDS, help="a feed to ingest; all by default")
+    stream.add_argument("--delay", default=ALLOWED_DELAY, help="how long a minute stays open after its end", **duration)
+    stream.add_argument("--max-clock-lead", help="quarantine trades dated further ahead of their arrival", **duration)
     stream.add_argument("--alias", metavar="TICKER=STANDARD", help="a further ticker to rename", **assignments)
     stream.add_argument("--kafka", metavar="SERVERS", help="keep the topics on Kafka instead of in the store")
     stream.add_argument("--cassandra-keyspace", help="also write trades, averages and diffs to this keyspace")

@@ -11,7 +11,7 @@ RATIO_DECIMALS = 9
 PRICE_TOLERANCE = 1e-9
 
 # Sign, digits, optional decimals, optional exponent. Spark's own cast also takes "nan" or " 1".
-_NUMBER_TEXT = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_NUMBER_TEXT = r"\A[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -22,7 +22,7 @@ def is_finite(number: Column | str) -> Column:
 def parse_number(text: Column) -> Column:
     """Read number text as a double; null if it is malformed or too large for one."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_TEXT) & is_finite(number), number)
+    return F.when(text.rlike(_NUMBER_TEXT) & (number > -math.inf) & (number < math.inf), number)
 
 
 def rounded(ratio: Column | str) -> Column:

@@ -20,8 +20,12 @@ DAY = timedelta(days=1)
 MINUTES_PER_DAY = DAY // MINUTE
 
 # Date, space or T, time, optional fraction, optional zone. Spark's own cast accepts far more.
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
-_TIME_TEXT = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{{1,6}})?{_ZONE}?\z"
+_TIME_TEXT = (
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"(?:\.[0-9]{1,6}+)?+"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?+\z"
+)
 
 # Epoch seconds of 0001-01-01 and 10000-01-01: the times that the text form can express.
 _FIRST_SECOND = -62_135_596_800

@@ -4,14 +4,19 @@ When a venue's log price lies z above the mean of the other venues, its next min
 expected to be -speed * z. A venue that sets the price has nothing to correct; one that follows
 closes the gap at once. The one weighted mean of the prices that these corrections leave unmoved,
 the common price of Gonzalo and Granger (1995), has weights proportional to 1 / speed.
+
+What does move it is the same mean of the venues' unexpected returns. A venue's part in the variance
+of that mean is its information share (Hasbrouck, 1995), with each covariance split evenly in two.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossquote.keys import LISTING, PAIR
+from crossquote.operators.relational import lookup
 from crossquote.operators.series import with_adjacent
 from crossquote.operators.spreads import across_venues
+from crossquote.session import materialise
 
 # Larger gaps and returns come from mistyped trades or clashing tickers, and aren't learned from.
 _PLAUSIBLE_MOVE = 0.05
@@ -21,33 +26,59 @@ _PRIOR_SAMPLES = 5
 
 
 def discovery_shares(prices: DataFrame) -> DataFrame:
-    """Per listing: its ``adjustment_speed``, and its ``discovery_share`` beside its ``volume_share``.
+    """Per listing: its ``adjustment_speed``, and its ``discovery_share``, ``information_share`` and ``volume_share``.
 
-    Both shares add up to one per pair. A venue that was never seen next to another, with a
-    ``sample_count`` of zero, has no share in discovery; if that goes for all, they share equally.
+    Each share adds up to one per pair. A venue that was never seen next to another, with a
+    ``sample_count`` of zero, has no part in the first two; if that goes for all, they share equally.
     """
+    steps = materialise(_steps(prices))
+    venues = materialise(_fitted(steps))
+    surprise = F.col("move") - F.col("mean_move") + F.col("adjustment_speed") * (F.col("error") - F.col("mean_error"))
+    news = F.col("discovery_share") * surprise
+    contributions = (
+        lookup(steps.where(F.col("error").isNotNull()), venues, LISTING)
+        .withColumn("variance", news * F.sum(news).over(across_venues()))
+        .groupBy(*LISTING)
+        .agg(F.sum("variance").alias("variance"))
+    )
+    information_share = _share_of_pair(F.greatest("variance", F.lit(0.0))).alias("information_share")
+    return venues.join(contributions, list(LISTING), "left").select(
+        *LISTING, "sample_count", "adjustment_speed", "discovery_share", information_share, "volume_share"
+    )
+
+
+def _steps(prices: DataFrame) -> DataFrame:
+    """Each minute price's ``error`` against the other venues and its next ``move``; null unless both are plausible."""
     level = F.col("level")
     others = F.try_divide(F.sum(level).over(across_venues()) - level, F.count("*").over(across_venues()) - 1)
     levels = prices.select("window_start", *LISTING, "volume", F.log("price").alias("level"))
     steps = with_adjacent(levels.withColumn("error", level - others), LISTING, 1, next_level="level")
+    error, move = F.col("error"), F.col("next_level") - level
+    plausible = (F.abs(error) < _PLAUSIBLE_MOVE) & (F.abs(move) < _PLAUSIBLE_MOVE)
+    sample = {"error": F.when(plausible, error), "move": F.when(plausible, move)}
+    return steps.withColumns(sample).drop("level", "next_level")
+
 
-    move = F.col("next_level") - level
-    error = F.when((F.abs("error") < _PLAUSIBLE_MOVE) & (F.abs(move) < _PLAUSIBLE_MOVE), F.col("error"))
-    samples = F.count(error)
-    measured_speed = F.greatest(F.least(-F.regr_slope(move, error), F.lit(1.0)), F.lit(0.0))
-    speeds = steps.groupBy(*LISTING).agg(
-        samples.alias("sample_count"),
-        ((samples * measured_speed + _PRIOR_SAMPLES) / (samples + _PRIOR_SAMPLES)).alias("adjustment_speed"),
-        F.sum("volume").alias("volume"),
+def _fitted(steps: DataFrame) -> DataFrame:
+    """Per listing: the regression of its moves on its errors, and the weight in the common price that follows."""
+    samples = F.count("error")
+    measured_speed = F.greatest(F.least(-F.regr_slope("move", "error"), F.lit(1.0)), F.lit(0.0))
+    inertia = (F.col("sample_count") > 0).cast("int") / F.col("adjustment_speed")
+    return (
+        steps.groupBy(*LISTING)
+        .agg(
+            samples.alias("sample_count"),
+            ((samples * measured_speed + _PRIOR_SAMPLES) / (samples + _PRIOR_SAMPLES)).alias("adjustment_speed"),
+            F.avg("error").alias("mean_error"),
+            F.avg("move").alias("mean_move"),
+            F.sum("volume").alias("volume"),
+        )
+        .withColumns({"discovery_share": _share_of_pair(inertia), "volume_share": _share_of_pair(F.col("volume"))})
+        .drop("volume")
     )
 
+
+def _share_of_pair(amount: Column) -> Column:
+    """A listing's part of its pair's total ``amount``, or an equal part if that is zero."""
     pair = Window.partitionBy(*PAIR)
-    takes_part = (F.col("sample_count") > 0) | (F.max("sample_count").over(pair) == 0)
-    inertia = F.col("inertia")
-    return speeds.withColumn("inertia", takes_part.cast("int") / F.col("adjustment_speed")).select(
-        *LISTING,
-        "sample_count",
-        "adjustment_speed",
-        (inertia / F.sum(inertia).over(pair)).alias("discovery_share"),
-        (F.col("volume") / F.sum("volume").over(pair)).alias("volume_share"),
-    )
+    return F.coalesce(F.try_divide(amount, F.sum(amount).over(pair)), 1 / F.count("*").over(pair))

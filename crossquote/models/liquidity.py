@@ -10,7 +10,8 @@ from crossquote.session import materialise
 
 FEATURES = ("log_trades", "log_density", "pair_share")
 
-# k-means can settle on a poor split. It starts afresh while more than this share of the variance is unexplained.
+# k-means can settle on a poor split. It starts afresh while a cluster is empty, or more than this share of
+# the variance is unexplained.
 _ACCEPTABLE_RESIDUE = 0.35
 _MAX_STARTS = 8
 
@@ -34,22 +35,26 @@ def cluster_listings(prices: DataFrame, clusters: int = 5) -> DataFrame:
     """Each listing's features and its ``cluster_no`` by k-means on their standard scores; 0 is the thinnest group."""
     listings = materialise(liquidity_features(prices))
     moments = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES]
-    count, *scales = listings.agg(F.count("*"), *moments).first()
+    count, distinct, *scales = listings.agg(F.count("*"), F.count_distinct(*FEATURES), *moments).first()
     scores = [(F.col(name) - mean) / spread for name, (mean, spread, varies) in zip(FEATURES, scales) if varies]
     if not scores:
         return listings.withColumn("cluster_no", F.lit(0))
 
     points = listings.withColumn("features", array_to_vector(F.array(*scores)))
-    model = _best_model(points, clusters, total_variance=count * len(scores))
+    model = _best_model(points, min(clusters, distinct), total_variance=count * len(scores))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*LISTING, *FEATURES, numbers[F.col("prediction")].alias("cluster_no"))
 
 
 def _best_model(points: DataFrame, clusters: int, total_variance: float) -> KMeansModel:
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        empty_clusters = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return empty_clusters, model.summary.trainingCost / total_variance
+
     models = []
     for seed in range(_MAX_STARTS):
         models.append(KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-2).fit(points))
-        if models[-1].summary.trainingCost <= _ACCEPTABLE_RESIDUE * total_variance:
+        if flaws(models[-1]) <= (0, _ACCEPTABLE_RESIDUE):
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=flaws)

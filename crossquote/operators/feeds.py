@@ -1,7 +1,7 @@
 """Normalisers: each venue's raw frames in, standard trades out.
 
 Frames that aren't trades (heartbeats, acknowledgements, snapshots) give no row. Everything that is
-or might have been a trade gives one, with a ``reject_reason`` and its raw ``content`` if it can't be
+or might have been a trade gives one, with its raw ``content``, and a ``reject_reason`` if it can't be
 used. Prices and quantities stay text, exactly as the venue printed them.
 """
 
@@ -97,7 +97,7 @@ def _judged(
         part_no.alias("part_no"),
         "received_at",
         "symbol",
-        F.when(F.col("reject_reason").isNotNull(), content).alias("content"),
+        content.alias("content"),
         *TRADE,
         "reject_reason",
     )

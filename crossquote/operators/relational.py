@@ -16,7 +16,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     same text several times. It never moves a filter on a generator's output below the generator.
     """
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def first_failure(checks: Mapping[str, Column]) -> Column:

@@ -59,9 +59,9 @@ def common_return_factors(spark: SparkSession, data_dir: str, *, quote: str = DO
 def price_discovery_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each venue's share in setting a pair's common price, from which venues move towards which.
 
-    One row per listing. ``adjustment_speed`` is the part of its distance from the other venues that it
-    closes per minute; the slower it is, the greater its ``discovery_share``. ``volume_share`` is there to
-    compare with.
+    One row per listing. ``adjustment_speed`` is the part of its distance from the other venues that it closes
+    per minute. The slower that is, the greater its ``discovery_share``: its weight in the common price.
+    ``information_share`` is its part in that price's movements, and ``volume_share`` is there to compare with.
     """
     return discovery.discovery_shares(read_prices(spark, data_dir))
 

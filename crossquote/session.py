@@ -78,7 +78,9 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Keep ``rows`` on the executors for the length of a ``with`` block; gives them and their count."""
-    kept = rows.select("*").persist()
+    # Compressing takes longer than the few reads that follow, and would understate the rows' size.
+    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        kept = rows.select("*").persist()
     try:
         yield kept, kept.count()
     finally:

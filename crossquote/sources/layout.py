@@ -134,6 +134,7 @@ JUDGED_TRADES = DatasetSpec(
 # What a streaming job hands from one micro-batch to the next.
 OPEN_ALERTS = DatasetSpec("state/open_alerts", ALERTS.schema)
 RECENT_TRADES = DatasetSpec("state/recent_trades", f"trade_id bigint, {TRADE_COLUMNS}")
+JOB_STATES = (OPEN_ALERTS, RECENT_TRADES)
 
 BAD_FRAMES = DatasetSpec(
     "quarantine/frames",

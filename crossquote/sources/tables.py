@@ -100,7 +100,8 @@ class KeyedTable:
         return latest_by_key(self.dataset.scan(partitions).drop(_DAY), self.spec.key, self.spec.order).drop(VERSION)
 
     def _forwarded(self, commit: Commit) -> Commit:
-        if self._forward:
+        """A repeated write is forwarded again, as that may be where it failed, but never over a newer one."""
+        if self._forward and commit.version == self.dataset.version():
             rows, order = self.written_by(commit), [name for name in self.spec.order if name != VERSION]
             self._forward(latest_by_key(rows, self.spec.key, order) if order else rows)
         return commit

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import partial
 
 from crossquote.functions.numbers import PRICE_TOLERANCE
@@ -15,27 +16,21 @@ from crossquote.streaming import averaging, monitors, subtraction
 from crossquote.streaming.ingest import ingest_job
 from crossquote.streaming.runner import Output, run
 
-_TRADE_TOPIC_JOBS = {
-    "direct_spreads": averaging.direct_spread_job,
-    "revised_averages": averaging.revising_job,
-    "unique_trades": averaging.deduplicating_job,
-}
-_AVERAGE_TOPIC_JOBS = {
-    "spreads": partial(subtraction.spread_job, tolerance=PRICE_TOLERANCE),
-    "alerts": subtraction.alert_job,
-}
-_ARCHIVE_JOBS = {
-    "sliding_vwaps": monitors.sliding_vwap_job,
-    "price_board": monitors.price_board_job,
-    "bursts": monitors.burst_job,
-    "matches": monitors.matching_job,
-}
-
-JOB_NAMES = ("ingest", "averages", *_TRADE_TOPIC_JOBS, *_AVERAGE_TOPIC_JOBS, *_ARCHIVE_JOBS)
-
 # Feeds, trade topic, trades and averages, average topic, diffs.
 WHOLE_CHAIN = ("ingest", "averages", "spreads")
 
+JOB_NAMES = (
+    *WHOLE_CHAIN,
+    "direct_spreads",
+    "revised_averages",
+    "unique_trades",
+    "alerts",
+    "sliding_vwaps",
+    "price_board",
+    "bursts",
+    "matches",
+)
+
 # Alternative ways to fill a table, which can have only one writer.
 _TABLE_WRITERS = {
     "averages": {"averages", "direct_spreads", "revised_averages"},
@@ -45,43 +40,62 @@ _TABLE_WRITERS = {
 
 @dataclass(frozen=True)
 class Deployment:
-    """A store and the folder in which its inputs arrive. ``aliases`` rename tickers beyond the standard rules."""
+    """A store, the folder in which its inputs arrive, and how its jobs are set.
+
+    ``delay`` is how long a window stays open after its end. See `ingest_job` for the last two fields.
+    """
 
     store: Store
     data_dir: str
     feeds: Sequence[str] = FEEDS
+    delay: timedelta = averaging.ALLOWED_DELAY
     aliases: Mapping[str, str] = field(default_factory=dict)
+    max_clock_lead: timedelta | None = None
 
     def run(self, jobs: Sequence[str] = WHOLE_CHAIN, backlog_only: bool = True) -> None:
         """Run the named ``jobs`` in this application.
 
-        On a backlog each finishes before the next starts, so that it sees its whole input at once
-        and nothing is late. Otherwise all run side by side until one of them fails.
+        First each works off its backlog before the next starts, so that it sees that whole input at
+        once and nothing that piled up during a stop is late. Unless ``backlog_only``, all then run
+        side by side until one of them fails.
         """
         for table, writers in _TABLE_WRITERS.items():
             if len(rivals := writers.intersection(jobs)) > 1:
                 raise ValueError(f"Only one of {', '.join(sorted(rivals))} can write the {table} table.")
         stages = [self.outputs(job) for job in jobs]
-        if backlog_only:
-            for outputs in stages:
-                run(outputs, self.store)
-        else:
+        for outputs in stages:
+            run(outputs, self.store)
+        if not backlog_only:
             run([output for outputs in stages for output in outputs], self.store, backlog_only=False)
 
     def outputs(self, job: str) -> list[Output]:
         """The outputs of one of the `JOB_NAMES`, not yet started."""
-        store, trade_topic = self.store, self.store.topic(TRADE_TOPIC)
-        if job == "ingest":
-            return self._ingest()
-        if job == "averages":
-            portions = trade_topic.subscribe(in_portions=True)
-            return averaging.averaging_job(trade_topic.subscribe(), store, portions=portions)
-        if job in _TRADE_TOPIC_JOBS:
-            return _TRADE_TOPIC_JOBS[job](trade_topic.subscribe(), store)
-        if job in _AVERAGE_TOPIC_JOBS:
-            return _AVERAGE_TOPIC_JOBS[job](store.topic(AVERAGE_TOPIC).subscribe(), store)
-        if job in _ARCHIVE_JOBS:
-            return _ARCHIVE_JOBS[job](stream_input(store.spark, self.data_dir, "trades"), store)
+        store, delay = self.store, self.delay
+        trades, averages = store.topic(TRADE_TOPIC).subscribe, store.topic(AVERAGE_TOPIC).subscribe
+        archive = partial(stream_input, store.spark, self.data_dir, "trades")
+        match job:
+            case "ingest":
+                return self._ingest()
+            case "averages":
+                return averaging.averaging_job(trades(), store, delay, portions=trades(in_portions=True))
+            case "spreads":
+                return subtraction.spread_job(averages(), store, tolerance=PRICE_TOLERANCE, delay=delay)
+            case "direct_spreads":
+                return averaging.direct_spread_job(trades(), store, delay)
+            case "revised_averages":
+                return averaging.revising_job(trades(in_portions=True), store)
+            case "unique_trades":
+                return averaging.deduplicating_job(trades(), store)
+            case "alerts":
+                return subtraction.alert_job(averages(), store, delay=delay)
+            case "sliding_vwaps":
+                return monitors.sliding_vwap_job(archive(), store, delay=delay)
+            case "price_board":
+                return monitors.price_board_job(archive(in_portions=True), store)
+            case "bursts":
+                return monitors.burst_job(archive(), store, delay=delay)
+            case "matches":
+                return monitors.matching_job(archive(), store, delay=delay)
         raise ValueError(f"Unknown job {job!r}; choose from {', '.join(JOB_NAMES)}.")
 
     def _ingest(self) -> list[Output]:
@@ -89,4 +103,4 @@ class Deployment:
         if set(self.feeds) & set(CATALOGUE_FEEDS):
             symbols = materialise_measured(catalogue(symbol_lines(read_symbol_files(spark, self.data_dir))))
         frames = {feed: stream_input(spark, self.data_dir, f"{feed}_frames", in_portions=True) for feed in self.feeds}
-        return ingest_job(frames, self.store, symbols, self.aliases)
+        return ingest_job(frames, self.store, symbols, self.aliases, self.max_clock_lead)

@@ -1,13 +1,17 @@
 """The ingest job: raw venue frames to standard messages on the trade topic."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from crossquote.functions.times import micros
 from crossquote.keys import PAIR
 from crossquote.operators.feeds import normalise_all
 from crossquote.operators.messages import encode_trades
 from crossquote.operators.relational import accepted, rejected
+from crossquote.sources.filesystem import Location
 from crossquote.sources.layout import BAD_FRAMES, TRADE_TOPIC
 from crossquote.sources.store import Store
 from crossquote.streaming.runner import Output
@@ -18,18 +22,36 @@ def ingest_job(
     store: Store,
     catalogue: DataFrame | None = None,
     aliases: Mapping[str, str] | None = None,
+    max_clock_lead: timedelta | None = None,
 ) -> list[Output]:
     """Publish the trades in ``frames``, a stream per feed name, and quarantine the unusable ones.
 
-    ``aliases`` rename tickers that the standard rules miss. The job keeps no state and doesn't shuffle the frames.
+    ``aliases`` rename tickers that the standard rules miss. A trade dated more than ``max_clock_lead``
+    after its arrival is quarantined too, as it would close all minutes up to then in the later jobs.
+    The job keeps no state and doesn't shuffle the frames.
     """
     candidates = normalise_all(frames, catalogue)
     if aliases:
         candidates = candidates.replace(dict(aliases), subset=list(PAIR))
+    if max_clock_lead is not None:
+        premature = F.unix_micros("trade_time") - F.unix_micros("received_at") > micros(max_clock_lead)
+        reason = F.coalesce("reject_reason", F.when(premature, "future_time"))
+        candidates = candidates.withColumn("reject_reason", reason)
 
     def publish(batch: DataFrame, label: str) -> None:
         messages = encode_trades(accepted(batch)).withColumnRenamed("frame_id", "message_id")
         store.topic(TRADE_TOPIC).publish(messages, label)
         store.dataset(BAD_FRAMES).append(rejected(batch), label)
 
-    return [Output("_".join(["ingest", *sorted(frames)]), candidates, publish)]
+    # Only the quarantine needs the raw content, which is most of a row's size.
+    lean = candidates.withColumn("content", F.when(F.col("reject_reason").isNotNull(), F.col("content")))
+    return [Output(_output_name(set(frames), store), lean, publish)]
+
+
+def _output_name(feeds: set[str], store: Store) -> str:
+    """Feeds that are ingested together share their progress. In other company a feed would start over."""
+    for name in Location(store.spark, store.progress("ingest")).partition_names("feeds"):
+        earlier = set(name.removeprefix("feeds=").split("-"))
+        if earlier != feeds and earlier & feeds:
+            raise ValueError(f"This store ingests {sorted(earlier)} as one job; regrouping would publish trades twice.")
+    return f"ingest/feeds={'-'.join(sorted(feeds))}"

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from crossquote.functions.times import MINUTE
 from crossquote.keys import TRADE
 from crossquote.operators.feeds import FEEDS, normalise
 from crossquote.plans.audits import feed_reject_report
@@ -82,15 +83,23 @@ def test_undelimited_feeds_need_the_catalogue(spark):
 
 
 def test_ingestion_resumes_without_losing_or_doubling_messages(spark, store, tmp_path):
-    deployment = Deployment(store, str(tmp_path), feeds=["coinbase"], aliases={"DSH": "DASH"})
-    for arrivals in ([match(), match(price="None")], [match(product_id="DSH-USD")], []):
+    deployment = Deployment(store, str(tmp_path), feeds=["coinbase"], aliases={"DSH": "DASH"}, max_clock_lead=MINUTE)
+    priceless, premature = match(price="None"), match(time="2020-01-31T10:01:01Z")
+    for arrivals in ([match(), priceless], [match(product_id="DSH-USD"), premature], []):
         frames_of(spark, "coinbase", arrivals).write.mode("append").parquet(str(tmp_path / "coinbase_frames.parquet"))
         deployment.run(["ingest"])
 
     keys = [(f"2020-01-31 10:00:00+00:00,{base},USD,coinbase".encode(),) for base in ("XBT", "DASH")]
     assert_same_rows(store.topic(TRADE_TOPIC).read().select("msg_key"), keys)
     quarantined = store.dataset(BAD_FRAMES).read().select("content", "reject_reason")
-    assert rows_of(quarantined) == [(*match(price="None"), "bad_number")]
+    assert_same_rows(quarantined, [(*priceless, "bad_number"), (*premature, "future_time")])
+
+
+def test_a_feed_can_be_added_as_its_own_job_but_not_regrouped(store, odd_data):
+    Deployment(store, odd_data, feeds=["bitfinex"]).run(["ingest"])
+    assert Deployment(store, odd_data, feeds=["kraken"]).outputs("ingest")
+    with pytest.raises(ValueError, match="twice"):
+        Deployment(store, odd_data, feeds=["bitfinex", "kraken"]).run(["ingest"])
 
 
 def test_the_reject_report_counts_what_ingestion_publishes(spark, odd_data):

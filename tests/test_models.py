@@ -168,12 +168,26 @@ def test_price_discovery_finds_the_leader_even_if_it_trades_least(spark):
     ]
     shares = discovery_shares(minute_prices(trades(spark, rows))).toPandas().set_index("venue")
     assert shares.loc["leader", "discovery_share"] > 0.8
+    assert shares.loc["leader", "information_share"] > 0.8
     assert shares.loc["leader", "volume_share"] == pytest.approx(0.1)
 
 
+def test_price_discovery_recovers_known_speeds_and_shares(spark):
+    rng, speeds, shocks = np.random.default_rng(4), np.array([0.1, 0.3]), np.array([0.001, 0.003])
+    levels, rows = np.zeros(2), []
+    for minute in range(8000):
+        levels = levels - speeds * (levels - levels[::-1]) + rng.normal(0, shocks)
+        rows += [(at(minute), venue, math.exp(level), 1) for venue, level in zip("xy", levels)]
+    found = discovery_shares(minute_prices(trades(spark, rows))).orderBy("venue").toPandas()
+    assert list(found["adjustment_speed"]) == pytest.approx(speeds, abs=0.03)
+    assert list(found["discovery_share"]) == pytest.approx([0.75, 0.25], abs=0.03)
+    assert list(found["information_share"]) == pytest.approx([0.5, 0.5], abs=0.06)
+
+
 def test_discovery_shares_add_up_to_one_for_every_pair(spark, data_dir):
-    totals = learning.price_discovery_shares(spark, data_dir).groupBy("base", "quote").sum("discovery_share")
-    assert_same_rows(totals, sql_rows(data_dir, "SELECT DISTINCT base, quote, 1 FROM usable_trades"))
+    shares = learning.price_discovery_shares(spark, data_dir)
+    totals = shares.groupBy("base", "quote").sum("discovery_share", "information_share", "volume_share")
+    assert_same_rows(totals, sql_rows(data_dir, "SELECT DISTINCT base, quote, 1, 1, 1 FROM usable_trades"))
 
 
 def test_a_clockwork_trader_is_the_only_suspect(spark):

@@ -11,6 +11,7 @@ from crossquote.operators.spreads import price_diffs
 from crossquote.sources.filesystem import Location
 from crossquote.sources.layout import AVERAGES, DELIVERED_TRADES, DIFFS, TRADES
 from crossquote.sources.mirror import Mirror
+from crossquote.sources.tables import KeyedTable
 from crossquote.sources.topics import KafkaTopic
 from tests.builders import at, frame, prices, trades
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -124,6 +125,14 @@ def test_the_mirror_gets_one_row_per_key_under_the_database_names(spark, store,
         assert (sent.columns, rows_of(sent)) == (["base", "quote", *row], [("XBT", "USD", *row.values())])
 
 
+def test_a_repeated_write_is_mirrored_again_only_while_it_is_the_newest(spark, tmp_path):
+    sent = []
+    table = KeyedTable(spark, str(tmp_path), AVERAGES, forward=lambda rows: sent.extend(rows_of(rows.select("price"))))
+    for price in (1, 2, 1, 2):
+        table.upsert(prices(spark, [(0, "x", price)]), f"delivery {price}")
+    assert sent == [(1,), (2,), (2,)]
+
+
 def test_kafka_records_map_to_messages_and_back(spark, store):
     topic = replace(store, kafka_servers="broker.invalid:9092").topic("all")
     assert isinstance(topic, KafkaTopic) and topic.read_options["startingOffsets"] == "earliest"
