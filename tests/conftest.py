@@ -19,8 +19,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Queries this small end before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with daylight saving and a half-hour offset, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -10,7 +10,9 @@ STATEMENTS = sql_definitions()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
+@pytest.mark.parametrize("data", ["odd_data", pytest.param("sample_data", marks=pytest.mark.thorough)])
+def test_query_agrees_with_its_sql(spark, request, data, name):
+    data_dir = request.getfixturevalue(data)
     expected = connect(data_dir).sql(STATEMENTS[name])
     expected_rows = expected.fetchall()
     assert expected_rows, "the data doesn't exercise this query"

@@ -16,6 +16,7 @@ def empty_data(odd_data, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", named_queries())
 def test_no_input_gives_no_rows(spark, empty_data, name):
     assert named_queries()[name](spark, empty_data).collect() == []
