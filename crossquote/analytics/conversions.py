@@ -15,7 +15,7 @@ from crossquote.operators.graphs.paths import best_cycles, best_paths
 from crossquote.operators.graphs.routes import shortest_routes
 from crossquote.operators.prices import price_aggregates, window_prices
 from crossquote.operators.triangles import price_triangles
-from crossquote.session import materialise
+from crossquote.session import materialise_measured
 
 
 def _links(prices: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def _of_two_assets(rows: DataFrame) -> DataFrame:
 def _venue_links(trades: DataFrame) -> DataFrame:
     """Each venue's links over all time, weighted by their trades."""
     links = _links(trades.groupBy(*LISTING).agg(*price_aggregates()))
-    return links.groupBy("venue", "node", "neighbour").agg(F.sum("trade_count").alias("weight"))
+    return materialise_measured(links.groupBy("venue", "node", "neighbour").agg(F.sum("trade_count").alias("weight")))
 
 
 def triangles(prices: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def triangles(prices: DataFrame) -> DataFrame:
 
 def asset_groups(trades: DataFrame) -> DataFrame:
     """Each venue's assets, grouped by whether any chain of its traded pairs joins them."""
-    members = materialise(connected_components(_venue_links(trades), ["venue"]))
+    members = connected_components(_venue_links(trades), ["venue"])
     groups = members.groupBy("venue", "component").agg(
         F.count("*").alias("group_size"), F.bool_or(F.col("node").isin(DOLLAR, TETHER)).alias("has_dollar")
     )
@@ -62,7 +62,7 @@ def centrality(trades: DataFrame, damping: float = 0.85) -> DataFrame:
 def valuation_routes(trades: DataFrame) -> DataFrame:
     """Each asset's daily dollar value along its shortest chain of pairs, taking the busiest link at each step."""
     daily = window_prices(_of_two_assets(trades), DAY, PAIR)
-    links = materialise(_links(daily).withColumn("quietness", -F.col("trade_count")))
+    links = materialise_measured(_links(daily).withColumn("quietness", -F.col("trade_count")))
     routes = shortest_routes(links, ["window_start"], DOLLAR, preference=["quietness", "neighbour", "inverted"])
     assets = links.select("window_start", "node").distinct()
     return assets.join(routes, ["window_start", "node"], "left").select(
@@ -76,7 +76,7 @@ def valuation_routes(trades: DataFrame) -> DataFrame:
 
 def consistent_values(trades: DataFrame, width: timedelta = HOUR) -> DataFrame:
     """The dollar values that fit all listings' prices of a window best, by least squares on logarithms."""
-    links = materialise(
+    links = materialise_measured(
         _links(window_prices(_of_two_assets(trades), width)).select(
             "window_start", "node", "neighbour", F.log("rate").alias("difference"), F.col("trade_count").alias("weight")
         )

@@ -1,45 +1,32 @@
 """Connected components."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.operators.graphs import kernels
-from crossquote.operators.graphs.dispatch import MAX_TASK_EDGES, at_neighbour, per_graph
+from crossquote.operators.graphs.edges import at_neighbour, own
 from crossquote.session import materialise_measured
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """One row per graph and ``node`` with its ``component``, named after the least node in it."""
-    return per_graph(
-        edges.select(*keys, "node", "neighbour"),
-        keys,
-        "node string, component string",
-        kernels.components,
-        partial(_across_tasks, keys=keys),
-        max_task_edges,
-    )
+def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per graph and ``node`` with its ``component``, named after the least node in it.
 
-
-def _across_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Offer smaller labels to nodes and to the nodes that label them, then take each label's own label.
-
-    Those two shortcuts collapse a long chain in far fewer iterations than it has links.
+    A node's neighbours offer it their labels. It passes a smaller one on to the node that labels it,
+    and then takes its label's own label. Those two shortcuts collapse a long chain in far fewer
+    iterations than it has links. ``edges`` is read in each of them: pass it materialised.
     """
-    labels = materialise_measured(
-        edges.groupBy(*keys, "node").agg(F.least(F.min("neighbour"), "node").alias("component"))
-    )
+    component, offer = F.col("component"), F.col("offer")
+    with_loops = edges.select(*keys, "node", F.explode(F.array("node", "neighbour")).alias("neighbour"))
+    proposed = with_loops
     while True:
-        offers = materialise_measured(
-            edges.join(labels, [*keys, "node"])
-            .join(at_neighbour(labels, keys, offer="component"), [*keys, "neighbour"])
-            .where(F.col("offer") < F.col("component"))
-            .select(*keys, F.explode(F.array("node", "component")).alias("node"), F.col("offer").alias("component"))
-        )
-        if offers.isEmpty():
-            return labels
-        lowered = labels.unionByName(offers).groupBy(*keys, "node").agg(F.min("component").alias("neighbour"))
+        lowered = proposed.groupBy(*keys, "node").agg(F.min("neighbour").alias("neighbour"))
         jumped = lowered.join(at_neighbour(lowered, keys, component="neighbour"), [*keys, "neighbour"])
-        labels = materialise_measured(jumped.drop("neighbour"))
+        labels = materialise_measured(
+            with_loops.join(at_neighbour(jumped, keys, component="component"), [*keys, "neighbour"])
+            .groupBy(*keys, "node")
+            .agg(own("component"), F.min(component).alias("offer"))
+        )
+        if not labels.where(offer < component).count():
+            return labels.drop("offer")
+        proposed = labels.select(*keys, F.explode(F.array("node", component)).alias("node"), offer.alias("neighbour"))

@@ -1,118 +1,102 @@
 """Sparse symmetric positive definite systems, and two graph problems that reduce to them."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.operators.graphs import kernels
 from crossquote.operators.graphs.components import connected_components
-from crossquote.operators.graphs.dispatch import MAX_TASK_EDGES, at_neighbour, per_graph
-from crossquote.session import materialise, materialise_measured
+from crossquote.operators.graphs.edges import own
+from crossquote.session import materialise_measured
 
-_TOLERANCE = 1e-14
+_TOLERANCE = 1e-11
 _MAX_ITERATIONS = 100_000
 
 
-def solve(entries: DataFrame, keys: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def solve(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ``solution`` per system and ``node``.
 
     Each node's entries form one equation: the sum of ``coefficient`` times the solution at
     ``neighbour`` equals the sum of ``constant``.
+
+    All systems are solved together by conjugate gradients, preconditioned with the diagonal. The
+    error after a step is expanded into sums that are known before it, so an iteration is one
+    reduction and one matrix product. A system that has converged takes steps of zero.
     """
-    return per_graph(
-        entries.select(*keys, "node", "neighbour", F.col("coefficient").cast("double"), "constant"),
-        keys,
-        "node string, solution double",
-        partial(kernels.solve, tolerance=_TOLERANCE, max_iterations=_MAX_ITERATIONS),
-        partial(_across_tasks, keys=list(keys)),
-        max_task_edges,
+    residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
+    error, step, unsettled = F.col("error"), F.col("step"), F.col("unsettled")
+    entries = materialise_measured(
+        entries.groupBy(*keys, "node", "neighbour").agg(*[F.sum(name).alias(name) for name in ("coefficient", "constant")])
+    )
+    state = (
+        entries.groupBy(*keys, "node")
+        .agg(own("coefficient").alias("diagonal"), F.sum("constant").alias("residual"))
+        .withColumns({"target": residual, "solution": F.lit(0.0), "direction": residual / diagonal})
+        .withColumn("unsettled", F.lit(True))
     )
 
+    # The same expressions serve every iteration.
+    multiplied = [*map(own, state.columns[len(keys) + 1 :]), F.sum(F.col("coefficient") * direction).alias("product")]
+    sums = [
+        F.sum(residual * residual / diagonal).alias("error"),
+        F.sum(F.col("target") ** 2 / diagonal).alias("first_error"),
+        F.sum(direction * product).alias("curvature"),
+        F.sum(residual * product / diagonal).alias("overlap"),
+        F.sum(product * product / diagonal).alias("reach"),
+    ]
+    is_unsettled = (error > F.col("first_error") * _TOLERANCE**2) & ~F.isnan(error)
+    chosen = {"unsettled": is_unsettled, "step": F.when(is_unsettled, error / F.col("curvature")).otherwise(0.0)}
+    next_residual = residual - step * product
+    next_error = error - 2 * step * F.col("overlap") + step * step * F.col("reach")
+    momentum = F.when(unsettled, F.greatest(next_error / error, F.lit(0.0))).otherwise(0.0)
+    moved = {
+        "solution": F.col("solution") + step * direction,
+        "residual": next_residual,
+        "direction": next_residual / diagonal + momentum * direction,
+    }
 
-def page_rank(
-    edges: DataFrame, keys: Sequence[str], damping: float, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+    for _ in range(_MAX_ITERATIONS):
+        reached = entries.join(state.withColumnRenamed("node", "neighbour"), [*keys, "neighbour"])
+        state = materialise_measured(reached.groupBy(*keys, "node").agg(*multiplied))
+        if state.where(unsettled).isEmpty():
+            return state.select(*keys, "node", "solution")
+        state = state.join(state.groupBy(*keys).agg(*sums).withColumns(chosen), list(keys)).withColumns(moved)
+    raise ArithmeticError(f"No convergence in {_MAX_ITERATIONS} iterations.")
+
+
+def page_rank(edges: DataFrame, keys: Sequence[str], damping: float) -> DataFrame:
     """The converged PageRank ``score`` and ``degree`` of each node, for distinct undirected edges with a ``weight``.
 
     With each node's total weight in D and the weights in W, the scores are D y for the solution of
     (D - damping W) y = (1 - damping) / n. Solving that takes far fewer steps than power iteration.
+    ``edges`` is read more than once: pass it materialised.
     """
-    edges = materialise(edges)
     nodes = edges.groupBy(*keys, "node").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
     sizes = nodes.groupBy(*keys).agg(F.count("*").alias("size"))
     diagonal = nodes.withColumns({"neighbour": F.col("node"), "coefficient": F.col("strength"), "constant": F.lit(1.0)})
     others = edges.withColumns({"coefficient": -damping * F.col("weight"), "constant": F.lit(0.0)})
-    solved = solve(diagonal.unionByName(others, allowMissingColumns=True), keys, max_task_edges)
+    solved = solve(diagonal.unionByName(others, allowMissingColumns=True), keys)
     score = F.col("strength") * F.col("solution") * (1 - damping) / F.col("size")
     described = solved.join(nodes, [*keys, "node"]).join(sizes, list(keys))
     return described.select(*keys, "node", score.alias("score"), "degree")
 
 
-def fit_levels(edges: DataFrame, keys: Sequence[str], root: str, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def fit_levels(edges: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
     """The ``level`` of each node connected to ``root``, whose own level is zero.
 
     Each undirected edge observes the ``difference`` of its node's level over its neighbour's.
     The levels minimise the squared errors of those observations times their ``weight``.
     ``edges`` is read more than once: pass it materialised.
     """
-    components = materialise(connected_components(edges, keys, max_task_edges))
+    components = connected_components(edges, keys)
     roots = components.where(F.col("node") == root)
     unknowns = components.where(F.col("node") != root).join(roots.drop("node"), [*keys, "component"], "left_semi")
-    weight = F.col("weight")
+    weight = F.col("weight").cast("double")
     terms = F.stack(F.lit(2), "node", weight, weight * F.col("difference"), "neighbour", -weight, F.lit(0.0))
     entries = (
         edges.join(unknowns, [*keys, "node"], "left_semi")
         .select(*keys, "node", terms.alias("neighbour", "coefficient", "constant"))
         .where(F.col("neighbour") != root)
     )
-    solved = solve(entries, keys, max_task_edges).withColumnRenamed("solution", "level")
+    solved = solve(entries, keys).withColumnRenamed("solution", "level")
     return solved.unionByName(roots.select(*keys, "node", F.lit(0.0).alias("level")))
-
-
-def _across_tasks(entries: DataFrame, keys: list[str]) -> DataFrame:
-    """Conjugate gradients on all systems together, preconditioned with the diagonal.
-
-    The error after a step is expanded into sums that are known before it, so an iteration needs
-    one matrix product and one reduction. A system that has converged takes steps of zero.
-    """
-    residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
-    error, step = F.col("error"), F.col("step")
-    state = (
-        entries.groupBy(*keys, "node")
-        .agg(
-            F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("coefficient"))).alias("diagonal"),
-            F.sum("constant").alias("residual"),
-        )
-        .withColumns({"target": residual, "solution": F.lit(0.0), "direction": residual / diagonal})
-    )
-    for _ in range(_MAX_ITERATIONS):
-        products = (
-            entries.join(at_neighbour(state, keys, direction="direction"), [*keys, "neighbour"])
-            .groupBy(*keys, "node")
-            .agg(F.sum(F.col("coefficient") * direction).alias("product"))
-        )
-        current = materialise_measured(state.join(products, [*keys, "node"]))
-        sums = materialise_measured(
-            current.groupBy(*keys).agg(
-                F.sum(residual * residual / diagonal).alias("error"),
-                (F.sum(F.col("target") ** 2 / diagonal) * _TOLERANCE**2).alias("allowed"),
-                F.sum(direction * product).alias("curvature"),
-                F.sum(residual * product / diagonal).alias("overlap"),
-                F.sum(product * product / diagonal).alias("reach"),
-            )
-        )
-        unsettled = (error > F.col("allowed")) & ~F.isnan(error)
-        if sums.where(unsettled).isEmpty():
-            return current.select(*keys, "node", "solution")
-        next_error = error - 2 * step * F.col("overlap") + step * step * F.col("reach")
-        momentum = F.when(unsettled, F.greatest(next_error / error, F.lit(0.0))).otherwise(0.0)
-        state = (
-            current.join(sums, keys)
-            .withColumn("step", F.when(unsettled, error / F.col("curvature")).otherwise(0.0))
-            .withColumns({"solution": F.col("solution") + step * direction, "residual": residual - step * product})
-            .withColumn("direction", residual / diagonal + momentum * direction)
-            .select(*state.columns)
-        )
-    raise ArithmeticError(f"No convergence in {_MAX_ITERATIONS} iterations.")

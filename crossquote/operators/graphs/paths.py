@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.operators.graphs.dispatch import at_neighbour
+from crossquote.operators.graphs.edges import at_neighbour
 from crossquote.operators.relational import top_per_group
 from crossquote.session import materialise
 

@@ -1,36 +1,21 @@
 """Routes with the fewest hops to a root node."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.operators.graphs import kernels
-from crossquote.operators.graphs.dispatch import MAX_TASK_EDGES, at_neighbour, per_graph
+from crossquote.operators.graphs.edges import at_neighbour
 from crossquote.session import materialise_measured
 
 
-def shortest_routes(
-    edges: DataFrame, keys: Sequence[str], root: str, preference: Sequence[str], max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def shortest_routes(edges: DataFrame, keys: Sequence[str], root: str, preference: Sequence[str]) -> DataFrame:
     """One row per graph and ``node`` that reaches ``root``, however far away it is.
 
     ``hops`` is its distance. Of its edges to nodes one hop nearer, it takes the least by the
     ``preference`` columns, which leads to ``next_node``. ``value`` is the product of ``rate`` along the way.
+    All graphs are searched together, breadth first with one join per hop: pass ``edges`` materialised.
     """
-    return per_graph(
-        edges,
-        keys,
-        "node string, hops int, next_node string, value double",
-        partial(kernels.routes, root=root, preference=preference),
-        partial(_across_tasks, keys=keys, root=root, preference=preference),
-        max_task_edges,
-    )
-
-
-def _across_tasks(edges: DataFrame, keys: Sequence[str], root: str, preference: Sequence[str]) -> DataFrame:
-    """Breadth-first search of all graphs together, one join per hop."""
     roots = edges.where(F.col("node") == root).select(*keys, "node").distinct()
     reached = frontier = materialise_measured(
         roots.withColumns({"hops": F.lit(0), "next_node": F.lit(None).cast("string"), "value": F.lit(1.0)})

@@ -76,17 +76,27 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block; gives them and their count."""
+def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
     # Compressing takes longer than the few reads that follow, and would understate the rows' size.
-    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    settings = {
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    with overridden(rows.sparkSession, settings):
         kept = rows.select("*").persist()
     try:
-        yield kept, kept.count()
+        yield kept
     finally:
         kept.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Keep ``rows`` on the executors for the length of a ``with`` block; gives them and their count."""
+    with _persisted(rows) as kept:
+        yield kept, kept.count()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that several consumers don't rescan the input."""
     shared_folder(rows.sparkSession)
@@ -99,5 +109,5 @@ def materialise_measured(rows: DataFrame) -> DataFrame:
     Spark then broadcasts it only if it really is small. Loops need this too: estimates multiply
     at every join and would grow without bound from one iteration to the next.
     """
-    with cached(rows) as (kept, _):
+    with _persisted(rows) as kept:
         return materialise(kept.select("*"))

@@ -8,9 +8,7 @@ import numpy as np
 import pytest
 
 from crossquote.operators.graphs.components import connected_components
-from crossquote.operators.graphs.linear import fit_levels, page_rank
 from crossquote.operators.graphs.paths import best_cycles, best_paths
-from crossquote.operators.graphs.routes import shortest_routes
 from crossquote.operators.triangles import price_triangles
 from crossquote.plans import network
 from tests.builders import at, frame
@@ -82,6 +80,12 @@ def valued_routes(listings: list) -> dict:
     return reached
 
 
+def root_of(parents: dict, node):
+    while parents[node] != node:
+        node = parents[node]
+    return node
+
+
 def test_usd_valuation_routes(spark, data_dir):
     expected = []
     for day, listings in listings_by(data_dir, "trade_day", per_venue=False).items():
@@ -180,24 +184,17 @@ def test_consistent_asset_values(spark, data_dir):
     assert_same_rows(network.consistent_asset_values(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(
-    ("algorithm", "arguments"),
-    [
-        (connected_components, ()),
-        (shortest_routes, ("USD", ["weight", "neighbour"])),
-        (page_rank, (0.85,)),
-        (fit_levels, ("USD",)),
-    ],
-)
-def test_a_graph_too_large_for_one_task_gets_the_same_answer(spark, algorithm, arguments):
-    large = [("USD", "D", 2), ("D", "B", 3), ("USD", "C", 5), ("C", "B", 7), ("B", "A", 4), ("X", "Y", 2)]
-    links = [*[("large", *link) for link in large], ("small", "USD", "A", 2)]
-    rows = [
-        (graph, *ends, size, size**sign, sign * math.log(size))
-        for graph, one, other, size in links
-        for ends, sign in (((one, other), 1), ((other, one), -1))
-    ]
-    schema = "graph string, node string, neighbour string, weight int, rate double, difference double"
-    edges = frame(spark, schema, rows)
-    in_tasks = rows_of(algorithm(edges, ["graph"], *arguments))
-    assert_same_rows(algorithm(edges, ["graph"], *arguments, max_task_edges=4), in_tasks)
+def test_components_are_those_of_union_find_even_along_a_long_chain(spark):
+    rng = np.random.default_rng(3)
+    chain = rng.permutation(600).tolist()
+    graphs = {"chain": [*pairwise(chain[:500]), *pairwise(chain[500:])], "sparse": rng.choice(400, (250, 2)).tolist()}
+    expected = []
+    for graph, links in graphs.items():
+        parents = {node: node for link in links for node in link}
+        for link in links:
+            low, high = sorted(root_of(parents, node) for node in link)
+            parents[high] = low
+        expected += [(graph, node, root_of(parents, node)) for node in parents]
+    rows = [(graph, *ends) for graph, links in graphs.items() for link in links for ends in (link, link[::-1])]
+    edges = frame(spark, "graph string, node int, neighbour int", rows)
+    assert_same_rows(connected_components(edges, ["graph"]), expected)
