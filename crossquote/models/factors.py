@@ -1,123 +1,119 @@
 """Principal components of the minute returns of many assets.
 
-The returns stay a sparse table of minutes and assets. Spark cuts it into spans of time, multiplies
-each span's sums of products by a basis, and adds the results up. With few assets the basis is the
-identity, and one product is the exact answer. With many, the covariance matrix is never formed: a narrow
-basis is refined until it stops moving (Knyazev's locally optimal block conjugate gradient method).
+The returns stay a sparse table of minutes and assets, and their covariance matrix is never formed.
+Instead a narrow basis, a table with one short array per asset, is refined until it stops moving
+(Knyazev's locally optimal block conjugate gradient method). Only the inner products of the basis's
+columns leave the cluster, and their number doesn't depend on the data.
 """
 
-from collections.abc import Callable
-from functools import partial
+import json
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossquote.functions.numbers import clip, varies
 from crossquote.functions.times import MINUTE, window_number
-from crossquote.operators import kernels
 from crossquote.operators.prices import log_returns
-from crossquote.session import materialise
-
-MAX_DENSE_ASSETS = 1000
-
-# The model itself, a few dozen numbers per asset, is held in one process and sent to the tasks.
-MAX_ASSETS = 500_000
+from crossquote.session import materialise_measured
 
 _SCHEMA = "factor_no int, base string, variance_share double, loading double"
-_CELLS_PER_SPAN = 4_000_000
-_SPARE_VECTORS = 5
-_TOLERANCE = 1e-5
+_SPARE_VECTORS = 7
+_TOLERANCE = 1e-4
 _MAX_ITERATIONS = 500
 
+# A direction this much weaker than the others of a basis is rounding noise.
+_RANK_TOLERANCE = 1e-9
+
 
 def return_factors(
-    asset_prices: DataFrame,
-    factors: int = 3,
-    min_returns: int = 5,
-    return_limit: float = 0.02,
-    max_dense_assets: int = MAX_DENSE_ASSETS,
+    asset_prices: DataFrame, factors: int = 3, min_returns: int = 5, return_limit: float = 0.02
 ) -> DataFrame:
     """Each base's ``loading`` on the main components of the clipped returns, where missing returns are zero.
 
     ``asset_prices`` has one price per minute and ``base``. A component's largest loading is positive.
     """
-    spark = asset_prices.sparkSession
     minute, clipped = window_number("window_start", MINUTE), clip(F.col("log_return"), return_limit)
     returns = log_returns(asset_prices, ["base"]).select("base", minute.alias("minute"), clipped.alias("value"))
-    returns = materialise(returns)
-    assets = _asset_sums(returns, min_returns)
-
-    numbers = spark.createDataFrame(pa.table({"base": assets["base"], "asset": np.arange(assets.num_rows)}))
-    returns = materialise(returns.join(numbers, "base").drop("base"))
-    minutes = returns.select("minute").distinct().count()
-    sums, squares = assets["sum"].to_numpy(), assets["squares"].to_numpy()
-    moves = assets["varies"].to_numpy() | ((assets["count"].to_numpy() < minutes) & (squares > 0))
-    if not moves.any():
-        return spark.createDataFrame([], _SCHEMA)
-
-    multiply = partial(_scatter_times, returns, sums / np.sqrt(minutes))
-    values, vectors = _leading_eigenpairs(multiply, assets.num_rows, factors, max_dense_assets)
-    vectors *= np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
-    asset, factor = np.indices(vectors.shape).reshape(2, -1)
-    loadings = {
-        "factor_no": factor + 1,
-        "base": assets["base"].take(asset),
-        "variance_share": values[factor] / (squares - sums**2 / minutes).sum(),
-        "loading": vectors[asset, factor],
-    }
-    return spark.createDataFrame(pa.table(loadings), _SCHEMA)
-
-
-def _asset_sums(returns: DataFrame, min_returns: int) -> pa.Table:
-    """The bases with enough returns, in order, with the count, sum and summed squares of those."""
-    value = F.col("value")
-    assets = materialise(
-        returns.groupBy("base")
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(value).alias("sum"),
-            F.sum(value * value).alias("squares"),
-            varies(value).alias("varies"),
-        )
-        .where(F.col("count") >= min_returns)
+    returns, value = materialise_measured(returns), F.col("value")
+    totals = {"count": F.count("*"), "sum": F.sum(value), "squares": F.sum(value * value), "varies": varies(value)}
+    assets = returns.groupBy("base").agg(*[total.alias(name) for name, total in totals.items()])
+    assets = materialise_measured(assets.where(F.col("count") >= min_returns))
+
+    minutes = returns.join(assets, "base", "left_semi").select("minute").distinct().count()
+    moves = F.col("varies") | ((F.col("count") < minutes) & (F.col("squares") > 0))
+    scatter = assets.where(moves).agg(F.sum(F.col("squares") - F.col("sum") ** 2 / minutes)).first()[0]
+    if not scatter:
+        return asset_prices.sparkSession.createDataFrame([], _SCHEMA)
+
+    values, vectors = _leading_eigenpairs(returns, assets, minutes, factors)
+    loadings = vectors.select("base", F.posexplode("vector").alias("factor", "loading"))
+    largest = loadings.groupBy("factor").agg(F.max_by("loading", F.struct(F.abs("loading"), "base")))
+    signs = np.sign([loading for _, loading in sorted(largest.collect())])
+    return loadings.select(
+        (F.col("factor") + 1).alias("factor_no"),
+        "base",
+        F.lit(values / scatter)[F.col("factor")].alias("variance_share"),
+        (F.lit(signs)[F.col("factor")] * F.col("loading")).alias("loading"),
     )
-    if assets.count() > MAX_ASSETS:
-        raise ValueError(f"A factor model can hold at most {MAX_ASSETS} assets.")
-    return assets.toArrow().sort_by("base")
-
-
-def _scatter_times(returns: DataFrame, centring: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The centred sums of squares and products of the returns, times ``basis``."""
-    cells = (
-        returns.withColumn("span", F.floor(F.col("minute") / (_CELLS_PER_SPAN // len(basis))))
-        .groupBy("span")
-        .applyInPandas(lambda span: kernels.products_times(span, basis), "asset bigint, vector bigint, product double")
-        .groupBy("asset", "vector")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
+
+
+def _weighted_sum(weight: str, vector: str, width: int) -> Column:
+    """Aggregate an array column of this ``width``, entry by entry."""
+    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{place}])' for place in range(width))})")
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    columns = F.from_json(F.lit(json.dumps(matrix.T.tolist())), "array<array<double>>")
+    return F.transform(
+        columns,
+        lambda column: F.aggregate(F.zip_with(vector, column, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b),
     )
-    product = np.zeros_like(basis)
-    product[cells["asset"].to_numpy(), cells["vector"].to_numpy()] = cells["product"].to_numpy()
-    return product - np.outer(centring, centring @ basis)
-
-
-def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, max_dense: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` largest eigenvalues and their vectors, of a symmetric matrix known only through ``multiply``."""
-    block = count + _SPARE_VECTORS
-    previous = np.empty((size, 0))
-    basis = np.eye(size) if size <= max_dense else np.linalg.qr(np.random.default_rng(0).normal(size=(size, block))).Q
+
+
+def _with_image(basis: DataFrame, returns: DataFrame, width: int) -> DataFrame:
+    """Per base, one ``row`` of: the basis, its image under the returns' sums of products, and the sum of returns."""
+    scores = returns.join(basis, "base").groupBy("minute").agg(_weighted_sum("value", "vector", width).alias("score"))
+    images = returns.join(scores, "minute").groupBy("base").agg(_weighted_sum("value", "score", width).alias("image"))
+    return basis.join(images, "base").select("base", "sum", F.concat("vector", "image", F.array("sum")).alias("row"))
+
+
+def _inner_products(rows: DataFrame, width: int) -> np.ndarray:
+    entries = rows.select("row", F.posexplode("row").alias("place", "entry"))
+    products = entries.groupBy("place").agg(_weighted_sum("entry", "row", width))
+    return np.array([line for _, line in sorted(products.collect())])
+
+
+def _orthonormaliser(products: np.ndarray) -> np.ndarray:
+    """The combinations of vectors with these inner ``products`` that are orthonormal and span the same."""
+    lengths = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
+    strengths, directions = np.linalg.eigh(products / np.outer(lengths, lengths))
+    is_real = strengths > _RANK_TOLERANCE
+    return directions[:, is_real] / np.sqrt(strengths[is_real]) / lengths[:, None]
+
+
+def _leading_eigenpairs(returns: DataFrame, assets: DataFrame, minutes: int, count: int) -> tuple[np.ndarray, DataFrame]:
+    """The ``count`` largest eigenvalues of the centred sums of products, and each base's entries in their vectors."""
+    width = block = count + _SPARE_VECTORS
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.xxhash64("base", place) / 2.0**63)
+    basis = assets.select("base", "sum", noise.alias("vector"))
     for _ in range(_MAX_ITERATIONS):
-        image = multiply(basis)
-        values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1][:block], rotation[:, ::-1][:, :block]
-        vectors = basis @ rotation
-        residuals = image @ rotation - vectors * values
-        allowed = _TOLERANCE * np.maximum(values[:count], _TOLERANCE * values[0])
-        if (np.linalg.norm(residuals[:, :count], axis=0) <= allowed).all():
-            return np.maximum(values[:count], 0.0), vectors[:, :count]
-        basis, previous = np.linalg.qr(np.hstack([vectors, residuals, previous])).Q, vectors
+        rows = materialise_measured(_with_image(basis, returns, width))
+        products = _inner_products(rows, 2 * width + 1)
+
+        # From here on, a vector over all assets is written as a combination of the columns of ``row``.
+        plain = np.eye(2 * width + 1, width)
+        centred_image = np.vstack([np.zeros((width, width)), np.eye(width), -products[-1, :width] / minutes])
+        frame = _orthonormaliser(products[:width, :width])
+        values, rotation = np.linalg.eigh(frame.T @ plain.T @ products @ centred_image @ frame)
+        values, rotation = values[::-1][:block], frame @ rotation[:, ::-1][:, :block]
+        vectors = plain @ rotation
+        residuals = centred_image @ rotation - vectors * values
+
+        errors = (residuals * (products @ residuals)).sum(axis=0)[:count]
+        if (errors <= (_TOLERANCE * np.maximum(values[:count], 0.01 * values[0])) ** 2).all():
+            return np.maximum(values[:count], 0.0), rows.select("base", _times("row", vectors[:, :count]).alias("vector"))
+        last_steps = plain[:, len(values) :] @ rotation[len(values) :]
+        combinations = np.hstack([vectors, residuals, last_steps])
+        basis, width = rows.select("base", "sum", _times("row", combinations).alias("vector")), combinations.shape[1]
     raise ArithmeticError(f"No convergence in {_MAX_ITERATIONS} iterations.")

@@ -85,10 +85,3 @@ def co_moments(tile: pd.DataFrame) -> pd.DataFrame:
             **{f"second_{name}": matrix[second, first] for name, matrix in one_sided.items()},
         }
     )
-
-
-def products_times(span: pd.DataFrame, basis: np.ndarray) -> pd.DataFrame:
-    """The cells of X'X ``basis``, where X has the span's ``value`` per minute and asset, and zero where it has none."""
-    values = span.pivot(index="minute", columns="asset", values="value").fillna(0)
-    product = values.T @ (values.to_numpy() @ basis[values.columns])
-    return product.rename_axis(columns="vector").stack().reset_index(name="product")

@@ -133,8 +133,7 @@ def test_there_are_no_more_clusters_than_distinct_listings(spark, venues, cluste
     assert_same_rows(found.select("venue", "cluster_no"), list(zip("xyz", clusters)))
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_dense_assets": 2}])
-def test_return_factors_are_the_principal_components(spark, data_dir, limits):
+def test_return_factors_are_the_principal_components(spark, data_dir):
     statement = """
         SELECT p.window_start, base, greatest(-0.02, least(0.02, ln(p.rate / b.rate)))
         FROM pair_rates p JOIN pair_rates b USING (base, quote)
@@ -144,7 +143,7 @@ def test_return_factors_are_the_principal_components(spark, data_dir, limits):
     eigenvalues = np.linalg.eigvalsh(covariance)[::-1]
 
     in_dollars = read_trades(spark, data_dir).where(F.col("quote") == "USD")
-    found = return_factors(minute_prices(in_dollars, ["base"]), **limits).toPandas()
+    found = return_factors(minute_prices(in_dollars, ["base"])).toPandas()
     loadings = found.pivot(index="base", columns="factor_no", values="loading")
     assert list(loadings.index) == list(covariance.index)
     assert (loadings.T @ loadings).to_numpy() == pytest.approx(np.eye(3), abs=1e-6)
