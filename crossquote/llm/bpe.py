@@ -7,6 +7,7 @@ library applies the file's normalisation and word pattern; the merging and the d
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -23,7 +24,7 @@ from crossquote.llm.backtracking import WordEncoder
 from crossquote.llm.batches import map_slices
 from crossquote.llm.corpus import whole_text
 
-_MAX_REMEMBERED_WORDS = 300_000
+_MAX_REMEMBERED_WORDS = 340_000
 _MAX_REMEMBERED_LENGTH = 40
 
 
@@ -36,11 +37,11 @@ def _read_tokenizer(path: str | None) -> dict:
     """The file's content, if every one of its settings is supported."""
     spec = json.loads(Path(path or default_tokenizer()).read_text("utf-8"))
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    byte_levels = [step for step in splitter.get("pretokenizers", [splitter]) if step.get("type") == "ByteLevel"]
+    steps = [step.get("type") for step in splitter.get("pretokenizers", [splitter])]
     unsupported = {
-        "models other than byte-level BPE": model["type"] != "BPE" or not byte_levels,
+        "models other than byte-level BPE": model["type"] != "BPE" or "ByteLevel" not in steps,
         "decoders other than ByteLevel": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
-        "add_prefix_space": any(step["add_prefix_space"] for step in byte_levels),
+        "spaces in special tokens": any(" " in token["content"] for token in spec["added_tokens"]),
         **{name: model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")},
         **{name: any(token[name] for token in spec["added_tokens"]) for name in ("single_word", "lstrip", "rstrip")},
     }
@@ -64,37 +65,57 @@ class _Remembered(dict):
         return result
 
 
-def _text_encoder(spec: dict) -> Callable[[pa.Array], list[pa.Array]]:
-    model, library = spec["model"], Tokenizer.from_str(json.dumps(spec))
+def _word_splitter(spec: dict) -> Callable[[str], list[str]]:
+    """From a stretch of text to its normalised words, in the letters that the vocabulary is written in."""
+    library = Tokenizer.from_str(json.dumps(spec))
     normaliser, splitter = library.normalizer, library.pre_tokenizer
+
+    def words_of(text: str) -> list[str]:
+        return [word for word, _ in splitter.pre_tokenize_str(normaliser.normalize_str(text) if normaliser else text)]
+
+    probes = ["aB", "'s", " cd", ",", " e"]
+    if [[word] for word in words_of("".join(probes))] != [words_of(probe) for probe in probes]:
+        raise ValueError("Not supported in a tokenizer: words other than runs of letters.")
+
+    # Most stretches are a space and Latin letters. They are one word, which can be spelled letter by letter.
+    latin = [letter for letter in map(chr, range(0x250)) if letter.isalpha() and len(words_of(f"a{letter}a")) == 1]
+    spelling = {ord(letter): words_of(f"{letter}a")[0][:-1] for letter in [" ", *latin]}
+    is_plain = re.compile(f" ?[{''.join(latin)}]+").fullmatch
+    return lambda text: [text.translate(spelling)] if is_plain(text) else words_of(text)
+
+
+def _word_borders(data: np.ndarray, bounds: np.ndarray, marks: str) -> np.ndarray:
+    """Places that no word spans: ahead of a space beside a visible character, and between a letter and ``marks``."""
+    is_mark = np.isin(np.arange(256), list(marks.encode()))
+    is_letter, is_visible, is_space = (data | 32) - np.uint8(97) < 26, data - np.uint8(33) < 94, data == 32
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[bounds] = True
+    is_border[:-2] |= is_space[:-1] & is_visible[1:] & ~is_border[1:-1]
+    is_border[1:-1] |= is_visible[:-1] & is_space[1:] | is_letter[:-1] & is_mark[data[1:]]
+    return np.flatnonzero(is_border)
+
+
+def _text_encoder(spec: dict) -> Callable[[pa.Array], list[pa.Array]]:
+    """Texts are cut into short stretches, which repeat so much that few have to be encoded afresh."""
+    model, words_of = spec["model"], _word_splitter(spec)
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     encoder = WordEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
     special = {token["content"]: array("i", [token["id"]]).tobytes() for token in spec["added_tokens"]}
     around_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
+    marks = "".join(set(string.punctuation).difference(*special))
     ids_of_word = _Remembered(lambda word: array("i", encoder.encode(word)).tobytes())
 
     def encode_stretch(stretch: bytes) -> bytes:
         ids = []
         for part in around_special.split(stretch.decode()):
-            if part in special:
-                ids.append(special[part])
-            else:
-                words = splitter.pre_tokenize_str(normaliser.normalize_str(part) if normaliser else part)
-                ids += [ids_of_word[word] for word, _ in words]
+            ids += [special[part]] if part in special else [ids_of_word[word] for word in words_of(part)]
         return b"".join(ids)
 
     ids_of_stretch = _Remembered(encode_stretch)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        # No word reaches across the start of a space beside a visible character, and the stretches between repeat.
         data, bounds = unpack(texts)
-        is_visible = np.concatenate([[False], (data > 32) & (data < 127), [False]])
-        follows = is_visible[1:].copy()
-        follows[bounds] = False
-        is_cut = np.append((data == 32) & (is_visible[:-2] | follows[1:]), True)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_borders(data, bounds, marks)
         stretches = pack(data, cuts).dictionary_encode()
         encoded = list(map(ids_of_stretch.__getitem__, stretches.dictionary.to_numpy(zero_copy_only=False)))
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
