@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossquote.operators.graphs.edges import at_neighbour, own
+from crossquote.operators.relational import evaluate_once
 from crossquote.session import materialise_measured
 
 
@@ -21,7 +22,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     proposed = with_loops
     while True:
         lowered = proposed.groupBy(*keys, "node").agg(F.min("neighbour").alias("neighbour"))
-        jumped = lowered.join(at_neighbour(lowered, keys, component="neighbour"), [*keys, "neighbour"])
+        # Under a new key the labels are shuffled afresh, without which Spark can't split a large component's join.
+        parents = evaluate_once(at_neighbour(lowered, keys, component="neighbour"), neighbour=F.col("neighbour"))
+        jumped = lowered.join(parents, [*keys, "neighbour"])
         labels = materialise_measured(
             with_loops.join(at_neighbour(jumped, keys, component="component"), [*keys, "neighbour"])
             .groupBy(*keys, "node")

@@ -60,7 +60,8 @@ def solve(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         state = materialise_measured(reached.groupBy(*keys, "node").agg(*multiplied))
         if state.where(unsettled).isEmpty():
             return state.select(*keys, "node", "solution")
-        state = state.join(state.groupBy(*keys).agg(*sums).withColumns(chosen), list(keys)).withColumns(moved)
+        steps = state.groupBy(*keys).agg(*sums).withColumns(chosen)
+        state = state.drop("unsettled").join(steps, list(keys)).withColumns(moved)
     raise ArithmeticError(f"No convergence in {_MAX_ITERATIONS} iterations.")
 
 
