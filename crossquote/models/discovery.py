@@ -18,7 +18,7 @@ from crossquote.operators.series import with_adjacent
 from crossquote.operators.spreads import across_venues
 from crossquote.session import materialise
 
-# Larger gaps and returns come from mistyped trades or clashing tickers, and aren't learned from.
+# Larger gaps and returns come from mistyped trades or clashing tickers, and count the less the larger they are.
 _PLAUSIBLE_MOVE = 0.05
 
 # A venue is presumed to follow completely, with the weight of this many samples.
@@ -28,8 +28,8 @@ _PRIOR_SAMPLES = 5
 def discovery_shares(prices: DataFrame) -> DataFrame:
     """Per listing: its ``adjustment_speed``, and its ``discovery_share``, ``information_share`` and ``volume_share``.
 
-    Each share adds up to one per pair. A venue that was never seen next to another, with a
-    ``sample_count`` of zero, has no part in the first two; if that goes for all, they share equally.
+    Each share adds up to one per pair. A venue that was never seen to move next to another, with a
+    ``sample_count`` of zero, has no speed and neither of the first two shares.
     """
     steps = materialise(_steps(prices))
     venues = materialise(_fitted(steps))
@@ -41,21 +41,24 @@ def discovery_shares(prices: DataFrame) -> DataFrame:
         .groupBy(*LISTING)
         .agg(F.sum("variance").alias("variance"))
     )
-    information_share = _share_of_pair(F.greatest("variance", F.lit(0.0))).alias("information_share")
+    variance = F.when(F.col("variance") < 0, 0.0).otherwise(F.col("variance"))
+    information_share = _share_of_pair(variance).alias("information_share")
     return venues.join(contributions, list(LISTING), "left").select(
         *LISTING, "sample_count", "adjustment_speed", "discovery_share", information_share, "volume_share"
     )
 
 
 def _steps(prices: DataFrame) -> DataFrame:
-    """Each minute price's ``error`` against the other venues and its next ``move``; null unless both are plausible."""
+    """Each minute price's ``error`` against the other venues and its next ``move``; null unless it has both."""
     level = F.col("level")
     others = F.try_divide(F.sum(level).over(across_venues()) - level, F.count("*").over(across_venues()) - 1)
     levels = prices.select("window_start", *LISTING, "volume", F.log("price").alias("level"))
     steps = with_adjacent(levels.withColumn("error", level - others), LISTING, 1, next_level="level")
     error, move = F.col("error"), F.col("next_level") - level
-    plausible = (F.abs(error) < _PLAUSIBLE_MOVE) & (F.abs(move) < _PLAUSIBLE_MOVE)
-    sample = {"error": F.when(plausible, error), "move": F.when(plausible, move)}
+    size = F.when((error + move).isNotNull(), F.greatest(F.abs(error), F.abs(move), F.lit(_PLAUSIBLE_MOVE)))
+    # Shrinking both alike leaves their ratio, and lowers the sample's weight in the regression.
+    shrink = (_PLAUSIBLE_MOVE / size) ** 3
+    sample = {"error": error * shrink, "move": move * shrink}
     return steps.withColumns(sample).drop("level", "next_level")
 
 
@@ -63,12 +66,13 @@ def _fitted(steps: DataFrame) -> DataFrame:
     """Per listing: the regression of its moves on its errors, and the weight in the common price that follows."""
     samples = F.count("error")
     measured_speed = F.greatest(F.least(-F.regr_slope("move", "error"), F.lit(1.0)), F.lit(0.0))
-    inertia = (F.col("sample_count") > 0).cast("int") / F.col("adjustment_speed")
+    speed = F.when(samples > 0, (samples * measured_speed + _PRIOR_SAMPLES) / (samples + _PRIOR_SAMPLES))
+    inertia = 1 / F.col("adjustment_speed")
     return (
         steps.groupBy(*LISTING)
         .agg(
             samples.alias("sample_count"),
-            ((samples * measured_speed + _PRIOR_SAMPLES) / (samples + _PRIOR_SAMPLES)).alias("adjustment_speed"),
+            speed.alias("adjustment_speed"),
             F.avg("error").alias("mean_error"),
             F.avg("move").alias("mean_move"),
             F.sum("volume").alias("volume"),
@@ -79,6 +83,5 @@ def _fitted(steps: DataFrame) -> DataFrame:
 
 
 def _share_of_pair(amount: Column) -> Column:
-    """A listing's part of its pair's total ``amount``, or an equal part if that is zero."""
-    pair = Window.partitionBy(*PAIR)
-    return F.coalesce(F.try_divide(amount, F.sum(amount).over(pair)), 1 / F.count("*").over(pair))
+    """A listing's part of its pair's total ``amount``; null if that is zero."""
+    return F.try_divide(amount, F.sum(amount).over(Window.partitionBy(*PAIR)))

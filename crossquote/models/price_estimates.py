@@ -18,10 +18,9 @@ FEATURES = ("stale_premium", "recent_premium", "standing_premium")
 _RECENT_MINUTES = 5
 _HISTORY_MINUTES = 30
 
-# Mistyped trades and clashing tickers would dominate a least squares fit. So features are
-# clipped, and premiums beyond the second limit aren't learned from.
+# Mistyped trades and clashing tickers would dominate a least squares fit, so features and premiums are clipped.
 _FEATURE_LIMIT = 0.01
-_PLAUSIBLE_PREMIUM = 0.03
+_PREMIUM_LIMIT = 0.03
 
 
 def premium_features(prices: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def estimate_prices(prices: DataFrame) -> DataFrame:
     prices = materialise(prices.select("window_start", *LISTING, "price"))
     timeline = Timeline.of(prices)
     samples = materialise(premium_features(prices))
-    training = samples.where(timeline.is_training() & (F.abs("premium") < _PLAUSIBLE_PREMIUM))
+    training = samples.where(timeline.is_training()).withColumn("premium", clip(F.col("premium"), _PREMIUM_LIMIT))
     model = fit_least_squares(training, FEATURES, "premium")
     return samples.where(~timeline.is_training()).select(
         "window_start",

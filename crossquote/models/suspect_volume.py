@@ -18,11 +18,12 @@ from crossquote.session import materialise
 
 TRAITS = ("size_spread", "round_sizes", "digit_bias", "minute_rhythm", "second_rhythm", "burstiness")
 
-# Fewer trades than the first number say nothing. Beyond about the second, noise has given way to the
-# real differences between listings.
-_MIN_TRADES = 10
+# Evidence weighs by its trades up to about this many, where noise gives way to real differences between listings.
 _SETTLED_TRADES = 200
 
+# A listing is presumed to be usual, with the weight of this many trades.
+_PRIOR_TRADES = 20
+
 # The deviation, in standard errors, that scores one half.
 _HALF_SCORE_DEVIATION = 6.0
 
@@ -39,7 +40,7 @@ def _agreement(phase: str) -> Column:
 
 
 def trading_traits(trades: DataFrame) -> DataFrame:
-    """The `TRAITS` per day and listing; null where there are too few trades to tell.
+    """The `TRAITS` per day and listing; null where one needs a second trade or minute and has none.
 
     ``digit_bias`` and the two rhythms measure how well the phases of two trades agree, from 0 when
     they are evenly spread to 1 when they are constant. Only trades of different minutes are compared,
@@ -69,16 +70,16 @@ def trading_traits(trades: DataFrame) -> DataFrame:
             (F.max("minute") - F.min("minute") + 1).alias("span"),
         )
     )
-    size_variance = (F.col("squares") - F.col("magnitudes") ** 2 / count) / (count - 1)
+    size_variance = F.try_divide(F.greatest(F.col("squares") - F.col("magnitudes") ** 2 / count, F.lit(0.0)), count - 1)
     couples = count**2 - F.col("squared_counts")
+    dispersion = F.col("squared_counts") / count - count / F.col("span")
     traits = {
-        "size_spread": F.sqrt(F.greatest(size_variance, F.lit(0.0))),
+        "size_spread": F.sqrt(size_variance),
         "round_sizes": F.col("round_trades") / count,
         **{name: F.try_divide(_agreement(name) - F.col(f"{name}_within_minutes"), couples) for name in phases},
-        "burstiness": F.least(F.col("squared_counts") / count - count / F.col("span"), F.lit(2.0)),
+        "burstiness": F.when(F.col("span") > 1, F.least(dispersion, F.lit(2.0))),
     }
-    measured = [F.when(count >= _MIN_TRADES, traits[name]).alias(name) for name in TRAITS]
-    return sums.select(*_DAY_AND_LISTING, "trade_count", *measured)
+    return sums.select(*_DAY_AND_LISTING, "trade_count", *[traits[name].alias(name) for name in TRAITS])
 
 
 def _norms_elsewhere(observed: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def score_listings(trades: DataFrame) -> DataFrame:
     """Per day and listing: a ``suspicion`` from 0 to 1, the ``main_trait`` behind it, and that trait's deviation.
 
     A venue is measured against norms learned from the other venues only, so it can't make its own
-    behaviour the norm. Without evidence the suspicion is zero and the other two are null.
+    behaviour the norm. Few trades are weak evidence; with no trait to compare, all three are null.
     """
     observed = (
         materialise(trading_traits(trades))
@@ -109,8 +110,9 @@ def score_listings(trades: DataFrame) -> DataFrame:
         .unpivot([*_DAY_AND_LISTING, "trade_count", "weight"], list(TRAITS), "trait", "value")
     )
     standard_error = F.sqrt(F.when(F.col("variance") > 0, F.col("variance")) / F.col("weight"))
-    deviation = (F.col("value") - F.col("usual")) / standard_error
-    evidence = F.zeroifnull(F.sum(deviation**2))
+    credibility = F.col("trade_count") / (F.col("trade_count") + _PRIOR_TRADES)
+    deviation = credibility * (F.col("value") - F.col("usual")) / standard_error
+    evidence = F.sum(deviation**2)
     return (
         lookup(observed, _norms_elsewhere(observed), ["trait", "venue"], "left")
         .groupBy(*_DAY_AND_LISTING, "trade_count")

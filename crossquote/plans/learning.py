@@ -62,6 +62,7 @@ def price_discovery_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per listing. ``adjustment_speed`` is the part of its distance from the other venues that it closes
     per minute. The slower that is, the greater its ``discovery_share``: its weight in the common price.
     ``information_share`` is its part in that price's movements, and ``volume_share`` is there to compare with.
+    All but that are null for a venue that was never seen to move beside another.
     """
     return discovery.discovery_shares(read_prices(spark, data_dir))
 

@@ -183,10 +183,14 @@ def test_price_discovery_recovers_known_speeds_and_shares(spark):
     assert list(found["information_share"]) == pytest.approx([0.5, 0.5], abs=0.06)
 
 
-def test_discovery_shares_add_up_to_one_for_every_pair(spark, data_dir):
-    shares = learning.price_discovery_shares(spark, data_dir)
-    totals = shares.groupBy("base", "quote").sum("discovery_share", "information_share", "volume_share")
-    assert_same_rows(totals, sql_rows(data_dir, "SELECT DISTINCT base, quote, 1, 1, 1 FROM usable_trades"))
+def test_discovery_shares_add_up_to_one_for_every_pair_with_evidence(spark, data_dir):
+    shares = learning.price_discovery_shares(spark, data_dir).toPandas()
+    assert (shares["discovery_share"].isna() == (shares["sample_count"] == 0)).all()
+    assert shares.loc[shares["sample_count"] == 0, ["adjustment_speed", "information_share"]].isna().all(axis=None)
+    totals = shares.groupby(["base", "quote"])[["discovery_share", "information_share", "volume_share"]].sum(min_count=1)
+    assert totals.stack().to_numpy() == pytest.approx(1)
+    traded = sql_rows(data_dir, "SELECT DISTINCT base, quote FROM usable_trades")
+    assert_same_rows(list(totals["volume_share"].dropna().index), traded)
 
 
 def test_a_clockwork_trader_is_the_only_suspect(spark):
@@ -202,7 +206,12 @@ def test_a_clockwork_trader_is_the_only_suspect(spark):
     table = trades(spark, organic + clockwork + one_large_order + too_few_to_tell)
     scores = dict(rows_of(score_listings(table).select("venue", "suspicion")))
     assert scores.pop("bot") > 0.9
-    assert max(scores.values()) < 0.5
+    assert 0 < min(scores.values()) and max(scores.values()) < 0.5
+
+
+def test_a_listing_with_nothing_to_compare_with_has_no_suspicion(spark):
+    alone = trades(spark, [(at(minute), "x", 100, 1) for minute in range(30)])
+    assert rows_of(score_listings(alone).select("suspicion", "main_trait")) == [(None, None)]
 
 
 def test_every_listing_and_day_gets_a_suspicion(spark, data_dir):
