@@ -2,15 +2,16 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossquote.functions.numbers import PRICE_TOLERANCE, rounded
 from crossquote.functions.times import MINUTE, floor_time, window_number
 from crossquote.keys import LISTING, PAIR, SPREAD, TWO_VENUES
 from crossquote.operators.medians import weighted_median
+from crossquote.operators.relational import lookup
 from crossquote.operators.spreads import on_venues, side_by_side, venue_combinations
-from crossquote.session import materialise
+from crossquote.session import materialise, materialise_measured
 
 
 def shared_pairs(catalogue: DataFrame, min_venues: int = 2) -> DataFrame:
@@ -69,34 +70,38 @@ def _as_side(rows: DataFrame, side: str, *names: str) -> DataFrame:
 
 
 def alias_candidates(
-    prices: DataFrame, max_ratio: float = 1.02, min_minutes: int = 5, min_percent: int = 80
+    prices: DataFrame, max_ratio: float = 1.02, min_minutes: int = 5, min_percent: int = 80, block_size: int = 200
 ) -> DataFrame:
     """Listings with different bases on different venues whose prices are nearly always within ``max_ratio``.
 
     Prices are put into logarithmic bands as wide as that ratio, and only neighbours in price are
-    compared. The minutes that two listings share are then counted for the few survivors alone.
+    compared; a band with over ``block_size`` listings is split into blocks. The minutes that two
+    listings share are then counted for the few survivors alone.
     """
     prices = materialise(prices.select("window_start", *LISTING, "price"))
-    banded = prices.withColumn("band", F.floor(F.log("price") / math.log(max_ratio + 2 * PRICE_TOLERANCE)))
+    listed = prices.groupBy(*LISTING).count().withColumn("homes", F.collect_set("venue").over(Window.partitionBy("base")))
+    banded = lookup(prices, listed.where(F.col("count") >= min_minutes).drop("count"), LISTING).withColumn(
+        "band", F.floor(F.log("price") / math.log(max_ratio + 2 * PRICE_TOLERANCE))
+    )
     nearby = banded.withColumn("band", F.explode(F.array(*[F.try_add("band", F.lit(step)) for step in (-1, 0, 1)])))
-    couple = ["quote", "low_venue", "low_base", "high_venue", "high_base"]
-    close = (
-        _as_side(banded, "low", "base", "venue", "price")
-        .join(_as_side(nearby, "high", "base", "venue", "price"), ["window_start", "quote", "band"])
-        .where((F.col("low_venue") < F.col("high_venue")) & (F.col("low_base") != F.col("high_base")))
+
+    band, blocks = ["window_start", "quote", "band"], F.coalesce("blocks", F.lit(1))
+    crowded = materialise_measured(
+        banded.groupBy(*band).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
+    )
+    low = banded.join(crowded, band, "left").withColumn("block", F.pmod(F.xxhash64("base", "venue"), blocks))
+    high = nearby.join(crowded, band, "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    own, couple = ("base", "venue", "price", "homes"), ["quote", "low_venue", "low_base", "high_venue", "high_base"]
+    never_together = (
+        _as_side(low, "low", *own)
+        .join(_as_side(high, "high", *own), [*band, "block"])
+        .where((F.col("low_venue") < F.col("high_venue")) & ~F.arrays_overlap("low_homes", "high_homes"))
         .where(rounded(_price_ratio()) <= max_ratio)
         .groupBy(*couple)
         .agg(F.count("*").alias("close_minutes"))
         .where(F.col("close_minutes") >= min_minutes)
     )
 
-    homes = prices.groupBy("base").agg(F.collect_set("venue").alias("homes"))
-    never_together = (
-        close.join(_as_side(homes, "low", "base", "homes"), "low_base")
-        .join(_as_side(homes, "high", "base", "homes"), "high_base")
-        .where(~F.arrays_overlap("low_homes", "high_homes"))
-    )
-
     minute = window_number("window_start", MINUTE)
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(minute, F.lit(64)).cast("int"))
     bitmaps = prices.groupBy(*LISTING, F.shiftright(minute, 6).alias("block")).agg(F.bit_or(minute_bit).alias("bits"))

@@ -85,9 +85,8 @@ def trailing_vwaps(prices: DataFrame, minutes: int = 15) -> DataFrame:
 def trade_deviations(trades: DataFrame, selected: str, max_age: timedelta = MINUTE) -> DataFrame:
     """Each trade on another venue against the ``selected`` venue's latest trade of the pair, if it is recent."""
     on_selected = F.col("venue") == selected
-    joined = asof_join(
-        trades.where(~on_selected), trades.where(on_selected), PAIR, "trade_time", ["trade_id", "price"], max_age
-    )
+    others = trades.where(~on_selected).select("trade_id", "trade_time", *PAIR, "price")
+    joined = asof_join(others, trades.where(on_selected), PAIR, "trade_time", ["trade_id", "price"], max_age, "trade_id")
     return joined.select(
         "trade_id",
         F.col("latest.trade_id").alias("reference_trade_id"),

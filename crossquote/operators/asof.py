@@ -19,6 +19,7 @@ def asof_join(
     time: str,
     fields: Sequence[str],
     max_age: timedelta,
+    row_id: str,
     max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Add to each row the struct ``latest``: the last of ``marks`` at or before it, within ``max_age``.
@@ -28,7 +29,7 @@ def asof_join(
 
     Rows and marks are sorted together, one slice of ``max_age`` at a time. A slice has at most one
     mark per microsecond, plus the last one of the slice before. If it has over ``max_slice_rows``
-    rows, they are salted into several parts that each get all of its marks.
+    rows, they are salted by ``row_id`` into several parts that each get all of its marks.
     """
     group = [*keys, "_slice"]
     asked = rows.withColumn("_slice", window_number(time, max_age))
@@ -36,7 +37,7 @@ def asof_join(
     offered = _offered(marks, keys, time, fields, max_age)
 
     is_row, parts = F.col("_mark").isNull(), F.coalesce("_parts", F.lit(1))
-    salts = F.when(is_row, F.array(F.pmod(F.xxhash64(*rows.columns), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
+    salts = F.when(is_row, F.array(F.pmod(F.xxhash64(row_id), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
     so_far = Window.partitionBy(*group, "_salt").orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
     age = F.unix_micros(time) - F.unix_micros(F.col("latest")[time])
     return (

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+from crossquote.analytics.listings import alias_candidates
 from crossquote.functions.times import MINUTE, SECOND
 from crossquote.keys import PAIR
 from crossquote.operators.asof import asof_join
@@ -56,7 +57,7 @@ def test_asof_join(spark, limits):
 
     table = trades(spark, rows)
     asked, offered = table.where("venue <> 'x'"), table.where("venue = 'x'")
-    joined = asof_join(asked, offered, PAIR, "trade_time", ["trade_id"], MINUTE, **limits)
+    joined = asof_join(asked, offered, PAIR, "trade_time", ["trade_id"], MINUTE, "trade_id", **limits)
     assert_same_rows(joined.select("trade_id", joined["latest.trade_id"].alias("mark")), expected)
 
 
@@ -104,3 +105,26 @@ def test_correlation_matrices(spark, limits):
     rows += [("EUR", "alone", at(minute), minute / 100) for minute in range(60)]
     table = frame(spark, "quote string, base string, window_start timestamp, move double", rows)
     assert_same_rows(correlation_matrices(table, "quote", "base", "move", 10, **limits), expected)
+
+
+@pytest.mark.parametrize("limits", [{}, {"block_size": 4}])
+def test_aliases_in_a_crowded_band(spark, limits):
+    rng = random.Random(7)
+    series = {
+        (rng.choice("wxyz"), f"coin {rng.randrange(30)}"): {
+            minute: rng.choice([1, 1, 1.01, 1.02, 1.03]) for minute in rng.sample(range(12), rng.randint(3, 12))
+        }
+        for _ in range(50)
+    }
+    expected = []
+    for low, high in combinations(sorted(series), 2):
+        both = [sorted((series[low][minute], series[high][minute])) for minute in series[low].keys() & series[high]]
+        close = sum(round(dear / cheap, 9) <= 1.02 for cheap, dear in both)
+        together = any((venue, low[1]) in series and (venue, high[1]) in series for venue in "wxyz")
+        if not together and close >= 5 and 5 * close >= 4 * len(both):
+            expected.append(("USD", *low, *high, len(both), close))
+
+    rows = [(at(minute), "USD", *listing, price) for listing in series for minute, price in series[listing].items()]
+    prices = frame(spark, "window_start timestamp, quote string, venue string, base string, price double", rows)
+    assert expected
+    assert_same_rows(alias_candidates(prices, **limits), expected)
