@@ -1,12 +1,13 @@
 """Where a pair was cheapest and dearest, and what trading elsewhere cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from crossquote.functions.numbers import PRICE_TOLERANCE, relative_gap
 from crossquote.functions.times import MINUTE, floor_time, utc_day
 from crossquote.keys import LISTING, PAIR
 from crossquote.operators.relational import lookup
+from crossquote.operators.series import over_nearby_minutes
 from crossquote.operators.spreads import across_venues, side_by_side
 
 
@@ -70,20 +71,26 @@ def forgone_savings(trades: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def arbitrage_profits(prices: DataFrame, fee: float) -> DataFrame:
+def _with_fee_rate(prices: DataFrame, fees: DataFrame) -> DataFrame:
+    """The prices of the venues whose ``fee_rate`` is known and is a fraction."""
+    return prices.join(fees.where(F.col("fee_rate").between(0, 1)), "venue")
+
+
+def arbitrage_profits(prices: DataFrame, fees: DataFrame) -> DataFrame:
     """Per day, pair and direction between two venues: what buying on one and selling on the other could have earned.
 
-    Both legs pay ``fee`` as a fraction of their turnover, and move at most what the quieter venue
-    traded in that minute. ``profit`` is in quote units.
+    Each leg pays its venue's ``fee_rate`` as a fraction of its turnover, and moves at most what the
+    quieter venue traded in that minute. ``profit`` is in quote units.
     """
     low, high = (
-        F.struct(*[F.col(f"{side}_{name}").alias(name) for name in ("price", "venue")]) for side in ("low", "high")
+        F.struct(*[F.col(f"{side}_{name}").alias(name) for name in ("price", "venue", "fee_rate")])
+        for side in ("low", "high")
     )
     buy, sell, size = F.least(low, high), F.greatest(low, high), F.least("low_volume", "high_volume")
-    cost, proceeds = buy["price"] * (1 + fee), sell["price"] * (1 - fee)
+    cost, proceeds = buy["price"] * (1 + buy["fee_rate"]), sell["price"] * (1 - sell["fee_rate"])
     direction = [buy["venue"].alias("buy_venue"), sell["venue"].alias("sell_venue")]
     return (
-        side_by_side(prices, ("window_start", *PAIR), ("price", "volume"))
+        side_by_side(_with_fee_rate(prices, fees), ("window_start", *PAIR), ("price", "volume", "fee_rate"))
         .withColumn("margin", relative_gap(proceeds, cost))
         .where(F.col("margin") > 0)
         .groupBy(utc_day("window_start").alias("trade_day"), *PAIR, *direction)
@@ -94,3 +101,30 @@ def arbitrage_profits(prices: DataFrame, fee: float) -> DataFrame:
             F.max("margin").alias("best_margin"),
         )
     )
+
+
+def advice_backtest(prices: DataFrame, fees: DataFrame, lag_minutes: int) -> DataFrame:
+    """Per day, pair and venue that was cheapest with its fee: how it compared with the others ``lag_minutes`` later."""
+    cost, minute = F.col("price") * (1 + F.col("fee_rate")), ["window_start", *PAIR]
+    offers = F.sort_array(F.collect_list(F.struct("venue", cost.alias("cost"))))
+    markets = _with_fee_rate(prices, fees).groupBy(*minute).agg(offers.alias("offers")).where(F.size("offers") > 1)
+    cheapest = F.filter("offers", lambda offer: offer["cost"] <= F.array_min("offers.cost") * (1 + PRICE_TOLERANCE))
+    markets = markets.withColumn("cheapest", cheapest["venue"])
+
+    def advice(window: WindowSpec) -> dict[str, Column]:
+        return {"venue": F.min(F.col("cheapest")[0]).over(window.rangeBetween(-lag_minutes, -lag_minutes))}
+
+    def total_cost(of_advised: bool) -> Column:
+        chosen = F.filter("offers", lambda offer: (offer["venue"] == F.col("venue")) == of_advised)
+        return F.aggregate(chosen["cost"], F.lit(0.0), lambda total, one: total + one)
+
+    return (
+        over_nearby_minutes(markets, PAIR, -lag_minutes, advice)
+        .where(F.array_contains("offers.venue", F.col("venue")))
+        .groupBy(utc_day("window_start").alias("trade_day"), *LISTING)
+        .agg(
+            F.count("*").alias("test_count"),
+            F.count_if(F.array_contains("cheapest", F.col("venue"))).alias("still_cheapest"),
+            F.avg(total_cost(True) / (total_cost(False) / (F.size("offers") - 1))).alias("mean_cost_ratio"),
+        )
+    )

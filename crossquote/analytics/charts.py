@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crossquote.functions.times import MINUTE, add_minutes, floor_time
 from crossquote.keys import PAIR
 from crossquote.operators.relational import accepted
-from crossquote.operators.series import with_running
 from crossquote.operators.spreads import across_venues, side_by_side
 
 
@@ -27,11 +26,27 @@ def _is_pair(pair: tuple[str, str]) -> Column:
     return (F.col("base") == pair[0]) & (F.col("quote") == pair[1])
 
 
+def _from_newest(*series: str) -> Column:
+    """Number the points of one pair's series. A series has at most one a minute, however much is traded."""
+    return F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("window_start")))
+
+
 def pair_history(rows: DataFrame, pair: tuple[str, str], time: str = "window_start") -> DataFrame:
     """One pair's rows of a stored table, such as its averages or its diffs, newest first."""
     return rows.where(_is_pair(pair)).drop(*PAIR).orderBy(F.desc(time))
 
 
+def pair_series(averages: DataFrame, diffs: DataFrame, pair: tuple[str, str]) -> DataFrame:
+    """One pair's rows of both tables as a ``series`` per venue and per two venues, numbered from the newest point."""
+
+    def points(rows: DataFrame, table: str, series: str, amount: str) -> DataFrame:
+        chosen = rows.where(_is_pair(pair)).select(F.lit(table), series, "window_start", amount)
+        return chosen.toDF("source_table", "series", "window_start", "amount")
+
+    both = points(averages, "averages", "venue", "price").unionByName(points(diffs, "diffs", "venue_pair", "diff"))
+    return both.withColumn("point_no", _from_newest("source_table", "series"))
+
+
 def chart_series(
     averages: DataFrame,
     diffs: DataFrame,
@@ -51,13 +66,13 @@ def chart_series(
     )
     points = differences.join(own_prices.select("window_start", "price"), "window_start")
     return (
-        with_running(points, ["venue"], "point_no", "sum", F.lit(1), backwards=True)
+        points.withColumn("point_no", _from_newest("venue"))
         .join(venues, "venue")
         .select(
             "venue",
             add_minutes("window_start", display_offset // MINUTE).alias("display_time"),
             "display_name",
-            F.col("point_no").cast("int"),
+            "point_no",
             (F.col("diff") / F.col("price")).alias("deviation"),
         )
     )

@@ -129,3 +129,15 @@ def outages(trades: DataFrame, min_silence: timedelta = 2 * MINUTE) -> DataFrame
         .select(*outage, F.col("sign").cast("long").alias("trades"))
     )
     return in_end_minutes.union(in_earlier_minutes).groupBy(*outage).agg(F.sum("trades").alias("trades_elsewhere"))
+
+
+def stored_per_pair(trades: DataFrame, averages: DataFrame, diffs: DataFrame) -> DataFrame:
+    """Per pair with a trade: its rows in each of the three tables, and the minute of its newest diff."""
+    newest = F.max("window_start").alias("newest_diff")
+    return (
+        trades.groupBy(*PAIR)
+        .agg(F.count("*").alias("trade_rows"))
+        .join(averages.groupBy(*PAIR).agg(F.count("*").alias("average_rows")), list(PAIR), "left")
+        .join(diffs.groupBy(*PAIR).agg(F.count("*").alias("diff_rows"), newest), list(PAIR), "left")
+        .fillna(0, ["average_rows", "diff_rows"])
+    )

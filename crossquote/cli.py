@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +54,7 @@ def run_jobs(arguments: argparse.Namespace) -> None:
 def show_chart(arguments: argparse.Namespace) -> None:
     """Chart from a store how far the other venues' prices of a pair lie from one venue's."""
     store = Store(_session(arguments), arguments.store)
-    averages, diffs = store.table(AVERAGES).read(), store.table(DIFFS).read()
+    averages, diffs = (store.table(spec).read_period(arguments.start, arguments.end) for spec in (AVERAGES, DIFFS))
     venues = read_input(store.spark, arguments.data, "venues")
     offset = arguments.utc_offset * HOUR
     _deliver(chart_series(averages, diffs, venues, arguments.pair, arguments.venue, offset), arguments)
@@ -63,7 +63,8 @@ def show_chart(arguments: argparse.Namespace) -> None:
 def show_history(arguments: argparse.Namespace) -> None:
     """Show one pair's rows of a stored table, newest first."""
     table = Store(_session(arguments), arguments.store).table(TABLES[arguments.table])
-    _deliver(pair_history(table.read(), arguments.pair, table.spec.time), arguments)
+    rows = table.read_period(arguments.start, arguments.end)
+    _deliver(pair_history(rows, arguments.pair, table.spec.time), arguments)
 
 
 def compact_tables(arguments: argparse.Namespace) -> None:
@@ -120,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder of the input tables")
     store.add_argument("--store", required=True, help="root folder of the tables, topics and streaming progress")
     pair.add_argument("--pair", required=True, type=_two_parts("/"), metavar="BASE/QUOTE")
+    pair.add_argument("--start", type=datetime.fromisoformat, help="first time to show, in UTC; by default the oldest")
+    pair.add_argument("--end", type=datetime.fromisoformat, help="time before which to stop; by default none")
     result.add_argument("--out", help="write the whole result as Parquet to this new folder instead of printing it")
     result.add_argument("--rows", type=int, default=20, help="number of rows to print")
     assignments = {"action": "append", "default": [], "type": _two_parts("=")}

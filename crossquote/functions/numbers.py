@@ -1,6 +1,7 @@
 """Number text, price ratios and small statistics."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +52,23 @@ def sorted_median(values: Column) -> Column:
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
+def exact_sum(term: str) -> Column:
+    """Aggregate: the sum of the SQL expression ``term``, the same in any order and zero if the terms cancel.
+
+    Each term is split into digits of 30 bits, which doubles add without rounding for up to eight
+    million terms between 1e-11 and 1e18 in size. Beyond that it rounds like a plain sum, and so it
+    neither overflows sooner nor loses tiny terms.
+    """
+
+    def in_whole(units: int, value: str) -> str:
+        return f"rint(({value}) * {2.0**-units!r}D) * {2.0**units!r}D"
+
+    rest = f"({term}) - {in_whole(30, term)}"
+    stages = ["0D", *[in_whole(units, rest) for units in (0, -30, -60)], rest]
+    digits = [in_whole(30, term), *[f"({finer}) - {coarser}" for coarser, finer in pairwise(stages)]]
+    return F.expr(" + ".join(f"sum({digit})" for digit in digits))
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a group holds two different values. Unlike a variance, this is exact."""
     return F.min(value) < F.max(value)

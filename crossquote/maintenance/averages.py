@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crossquote.functions.numbers import varies
 from crossquote.functions.times import utc_day
 from crossquote.keys import LISTING
-from crossquote.operators.messages import decode_averages, without_accepted_bytes
+from crossquote.operators.messages import decode_averages
 from crossquote.operators.prices import merged_price_aggregates, minute_prices
 from crossquote.operators.relational import accepted, first_failure, rejected
 from crossquote.operators.spreads import on_venues, price_diffs
@@ -21,7 +21,7 @@ _KEY = ["window_start", *LISTING]
 
 def backfill_averages(trades: DataFrame, store: Store) -> None:
     """Replace the averages table with the minute prices of all complete ``trades``; quarantine the others."""
-    store.table(AVERAGES).replace(minute_prices(complete_trades(trades)))
+    store.table(AVERAGES).replace(minute_prices(complete_trades(trades), exact=True))
     judged = trades.withColumn("reject_reason", first_failure(completeness_checks()))
     store.dataset(INCOMPLETE_TRADES).replace(rejected(judged))
 
@@ -34,8 +34,8 @@ def revise_averages(trades: DataFrame, store: Store, label: str) -> Commit:
     table = store.table(AVERAGES)
     if applied := table.dataset.find(label):
         return applied
-    additions = minute_prices(trades)
-    if not table.dataset.commits():
+    additions = minute_prices(trades, exact=True)
+    if not table.dataset.version():
         return table.upsert(additions, label)
 
     additions = materialise(additions)
@@ -74,7 +74,7 @@ def load_average_messages(messages: DataFrame, store: Store, label: str) -> None
 
     Each winning price is stored with its number of ``deliveries`` in the dump, and whether they ``changed``.
     """
-    decoded = materialise(without_accepted_bytes(decode_averages(messages)))
+    decoded = decode_averages(messages)
     deliveries = F.count("*")
     some_null = F.count("price").between(1, deliveries - 1)
     winners = (
@@ -90,6 +90,6 @@ def load_average_messages(messages: DataFrame, store: Store, label: str) -> None
     store.dataset(BAD_AVERAGE_MESSAGES).append(rejected(decoded), label)
 
 
-def rebuild_diffs(store: Store, venues: DataFrame | None = None) -> None:
-    """Replace the diffs table with the diffs of the stored averages."""
-    store.table(DIFFS).replace(price_diffs(on_venues(store.table(AVERAGES).read(), venues)))
+def rebuild_diffs(store: Store, venues: DataFrame | None = None, label: str | None = None) -> None:
+    """Replace the diffs table with the diffs of the stored averages, unless that was done under ``label`` before."""
+    store.table(DIFFS).replace(price_diffs(on_venues(store.table(AVERAGES).read(), venues)), label)

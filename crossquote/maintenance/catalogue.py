@@ -15,11 +15,23 @@ def check_symbol_files(symbol_files: DataFrame, store: Store) -> DataFrame:
     return lines
 
 
+def _with_learned(listed: DataFrame, store: Store) -> DataFrame:
+    table = store.table(CATALOGUE)
+    if not table.dataset.version():
+        return listed
+    return listed.unionByName(table.read().where("line_no IS NULL").join(listed, ["venue", "symbol"], "left_anti"))
+
+
+def full_catalogue(symbol_files: DataFrame, store: Store) -> DataFrame:
+    """The symbols in the lists, and any others that the store has learned from the feeds, which have no line."""
+    return _with_learned(catalogue(symbol_lines(symbol_files)), store)
+
+
 def load_catalogue(symbol_files: DataFrame, store: Store) -> DataFrame:
     """Check the lists, replace the catalogue table and return it.
 
     Coming from files, the result has a known size, by which Spark decides whether to broadcast it.
     """
     table = store.table(CATALOGUE)
-    table.replace(catalogue(check_symbol_files(symbol_files, store)))
+    table.replace(_with_learned(catalogue(check_symbol_files(symbol_files, store)), store))
     return table.read()

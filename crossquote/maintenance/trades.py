@@ -1,5 +1,7 @@
 """Move trades between the archive, the topic and the keyed tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from crossquote.keys import PAIR
 from crossquote.operators.messages import encode_trades, judge_encodable
 from crossquote.operators.relational import accepted, rejected
 from crossquote.operators.trades import at_table_precision, complete_trades
-from crossquote.sources.datasets import VERSION, Commit
+from crossquote.sources.datasets import VERSION, Commit, batch_label
 from crossquote.sources.layout import TRADE_TOPIC, UNENCODABLE_TRADES
 from crossquote.sources.store import Store
 from crossquote.sources.tables import KeyedTable
@@ -54,3 +56,27 @@ def compact_with_account(table: KeyedTable) -> DataFrame:
         )
     )
     return before.join(after, ["trade_day", *PAIR], "left")
+
+
+def archive_trades(live: KeyedTable, cold: KeyedTable, cutoff: datetime) -> None:
+    """Move the trades before ``cutoff`` from one table to the other. No zone means UTC, and later days aren't opened.
+
+    They are copied before they are removed, so an interruption loses none and a rerun completes the
+    move. The live table's writer must be stopped meanwhile. Its old files become `Dataset.superseded`.
+    """
+    cutoff = cutoff.replace(tzinfo=cutoff.tzinfo or UTC).astimezone(UTC)
+    if not (old := live.read_period(end=cutoff)).isEmpty():
+        cold.upsert(old, batch_label(f"before {cutoff}", live.dataset.version()))
+        days = [day for day in live.days() if day <= cutoff.date()]
+        live.rewrite(days, lambda stored: stored.where(F.col("trade_time") >= cutoff))
+
+
+def archive_account(live: KeyedTable, cold: KeyedTable) -> DataFrame:
+    """Per day and pair: the rows and the volume in each of the two tables, and the oldest live trade's time."""
+    both = live.read().withColumn("is_live", F.lit(True)).unionByName(cold.read().withColumn("is_live", F.lit(False)))
+    sides = {"live": F.col("is_live"), "cold": ~F.col("is_live")}
+    return both.groupBy(utc_day("trade_time").alias("trade_day"), *PAIR).agg(
+        *[F.count_if(holds).alias(f"{side}_rows") for side, holds in sides.items()],
+        *[F.sum(F.when(holds, F.col("quantity")).otherwise(0.0)).alias(f"{side}_volume") for side, holds in sides.items()],
+        F.min(F.when(sides["live"], F.col("trade_time"))).alias("oldest_live"),
+    )

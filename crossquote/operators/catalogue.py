@@ -60,6 +60,24 @@ def catalogue(lines: DataFrame) -> DataFrame:
     return latest_by_key(accepted(lines), ["venue", "symbol"], ["line_no"])
 
 
+def split_by_known_quotes(symbols: DataFrame, symbol_files: DataFrame) -> DataFrame:
+    """The standardised pair of each ``venue`` and ``symbol`` that ends in one of the venue's quotes; the longest wins.
+
+    A symbol with a comma is left out, as it would not survive the topic's wire format.
+    """
+    symbol, quote = F.col("symbol"), F.col("quote")
+    quotes = _aligned_lines(symbol_files).where(quote != "").select("venue", "quote").distinct()
+    base = F.left(symbol, F.length(symbol) - F.length(quote))
+    return (
+        symbols.where(~symbol.contains(","))
+        .join(quotes, "venue")
+        .where(symbol.endswith(quote) & (symbol != quote))
+        .groupBy("venue", "symbol")
+        .agg(F.max_by(quote, F.length(quote)).alias("quote"))
+        .withColumns(standard_pair(F.array(base, quote), F.col("venue")))
+    )
+
+
 def line_findings(lines: DataFrame) -> DataFrame:
     """The lines that need a keeper's attention: rejected ones, and ``repeated`` ones that a later line overrides."""
     accepted_line = F.when(F.col("reject_reason").isNull(), F.col("line_no"))

@@ -1,17 +1,35 @@
 """Cut a recorded table into the deliveries in which it could have arrived. Together they hold every row once."""
 
+from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossquote.functions.times import MICROSECOND
 
-def split_at_midpoint(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows received up to and including the middle of their ``received_at`` range, and the rest."""
+
+def _arrival_range(rows: DataFrame) -> list[int]:
     arrival = F.unix_micros("received_at")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    midpoint = F.timestamp_micros(F.lit(0 if first is None else (first + last) // 2))
-    return rows.where(F.col("received_at") <= midpoint), rows.where(F.col("received_at") > midpoint)
+    return [bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first()]
+
+
+def arrival_borders(rows: DataFrame, count: int) -> list[datetime]:
+    """The ends of ``count`` equal spans from the least ``received_at`` to the greatest."""
+    (first, last), epoch = _arrival_range(rows), datetime.fromtimestamp(0, UTC)
+    return [epoch + (first + (last - first) * part // count) * MICROSECOND for part in range(1, count + 1)]
+
+
+def in_equal_spans(rows: DataFrame, count: int) -> list[DataFrame]:
+    """The rows received in each of ``count`` equal spans of time. One right on a border goes to the earlier."""
+    arrival, ends = F.col("received_at"), arrival_borders(rows, count)
+    later = [rows.where((arrival > start) & (arrival <= end)) for start, end in pairwise(ends)]
+    return [rows.where(arrival <= ends[0]), *later]
+
+
+def split_at_midpoint(rows: DataFrame) -> list[DataFrame]:
+    """The rows received up to and including the middle of their ``received_at`` range, and the rest."""
+    return in_equal_spans(rows, 2)
 
 
 def in_arrival_order(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:

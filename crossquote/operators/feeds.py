@@ -36,12 +36,18 @@ BROKEN = "broken"
 
 
 def _with_document(frames: DataFrame) -> DataFrame:
-    """Add the parsed payload as ``document``, null unless the payload is exactly one JSON value."""
-    # Spark's parser stops after the first value. Inside a list, anything that trails it is noticed.
-    listed = F.concat(F.lit("["), "payload", F.lit(',"end"]'))
-    parsed = evaluate_once(frames, document=list_at(F.try_parse_json(listed)))
-    whole = (F.size("document") == 2) & (text_at(F.get("document", 1)) == "end")
-    return evaluate_once(parsed, document=F.when(whole, F.get("document", 0)))
+    """Add the parsed payload as ``document``, null unless the payload is exactly one JSON value.
+
+    JSON may repeat a name, and the last then counts. Spark allows that only for a whole session.
+    """
+    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parser stops after the first value. Inside a list, anything that trails it is noticed,
+    # provided that the list ends in something that a payload can't contain: its own digest.
+    sealed = evaluate_once(frames, seal=F.sha1("payload"))
+    listed = F.concat(F.lit("["), "payload", F.lit(',"'), "seal", F.lit('"]'))
+    parsed = evaluate_once(sealed, document=list_at(F.try_parse_json(listed)))
+    whole = (F.size("document") == 2) & (text_at(F.get("document", 1)) == F.col("seal"))
+    return evaluate_once(parsed, document=F.when(whole, F.get("document", 0))).drop("seal")
 
 
 def _kind_in_payload(feed: str) -> Column:

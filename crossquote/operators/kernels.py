@@ -4,6 +4,7 @@ This module travels to the executors inside the tasks, so it imports nothing fro
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def count_matches(tile: pa.Table, horizon_micros: int) -> pa.Table:
     """The tile's buys that match any of its sales, with ``match_count`` and ``best_price``. Sales have ``copies``."""
     is_sale = tile["copies"].is_valid()

@@ -10,14 +10,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossquote.functions.numbers import exact_sum
 from crossquote.functions.times import MINUTE, floor_time
 from crossquote.keys import LISTING
 from crossquote.operators.series import with_adjacent
 
+# Stored volumes have been rounded, so they cancel if this little of them is left.
+_ROUNDING_NOISE = 2.0**-48
 
-def price_aggregates(price_name: str = "price") -> list[Column]:
-    """Aggregates over trades: their weighted mean price (null without volume) and the sums behind it."""
-    turnover, volume = F.sum(F.col("price") * F.col("quantity")), F.sum("quantity")
+
+def price_aggregates(price_name: str = "price", exact: bool = False) -> list[Column]:
+    """Aggregates over trades: their weighted mean price (null without volume) and the sums behind it.
+
+    ``exact`` sums don't depend on the trades' order, which matters where quantities can cancel.
+    """
+    turnover, volume = (exact_sum(term) if exact else F.sum(F.expr(term)) for term in ("price * quantity", "quantity"))
     return [
         F.try_divide(turnover, volume).alias(price_name),
         volume.alias("volume"),
@@ -28,20 +35,24 @@ def price_aggregates(price_name: str = "price") -> list[Column]:
 
 def merged_price_aggregates(price_name: str = "price") -> list[Column]:
     """The columns of `price_aggregates` again, from rows that already hold them."""
+    total = F.sum("volume")
+    volume = F.when(F.abs(total) <= F.max(F.abs("volume")) * _ROUNDING_NOISE, 0.0).otherwise(total)
     return [
-        F.try_divide(F.sum("turnover"), F.sum("volume")).alias(price_name),
-        *[F.sum(name).alias(name) for name in ("volume", "trade_count", "turnover")],
+        F.try_divide(F.sum("turnover"), volume).alias(price_name),
+        volume.alias("volume"),
+        *[F.sum(name).alias(name) for name in ("trade_count", "turnover")],
     ]
 
 
-def window_prices(trades: DataFrame, width: timedelta, keys: Sequence[str] = LISTING) -> DataFrame:
+def window_prices(trades: DataFrame, width: timedelta, keys: Sequence[str] = LISTING, exact: bool = False) -> DataFrame:
     """The `price_aggregates` per ``keys`` and tumbling UTC window (``window_start``) of ``width``."""
-    return trades.groupBy(floor_time("trade_time", width).alias("window_start"), *keys).agg(*price_aggregates())
+    start = floor_time("trade_time", width).alias("window_start")
+    return trades.groupBy(start, *keys).agg(*price_aggregates(exact=exact))
 
 
-def minute_prices(trades: DataFrame, keys: Sequence[str] = LISTING) -> DataFrame:
+def minute_prices(trades: DataFrame, keys: Sequence[str] = LISTING, exact: bool = False) -> DataFrame:
     """One price per minute and listing, or per minute and other ``keys``."""
-    return window_prices(trades, MINUTE, keys)
+    return window_prices(trades, MINUTE, keys, exact)
 
 
 def log_returns(prices: DataFrame, keys: Sequence[str]) -> DataFrame:

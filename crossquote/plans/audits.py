@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossquote.analytics import feed_health, lateness, listings, quality
+from crossquote.analytics import feed_health, lateness, listings, quality, reconciliation
 from crossquote.functions.times import SECOND
-from crossquote.maintenance.validation import validate_archive
+from crossquote.maintenance.validation import decode_average_dump, decode_trade_dump, validate_archive
 from crossquote.operators.catalogue import symbol_lines
 from crossquote.operators.messages import decode_averages
 from crossquote.operators.relational import accepted
@@ -16,6 +16,19 @@ from crossquote.sources.store import Store
 SWEPT_DELAY_SECONDS = (0, 10, 30, 60, 120, 300, 900)
 
 
+def reconcile_published_averages(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Recompute the averages from a recording of the trade topic, and find those that were published wrongly or never.
+
+    One row per minute and listing on either topic. Its ``verdict`` is ``orphan`` without trades, ``pending``
+    or ``missing`` without a message while its minute is open or closed, and otherwise ``ok`` or ``wrong``.
+    Invalid messages are quarantined.
+    """
+    store, is_valid = Store.open(spark, store_dir), "status = 'accepted'"
+    trades = decode_trade_dump(read_input(spark, data_dir, "audit_trade_messages"), store)
+    deliveries = decode_average_dump(read_input(spark, data_dir, "audit_average_messages"), store)
+    return reconciliation.reconcile(trades.where(is_valid), deliveries.where(is_valid))
+
+
 def redelivery_spread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spreads that a plain signed sum gets wrong when the average topic delivers a message twice.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crossquote.keys import TWO_VENUES
 from crossquote.maintenance.catalogue import load_catalogue
-from crossquote.operators.messages import decode_trades
+from crossquote.maintenance.recovery import recover_stranded_trades
+from crossquote.operators.feeds import CATALOGUE_FEEDS
 from crossquote.sources.inputs import read_symbol_files
 from crossquote.sources.layout import DIFFS, TRADE_TOPIC
 from crossquote.sources.store import Store
@@ -35,7 +36,9 @@ def ingest_bitfinex_feed(spark: SparkSession, data_dir: str, *, store_dir: str |
     Returns each message's ``msg_key`` with its ``price`` and ``quantity``. Sales come with a negative
     amount, whose sign is dropped. Unusable trades are quarantined.
     """
-    return decode_trades(_ingest("bitfinex", spark, data_dir, store_dir)).select("msg_key", "price", "quantity")
+    fields = F.split("msg_value", ",")
+    numbers = [fields[place].cast("double").alias(name) for place, name in enumerate(("price", "quantity"))]
+    return _ingest("bitfinex", spark, data_dir, store_dir).select("msg_key", *numbers)
 
 
 def ingest_coinbase_feed(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -75,6 +78,18 @@ def load_symbol_catalogue(spark: SparkSession, data_dir: str, *, store_dir: str
     return load_catalogue(read_symbol_files(spark, data_dir), Store.open(spark, store_dir))
 
 
+def recover_unlisted_trades(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Ingest the feeds that need symbol lists, learn the symbols that those lack, and publish their trades after all.
+
+    A new symbol is split ahead of the longest quote that its venue is known to use. One row per trade that
+    was held back for its ``symbol`` alone, with its ``msg_key`` and ``msg_value``, or nulls if the symbol
+    can't be split. Later ingestion into the same store knows the new symbols.
+    """
+    store = Store.open(spark, store_dir)
+    Deployment(store, data_dir, feeds=CATALOGUE_FEEDS).run(["ingest"])
+    return recover_stranded_trades(read_symbol_files(spark, data_dir), store)
+
+
 def feeds_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Run all five feeds through both topics into the trades, averages and diffs tables; return the diffs.
 

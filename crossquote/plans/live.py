@@ -1,12 +1,15 @@
 """The streaming jobs, run over recorded input until it is used up. Each returns what its job stored."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossquote.analytics.feed_health import stored_per_pair
+from crossquote.functions.numbers import PRICE_TOLERANCE
 from crossquote.keys import AVERAGE, SPREAD, TWO_VENUES
-from crossquote.operators.deliveries import split_at_midpoint
+from crossquote.operators.deliveries import in_equal_spans, split_at_midpoint
+from crossquote.session import materialise
 from crossquote.sources import layout
 from crossquote.sources.datasets import VERSION
 from crossquote.sources.inputs import read_input, stream_input
@@ -14,7 +17,7 @@ from crossquote.sources.store import Store
 from crossquote.sources.tables import TableSpec
 from crossquote.streaming import averaging, monitors, subtraction
 from crossquote.streaming.replay import Job, Replay, replay_in_batches
-from crossquote.streaming.runner import run
+from crossquote.streaming.runner import run, running
 
 
 def aggregate_trade_stream(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -65,14 +68,15 @@ def subtract_average_stream(spark: SparkSession, data_dir: str, *, store_dir: st
     return store.table(layout.DIFFS).read().drop(*TWO_VENUES)
 
 
-def _across_a_restart(job: Job, messages: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
+def _across_a_restart(job: Job, messages: DataFrame, spec: TableSpec, with_portions: bool = False) -> DataFrame:
     """Stop ``job`` halfway through ``messages``, resume it, and start it once more without new input.
 
     Returns every row that it wrote with its ``run_no``, so a row that was written twice would show.
     """
+    store = Store.open(messages.sparkSession)
     table = store.table(spec)
     first_half, second_half = split_at_midpoint(messages)
-    replay = Replay(job, messages.schema, store)
+    replay = Replay(job, messages.schema, store, with_portions)
     replay.resume(first_half)
     stopped_at = table.dataset.version()
     replay.resume(second_half)
@@ -88,7 +92,7 @@ def restart_trade_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``trade_count`` and the ``run_no``, 1 or 2, in which its minute closed.
     """
     messages = read_input(spark, data_dir, "trade_messages")
-    averages = _across_a_restart(averaging.averaging_job, messages, layout.AVERAGES, Store.open(spark))
+    averages = _across_a_restart(averaging.averaging_job, messages, layout.AVERAGES, with_portions=True)
     return averages.select(*AVERAGE, "trade_count", "run_no")
 
 
@@ -100,7 +104,7 @@ def restart_spread_subtraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = partial(subtraction.spread_job, venues=read_input(spark, data_dir, "venues"))
     messages = read_input(spark, data_dir, "average_messages")
-    return _across_a_restart(job, messages, layout.DIFFS, Store.open(spark)).drop(*TWO_VENUES)
+    return _across_a_restart(job, messages, layout.DIFFS).drop(*TWO_VENUES)
 
 
 def live_averages_with_late_drops(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
@@ -115,6 +119,28 @@ def live_averages_with_late_drops(spark: SparkSession, data_dir: str, *, batches
     return store.table(layout.AVERAGES).stored_rows().select(*AVERAGE, "trade_count")
 
 
+def serve_live_tables(spark: SparkSession, data_dir: str, *, deliveries: int = 8) -> DataFrame:
+    """Read the trades, averages and diffs tables while both jobs keep running, writing them and keeping them compact.
+
+    The topic arrives in equal spans of time. After each, one row per pair with a stored trade: its rows in
+    each table and its ``newest_diff``.
+    """
+    store, messages, counts = Store.open(spark), read_input(spark, data_dir, "trade_messages"), []
+    averages = store.topic(layout.AVERAGE_TOPIC).subscribe()
+    spread_job = subtraction.spread_job(averages, store, read_input(spark, data_dir, "venues"), PRICE_TOLERANCE)
+    with running(spread_job, store) as spread_queries:
+
+        def count_tables() -> None:
+            for query in spread_queries:
+                query.processAllAvailable()
+            stored = stored_per_pair(*[store.table(spec).read() for spec in (layout.TRADES, layout.AVERAGES, layout.DIFFS)])
+            counts.append(materialise(stored.select(F.lit(len(counts) + 1).alias("delivery_no"), "*")))
+
+        replay = Replay(averaging.averaging_job, messages.schema, store, with_portions=True)
+        replay.play(*in_equal_spans(messages, deliveries), after_each=count_tables)
+    return reduce(DataFrame.unionByName, counts)
+
+
 def stream_trades_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Go from the trade topic to stored spreads in one job, two minutes sooner than by way of the average topic.
 

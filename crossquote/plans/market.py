@@ -41,13 +41,24 @@ def missed_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_venue.forgone_savings(read_trades(spark, data_dir), read_prices(spark, data_dir))
 
 
-def arbitrage_after_fees(spark: SparkSession, data_dir: str, *, fee: float = 0.002) -> DataFrame:
+def arbitrage_after_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up what each day's spreads were worth after trading fees, within the volume that both venues really saw.
 
     One row per day, pair, ``buy_venue`` and ``sell_venue`` with a minute that paid. ``profit`` is in quote
-    units and is an upper bound: it assumes trading at both minute prices without moving them.
+    units and is an upper bound: it assumes trading at both minute prices without moving them. Venues
+    without a fee rate are left out.
     """
-    return best_venue.arbitrage_profits(read_prices(spark, data_dir), fee)
+    return best_venue.arbitrage_profits(read_prices(spark, data_dir), read_input(spark, data_dir, "venue_fees"))
+
+
+def backtest_venue_choice(spark: SparkSession, data_dir: str, *, lag_minutes: int = 4) -> DataFrame:
+    """Test whether the venue shown as cheapest, fees included, is still so four minutes on, when the spreads appear.
+
+    Per day, pair and advised venue: the ``test_count``, how often it was ``still_cheapest``, and
+    ``mean_cost_ratio``, its later cost over the mean of the other venues'.
+    """
+    fees = read_input(spark, data_dir, "venue_fees")
+    return best_venue.advice_backtest(read_prices(spark, data_dir), fees, lag_minutes)
 
 
 def consolidated_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What a front end asks for: its choices of pairs, and the deviation chart."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crossquote.analytics import charts
@@ -20,6 +22,15 @@ def _charted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_venues(prices, read_input(spark, data_dir, "venues"))
 
 
+def _filled_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
+    """A store with the averages and diffs of the recorded topic. If it has them already, nothing is written."""
+    store, label = Store.open(spark, store_dir), delivery_label(spark, data_dir, "average_messages")
+    load_average_messages(read_input(spark, data_dir, "average_messages"), store, label)
+    state = f"{store.table(AVERAGES).dataset.version()}-{delivery_label(spark, data_dir, 'venues')}"
+    rebuild_diffs(store, read_input(spark, data_dir, "venues"), label=state)
+    return store
+
+
 def venue_pair_options(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Each venue's sorted list of standardised pairs to chart; rejected lines are reported to the store.
 
@@ -46,14 +57,32 @@ def deviation_chart_series(
     fraction of the selected price, ``display_time`` the minute shifted by a fixed offset, and ``point_no``
     counts each venue's points from the newest.
     """
-    store, venues = Store.open(spark, store_dir), read_input(spark, data_dir, "venues")
-    messages = read_input(spark, data_dir, "average_messages")
-    load_average_messages(messages, store, delivery_label(spark, data_dir, "average_messages"))
-    rebuild_diffs(store, venues)
+    store, venues = _filled_store(spark, data_dir, store_dir), read_input(spark, data_dir, "venues")
     averages, diffs = store.table(AVERAGES).read(), store.table(DIFFS).read()
     return charts.chart_series(averages, diffs, venues, (base, quote), venue, utc_offset_hours * HOUR)
 
 
+def read_pair_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    base: str = BITCOIN,
+    quote: str = DOLLAR,
+    start: str | None = "2023-11-04 23:50",
+    end: str | None = "2023-11-11 23:50",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Fill the averages and diffs tables, and serve one pair's rows of a period without reading the rest.
+
+    One row per stored row from ``start`` up to ``end``, which are ISO times in UTC or None for no limit. Its
+    ``series`` is a venue or two, its ``amount`` the price or the diff, and ``point_no`` counts from the newest.
+    """
+    store = _filled_store(spark, data_dir, store_dir)
+    period = [time and datetime.fromisoformat(time) for time in (start, end)]
+    averages, diffs = (store.table(spec).read_period(*period) for spec in (AVERAGES, DIFFS))
+    return charts.pair_series(averages, diffs, (base, quote))
+
+
 def deviation_all_pairs(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Precompute every chart into a table sorted by pair and selected venue, so that serving one is a lookup.
 

@@ -1,13 +1,24 @@
 """Batch jobs that rebuild, merge, repair and compact the stored tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossquote.functions.tickers import DOLLAR, TETHER
 from crossquote.keys import AVERAGE, TRADE
 from crossquote.maintenance.averages import average_changes, backfill_averages, load_average_messages, revise_averages
-from crossquote.maintenance.trades import compact_with_account, merge_outcomes, publish_archive, upsert_trades
+from crossquote.maintenance.tickers import rename_with_account
+from crossquote.maintenance.trades import (
+    archive_account,
+    archive_trades,
+    compact_with_account,
+    merge_outcomes,
+    publish_archive,
+    upsert_trades,
+)
 from crossquote.maintenance.validation import decode_average_dump, decode_trade_dump
-from crossquote.operators.deliveries import in_arrival_order, split_at_midpoint
+from crossquote.operators.deliveries import arrival_borders, in_arrival_order, split_at_midpoint
 from crossquote.operators.spreads import all_spreads
 from crossquote.operators.trades import usable_trades
 from crossquote.plans.loading import read_prices
@@ -115,3 +126,29 @@ def compact_trade_table(spark: SparkSession, data_dir: str, *, batches: int = 3)
     for number, batch in enumerate(in_arrival_order(read_input(spark, data_dir, "trades"), "trade_id", batches)):
         upsert_trades(batch, table, f"batch-{number}")
     return compact_with_account(table)
+
+
+def archive_old_trades(spark: SparkSession, data_dir: str, *, cutoff: str | None = None) -> DataFrame:
+    """Fill the trades table, move the trades before a cutoff to a cold table, and account for every row.
+
+    Per day and pair: the rows and volume in each table, and the ``oldest_live`` trade. ``cutoff`` is an ISO
+    time; by default it is the minute three quarters of the way through the archive's arrivals.
+    """
+    store, trades = Store.open(spark), read_input(spark, data_dir, "trades")
+    live, cold = store.table(layout.TRADES), store.table(layout.COLD_TRADES)
+    upsert_trades(trades, live, "archive")
+    border = datetime.fromisoformat(cutoff) if cutoff else arrival_borders(trades, 4)[2].replace(second=0, microsecond=0)
+    archive_trades(live, cold, border)
+    return archive_account(live, cold)
+
+
+def migrate_renamed_ticker(spark: SparkSession, data_dir: str, *, old: str = TETHER, new: str = DOLLAR) -> DataFrame:
+    """Store the archive's averages and spreads, rename a ticker in them, and show what became of each spread.
+
+    Listings that now coincide are merged, and a pair of the two names is dropped. Returns the spreads table
+    with an ``outcome``: ``inserted`` for a new key, ``revised`` if a price took in renamed trades, else ``kept``.
+    """
+    store = Store.open(spark)
+    store.table(layout.AVERAGES).replace(read_prices(spark, data_dir))
+    store.table(layout.SPREADS).replace(all_spreads(store.table(layout.AVERAGES).read()))
+    return rename_with_account(store, old, new)

@@ -1,16 +1,17 @@
 """Parquet outputs whose writes are atomic and safe to repeat.
 
-Each write goes to a hidden folder and is then renamed to ``commit=<version>.<kind>.<label>``, so a
-reader sees all of it or nothing. A write under a label that is already there is skipped, which
-makes a replayed micro-batch or delivery harmless. Nothing is ever overwritten or deleted: newer
-commits only hide older ones, and `Dataset.superseded` lists the hidden folders.
+Each write goes to a hidden folder and is then renamed to ``commit=<version>``, so a reader sees all
+of it or nothing. The folder holds a small manifest of everything that is live, so no read or write
+looks at older commits to find that out. A write under a label that is already there is skipped,
+which makes a replayed micro-batch or delivery harmless. Nothing is ever overwritten or deleted:
+newer commits only hide older ones, and `Dataset.superseded` lists the hidden folders.
 """
 
+import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from enum import IntEnum
-from urllib.parse import quote
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,47 +22,71 @@ from crossquote.sources.filesystem import Location
 
 VERSION = "version"
 
-_COMMIT = "commit"
+# This many commits of one level in a partition are merged into one of the next level.
+FAN_IN = 6
 
-# Unlike Spark's default for timestamps, this type has statistics by which scans skip data.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_COMMIT, _MANIFEST = "commit", "_manifest.json"
 
+# Holds one empty entry, named like a recent commit, from which the search for the newest starts.
+_BOOKMARK = "_recent"
 
-class Kind(IntEnum):
-    """What a commit hides of those before it."""
-
-    # Nothing.
-    DELTA = 0
-    # All deltas, and what other commits hold of the partitions that it rewrote.
-    COMPACTION = 1
-    # Everything.
-    SNAPSHOT = 2
+# Unlike Spark's default for timestamps, this type has statistics by which scans skip data.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One finished write."""
+    """One finished write. Its ``level`` is zero if it was appended, and higher if it took the place of others."""
 
     version: int
-    kind: Kind
-    label: str
-
-    @property
-    def folder_name(self) -> str:
-        """Name of the folder that holds the commit's files."""
-        return f"{_COMMIT}={self.version:010d}.{self.kind.name.lower()}.{self.label}"
-
-    @classmethod
-    def from_folder_name(cls, name: str) -> "Commit":
-        """The inverse of `folder_name`."""
-        version, kind, label = name.removeprefix(f"{_COMMIT}=").split(".", 2)
-        return cls(int(version), Kind[kind.upper()], label)
+    level: int
 
 
 # The commits to read, by the name of a partition's folder. A dataset without partitions has the one name "".
 Partitions = Mapping[str, Sequence[Commit]]
 
 
+def batch_label(stream: str, number: int) -> str:
+    """The label of a stream's batch. Only the last can be replayed, so only the last is remembered."""
+    return f"{stream}#{number}"
+
+
+@dataclass
+class _Manifest:
+    """``live`` has each partition's commits as runs of first version, last version and level."""
+
+    version: int = 0
+    live: dict[str, list[list[int]]] = field(default_factory=dict)
+    labels: dict[str, tuple[str, int, int]] = field(default_factory=dict)
+    last_delivery: int = 0
+
+    def partitions(self) -> Partitions:
+        return {
+            name: [Commit(version, level) for first, last, level in runs for version in range(first, last + 1)]
+            for name, runs in self.live.items()
+        }
+
+    def add(self, name: str, commit: Commit) -> None:
+        runs = self.live.setdefault(name, [])
+        if runs and runs[-1][1:] == [commit.version - 1, commit.level]:
+            runs[-1][1] = commit.version
+        else:
+            runs.append([commit.version, commit.version, commit.level])
+
+    def hide(self, hidden: Partitions) -> None:
+        partitions = self.partitions()
+        for name, commits in hidden.items():
+            if not set(commits) <= set(partitions.get(name, ())):
+                raise OSError("Another write replaced the rows that were being rewritten.")
+            del self.live[name]
+            for commit in sorted(set(partitions[name]) - set(commits)):
+                self.add(name, commit)
+
+
+def _folder(version: int) -> str:
+    return f"{_COMMIT}={version:010d}"
+
+
 class Dataset:
     """A folder of commits with a fixed schema, optionally partitioned by one column inside each commit."""
 
@@ -69,20 +94,33 @@ class Dataset:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._versioned = StructType(list(self.schema)).add(VERSION, "long")
         self._partition_by = [partition_by] if partition_by else []
         self._location = Location(spark, path)
 
     def append(self, rows: DataFrame, label: str) -> Commit:
         """Add ``rows``, unless ``label`` was written before."""
-        return self.find(label) or self._write(rows, Kind.DELTA, label)
+        return self.find(label) or self._write(_conformed(rows, self.schema), 0, {}, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Make ``rows`` the whole content, unless ``label`` was written before."""
-        return (label and self.find(label)) or self._write(rows, Kind.SNAPSHOT, label or uuid.uuid4().hex)
+        return (label and self.find(label)) or self._write(_conformed(rows, self.schema), 1, None, label)
 
-    def compact(self, rows: DataFrame, through: int) -> Commit:
-        """Put ``rows`` in place of all partitions that have a delta up to version ``through``."""
-        return self._write(rows, Kind.COMPACTION, uuid.uuid4().hex, through)
+    def rewrite(self, rows: DataFrame, replaced: Partitions) -> Commit:
+        """Put ``rows`` in place of those commits, while any others stay. Rows that have a ``version`` keep it."""
+        level = 1 + max((commit.level for commits in replaced.values() for commit in commits), default=0)
+        return self._write(_conformed(rows, self._versioned), level, replaced)
+
+    def absorb(self, rows: DataFrame, label: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> Commit:
+        """`append` for a stream, which also merges small commits, so that few are left however many came.
+
+        A row is rewritten once per level, which is logarithmic in the number of writes.
+        """
+        appended = self.append(rows, label)
+        while crowded := self._crowded():
+            stored = self.scan(crowded)
+            self.rewrite(merge(stored) if merge else stored.hint("rebalance"), crowded)
+        return appended
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -90,75 +128,103 @@ class Dataset:
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one write added."""
-        return self.scan(dict.fromkeys(self._partitions_of(commit), [commit])).drop(VERSION)
+        return self.scan(dict.fromkeys(self._partitions_in(_folder(commit.version)), [commit])).drop(VERSION)
 
     def stream(self, **options: int) -> DataFrame:
-        """Everything appended so far and from now on, as a file stream with the given ``options``."""
+        """A dataset that is only ever appended to, from its start, as a file stream with the given ``options``."""
         self._location.create_folder()
         return self.spark.readStream.schema(self.schema).options(**options).parquet(self.path, recursiveFileLookup=True)
 
     def scan(self, partitions: Partitions) -> DataFrame:
-        """The rows of ``partitions``, each with the ``version`` that wrote it. No other folder is even listed."""
+        """The rows of ``partitions``, each with the ``version`` that brought it. No other folder is even listed."""
         if not partitions:
-            return self._conformed(self.spark.range(0).drop("id")).withColumn(VERSION, F.lit(0).cast("long"))
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*self._folders(partitions))
-        return rows.select(*self.schema.names, F.substring_index(_COMMIT, ".", 1).cast("long").alias(VERSION))
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return sorted(map(Commit.from_folder_name, self._location.partition_names(_COMMIT)))
+            return _conformed(self.spark.range(0).drop("id"), self._versioned)
+        folders = [f"{self.path}/{_folder(commit.version)}/{name}" for name in partitions for commit in partitions[name]]
+        rows = self.spark.read.schema(self._versioned).option("basePath", self.path).parquet(*folders)
+        return rows.select(*self.schema.names, F.coalesce(VERSION, F.col(_COMMIT).cast("long")).alias(VERSION))
 
     def version(self) -> int:
         """The newest version; zero before the first write."""
-        return max((commit.version for commit in self.commits()), default=0)
+        version = max(self._versions_in(_BOOKMARK), default=0)
+        while self._location.is_folder(_folder(version + 1)):
+            version += 1
+        return version
+
+    def last_delivery(self) -> int:
+        """The newest version that is not a `rewrite`."""
+        return self._manifest().last_delivery
 
     def find(self, label: str) -> Commit | None:
         """The commit written under ``label``, if there is one."""
-        return {commit.label: commit for commit in self.commits()}.get(quote(label, safe=""))
+        last, *commit = self._manifest().labels.get(label.partition("#")[0], [None])
+        return Commit(*commit) if last == label else None
 
     def partitions(self, as_of: int | None = None) -> Partitions:
         """What makes up the content now, or at version ``as_of``."""
-        live: dict[str, list[Commit]] = {}
-        compacted: set[str] = set()
-        for commit in reversed(self.commits()):
-            if (as_of is not None and commit.version > as_of) or (compacted and commit.kind is Kind.DELTA):
-                continue
-            names = set(self._partitions_of(commit)) - compacted
-            for name in names:
-                live.setdefault(name, []).append(commit)
-            if commit.kind is Kind.SNAPSHOT:
-                break
-            if commit.kind is Kind.COMPACTION:
-                compacted |= names
-        return live
+        return self._manifest(as_of).partitions()
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to remove."""
-        written = [self._folders(dict.fromkeys(self._partitions_of(commit), [commit])) for commit in self.commits()]
-        return sorted(set().union(*written) - set(self._folders(self.partitions())))
-
-    def _partitions_of(self, commit: Commit) -> list[str]:
-        if not self._partition_by:
-            return [""]
-        return self._location.partition_names(self._partition_by[0], commit.folder_name)
-
-    def _folders(self, partitions: Partitions) -> list[str]:
-        return [f"{self.path}/{commit.folder_name}/{name}" for name in partitions for commit in partitions[name]]
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in this dataset's schema: other columns are left out and absent ones are null."""
-        sources = {name: f"`{name}`" for name in rows.columns}
-        return rows.selectExpr(
-            *[
-                f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
-                for field in self.schema
-            ]
-        )
-
-    def _write(self, rows: DataFrame, kind: Kind, label: str, version: int | None = None) -> Commit:
+        """The folders that new readers and writers no longer need, for a retention job to remove."""
+        bookmark = max(self._versions_in(_BOOKMARK), default=0)
+        live = {(commit.version, name) for name, commits in self.partitions().items() for commit in commits}
+        in_use, hidden = {version for version, _ in live}, []
+        for version in (version for version in self._versions_in(".") if version < bookmark):
+            names = self._partitions_in(_folder(version)) if version in in_use else [""]
+            hidden += [f"{self.path}/{_folder(version)}/{name}" for name in names if (version, name) not in live]
+        return sorted(hidden)
+
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = self.version() if version is None else version
+        return _Manifest(**json.loads(self._location.read_text(f"{_folder(version)}/{_MANIFEST}") if version else "{}"))
+
+    def _crowded(self) -> Partitions:
+        crowded = {}
+        for name, commits in self.partitions().items():
+            level, count = Counter(commit.level for commit in commits).most_common(1)[0]
+            if count >= FAN_IN:
+                crowded[name] = [commit for commit in commits if commit.level == level]
+        return crowded
+
+    def _versions_in(self, folder: str) -> list[int]:
+        return [int(name.partition("=")[2]) for name in self._location.partition_names(_COMMIT, folder)]
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return self._location.partition_names(*self._partition_by, folder) if self._partition_by else [""]
+
+    def _write(self, rows: DataFrame, level: int, hidden: Partitions | None, label: str | None = None) -> Commit:
+        """Commit ``rows`` in place of the ``hidden`` commits, or of all if that is None."""
         staging = f"_staging-{uuid.uuid4().hex}"
         with overridden(rows.sparkSession, _WRITE_SETTINGS):
-            self._conformed(rows).write.partitionBy(self._partition_by).parquet(f"{self.path}/{staging}")
-        commit = Commit(version or self.version() + 1, kind, quote(label, safe=""))
-        self._location.rename_child(staging, commit.folder_name)
+            rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/{staging}")
+        return self._commit(staging, level, hidden, label)
+
+    def _commit(self, staging: str, level: int, hidden: Partitions | None, label: str | None) -> Commit:
+        """If another write takes the next version first, build on that one and try again."""
+        while True:
+            manifest = self._manifest()
+            manifest.version += 1
+            commit = Commit(manifest.version, level)
+            if hidden:
+                manifest.hide(hidden)
+            else:
+                manifest.live, manifest.last_delivery = {} if hidden is None else manifest.live, commit.version
+            for name in self._partitions_in(staging):
+                manifest.add(name, commit)
+            if label:
+                manifest.labels[label.partition("#")[0]] = label, commit.version, level
+            self._location.write_text(f"{staging}/{_MANIFEST}", json.dumps(asdict(manifest)))
+            if self._location.rename_child(staging, _folder(commit.version)):
+                break
+
+        if bookmarks := self._versions_in(_BOOKMARK):
+            self._location.rename_child(f"{_BOOKMARK}/{_folder(max(bookmarks))}", f"{_BOOKMARK}/{_folder(commit.version)}")
+        else:
+            self._location.create_folder(f"{_BOOKMARK}/{_folder(commit.version)}")
         return commit
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` in ``schema``: other columns are left out and absent ones are null."""
+    sources = {name: f"`{name}`" for name in rows.columns}
+    casts = [f"CAST({sources.get(it.name, 'NULL')} AS {it.dataType.simpleString()}) AS `{it.name}`" for it in schema]
+    return rows.selectExpr(*casts)

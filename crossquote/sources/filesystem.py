@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +16,23 @@ class Location:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_folder(self) -> bool:
-        """Whether a folder exists here."""
-        return self._system.isDirectory(self._path)
+    def is_folder(self, name: str = ".") -> bool:
+        """Whether a folder exists here, or under ``name`` in here."""
+        return self._system.isDirectory(self._new_path(self._path, name))
 
-    def create_folder(self) -> None:
-        """Make the folder and its parents, unless they exist."""
-        self._system.mkdirs(self._path)
+    def create_folder(self, name: str = ".") -> None:
+        """Make the folder, or the one of that ``name`` in it, and its parents, unless they exist."""
+        self._system.mkdirs(self._new_path(self._path, name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._system.open(self._new_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a file in the folder."""
+        with closing(self._system.create(self._new_path(self._path, name))) as stream:
+            stream.write(text.encode())
 
     def fingerprint(self) -> str:
         """A digest of the path, its size and its time of last change."""
@@ -34,12 +45,22 @@ class Location:
         folder = self._new_path(self._path, subfolder)
         if not self._system.isDirectory(folder):
             return []
-        # The listing comes over as one text: a call per entry would slow a stream down as its commits add up.
+        # The listing comes over as one text: a call per entry would be slow for thousands of them.
         paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(folder))
         return re.findall(rf"/({column}=[^/,]*)[,}}]", self._apache.commons.lang3.ArrayUtils.toString(paths))
 
-    def rename_child(self, old_name: str, new_name: str) -> None:
-        """Rename an entry of the folder, refusing to land on an existing one."""
+    def rename_child(self, old_name: str, new_name: str) -> bool:
+        """Rename a folder in here. False if someone else took the new name, or the folder itself, first."""
         source, target = self._new_path(self._path, old_name), self._new_path(self._path, new_name)
-        if self._system.exists(target) or not self._system.rename(source, target):
-            raise OSError(f"Could not rename {source.toString()} to {new_name}.")
+        if self._system.exists(target):
+            return False
+        if self._system.rename(source, target):
+            # Onto a folder that appeared in the meantime, Hadoop moves the source inside it.
+            nested = self._new_path(target, source.getName())
+            if not self._system.exists(nested):
+                return True
+            if self._system.rename(nested, source):
+                return False
+        elif self._system.exists(target) or not self._system.exists(source):
+            return False
+        raise OSError(f"Could not rename {source.toString()} to {new_name}.")

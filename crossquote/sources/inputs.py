@@ -17,6 +17,8 @@ INPUT_SCHEMAS = {
     "trades": ARCHIVE_SCHEMA,
     "trade_messages": MESSAGE_SCHEMA,
     "average_messages": MESSAGE_SCHEMA,
+    "audit_trade_messages": MESSAGE_SCHEMA,
+    "audit_average_messages": MESSAGE_SCHEMA,
     "binance_frames": f"{_FRAME}, site string, payload string",
     "bitfinex_frames": f"{_FRAME}, kind string, trade struct<mts bigint, price double, amount double, symbol string>",
     "coinbase_frames": f"{_FRAME}, payload string",
@@ -24,6 +26,7 @@ INPUT_SCHEMAS = {
     "kraken_frames": f"{_FRAME}, payload string",
     "symbol_files": "file_name string, file_text string",
     "venues": "venue string, display_name string",
+    "venue_fees": "venue string, fee_rate double",
 }
 
 # The options of a file stream and of a Kafka stream that deliver a backlog in bounded batches.

@@ -33,6 +33,7 @@ TRADES = TableSpec(
 )
 # Trades that arrive as deliveries: a later delivery wins whatever its ids are.
 DELIVERED_TRADES = replace(TRADES, name="delivered_trades", order=(VERSION, "trade_id"))
+COLD_TRADES = replace(TRADES, name="cold_trades", fed_in_time_order=False)
 # An average computed from trades has their sums. One loaded from the topic has a record of its deliveries instead.
 AVERAGES = TableSpec(
     "averages",
@@ -101,6 +102,7 @@ TABLES = {
     for spec in (
         TRADES,
         DELIVERED_TRADES,
+        COLD_TRADES,
         AVERAGES,
         DIFFS,
         SPREADS,
@@ -133,16 +135,17 @@ JUDGED_TRADES = DatasetSpec(
 
 # What a streaming job hands from one micro-batch to the next.
 OPEN_ALERTS = DatasetSpec("state/open_alerts", ALERTS.schema)
-RECENT_TRADES = DatasetSpec("state/recent_trades", f"trade_id bigint, {TRADE_COLUMNS}")
+RECENT_TRADES = DatasetSpec("state/recent_trades", ARCHIVE_SCHEMA)
 JOB_STATES = (OPEN_ALERTS, RECENT_TRADES)
 
 BAD_FRAMES = DatasetSpec(
     "quarantine/frames",
-    "feed string, frame_id bigint, part_no int, received_at timestamp, "
-    "symbol string, content string, reject_reason string",
+    "feed string, frame_id bigint, part_no int, received_at timestamp, venue string, symbol string, "
+    "trade_time timestamp, price string, quantity string, content string, reject_reason string",
 )
 BAD_TRADE_MESSAGES = DatasetSpec("quarantine/trade_messages", f"{MESSAGE_SCHEMA}, reject_reason string")
 BAD_AVERAGE_MESSAGES = DatasetSpec("quarantine/average_messages", f"{MESSAGE_SCHEMA}, reject_reason string")
 INCOMPLETE_TRADES = DatasetSpec("quarantine/incomplete_trades", f"{ARCHIVE_SCHEMA}, reject_reason string")
+LATE_TRADES = DatasetSpec("quarantine/late_trades", f"{ARCHIVE_SCHEMA}, reject_reason string")
 UNENCODABLE_TRADES = DatasetSpec("quarantine/unencodable_trades", f"{ARCHIVE_SCHEMA}, reject_reason string")
 SYMBOL_FINDINGS = DatasetSpec("quarantine/symbol_lines", "venue string, line_no int, symbol string, finding string")

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crossquote.functions.times import utc_day
+from crossquote.functions.times import MICROSECOND, utc_day
 from crossquote.operators.relational import latest_by_key
-from crossquote.sources.datasets import VERSION, Commit, Dataset, Kind, Partitions
+from crossquote.sources.datasets import VERSION, Commit, Dataset, Partitions
 
 _DAY = "day"
 
@@ -51,12 +52,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> Commit:
         """Insert or update ``rows`` without reading the table. Repeating a ``label`` changes nothing."""
-        laid_out = self._laid_out(rows, rebalance=not self.spec.fed_in_time_order)
+        laid_out = self._as_they_come(rows) if self.spec.fed_in_time_order else self._clustered(rows)
         return self._forwarded(self.dataset.append(laid_out, label))
 
-    def replace(self, rows: DataFrame) -> Commit:
-        """Make ``rows``, one per key, the whole table."""
-        return self._forwarded(self.dataset.replace(self._laid_out(rows)))
+    def absorb(self, rows: DataFrame, label: str) -> Commit:
+        """`upsert` a stream's batch, and merge it with earlier ones as they add up, so that reads stay cheap."""
+        commit = self.dataset.absorb(self._as_they_come(rows), label, lambda stored: self._clustered(self._winners(stored)))
+        return self._forwarded(commit)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
+        """Make ``rows``, one per key, the whole table. Repeating a ``label`` changes nothing."""
+        return self._forwarded(self.dataset.replace(self._clustered(rows), label))
 
     def compact(self) -> None:
         """Rewrite the days that had upserts since the last compaction, with one row per key.
@@ -65,10 +71,21 @@ class KeyedTable:
         meanwhile stay on top of the result.
         """
         partitions = self.dataset.partitions()
-        touched = {name: commits for name, commits in partitions.items() if max(commits).kind is Kind.DELTA}
-        if touched:
-            newest = max(commit.version for commits in touched.values() for commit in commits)
-            self.dataset.compact(self._laid_out(self._winners(touched)), through=newest)
+        if touched := {name: commits for name, commits in partitions.items() if len(commits) > 1 or not commits[0].level}:
+            self.dataset.rewrite(self._clustered(self._winners(self.dataset.scan(touched))), touched)
+
+    def rewrite(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of these ``days``, all at once, with the one per key that ``change`` makes of them.
+
+        This is how rows are removed. It is not forwarded.
+        """
+        if days:
+            partitions = _of_days(self.dataset.partitions(), days)
+            self.dataset.rewrite(self._clustered(change(self._current(partitions))), partitions)
+
+    def days(self) -> list[date]:
+        """The UTC days that have rows."""
+        return sorted(date.fromisoformat(name.removeprefix(f"{_DAY}=")) for name in self.dataset.partitions())
 
     def read(self, days: Collection[date] | None = None, as_of: int | None = None) -> DataFrame:
         """The table, or the given UTC days of it, now or at version ``as_of``.
@@ -76,14 +93,15 @@ class KeyedTable:
         Only days that may hold a key twice are shuffled. Filters on key columns reach the Parquet scan.
         """
         partitions = self.dataset.partitions(as_of)
-        if days is not None:
-            partitions = {name: partitions[name] for name in partitions.keys() & {f"{_DAY}={day}" for day in days}}
-        contested = {name: commits for name, commits in partitions.items() if self._may_repeat_keys(commits)}
-        settled = {name: commits for name, commits in partitions.items() if name not in contested}
-        if contested and not settled:
-            return self._winners(contested)
-        rows = self.dataset.scan(settled).drop(_DAY, VERSION)
-        return rows.unionByName(self._winners(contested)) if contested else rows
+        return self._current(partitions if days is None else _of_days(partitions, days))
+
+    def read_period(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The rows from ``start`` up to but not including ``end``, without opening other days. No zone means UTC."""
+        start, end = (time and time.replace(tzinfo=time.tzinfo or UTC).astimezone(UTC) for time in (start, end))
+        first, last = start.date() if start else date.min, (end - MICROSECOND).date() if end else date.max
+        rows = self.read([day for day in self.days() if first <= day <= last] if start or end else None)
+        rows = rows.where(F.col(self.spec.time) >= start) if start else rows
+        return rows.where(F.col(self.spec.time) < end) if end else rows
 
     def stored_rows(self) -> DataFrame:
         """Every row on file with its ``version``, including those that lose to a later one."""
@@ -93,24 +111,42 @@ class KeyedTable:
         """The rows of one write."""
         return self.dataset.read_commit(commit).drop(_DAY)
 
+    def _current(self, partitions: Partitions) -> DataFrame:
+        contested = {name: commits for name, commits in partitions.items() if self._may_repeat_keys(commits)}
+        settled = {name: commits for name, commits in partitions.items() if name not in contested}
+        rows = self._winners(self.dataset.scan(contested)) if contested else self.dataset.scan(settled)
+        if contested and settled:
+            rows = rows.unionByName(self.dataset.scan(settled))
+        return rows.drop(_DAY, VERSION)
+
     def _may_repeat_keys(self, commits: Sequence[Commit]) -> bool:
-        return len(commits) > 1 or (commits[0].kind is Kind.DELTA and self.spec.order != (VERSION,))
+        return len(commits) > 1 or (commits[0].level == 0 and self.spec.order != (VERSION,))
 
-    def _winners(self, partitions: Partitions) -> DataFrame:
-        return latest_by_key(self.dataset.scan(partitions).drop(_DAY), self.spec.key, self.spec.order).drop(VERSION)
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        return latest_by_key(stored, self.spec.key, self.spec.order)
 
     def _forwarded(self, commit: Commit) -> Commit:
         """A repeated write is forwarded again, as that may be where it failed, but never over a newer one."""
-        if self._forward and commit.version == self.dataset.version():
+        if self._forward and commit.version == self.dataset.last_delivery():
             rows, order = self.written_by(commit), [name for name in self.spec.order if name != VERSION]
             self._forward(latest_by_key(rows, self.spec.key, order) if order else rows)
         return commit
 
-    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
-        """Arrange rows into sorted files. Rebalancing evens them out: it splits a busy day and merges quiet ones."""
-        partition = [_DAY] if self.spec.time else []
-        if partition:
-            rows = rows.withColumn(_DAY, utc_day(self.spec.time))
-        if rebalance:
+    def _with_partition(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return (rows.withColumn(_DAY, utc_day(self.spec.time)), [_DAY]) if self.spec.time else (rows, [])
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows into files that each hold a range of keys, so that a filter on the pair skips nearly all."""
+        rows, partition = self._with_partition(rows)
+        return rows.repartitionByRange(*partition, *self.spec.key).sortWithinPartitions(*partition, *self.spec.key)
+
+    def _as_they_come(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows into sorted files in one pass. Rebalancing splits a busy day and merges quiet ones."""
+        rows, partition = self._with_partition(rows)
+        if not self.spec.fed_in_time_order:
             rows = rows.hint("rebalance", *partition)
         return rows.sortWithinPartitions(*partition, *self.spec.key)
+
+
+def _of_days(partitions: Partitions, days: Collection[date]) -> Partitions:
+    return {name: partitions[name] for name in partitions.keys() & {f"{_DAY}={day}" for day in days}}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossquote.sources.datasets import Dataset
+from crossquote.sources.datasets import Commit, Dataset
 from crossquote.sources.inputs import FILE_PORTIONS, KAFKA_PORTIONS, MESSAGE_SCHEMA
 
 
@@ -14,9 +14,23 @@ class FolderTopic:
         self._dataset = Dataset(spark, path, MESSAGE_SCHEMA)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        """Add ``messages``, unless ``label`` was published before."""
+        """Add ``messages``, unless ``label`` was published before.
+
+        Messages without a ``message_id`` get unique ones above all earlier ids, rising within each task.
+        """
+        if "message_id" not in messages.columns:
+            # A row's number in its task is the low 33 bits of this id. It goes above 20 bits for the task.
+            place = F.shiftleft(F.monotonically_increasing_id() % 2**33, 20) + F.spark_partition_id()
+            messages = messages.withColumn("message_id", self._last_id() + 1 + place)
         self._dataset.append(messages, label)
 
+    def _last_id(self) -> int:
+        for version in range(self._dataset.version(), 0, -1):
+            last = self._dataset.read_commit(Commit(version, 0)).agg(F.max("message_id")).first()[0]
+            if last is not None:
+                return last
+        return 0
+
     def read(self) -> DataFrame:
         """All messages published so far."""
         return self._dataset.read()

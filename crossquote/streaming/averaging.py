@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.functions.numbers import PRICE_TOLERANCE, varies
+from crossquote.functions.numbers import PRICE_TOLERANCE
 from crossquote.functions.times import HOUR, MINUTE, interval
 from crossquote.keys import LISTING, TRADE
 from crossquote.maintenance.averages import revise_averages
+from crossquote.operators import kernels
 from crossquote.operators.messages import decode_trades, encode_averages, without_accepted_bytes
 from crossquote.operators.prices import price_aggregates
 from crossquote.operators.relational import accepted, rejected
@@ -16,6 +17,7 @@ from crossquote.operators.spreads import price_diffs
 from crossquote.operators.trades import at_table_precision
 from crossquote.sources.layout import AVERAGE_TOPIC, AVERAGES, BAD_TRADE_MESSAGES, DIFFS, TRADES, UNIQUE_TRADES
 from crossquote.sources.store import Store
+from crossquote.streaming.clock import EVENT_TIME, watermarked, window_start
 from crossquote.streaming.runner import Output
 
 # How long after its end a window still accepts rows.
@@ -25,12 +27,10 @@ ALLOWED_DELAY = MINUTE
 def closed_averages(messages: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
     """Each minute price of a stream of trade messages, once the newest trade is ``delay`` past its end."""
     return (
-        accepted(decode_trades(messages))
-        .select(*TRADE)
-        .withWatermark("trade_time", interval(delay))
-        .groupBy(F.window("trade_time", interval(MINUTE)), *LISTING)
-        .agg(*price_aggregates())
-        .withColumn("window_start", F.col("window.start"))
+        watermarked(accepted(decode_trades(messages)).select(*TRADE), "trade_time", delay)
+        .groupBy(F.window(EVENT_TIME, interval(MINUTE)), *LISTING)
+        .agg(*price_aggregates(exact=True))
+        .withColumn("window_start", window_start())
         .drop("window")
     )
 
@@ -40,8 +40,8 @@ def storing_job(messages: DataFrame, store: Store) -> list[Output]:
 
     def write(batch: DataFrame, label: str) -> None:
         trades = at_table_precision(accepted(batch)).withColumnRenamed("message_id", "trade_id")
-        store.table(TRADES).upsert(trades, label)
-        store.dataset(BAD_TRADE_MESSAGES).append(rejected(batch), label)
+        store.table(TRADES).absorb(trades, label)
+        store.dataset(BAD_TRADE_MESSAGES).absorb(rejected(batch), label)
 
     return [Output("trades", without_accepted_bytes(decode_trades(messages)), write)]
 
@@ -50,9 +50,8 @@ def publishing_job(messages: DataFrame, store: Store, delay: timedelta = ALLOWED
     """Store and publish closed averages. One aggregation feeds both, so table and topic can't disagree."""
 
     def write(batch: DataFrame, label: str) -> None:
-        store.table(AVERAGES).upsert(batch, label)
-        envelope = {"message_id": F.unix_micros(F.current_timestamp()), "received_at": F.current_timestamp()}
-        store.topic(AVERAGE_TOPIC).publish(encode_averages(batch).withColumns(envelope), label)
+        store.table(AVERAGES).absorb(batch, label)
+        store.topic(AVERAGE_TOPIC).publish(encode_averages(batch).withColumn("received_at", F.now()), label)
 
     return [Output("averages", closed_averages(messages, delay), write)]
 
@@ -74,8 +73,8 @@ def direct_spread_job(messages: DataFrame, store: Store, delay: timedelta = ALLO
     """
 
     def write(batch: DataFrame, label: str) -> None:
-        store.table(AVERAGES).upsert(batch, label)
-        store.table(DIFFS).upsert(price_diffs(batch, PRICE_TOLERANCE), label)
+        store.table(AVERAGES).absorb(batch, label)
+        store.table(DIFFS).absorb(price_diffs(batch, PRICE_TOLERANCE), label)
 
     return [Output("direct_spreads", closed_averages(messages, delay), write)]
 
@@ -93,17 +92,27 @@ def revising_job(messages: DataFrame, store: Store) -> list[Output]:
 
 
 def deduplicating_job(messages: DataFrame, store: Store, memory: timedelta = HOUR) -> list[Output]:
-    """Pass on each distinct trade when first seen. Trades ``memory`` older than the newest are forgotten and refused.
+    """Pass on each distinct trade when first seen, and forget it ``memory`` later.
 
-    ``dropDuplicates`` would shuffle every copy of a trade to one task, whereas an aggregation merges
-    them beforehand. It reports a trade in each batch that holds it; it is new if that is its only batch.
+    Memory runs on the job's own clock and not on the trades', so no trade is ever too late to be
+    passed on. Each task drops its own copies first, or all copies of a trade would meet in one task.
     """
+    decoded = accepted(decode_trades(messages)).select(*TRADE)
+    # Adding zero turns a negative zero into the other one.
+    trades = decoded.withColumns({name: F.col(name) + 0.0 for name in ("price", "quantity")})
     unique = (
-        accepted(decode_trades(messages))
-        .select(*TRADE, F.current_timestamp().alias("batch_time"))
-        .withWatermark("trade_time", interval(memory))
-        .groupBy(*TRADE)
-        .agg(varies("batch_time").alias("seen_before"))
-        .where(~F.col("seen_before"))
+        trades.mapInArrow(kernels.distinct_per_batch, trades.schema.toNullable())
+        .withColumn("seen_at", F.now())
+        .withWatermark("seen_at", interval(memory))
+        .dropDuplicatesWithinWatermark(list(TRADE))
     )
-    return [Output("unique_trades", unique, store.dataset(UNIQUE_TRADES).append, mode="update")]
+
+    def write(batch: DataFrame, label: str) -> None:
+        dataset = store.dataset(UNIQUE_TRADES)
+        if dataset.find(label):
+            # A replayed batch is already stored, but the state still has to learn its trades.
+            batch.write.format("noop").mode("append").save()
+        else:
+            dataset.absorb(batch, label)
+
+    return [Output("unique_trades", unique, write, cache=False)]

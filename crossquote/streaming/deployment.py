@@ -6,7 +6,7 @@ from datetime import timedelta
 from functools import partial
 
 from crossquote.functions.numbers import PRICE_TOLERANCE
-from crossquote.operators.catalogue import catalogue, symbol_lines
+from crossquote.maintenance.catalogue import full_catalogue
 from crossquote.operators.feeds import CATALOGUE_FEEDS, FEEDS
 from crossquote.session import materialise_measured
 from crossquote.sources.inputs import read_symbol_files, stream_input
@@ -101,6 +101,6 @@ class Deployment:
     def _ingest(self) -> list[Output]:
         spark, symbols = self.store.spark, None
         if set(self.feeds) & set(CATALOGUE_FEEDS):
-            symbols = materialise_measured(catalogue(symbol_lines(read_symbol_files(spark, self.data_dir))))
+            symbols = materialise_measured(full_catalogue(read_symbol_files(spark, self.data_dir), self.store))
         frames = {feed: stream_input(spark, self.data_dir, f"{feed}_frames", in_portions=True) for feed in self.feeds}
         return ingest_job(frames, self.store, symbols, self.aliases, self.max_clock_lead)

@@ -39,9 +39,8 @@ def ingest_job(
         candidates = candidates.withColumn("reject_reason", reason)
 
     def publish(batch: DataFrame, label: str) -> None:
-        messages = encode_trades(accepted(batch)).withColumnRenamed("frame_id", "message_id")
-        store.topic(TRADE_TOPIC).publish(messages, label)
-        store.dataset(BAD_FRAMES).append(rejected(batch), label)
+        store.topic(TRADE_TOPIC).publish(encode_trades(accepted(batch)), label)
+        store.dataset(BAD_FRAMES).absorb(rejected(batch), label)
 
     # Only the quarantine needs the raw content, which is most of a row's size.
     lean = candidates.withColumn("content", F.when(F.col("reject_reason").isNotNull(), F.col("content")))

@@ -1,5 +1,6 @@
 """Jobs that watch a stream of decoded trades."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,17 @@ from crossquote.keys import LISTING, TRADE
 from crossquote.operators.matches import dearer_matches
 from crossquote.operators.prices import price_aggregates
 from crossquote.operators.trades import usable_trades
-from crossquote.sources.layout import BURSTS, MATCHES, PRICE_BOARD, RECENT_TRADES, SLIDING_VWAPS
+from crossquote.sources.layout import BURSTS, LATE_TRADES, MATCHES, PRICE_BOARD, RECENT_TRADES, SLIDING_VWAPS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
+from crossquote.streaming.clock import EVENT_TIME, watermarked, window_start
 from crossquote.streaming.runner import Output
 
+_log = logging.getLogger(__name__)
+
 
 def _watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
-    return usable_trades(trades).select(*TRADE).withWatermark("trade_time", interval(delay))
+    return watermarked(usable_trades(trades).select(*TRADE), "trade_time", delay)
 
 
 def sliding_vwap_job(
@@ -26,11 +30,11 @@ def sliding_vwap_job(
     """Store each listing's weighted price over windows of ``width`` that start every minute, as they close."""
     windows = (
         _watermarked(trades, delay)
-        .groupBy(F.window("trade_time", interval(width), interval(MINUTE)), *LISTING)
+        .groupBy(F.window(EVENT_TIME, interval(width), interval(MINUTE)), *LISTING)
         .agg(*price_aggregates("vwap"))
-        .select(F.col("window.start").alias("window_start"), *LISTING, "vwap", "volume", "trade_count")
+        .select(window_start(), *LISTING, "vwap", "volume", "trade_count")
     )
-    return [Output("sliding_vwaps", windows, store.table(SLIDING_VWAPS).upsert)]
+    return [Output("sliding_vwaps", windows, store.table(SLIDING_VWAPS).absorb)]
 
 
 def price_board_job(trades: DataFrame, store: Store) -> list[Output]:
@@ -45,7 +49,7 @@ def price_board_job(trades: DataFrame, store: Store) -> list[Output]:
             "trade_count",
         )
     )
-    return [Output("price_board", board, store.table(PRICE_BOARD).upsert, mode="update")]
+    return [Output("price_board", board, store.table(PRICE_BOARD).absorb, mode="update")]
 
 
 def burst_job(
@@ -62,13 +66,13 @@ def burst_job(
     """
     bursts = (
         _watermarked(trades, delay)
-        .groupBy(F.session_window("trade_time", interval(max_pause)), *LISTING)
+        .groupBy(F.session_window(EVENT_TIME, interval(max_pause)), *LISTING)
         .agg(F.min("trade_time").alias("first_time"), F.max("trade_time").alias("last_time"), *price_aggregates("vwap"))
         .where(F.col("trade_count") >= min_trades)
         .drop("session_window", "turnover")
     )
     merge_first = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return [Output("bursts", bursts, store.table(BURSTS).upsert, settings=merge_first)]
+    return [Output("bursts", bursts, store.table(BURSTS).absorb, settings=merge_first)]
 
 
 def matching_job(
@@ -82,22 +86,27 @@ def matching_job(
 
     A stream-to-stream join would list every matching couple, which is quadratic on a busy pair.
     Instead each batch is counted together with the trades of the last ``delay + horizon``, and
-    older ones are forgotten. A trade more than ``delay`` behind those of earlier batches is late
-    and left out, as under a watermark.
+    older ones are forgotten. A trade more than ``delay`` behind those of earlier batches can no longer
+    be judged, and is quarantined. No trade moves the clock beyond its own arrival.
     """
+    instant = F.unix_micros("trade_time")
 
-    def near_the_clock(rows: DataFrame, seen: DataFrame, reach: timedelta) -> DataFrame:
-        instant = F.unix_micros("trade_time")
-        return rows.where(instant >= seen.agg(F.max(instant)).first()[0] - micros(reach))
+    def clock_of(seen: DataFrame) -> int:
+        return seen.agg(F.max(F.least(instant, F.unix_micros("received_at")))).first()[0]
 
     def write(batch: DataFrame, label: str) -> None:
         state = store.dataset(RECENT_TRADES)
-        if state.find(label):
+        if state.find(label) or batch.isEmpty():
             return
-        if state.commits():
+        if state.version():
             recent = state.read()
-            batch = near_the_clock(batch, recent, delay).unionByName(recent)
-        store.table(MATCHES).upsert(dearer_matches(batch, horizon, min_ratio), label)
-        state.replace(near_the_clock(batch, batch, delay + horizon), label)
-
-    return [Output("matches", usable_trades(trades).select("trade_id", *TRADE), write)]
+            is_late = instant < clock_of(recent) - micros(delay)
+            late = batch.where(is_late).withColumn("reject_reason", F.lit("too_late_to_match"))
+            if count := late.count():
+                _log.warning("Quarantined %d trades that came too late to be matched.", count)
+                store.dataset(LATE_TRADES).absorb(late, label)
+            batch = batch.where(~is_late).unionByName(recent)
+        store.table(MATCHES).absorb(dearer_matches(batch, horizon, min_ratio), label)
+        state.replace(batch.where(instant >= clock_of(batch) - micros(delay + horizon)), label)
+
+    return [Output("matches", usable_trades(trades).select("trade_id", "received_at", *TRADE), write, cache=False)]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from crossquote.operators.deliveries import in_arrival_order
+from crossquote.sources.datasets import batch_label
+from crossquote.sources.inputs import FILE_PORTIONS
 from crossquote.sources.layout import DatasetSpec
 from crossquote.sources.store import Store
 from crossquote.streaming.runner import Output, run, running
@@ -14,12 +16,16 @@ Job = Callable[[DataFrame, Store], Sequence[Output]]
 
 
 class Replay:
-    """A job that reads an inbox in the store, into which deliveries are dropped one at a time."""
+    """A job that reads an inbox in the store, into which deliveries are dropped one at a time.
 
-    def __init__(self, job: Job, schema: StructType, store: Store):
+    A job ``with_portions`` is also given ``portions``: the same inbox in batches of bounded size.
+    """
+
+    def __init__(self, job: Job, schema: StructType, store: Store, with_portions: bool = False):
         self._store = store
         self._inbox = store.dataset(DatasetSpec("topics/replay", schema.toNullable().toDDL()))
-        self._outputs = job(self._inbox.stream(), store)
+        more = {"portions": self._inbox.stream(**FILE_PORTIONS)} if with_portions else {}
+        self._outputs = job(self._inbox.stream(), store, **more)
 
     def resume(self, *deliveries: DataFrame) -> None:
         """Start the job from its saved progress with ``deliveries`` as its backlog, and stop it when that is done."""
@@ -27,16 +33,17 @@ class Replay:
             self._deliver(delivery)
         run(self._outputs, self._store)
 
-    def play(self, *deliveries: DataFrame) -> None:
+    def play(self, *deliveries: DataFrame, after_each: Callable[[], object] = lambda: None) -> None:
         """Keep the job running while the ``deliveries`` arrive one after another, each as a batch of its own."""
         with running(self._outputs, self._store) as queries:
             for delivery in deliveries:
                 self._deliver(delivery)
                 for query in queries:
                     query.processAllAvailable()
+                after_each()
 
     def _deliver(self, rows: DataFrame) -> None:
-        self._inbox.append(rows, f"delivery-{self._inbox.version()}")
+        self._inbox.append(rows, batch_label("delivery", self._inbox.version()))
 
 
 def replay_in_batches(job: Job, rows: DataFrame, id_column: str, batches: int, store: Store) -> None:

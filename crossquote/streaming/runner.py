@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crossquote.session import cached, overridden
+from crossquote.session import STATE_SETTINGS, cached, overridden
+from crossquote.sources.datasets import batch_label
 from crossquote.sources.store import Store
 from crossquote.streaming.progress import ProgressLog
 
@@ -26,7 +27,7 @@ class Output:
     ``write`` gets each batch of ``rows`` with a label, which is the same when the batch is replayed
     after a failure. Batches are computed into a cache first, and empty ones are left out. That lets
     ``write`` read a batch twice, or skip it, without updating the query's state twice or not at all.
-    A query without state whose ``write`` reads once can do without: it sets ``cache`` to false.
+    A query that has no state, or whose ``write`` reads each batch exactly once, sets ``cache`` to false.
     """
 
     name: str
@@ -66,14 +67,15 @@ def _start(output: Output, store: Store, trigger: Mapping[str, str | bool]) -> S
         .option("checkpointLocation", store.progress(output.name))
         .foreachBatch(partial(_write_batch, output))
     )
-    with overridden(store.spark, output.settings):
+    state = {name: store.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with overridden(store.spark, {**state, **output.settings}):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def _write_batch(output: Output, rows: DataFrame, number: int) -> None:
     spark = rows.sparkSession
     # The query id belongs to the checkpoint, so labels from a fresh start never collide with old ones.
-    label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+    label = batch_label(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
     # Stateful queries switch adaptive execution off, but the batch work that follows them needs it.
     with overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
         if not output.cache:

@@ -14,6 +14,7 @@ from crossquote.operators.spreads import on_venues, price_diffs
 from crossquote.sources.layout import ALERTS, BAD_AVERAGE_MESSAGES, DIFFS, OPEN_ALERTS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
+from crossquote.streaming.clock import EVENT_TIME, watermarked, window_start
 from crossquote.streaming.runner import Output
 
 
@@ -22,13 +23,12 @@ def closed_prices(messages: DataFrame, delay: timedelta = ALLOWED_DELAY) -> Data
 
     State is one price per listing and open minute, so a redelivery replaces a price and is never added to it.
     """
+    deliveries = accepted(decode_averages(messages)).select("window_start", *LISTING, "price", "message_id")
     return (
-        accepted(decode_averages(messages))
-        .select("window_start", *LISTING, "price", "message_id")
-        .withWatermark("window_start", interval(delay))
-        .groupBy(F.window("window_start", interval(MINUTE)), *LISTING)
+        watermarked(deliveries, "window_start", delay)
+        .groupBy(F.window(EVENT_TIME, interval(MINUTE)), *LISTING)
         .agg(F.max_by("price", "message_id").alias("price"))
-        .select(F.col("window.start").alias("window_start"), *LISTING, "price")
+        .select(window_start(), *LISTING, "price")
     )
 
 
@@ -43,12 +43,12 @@ def spread_job(
 
     def write_diffs(batch: DataFrame, label: str) -> None:
         # Venues are filtered only here, because the messages of any venue move the clock on.
-        store.table(DIFFS).upsert(price_diffs(on_venues(batch, venues), tolerance), label)
+        store.table(DIFFS).absorb(price_diffs(on_venues(batch, venues), tolerance), label)
 
     quarantine = store.dataset(BAD_AVERAGE_MESSAGES)
     return [
         Output("diffs", closed_prices(messages, delay), write_diffs),
-        Output("bad_averages", rejected(decode_averages(messages)), quarantine.append, cache=False),
+        Output("bad_averages", rejected(decode_averages(messages)), quarantine.absorb, cache=False),
     ]
 
 
@@ -69,7 +69,7 @@ def alert_job(
         if open_alerts.find(label):
             return
         alerts = advance_alerts(minute_edges(batch), open_alerts.read(), open_at, clear_below)
-        written = table.written_by(table.upsert(alerts, label))
+        written = table.written_by(table.absorb(alerts, label))
         open_alerts.replace(written.where(F.col("cleared_at").isNull()), label)
 
     return [Output("alerts", closed_prices(messages, delay), write)]

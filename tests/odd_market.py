@@ -19,6 +19,8 @@ _OPENING = datetime(2023, 11, 4, 23, 44, tzinfo=UTC)
 _SECONDS = 32 * 60
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_FEE_RATES = (0.001, None, 1.5, 0.002, 0.001, 0.0, 0.001)
+
 # Base, quote, price level, venues and relative number of trades.
 _LISTINGS = [
     ("XBT", "USD", 32000, [*VENUE_IDS, "stray", ""], 60),
@@ -83,7 +85,9 @@ def write_odd_market(folder: Path, seed: int = 1) -> None:
         "average_messages": _arrived([_average_message(trade, rng) for trade in trades], "message_id", trades)[::3],
         "symbol_files": [{"file_name": name, "file_text": text} for name, text in _SYMBOL_FILES.items()],
         "venues": [{"venue": venue, "display_name": venue.title()} for venue in VENUE_IDS],
+        "venue_fees": [{"venue": venue, "fee_rate": rate} for venue, rate in zip(VENUE_IDS, _FEE_RATES)],
     }
+    tables |= {f"audit_{topic}": tables[topic] for topic in ("trade_messages", "average_messages")}
     for position, (feed, render) in enumerate(_FRAME_MAKERS.items()):
         own = trades[position :: len(_FRAME_MAKERS)]
         frames = _arrived([render(trade, rng) for trade in own], "frame_id", own)

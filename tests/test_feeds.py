@@ -8,7 +8,7 @@ from crossquote.functions.times import MINUTE
 from crossquote.keys import TRADE
 from crossquote.operators.feeds import FEEDS, normalise
 from crossquote.plans.audits import feed_reject_report
-from crossquote.plans.ingestion import load_symbol_catalogue
+from crossquote.plans.ingestion import ingest_bitfinex_feed, load_symbol_catalogue, recover_unlisted_trades
 from crossquote.sources.inputs import INPUT_SCHEMAS
 from crossquote.sources.layout import BAD_FRAMES, SYMBOL_FINDINGS, TRADE_TOPIC
 from crossquote.streaming.deployment import Deployment
@@ -140,3 +140,41 @@ def test_symbol_lists_are_read_from_text_files_and_their_faults_reported(spark,
             ("kraken", 2, "", "no_symbol"),
         ],
     )
+
+
+def test_json_may_repeat_a_name_but_not_close_the_list_around_it(spark):
+    (text,) = match()
+    rows = [('{"id": 1, "id": 2, "size": "7", ' + text[1:],), (text + ',"end"] junk',)]
+    assert outcomes(spark, "coinbase", rows) == [(at(0), "XBT", "USD", "coinbase", "9.50", "2"), "broken_payload"]
+
+
+def test_bitfinex_numbers_are_read_back_whatever_the_key_holds(spark, tmp_path):
+    trade = {"mts": MILLIS, "price": 9.5, "amount": -2.0, "symbol": "tAB,USD"}
+    frames_of(spark, "bitfinex", [("new_trade", trade)]).write.parquet(f"{tmp_path}/bitfinex_frames.parquet")
+    assert rows_of(ingest_bitfinex_feed(spark, str(tmp_path)).drop("msg_key")) == [(9.5, 2)]
+
+
+def test_stranded_trades_are_recovered_once_and_their_symbols_stay_known(spark, store, tmp_path):
+    def capture(*trades):
+        payloads = [json.dumps({"data": {"T": MILLIS, "s": symbol, "p": price, "q": "1"}}) for symbol, price in trades]
+        frames = frames_of(spark, "binance", [("com", payload) for payload in payloads])
+        frames.write.mode("append").parquet(f"{tmp_path}/binance_frames.parquet")
+
+    def key(listing):
+        return f"2020-01-31 10:00:00.250000+00:00,{listing}"
+
+    capture(("ETHBTC", "1"), *[("DOGEBUSD", "2")] * 2, ("BTC", "3"), ("A,BTC", "4"), ("NEWBTC", "nan"), (None, "5"))
+    update = json.dumps({"data": [{"timestamp": "2020-01-31T10:00:00.25Z", "price": "6", "quantity": "1"}]})
+    frames_of(spark, "hitbtc", [("updateTrades", "NEWUSD", update)]).write.parquet(f"{tmp_path}/hitbtc_frames.parquet")
+    files = {"binance.pair": "ETHBTC\n", "binance.base": "ETH\n", "binance.quote": "BTC\nUSD\n\nBUSD\n", "hitbtc.quote": "USD"}
+    frame(spark, INPUT_SCHEMAS["symbol_files"], files.items()).write.parquet(f"{tmp_path}/symbol_files.parquet")
+
+    expected = [("binance", "DOGEBUSD", key("XDG,BUSD,binance"), "2,1")] * 2
+    expected += [("hitbtc", "NEWUSD", key("NEW,USDT,hitbtc"), "6,1")]
+    expected += [("binance", symbol, None, None) for symbol in ("BTC", "A,BTC")]
+    assert_same_rows(recover_unlisted_trades(spark, str(tmp_path), store_dir=store.root), expected)
+
+    capture(("DOGEBUSD", "7"))
+    assert_same_rows(recover_unlisted_trades(spark, str(tmp_path), store_dir=store.root), expected[3:])
+    assert_same_rows(store.topic(TRADE_TOPIC).read().select("msg_value"), [(b"%d,1" % n,) for n in (1, 2, 2, 6, 7)])
+    assert_same_rows(store.dataset(BAD_FRAMES).read().select("price"), [("3",), ("4",), ("5",), ("nan",)])

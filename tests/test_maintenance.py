@@ -1,15 +1,27 @@
 """Batch jobs quarantine what they can't use, and can be run again. The faulty rows are made up for the tests."""
 
 import math
+from itertools import permutations
 
 import pytest
 
 from crossquote.maintenance.averages import average_changes, backfill_averages, load_average_messages, revise_averages
-from crossquote.maintenance.trades import merge_outcomes, upsert_trades
+from crossquote.maintenance.tickers import rename_ticker
+from crossquote.maintenance.trades import archive_trades, merge_outcomes, upsert_trades
 from crossquote.maintenance.validation import decode_trade_dump, validate_archive
 from crossquote.operators.deliveries import in_arrival_order, split_at_midpoint
 from crossquote.operators.prices import minute_prices
-from crossquote.sources.layout import AVERAGES, BAD_AVERAGE_MESSAGES, DELIVERED_TRADES, INCOMPLETE_TRADES
+from crossquote.operators.spreads import all_spreads
+from crossquote.sources.layout import (
+    AVERAGES,
+    BAD_AVERAGE_MESSAGES,
+    COLD_TRADES,
+    DELIVERED_TRADES,
+    INCOMPLETE_TRADES,
+    SPREADS,
+    TRADES,
+)
+from crossquote.sources.tables import KeyedTable
 from tests.builders import at, average_messages, messages, trades, venues
 from tests.compare import assert_same_rows, rows_of
 
@@ -80,3 +92,52 @@ def test_deliveries_hold_every_row_once_and_in_order(spark, size):
     archive = trades(spark, [(at(0), "x", 1, 1)] * size)
     for parts in (split_at_midpoint(archive), in_arrival_order(archive, "trade_id", 3)):
         assert [row[0] for part in parts for row in rows_of(part)] == list(range(1, size + 1))
+
+
+def test_quantities_cancel_in_any_order_while_tiny_and_huge_ones_count(spark, store):
+    orders = list(permutations([0.1, 0.2, -0.1, -0.2]))
+    rows = [(at(minute), "x", 5, quantity) for minute, order in enumerate(orders) for quantity in order]
+    backfill_averages(trades(spark, [*rows, (at(0), "tiny", 5, 1e-300), (at(0), "huge", 5, 1e300)]).coalesce(1), store)
+    for label, quantity in enumerate((0.1, 0.2, -0.1, -0.2)):
+        revise_averages(trades(spark, [(at(0), "x", label, quantity)]), store, str(label))
+    found = rows_of(store.table(AVERAGES).read().select("venue", "price", "volume"))
+    assert set(found) == {("x", None, 0), ("tiny", 5, 1e-300), ("huge", 5, 1e300)}
+
+
+def interrupt_rewrite_of(spec, monkeypatch):
+    rewrite = KeyedTable.rewrite
+
+    def rewrite_or_fail(table, *arguments):
+        if table.spec == spec:
+            monkeypatch.undo()
+            raise OSError("connection lost")
+        rewrite(table, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "rewrite", rewrite_or_fail)
+
+
+def test_an_interrupted_archiving_is_completed_without_loss_or_doubles(spark, store, monkeypatch):
+    live, cold = store.table(TRADES), store.table(COLD_TRADES)
+    upsert_trades(trades(spark, [(time, "x", 1, 1) for time in (at(-2000), at(0, -1e-6), at(0), at(2000))]), live, "all")
+    interrupt_rewrite_of(TRADES, monkeypatch)
+    with pytest.raises(OSError):
+        archive_trades(live, cold, at(0))
+    assert live.read().count() == 4
+    for _ in range(2):
+        archive_trades(live, cold, at(0))
+    assert_same_rows(cold.stored_rows().select("trade_id"), [(1,), (2,)])
+    assert_same_rows(live.stored_rows().select("trade_id"), [(3,), (4,)])
+
+
+def test_an_interrupted_renaming_is_completed_and_merges_only_once(spark, store, monkeypatch):
+    in_tether = trades(spark, [(at(0), "x", 20, 3), (at(0), "y", 30, 1)]).replace("USD", "USDT")
+    averages = minute_prices(in_tether.union(trades(spark, [(at(0), "x", 10, 1)])))
+    store.table(AVERAGES).replace(averages)
+    store.table(SPREADS).replace(all_spreads(averages))
+    interrupt_rewrite_of(AVERAGES, monkeypatch)
+    with pytest.raises(OSError):
+        rename_ticker(store, "USDT", "USD")
+    for _ in range(2):
+        rename_ticker(store, "USDT", "USD")
+    assert_same_rows(store.table(AVERAGES).stored_rows().select("quote", "volume"), [("USD", 4), ("USD", 1)])
+    assert rows_of(store.table(SPREADS).stored_rows().select("quote", "low_price", "high_price")) == [("USD", 17.5, 30)]

@@ -4,16 +4,20 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crossquote.maintenance.trades import upsert_trades
 from crossquote.operators.spreads import price_diffs
+from crossquote.plans.serving import deviation_chart_series, read_pair_history
+from crossquote.session import overridden, shared_folder
+from crossquote.sources.datasets import FAN_IN, Dataset, batch_label
 from crossquote.sources.filesystem import Location
 from crossquote.sources.layout import AVERAGES, DELIVERED_TRADES, DIFFS, TRADES
 from crossquote.sources.mirror import Mirror
 from crossquote.sources.tables import KeyedTable
 from crossquote.sources.topics import KafkaTopic
-from tests.builders import at, frame, prices, trades
+from tests.builders import at, frame, messages, prices, trades
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 NEXT_DAY = 1440
@@ -70,12 +74,13 @@ def test_compaction_rewrites_only_touched_days_and_spares_readers_the_shuffle(sp
     assert_same_rows(content(table.stored_rows()), [(at(0), 1), (at(NEXT_DAY), 4)])
     assert "Exchange" not in plan_of(table.read())
     assert len(table.read().inputFiles()) == 2 and set(untouched) < set(table.read().inputFiles())
-    assert [Path(folder).name for folder in table.dataset.superseded()] == ["day=2020-02-01"] * 3
+    hidden = [Path(folder).name for folder in table.dataset.superseded()]
+    assert hidden == ["day=2020-02-01", "commit=0000000002", "commit=0000000003"]
 
-    commits = table.dataset.commits()
+    version = table.dataset.version()
     table.compact()
     table.upsert(prices(spark, [(NEXT_DAY, "x", 3)]), "3")
-    assert table.dataset.commits() == commits
+    assert table.dataset.version() == version
 
 
 def test_an_interrupted_compaction_leaves_the_table_complete(spark, store, monkeypatch):
@@ -97,17 +102,109 @@ def test_an_interrupted_compaction_leaves_the_table_complete(spark, store, monke
 def test_an_upsert_that_lands_during_a_compaction_survives_it(spark, store, monkeypatch):
     table = store.table(AVERAGES)
     table.upsert(prices(spark, [(0, "x", 1)]), "before")
-    finish = table.dataset.compact
+    finish = table.dataset.rewrite
 
-    def finish_after_an_upsert(rows, through):
+    def finish_after_an_upsert(rows, replaced):
         store.table(AVERAGES).upsert(prices(spark, [(0, "x", 2), (NEXT_DAY, "x", 3)]), "meanwhile")
-        return finish(rows, through)
+        return finish(rows, replaced)
 
-    monkeypatch.setattr(table.dataset, "compact", finish_after_an_upsert)
+    monkeypatch.setattr(table.dataset, "rewrite", finish_after_an_upsert)
     table.compact()
     assert_same_rows(content(table.read()), [(at(0), 2), (at(NEXT_DAY), 3)])
 
 
+def test_a_write_that_loses_the_race_for_a_version_takes_the_next(spark, store, monkeypatch):
+    table, rename = store.table(AVERAGES), Location.rename_child
+
+    def rename_after_a_rival(*arguments):
+        monkeypatch.undo()
+        store.table(AVERAGES).upsert(prices(spark, [(0, "x", 1), (1, "x", 2)]), "rival")
+        return rename(*arguments)
+
+    monkeypatch.setattr(Location, "rename_child", rename_after_a_rival)
+    assert table.upsert(prices(spark, [(0, "x", 3)]), "slow").version == 2
+    assert_same_rows(content(table.read()), [(at(0), 3), (at(1), 2)])
+
+
+def test_a_stream_keeps_its_table_compact(spark, store):
+    table = store.table(AVERAGES)
+    for number in range(FAN_IN + 1):
+        table.absorb(prices(spark, [(0, "x", number), (number + 1, "x", number)]), batch_label("stream", number))
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(content(table.read()), [(at(0), FAN_IN), *[(at(n + 1), n) for n in range(FAN_IN + 1)]])
+
+
+def test_appending_and_planning_a_read_cost_the_same_after_thousands_of_commits(spark, tmp_path, monkeypatch):
+    listed, read = [], []
+
+    class LocalFolder:
+        """A stand-in for `Location` that is fast enough for so many commits, and records what it is asked."""
+
+        def is_folder(self, name):
+            return (tmp_path / name).is_dir()
+
+        def create_folder(self, name):
+            (tmp_path / name).mkdir(parents=True)
+
+        def read_text(self, name):
+            read.append(text := (tmp_path / name).read_text())
+            return text
+
+        def write_text(self, name, text):
+            (tmp_path / name).write_text(text)
+
+        def partition_names(self, column, folder):
+            listed.extend(names := [entry.name for entry in (tmp_path / folder).glob(f"{column}=*")])
+            return names
+
+        def rename_child(self, old, new):
+            return (tmp_path / old).rename(tmp_path / new)
+
+    dataset, costs = Dataset(spark, str(tmp_path), "id long, part int", partition_by="part"), []
+    monkeypatch.setattr(dataset, "_location", LocalFolder())
+    for number in range(3000):
+        (tmp_path / "_staging" / "part=0").mkdir(parents=True)
+        dataset._commit("_staging", 0, {}, batch_label("stream", number))
+        if number in (10, 2999):
+            del listed[:], read[:]
+            dataset.append(spark.range(1).selectExpr("id", "0 AS part"), batch_label("probe", number))
+            assert len(dataset.partitions()["part=0"]) > number
+            costs.append((len(listed), len(read)))
+            assert max(map(len, read)) < 300
+    assert costs[0] == costs[1]
+
+
+def test_each_pair_lies_in_few_files_and_a_period_opens_only_its_days(spark, store):
+    rows = [(at(day * NEXT_DAY + n), f"coin {coin}", "USD", "x") for day in range(2) for coin in range(40) for n in range(5)]
+    table = store.table(AVERAGES)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(frame(spark, "window_start timestamp, base string, quote string, venue string", rows))
+    period = table.read_period(at(1), at(3))
+    assert_same_rows(period.select("window_start").distinct(), [(at(1),), (at(2),)])
+    assert len(period.inputFiles()) > 2 and all("day=2020-01-31" in file for file in period.inputFiles())
+    bases = [pq.read_table(file, columns=["base"], partitioning=None)["base"].to_pylist() for file in period.inputFiles()]
+    assert sum(min(held) <= "coin 25" <= max(held) for held in bases) <= 2
+
+
+def test_a_request_to_a_filled_store_writes_nothing(spark, store, odd_data):
+    def files():
+        return {*Path(store.root).rglob("*"), *Path(shared_folder(spark).removeprefix("file:")).iterdir()}
+
+    all_history = read_pair_history(spark, odd_data, start=None, end=None, store_dir=store.root).count()
+    before = files()
+    assert 0 < read_pair_history(spark, odd_data, store_dir=store.root).count() < all_history
+    assert deviation_chart_series(spark, odd_data, store_dir=store.root).collect()
+    assert files() <= before
+
+
+def test_a_topic_numbers_its_messages_uniquely_and_in_the_order_of_the_batches(spark, store):
+    topic = store.topic("all")
+    for label, count in (("a", 20), ("b", 0), ("c", 20)):
+        topic.publish(messages(spark, [(label, None)] * count).drop("message_id").repartition(3), label)
+    ids, keys = zip(*sorted(rows_of(topic.read().select("message_id", "msg_key"))))
+    assert len(set(ids)) == 40 and list(keys) == sorted(keys)
+
+
 def test_the_mirror_gets_one_row_per_key_under_the_database_names(spark, store, tmp_path):
     mirrored = replace(store, mirror=Mirror("parquet", {"path": f"{tmp_path}/database/{{table}}"}))
     averages = prices(spark, [(0, "x", 1), (0, "y", 3)])

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -62,6 +63,7 @@ def test_closed_minutes_leave_the_state(spark, store):
     with running(averaging.publishing_job(topic.subscribe(), store), store) as (query,):
         query.processAllAvailable()
         assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+        assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
     assert store.table(layout.AVERAGES).read().count() == 28
 
 
@@ -116,6 +118,41 @@ def test_a_trade_is_passed_on_once_in_whichever_batches_it_is_resent(spark, stor
     assert_same_rows(store.dataset(layout.UNIQUE_TRADES).read().select("price"), [(1.5,), (2,), (3,)])
 
 
+def test_an_unseen_trade_is_passed_on_however_late_and_once_even_after_a_failure(spark, store):
+    first, late = trade_messages(spark, [(at(90), "x", 1, 1)]), trade_messages(spark, [(at(0), "x", 2, 1)], first_id=2)
+    Replay(averaging.deduplicating_job, first.schema, store).resume(first)
+    with pytest.raises(StreamingQueryException, match="disk failure"):
+        Replay(crashing_after_each_write(averaging.deduplicating_job), first.schema, store).resume(late)
+    Replay(averaging.deduplicating_job, first.schema, store).resume(first, late)
+    assert_same_rows(store.dataset(layout.UNIQUE_TRADES).read().select("price"), [(1,), (2,)])
+
+
+def test_times_up_to_the_start_of_1970_are_not_late(spark, store):
+    times = [datetime(1969, 12, 31, 23, 59), datetime(1970, 1, 1)]
+    rows = [(time, venue, price, 1) for time in [*times, at(0)] for venue, price in (("x", 1), ("y", 2))] * 3
+    averages = average_messages(spark, [((time - at(0)) // MINUTE, venue, price) for time, venue, price, _ in rows])
+    for job, given, spec in (
+        (averaging.publishing_job, trade_messages(spark, rows), layout.AVERAGES),
+        (subtraction.spread_job, averages, layout.DIFFS),
+        (monitors.sliding_vwap_job, trades(spark, rows), layout.SLIDING_VWAPS),
+        (monitors.burst_job, trades(spark, rows), layout.BURSTS),
+        (averaging.deduplicating_job, trade_messages(spark, rows), None),
+    ):
+        own = replace(store, root=f"{store.root}/{job.__name__}")
+        Replay(job, given.schema, own).resume(given)
+        stored = written(own, spec, spec.time) if spec else own.dataset(layout.UNIQUE_TRADES).read()
+        assert set(times) <= {row[0] for row in rows_of(stored)}, job.__name__
+
+
+def test_a_trade_from_the_future_hides_no_match_and_a_late_one_is_quarantined(spark, store, caplog):
+    first = trades(spark, [(at(0), "x", 100, 1), (at(10), "z", 1, 1)])
+    second = trades(spark, [(at(0, 1), "y", 101, 1), (at(-5), "y", 101, 1)], first_id=3)
+    Replay(monitors.matching_job, first.schema, store).play(first, second)
+    assert rows_of(store.table(layout.MATCHES).read().select("trade_id")) == [(1,)]
+    quarantined = store.dataset(layout.LATE_TRADES).read().select("trade_id", "reject_reason")
+    assert rows_of(quarantined) == [(4, "too_late_to_match")] and "Quarantined 1 trades" in caplog.text
+
+
 def test_an_open_alert_survives_restarts_and_failures_until_it_clears(spark, store):
     def minutes(edges):
         return average_messages(spark, [(m, v, 100 + edges[m] * (v == "y")) for m in edges for v in "xy"])
