@@ -108,7 +108,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
         .limit(max_documents)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    described = map_slices(texts, [whole_text()], describe, "traits array<float>, sizes array<int>", ["doc_id", "label"])
+    fields = "traits array<float>, sizes array<int>"
+    described = map_slices(texts, [whole_text()], describe, fields, keep=["doc_id", "label"])
     order, line_count = [*order, "traits"], F.size("sizes")
     return (
         described.where(line_count <= max_lines)
@@ -129,14 +130,14 @@ def fit_quality_model(
     the majority counts, good on a tie. Without any labels, every text scores 0.5.
 
     Labels judge whole documents. Lines of at least their document's mean length take its label, and
-    the others, such as headers, are left open. Documents are chained in pairs, so that the field
+    shorter and empty ones are left open. Documents are chained in pairs, so that the field
     also learns where one kind of text ends and the other begins.
     """
     sample = _training_sample(docs, labels, max_documents, max_lines)
     traits, sizes = (pc.list_flatten(sample[name]).to_numpy() for name in ("traits", "sizes"))
     bounds = list_bounds(sample["sizes"].combine_chunks())
     document = owners(np.diff(bounds))
-    is_telling = sizes >= (sums(sizes, bounds) / np.diff(bounds))[document]
+    is_telling = (sizes > 1) & (sizes >= (sums(sizes, bounds) / np.diff(bounds))[document])
     line_labels = np.where(is_telling, sample["label"].to_numpy()[document], np.nan)
 
     chains = crf.Chains(np.bincount(document // 2))

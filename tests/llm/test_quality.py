@@ -44,7 +44,8 @@ def test_forward_backward_agrees_with_listing_all_labellings():
 
 
 def test_held_out_documents_are_judged_as_their_labels_say(spark, sample_data):
-    judged = queries.quality_scores(spark, sample_data).where("held_out").join(read_labels(spark, sample_data), "doc_id")
+    held_out = queries.quality_scores(spark, sample_data).where("held_out")
+    judged = held_out.join(read_labels(spark, sample_data), "doc_id")
     recalls = judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect()
     assert len(recalls) == 2 and all(recall >= 0.9 for _, recall in recalls)
 
