@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crossquote.llm.corpus import carried, word_count
 from crossquote.llm.groups import sum_before, with_sums_before
+from crossquote.operators.relational import lookup
 from crossquote.session import materialise
 
 # Mean weights of 1, 2 and 3, which start close together and move apart.
@@ -127,3 +128,17 @@ def mix_sources(
     plan = _plan(docs, carried(docs.columns), schedules, budget, max_epochs, seed)
     placed = plan.select("carried", "turn", F.explode("positions").alias("position"))
     return placed.orderBy("position", "turn").select("carried.*")
+
+
+def with_training_step(mixed: DataFrame, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """Per row of a mix that was written out and read back: its ``step`` in the training order, gapless from 0.
+
+    Spark reads files in no particular order, so the order is recovered from their names and offsets.
+    """
+    piece = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()).alias("piece")
+    rows = mixed.select(carried(keep, ["step"]), piece, F.monotonically_increasing_id().alias("row"))
+    pieces = rows.groupBy("piece").agg(F.min("row").alias("first_row"), F.count("*").alias("count"))
+    starts = with_sums_before(pieces, ["piece"], {"start": F.col("count")})
+    step = F.col("start") + F.col("row") - F.col("first_row")
+    rows, starts = (side.withColumn("piece", F.xxhash64("piece")) for side in (rows, starts))
+    return lookup(rows, starts, ["piece"]).select("carried.*", step.alias("step"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from crossquote.llm import queries
-from crossquote.llm.mixing import mix_sources, plan_curriculum, tiered_schedules
+from crossquote.llm.mixing import mix_sources, plan_curriculum, tiered_schedules, with_training_step
 from tests.llm.builders import documents, odd_rows, prose, with_clashes
 
 
@@ -62,3 +62,9 @@ def test_the_words_used_by_each_time_follow_the_integral_of_the_schedule(spark):
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     docs = documents(spark, rows)
     assert mix_sources(docs, tiered_schedules(docs)).isEmpty()
+
+
+def test_steps_follow_the_order_of_the_files_and_not_of_reading_them(spark, tmp_path):
+    in_order = spark.range(0, 90, numPartitions=5).selectExpr("id AS doc_id", "repeat(uuid(), int(id * id)) AS text")
+    in_order.write.parquet(path := str(tmp_path / "mix"))
+    assert sorted(with_training_step(spark.read.parquet(path), ["doc_id"]).collect()) == [(n, n) for n in range(90)]
