@@ -1,15 +1,17 @@
 """From raw documents to token ids in training order: filter, remove repeats, mix the sources, and encode."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossquote.llm.bpe import encode_texts
 from crossquote.llm.corpus import read_documents, read_labels
-from crossquote.llm.mixing import mix_sources, tiered_schedules
+from crossquote.llm.mixing import mix_sources, tiered_schedules, with_training_step
 from crossquote.llm.near_duplicates import drop_near_duplicates
 from crossquote.llm.quality import drop_low_quality, fit_quality_model
 from crossquote.llm.repeated_lines import drop_repeated_lines
-from crossquote.session import scratch_folder
+from crossquote.session import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,9 @@ def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``."""
-    return encode_texts(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's ``doc_id``, its ``step`` in the training order, its token ``ids`` and ``n_tokens``."""
+    encoded = encode_texts(with_training_step(docs), keep=["doc_id", "step"])
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -46,10 +49,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each writes to ``<folder>/<stage>``, by default in the shared folder."""
+    docs, folder = read_documents(spark, sf_dir), folder or scratch_folder(spark)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data, arguments.out)
