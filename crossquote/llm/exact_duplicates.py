@@ -71,5 +71,8 @@ def exact_duplicate_groups(docs: DataFrame, id_bytes: int = ID_BYTES, keep: Sequ
     recipes = numbered(chunk_recipes(rows, verified_id_bytes(docs, id_bytes), keep=["doc_id", "carried"]))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
     return with_summary(recipes, ["recipe"], first, F.count("*").alias("group_size")).select(
-        "carried.*", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept")
+        "carried.*",
+        F.col("first.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row") == F.col("first.row")).alias("kept"),
     )

@@ -89,7 +89,10 @@ def difference(one: Column | str, other: Column | str) -> Column:
     header = header_gap(1, 2, 1, 1) + header_gap(3, 2, 8, 48) + header_gap(5, 1, 4, 16) + header_gap(6, 1, 4, 16)
     starts = F.sequence(F.lit(_HEADER_DIGITS + 1), F.lit(_HEADER_DIGITS + _BUCKETS // 2), F.lit(8))
     return F.aggregate(
-        starts, header, add_sixteen_buckets, lambda total: F.when(total > MAX_DIFFERENCE, MAX_DIFFERENCE).otherwise(total)
+        starts,
+        header,
+        add_sixteen_buckets,
+        lambda total: F.when(total > MAX_DIFFERENCE, MAX_DIFFERENCE).otherwise(total),
     )
 
 

@@ -56,6 +56,7 @@ def with_sums_before(
     ranged = materialise(rows.repartitionByRange(*keys, *order).withColumn("part", F.spark_partition_id()))
     part = [*keys, "part"]
     totals = ranged.groupBy(*part).agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    starts = totals.select(*part, F.struct(*[sum_before(name, keys, ["part"]).alias(name) for name in values]).alias("from"))
+    earlier = F.struct(*[sum_before(name, keys, ["part"]).alias(name) for name in values])
+    starts = totals.select(*part, earlier.alias("from"))
     sums = {name: F.col("from")[name] + sum_before(value, part, order) for name, value in values.items()}
     return ranged.join(F.broadcast(starts), part).withColumns(sums).drop("part", "from")

@@ -103,7 +103,8 @@ def select_mixture(odds: np.ndarray, passages: np.ndarray, cost: np.ndarray) ->
         is_open = ceiling - size * cost > best
         if not is_open.any():
             break
-        shares, likelihood = fit_shares(odds[:, np.repeat(is_open, passages)], passages[is_open], rank[:, is_open] < size)
+        own_odds = odds[:, np.repeat(is_open, passages)]
+        shares, likelihood = fit_shares(own_odds, passages[is_open], rank[:, is_open] < size)
         merit = likelihood - size * cost[is_open]
         is_better = merit > best[is_open]
         improved = np.flatnonzero(is_open)[is_better]
@@ -134,7 +135,8 @@ def identify_languages(
             selected, free = select_mixture(odds, passages, penalty * np.log(np.diff(bounds)))
             selected *= pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
 
-        names, main, is_known = pa.array([*model.languages, UNDETERMINED]), selected.argmax(axis=0), selected.any(axis=0)
+        names = pa.array([*model.languages, UNDETERMINED])
+        main, is_known = selected.argmax(axis=0), selected.any(axis=0)
         text, language = np.nonzero(selected.T)
         offsets = bounds_of(np.count_nonzero(selected, axis=0)).astype(np.int32)
         return [
@@ -143,4 +145,5 @@ def identify_languages(
             pa.MapArray.from_arrays(offsets, names.take(language), selected[language, text]),
         ]
 
-    return map_slices(docs, [whole_text()], identify, "lang_pred string, score double, shares map<string, double>", keep)
+    fields = "lang_pred string, score double, shares map<string, double>"
+    return map_slices(docs, [whole_text()], identify, fields, keep)

@@ -83,9 +83,8 @@ def _identity() -> Column:
 
 def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int, own: Sequence[Column]) -> DataFrame:
     described = docs.select(*own, _identity(), F.octet_length(whole_text()).alias("size"), "text")
-    signed = numbered(
-        map_slices(described, [whole_text()], similarity.sign, "bands array<long>, sketch binary", described.columns[:-1])
-    )
+    fields = "bands array<long>, sketch binary"
+    signed = numbered(map_slices(described, [whole_text()], similarity.sign, fields, described.columns[:-1]))
     rows = signed.drop("size", "bands", "sketch").withColumn("digest", F.col("identity.digest"))
     copies = materialise(summarise(rows, ["digest"], F.min("row").alias("node")))
     nodes = signed.withColumnRenamed("row", "node")
@@ -95,9 +94,10 @@ def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int, own: Se
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
     clusters = link_groups(buckets, sketches, similarity.compare_sketches, block_bytes)
 
-    suspects = materialise(nodes.join(clusters, "node").select(F.col("component").alias("group"), "node", "size", "identity"))
+    suspects = nodes.join(clusters, "node").withColumnRenamed("component", "group")
+    suspects = materialise(suspects.select("group", "node", "size", "identity"))
     texts = docs.select(_identity(), whole_text().alias("payload")).join(suspects, "identity")
-    texts = materialise(texts.dropDuplicates(["identity"]).select("node", "payload"))
+    texts = materialise(texts.select("node", "payload").dropDuplicates(["node"]))
     linked = link_groups(suspects.drop("identity"), texts, similarity.compare_texts, block_bytes)
 
     classes = copies.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -124,4 +124,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     """The one row of each class that `near_duplicate_classes` keeps, unchanged."""
     kept = materialise(_classify(docs, similarity, block_bytes, []).where("kept").select("identity"))
     rows = docs.select(_identity(), carried(docs.columns))
-    return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("carried.*")
+    return rows.dropDuplicates(["identity"]).join(kept, "identity", "left_semi").select("carried.*")

@@ -26,11 +26,12 @@ FROM spaced WINDOW same AS (PARTITION BY text)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality ``score``, and whether it is ``predicted`` good. A fifth of the labels are ``held_out``."""
+    """Each document's ``score``, and whether it is ``predicted`` good. A fifth of the labels are ``held_out``."""
     docs, held_out = read_documents(spark, data_dir), fold(5).eqNullSafe(0)
     model = fit_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= MIN_SCORE).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_documents(spark, data_dir)).select(
@@ -99,7 +101,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal once every run of blanks is one space."""
     spaced = read_documents(spark, data_dir).select("doc_id", single_spaced().alias("text"))
-    groups = exact_duplicate_groups(spaced.withColumn("text_sha256", F.sha2("text", 256)), keep=["doc_id", "text_sha256"])
+    digested = spaced.withColumn("text_sha256", F.sha2("text", 256))
+    groups = exact_duplicate_groups(digested, keep=["doc_id", "text_sha256"])
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -74,7 +74,8 @@ def _later_copies(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     copies = (
         stretches.join(repeated_prefixes(suffix_array(stretches), min_lines), "row", "left")
         .where(repeated >= F.col("needs"))
-        .select("top", (F.col("row") - F.col("top")).alias("start"), (F.col("row") - F.col("top") + repeated).alias("end"))
+        .withColumn("start", F.col("row") - F.col("top"))
+        .select("top", "start", (F.col("start") + repeated).alias("end"))
     )
 
     in_order = Window.partitionBy("top").orderBy("start")
@@ -97,16 +98,18 @@ def _cleaned(docs: DataFrame, own: Column, min_lines: int, min_bytes: int) -> Da
         kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
         return F.array_join(kept, "\n")
 
+    # The lines go through a one-element array so that the text is split once, and not once per run.
+    shortened = F.transform(F.array(_lines()), between_runs)[0]
     runs = F.coalesce("runs", F.array())
+    removed = F.aggregate(runs, F.lit(0), lambda total, run: total + (run["end"] - run["start"]))
     return (
         docs.select(own, "text", _identity())
         .join(_later_copies(docs, min_lines, min_bytes), "identity", "left")
         .select(
             "carried",
-            # The lines go through a one-element array so that the text is split once, and not once per run.
-            F.when(F.isnull("runs"), F.col("text")).otherwise(F.transform(F.array(_lines()), between_runs)[0]).alias("text"),
+            F.when(F.isnull("runs"), F.col("text")).otherwise(shortened).alias("text"),
             F.size(_lines()).cast("long").alias("n_lines"),
-            F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]).alias("n_removed"),
+            removed.cast("long").alias("n_removed"),
             runs.alias("runs"),
         )
     )

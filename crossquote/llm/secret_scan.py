@@ -81,7 +81,12 @@ def search_index(index: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Dat
     return verified.select(F.col("carried").withField("spans", F.col("spans")).alias("result")).select("result.*")
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Index ``docs`` for these rules and `search_index` in one pass. Every row is returned; a clean one has no spans."""
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Index ``docs`` for these rules and `search_index` in one pass.
+
+    Every row is returned, repeated ones too. A clean, empty or null text has no spans.
+    """
     needed = set().union(*[query_of(rule.pattern).trigrams() for rule in rules])
     return search_index(build_index(docs, keep, needed), rules)

@@ -49,7 +49,8 @@ def _starting_heaps(groups: DataFrame, shards: int) -> dict[int, Heap]:
 
     The histogram is small: groups with n bytes in all have fewer than sqrt(2n) different sizes.
     """
-    histogram = groups.groupBy("part", "size").count().toArrow().sort_by([("part", "ascending"), ("size", "descending")])
+    in_order = [("part", "ascending"), ("size", "descending")]
+    histogram = groups.groupBy("part", "size").count().toArrow().sort_by(in_order)
     heap, starts = [(0, shard) for shard in range(shards)], {}
     for batch in histogram.to_batches(10_000):
         for part, size, count in zip(*batch.to_pydict().values()):

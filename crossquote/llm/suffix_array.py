@@ -44,7 +44,8 @@ def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
     pairs, done = pairs.withColumn("lcp", F.lit(0)), []
     while True:
         is_open = (span > 1) & (lcp + span < most)
-        pairs = materialise_measured(pairs.select(*columns, F.least(lcp + span, most).alias("lcp"), is_open.alias("open")))
+        advanced = pairs.select(*columns, F.least(lcp + span, most).alias("lcp"), is_open.alias("open"))
+        pairs = materialise_measured(advanced)
         done.append(pairs.where("not open"))
         pairs = pairs.where("open")
         if pairs.isEmpty():
@@ -55,7 +56,7 @@ def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
-    """One row per distinct suffix: its ``place`` in sorted order, the first ``row`` where it starts, and its ``length``.
+    """One row per distinct suffix: its ``place`` in sorted order, the first ``row`` that starts it, and its ``length``.
 
     ``lcp`` is the length of the prefix that it has in common with the suffix at the place before.
     Symbols must not be negative, and ``symbols`` is read twice.
@@ -64,7 +65,8 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     distinct = suffixes.groupBy("ranks", "length").agg(F.min("row").alias("row"))
     placed = materialise(with_sums_before(distinct, ["ranks"], {"place": F.lit(1)}))
     previous = placed.select(
-        (F.col("place") + 1).alias("place"), *[F.col(name).alias(f"other_{name}") for name in ("row", "length", "ranks")]
+        (F.col("place") + 1).alias("place"),
+        *[F.col(name).alias(f"other_{name}") for name in ("row", "length", "ranks")],
     )
     pairs = placed.join(previous, "place", "left").withColumns(
         {"most": F.least("length", "other_length"), "other_ranks": F.coalesce("other_ranks", F.array())}
@@ -83,9 +85,8 @@ def repeated_prefixes(suffixes: DataFrame, depth: int) -> DataFrame:
     opens = {f"interval_{level}": (F.col("lcp") < level).cast("int") for level in range(1, depth + 1)}
     numbers = F.array(*[F.col(name) + is_opened for name, is_opened in opens.items()])
     entered = F.slice(numbers, 1, F.least("length", F.lit(depth)).cast("int"))
-    members = materialise(
-        with_sums_before(suffixes, ["place"], opens).select("row", "lcp", F.posexplode(entered).alias("level", "interval"))
-    )
+    counted = with_sums_before(suffixes, ["place"], opens)
+    members = materialise(counted.select("row", "lcp", F.posexplode(entered).alias("level", "interval")))
     inside, interval = F.when(F.col("lcp") > F.col("level"), F.col("lcp")), ["level", "interval"]
     intervals = summarise(members, interval, F.min("row").alias("first"), F.min(inside).alias("repeated"))
     copies = join_back(members, intervals.where(F.col("repeated").isNotNull()), interval).where("row > first")

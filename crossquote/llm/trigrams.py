@@ -51,7 +51,8 @@ def _as_query(known: set[bytes] | Query) -> Query:
     if isinstance(known, Query):
         return known
     shortest = [text for text in sorted(known) if not any(other in text for other in known - {text})]
-    return _any_of([Query(True, tuple(int.from_bytes(text[i : i + 3]) for i in range(len(text) - 2))) for text in shortest])
+    trigrams = [tuple(int.from_bytes(text[at : at + 3]) for at in range(len(text) - 2)) for text in shortest]
+    return _any_of([Query(True, of_text) for of_text in trigrams])
 
 
 def _of_sequence(nodes: Iterable[tuple]) -> set[bytes] | Query:

@@ -18,11 +18,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     passage, clean = prose(500, 60), {n: prose(100 + n, 80) for n in range(30)}
     # Deliberately corrupted text, made up for the test.
     junk = {n: prose(n, 80).upper().replace(" ", "### ") for n in range(30, 40)}
-    planted = {40: clean[0], 41: f"{clean[1]} more", 42: f"{passage}\n{prose(42, 50)}", 43: f"{prose(43, 50)}\n{passage}"}
+    planted = {40: clean[0], 41: f"{clean[1]} more"}
+    planted |= {42: f"{passage}\n{prose(42, 50)}", 43: f"{prose(43, 50)}\n{passage}"}
     rows = [(n, text, "en", "small") for n, text in (clean | junk | planted).items()]
     write_corpus(spark, tmp_path, rows + odd_rows(), [(n, int(n in clean)) for n in range(0, 40, 2)])
 
-    found = [row for row in corpus_pipeline.run(spark, str(tmp_path)).collect() if row.doc_id in range(100)]
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(row.step for row in result) == list(range(len(result)))
+    found = [row for row in result if row.doc_id in range(100)]
     expected, library = clean | {42: planted[42], 43: prose(43, 50)}, Tokenizer.from_file(default_tokenizer())
     assert Counter(row.doc_id for row in found) == dict.fromkeys(expected, 3)
     assert all(row.ids == library.encode(expected[row.doc_id]).ids for row in found)

@@ -36,7 +36,8 @@ def test_shards_are_those_of_a_single_heap(spark):
     docs = with_clashes(documents(spark, rows))
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = assign_shards(docs, 8, keep=docs.columns).collect()
-    assert tuples([(row.doc_id, row.shard) for row in found]) == tuples([(row[0], shard_of[row[1] or ""]) for row in rows])
+    expected = [(row[0], shard_of[row[1] or ""]) for row in rows]
+    assert tuples([(row.doc_id, row.shard) for row in found]) == tuples(expected)
     for shard, count in Counter(row.shard for row in found).items():
         assert sorted(row.slot for row in found if row.shard == shard) == list(range(count))
 
