@@ -79,7 +79,8 @@ def alias_candidates(
     listings share are then counted for the few survivors alone.
     """
     prices = materialise(prices.select("window_start", *LISTING, "price"))
-    listed = prices.groupBy(*LISTING).count().withColumn("homes", F.collect_set("venue").over(Window.partitionBy("base")))
+    homes = F.collect_set("venue").over(Window.partitionBy("base"))
+    listed = prices.groupBy(*LISTING).count().withColumn("homes", homes)
     banded = lookup(prices, listed.where(F.col("count") >= min_minutes).drop("count"), LISTING).withColumn(
         "band", F.floor(F.log("price") / math.log(max_ratio + 2 * PRICE_TOLERANCE))
     )

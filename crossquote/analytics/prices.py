@@ -86,7 +86,8 @@ def trade_deviations(trades: DataFrame, selected: str, max_age: timedelta = MINU
     """Each trade on another venue against the ``selected`` venue's latest trade of the pair, if it is recent."""
     on_selected = F.col("venue") == selected
     others = trades.where(~on_selected).select("trade_id", "trade_time", *PAIR, "price")
-    joined = asof_join(others, trades.where(on_selected), PAIR, "trade_time", ["trade_id", "price"], max_age, "trade_id")
+    marks = trades.where(on_selected)
+    joined = asof_join(others, marks, PAIR, "trade_time", ["trade_id", "price"], max_age, row_id="trade_id")
     return joined.select(
         "trade_id",
         F.col("latest.trade_id").alias("reference_trade_id"),

@@ -30,7 +30,8 @@ def rename_ticker(store: Store, old: str, new: str) -> None:
     if old == new:
         raise ValueError("The new ticker must differ from the old one.")
     averages, spreads, is_affected = store.table(AVERAGES), store.table(SPREADS), _has_ticker(old, new)
-    days = [row[0] for row in averages.read().where(_has_ticker(old)).select(utc_day("window_start")).distinct().collect()]
+    outdated = averages.read().where(_has_ticker(old))
+    days = [row[0] for row in outdated.select(utc_day("window_start")).distinct().collect()]
     no_sums = F.raise_error("An average that was loaded from the topic has no sums to merge; backfill it first.")
     merged = (
         _renamed(averages.read(days).where(is_affected), old, new)

@@ -77,6 +77,6 @@ def archive_account(live: KeyedTable, cold: KeyedTable) -> DataFrame:
     sides = {"live": F.col("is_live"), "cold": ~F.col("is_live")}
     return both.groupBy(utc_day("trade_time").alias("trade_day"), *PAIR).agg(
         *[F.count_if(holds).alias(f"{side}_rows") for side, holds in sides.items()],
-        *[F.sum(F.when(holds, F.col("quantity")).otherwise(0.0)).alias(f"{side}_volume") for side, holds in sides.items()],
+        *[F.sum(F.col("quantity") * holds.cast("int")).alias(f"{side}_volume") for side, holds in sides.items()],
         F.min(F.when(sides["live"], F.col("trade_time"))).alias("oldest_live"),
     )

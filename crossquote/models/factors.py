@@ -92,7 +92,9 @@ def _orthonormaliser(products: np.ndarray) -> np.ndarray:
     return directions[:, is_real] / np.sqrt(strengths[is_real]) / lengths[:, None]
 
 
-def _leading_eigenpairs(returns: DataFrame, assets: DataFrame, minutes: int, count: int) -> tuple[np.ndarray, DataFrame]:
+def _leading_eigenpairs(
+    returns: DataFrame, assets: DataFrame, minutes: int, count: int
+) -> tuple[np.ndarray, DataFrame]:
     """The ``count`` largest eigenvalues of the centred sums of products, and each base's entries in their vectors."""
     width = block = count + _SPARE_VECTORS
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.xxhash64("base", place) / 2.0**63)
@@ -112,7 +114,8 @@ def _leading_eigenpairs(returns: DataFrame, assets: DataFrame, minutes: int, cou
 
         errors = (residuals * (products @ residuals)).sum(axis=0)[:count]
         if (errors <= (_TOLERANCE * np.maximum(values[:count], 0.01 * values[0])) ** 2).all():
-            return np.maximum(values[:count], 0.0), rows.select("base", _times("row", vectors[:, :count]).alias("vector"))
+            leading = rows.select("base", _times("row", vectors[:, :count]).alias("vector"))
+            return np.maximum(values[:count], 0.0), leading
         last_steps = plain[:, len(values) :] @ rotation[len(values) :]
         combinations = np.hstack([vectors, residuals, last_steps])
         basis, width = rows.select("base", "sum", _times("row", combinations).alias("vector")), combinations.shape[1]

@@ -25,9 +25,8 @@ def solve(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
     error, step, unsettled = F.col("error"), F.col("step"), F.col("unsettled")
-    entries = materialise_measured(
-        entries.groupBy(*keys, "node", "neighbour").agg(*[F.sum(name).alias(name) for name in ("coefficient", "constant")])
-    )
+    totals = [F.sum(name).alias(name) for name in ("coefficient", "constant")]
+    entries = materialise_measured(entries.groupBy(*keys, "node", "neighbour").agg(*totals))
     state = (
         entries.groupBy(*keys, "node")
         .agg(own("coefficient").alias("diagonal"), F.sum("constant").alias("residual"))

@@ -133,7 +133,8 @@ def serve_live_tables(spark: SparkSession, data_dir: str, *, deliveries: int = 8
         def count_tables() -> None:
             for query in spread_queries:
                 query.processAllAvailable()
-            stored = stored_per_pair(*[store.table(spec).read() for spec in (layout.TRADES, layout.AVERAGES, layout.DIFFS)])
+            tables = [store.table(spec).read() for spec in (layout.TRADES, layout.AVERAGES, layout.DIFFS)]
+            stored = stored_per_pair(*tables)
             counts.append(materialise(stored.select(F.lit(len(counts) + 1).alias("delivery_no"), "*")))
 
         replay = Replay(averaging.averaging_job, messages.schema, store, with_portions=True)

@@ -1,6 +1,6 @@
 WITH compared AS (
     SELECT *, cost <= min(cost) OVER market * (1 + 1e-9) AS cheapest,
-           avg(cost) OVER (market ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS others
+           (sum(cost) OVER market - cost) / nullif(count(*) OVER market - 1, 0) AS others
     FROM fee_prices
     WINDOW market AS (PARTITION BY window_start, base, quote)
     QUALIFY others IS NOT NULL

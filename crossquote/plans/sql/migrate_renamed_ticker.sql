@@ -9,7 +9,7 @@ WITH renamed AS (
 )
 SELECT window_start, base, quote, l.venue AS low_venue, h.venue AS high_venue, l.price AS low_price,
        h.price AS high_price,
-       CASE WHEN l.all_moved OR h.all_moved THEN 'inserted' WHEN l.any_moved OR h.any_moved THEN 'revised' ELSE 'kept' END
-           AS outcome
+       CASE WHEN l.all_moved OR h.all_moved THEN 'inserted'
+            WHEN l.any_moved OR h.any_moved THEN 'revised' ELSE 'kept' END AS outcome
 FROM merged l JOIN merged h USING (window_start, base, quote)
 WHERE l.venue < h.venue

@@ -6,7 +6,8 @@ WITH arrivals AS (
         FROM arrivals
     ) USING (message_id)
 ), clocks AS (
-    SELECT n AS delivery_no, (SELECT max(trade_time) FROM delivered WHERE delivery_no <= n) AS clock FROM range(1, 9) t(n)
+    SELECT n AS delivery_no, (SELECT max(trade_time) FROM delivered WHERE delivery_no <= n) AS clock
+    FROM range(1, 9) t(n)
 ), published AS (
     SELECT window_start, base, quote, venue, closing AS delivery_no,
            sum(price * quantity) / nullif(sum(quantity), 0) AS average

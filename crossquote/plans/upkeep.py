@@ -137,7 +137,10 @@ def archive_old_trades(spark: SparkSession, data_dir: str, *, cutoff: str | None
     store, trades = Store.open(spark), read_input(spark, data_dir, "trades")
     live, cold = store.table(layout.TRADES), store.table(layout.COLD_TRADES)
     upsert_trades(trades, live, "archive")
-    border = datetime.fromisoformat(cutoff) if cutoff else arrival_borders(trades, 4)[2].replace(second=0, microsecond=0)
+    if cutoff:
+        border = datetime.fromisoformat(cutoff)
+    else:
+        border = arrival_borders(trades, 4)[2].replace(second=0, microsecond=0)
     archive_trades(live, cold, border)
     return archive_account(live, cold)
 

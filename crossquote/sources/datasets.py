@@ -139,7 +139,7 @@ class Dataset:
         """The rows of ``partitions``, each with the ``version`` that brought it. No other folder is even listed."""
         if not partitions:
             return _conformed(self.spark.range(0).drop("id"), self._versioned)
-        folders = [f"{self.path}/{_folder(commit.version)}/{name}" for name in partitions for commit in partitions[name]]
+        folders = [f"{self.path}/{_folder(it.version)}/{name}" for name in partitions for it in partitions[name]]
         rows = self.spark.read.schema(self._versioned).option("basePath", self.path).parquet(*folders)
         return rows.select(*self.schema.names, F.coalesce(VERSION, F.col(_COMMIT).cast("long")).alias(VERSION))
 
@@ -216,10 +216,11 @@ class Dataset:
             if self._location.rename_child(staging, _folder(commit.version)):
                 break
 
-        if bookmarks := self._versions_in(_BOOKMARK):
-            self._location.rename_child(f"{_BOOKMARK}/{_folder(max(bookmarks))}", f"{_BOOKMARK}/{_folder(commit.version)}")
+        bookmark = f"{_BOOKMARK}/{_folder(commit.version)}"
+        if earlier := self._versions_in(_BOOKMARK):
+            self._location.rename_child(f"{_BOOKMARK}/{_folder(max(earlier))}", bookmark)
         else:
-            self._location.create_folder(f"{_BOOKMARK}/{_folder(commit.version)}")
+            self._location.create_folder(bookmark)
         return commit
 
 

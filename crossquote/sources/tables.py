@@ -57,7 +57,7 @@ class KeyedTable:
 
     def absorb(self, rows: DataFrame, label: str) -> Commit:
         """`upsert` a stream's batch, and merge it with earlier ones as they add up, so that reads stay cheap."""
-        commit = self.dataset.absorb(self._as_they_come(rows), label, lambda stored: self._clustered(self._winners(stored)))
+        commit = self.dataset.absorb(self._as_they_come(rows), label, self._merged)
         return self._forwarded(commit)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
@@ -71,8 +71,9 @@ class KeyedTable:
         meanwhile stay on top of the result.
         """
         partitions = self.dataset.partitions()
-        if touched := {name: commits for name, commits in partitions.items() if len(commits) > 1 or not commits[0].level}:
-            self.dataset.rewrite(self._clustered(self._winners(self.dataset.scan(touched))), touched)
+        touched = {name: commits for name, commits in partitions.items() if len(commits) > 1 or not commits[0].level}
+        if touched:
+            self.dataset.rewrite(self._merged(self.dataset.scan(touched)), touched)
 
     def rewrite(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of these ``days``, all at once, with the one per key that ``change`` makes of them.
@@ -125,6 +126,9 @@ class KeyedTable:
     def _winners(self, stored: DataFrame) -> DataFrame:
         return latest_by_key(stored, self.spec.key, self.spec.order)
 
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        return self._clustered(self._winners(stored))
+
     def _forwarded(self, commit: Commit) -> Commit:
         """A repeated write is forwarded again, as that may be where it failed, but never over a newer one."""
         if self._forward and commit.version == self.dataset.last_delivery():

@@ -36,12 +36,14 @@ def test_an_outage_is_over_two_minutes_and_counts_trades_strictly_inside(spark,
 def test_a_trade_is_late_once_the_clock_less_the_delay_reaches_its_minutes_end(spark, run):
     archive = trades(spark, [(at(1, 30), "x", 1, 1), (at(0, 59), "x", 1, 1), (at(1), "x", 1, 1), (at(99), "x", 1, 1)])
     late = {0: 1, 10: 1, 30: 1, 60: 0, 120: 0, 300: 0, 900: 0}
-    assert_same_rows(run(audits.watermark_delay_sweep, trades=archive), [("x", delay, 4, late[delay]) for delay in late])
+    expected = [("x", delay, 4, count) for delay, count in late.items()]
+    assert_same_rows(run(audits.watermark_delay_sweep, trades=archive), expected)
 
 
 def test_price_drift_begins_exactly_two_minutes_after_the_start(spark, run):
     in_time = [(at(1, 59.999999), "y", 1, 1), (at(0), "x", 10, 1), (at(2), "y", 1, 1)]
-    found = run(audits.late_trade_price_drift, trades=trades(spark, [*in_time, (at(0), "x", 30, 3), (at(0), "z", 7, 1)]))
+    late = [(at(0), "x", 30, 3), (at(0), "z", 7, 1)]
+    found = run(audits.late_trade_price_drift, trades=trades(spark, in_time + late))
     assert_same_rows(found, [(at(0), "x", 2, 1, 10, 25), (at(0), "z", 1, 1, None, 7)])
 
 

@@ -166,7 +166,8 @@ def test_stranded_trades_are_recovered_once_and_their_symbols_stay_known(spark,
     capture(("ETHBTC", "1"), *[("DOGEBUSD", "2")] * 2, ("BTC", "3"), ("A,BTC", "4"), ("NEWBTC", "nan"), (None, "5"))
     update = json.dumps({"data": [{"timestamp": "2020-01-31T10:00:00.25Z", "price": "6", "quantity": "1"}]})
     frames_of(spark, "hitbtc", [("updateTrades", "NEWUSD", update)]).write.parquet(f"{tmp_path}/hitbtc_frames.parquet")
-    files = {"binance.pair": "ETHBTC\n", "binance.base": "ETH\n", "binance.quote": "BTC\nUSD\n\nBUSD\n", "hitbtc.quote": "USD"}
+    files = {"binance.pair": "ETHBTC\n", "binance.base": "ETH\n"}
+    files |= {"binance.quote": "BTC\nUSD\n\nBUSD\n", "hitbtc.quote": "USD"}
     frame(spark, INPUT_SCHEMAS["symbol_files"], files.items()).write.parquet(f"{tmp_path}/symbol_files.parquet")
 
     expected = [("binance", "DOGEBUSD", key("XDG,BUSD,binance"), "2,1")] * 2

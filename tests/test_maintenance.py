@@ -118,7 +118,8 @@ def interrupt_rewrite_of(spec, monkeypatch):
 
 def test_an_interrupted_archiving_is_completed_without_loss_or_doubles(spark, store, monkeypatch):
     live, cold = store.table(TRADES), store.table(COLD_TRADES)
-    upsert_trades(trades(spark, [(time, "x", 1, 1) for time in (at(-2000), at(0, -1e-6), at(0), at(2000))]), live, "all")
+    times = at(-2000), at(0, -1e-6), at(0), at(2000)
+    upsert_trades(trades(spark, [(time, "x", 1, 1) for time in times]), live, "all")
     interrupt_rewrite_of(TRADES, monkeypatch)
     with pytest.raises(OSError):
         archive_trades(live, cold, at(0))

@@ -187,7 +187,7 @@ def test_discovery_shares_add_up_to_one_for_every_pair_with_evidence(spark, data
     shares = learning.price_discovery_shares(spark, data_dir).toPandas()
     assert (shares["discovery_share"].isna() == (shares["sample_count"] == 0)).all()
     assert shares.loc[shares["sample_count"] == 0, ["adjustment_speed", "information_share"]].isna().all(axis=None)
-    totals = shares.groupby(["base", "quote"])[["discovery_share", "information_share", "volume_share"]].sum(min_count=1)
+    totals = shares.groupby(["base", "quote"]).sum(min_count=1).filter(like="_share")
     assert totals.stack().to_numpy() == pytest.approx(1)
     traded = sql_rows(data_dir, "SELECT DISTINCT base, quote FROM usable_trades")
     assert_same_rows(list(totals["volume_share"].dropna().index), traded)

@@ -175,14 +175,15 @@ def test_appending_and_planning_a_read_cost_the_same_after_thousands_of_commits(
 
 
 def test_each_pair_lies_in_few_files_and_a_period_opens_only_its_days(spark, store):
-    rows = [(at(day * NEXT_DAY + n), f"coin {coin}", "USD", "x") for day in range(2) for coin in range(40) for n in range(5)]
+    minutes = [day * NEXT_DAY + minute for day in range(2) for minute in range(5)]
+    rows = [(at(minute), f"coin {coin}", "USD", "x") for minute in minutes for coin in range(40)]
     table = store.table(AVERAGES)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table.replace(frame(spark, "window_start timestamp, base string, quote string, venue string", rows))
     period = table.read_period(at(1), at(3))
     assert_same_rows(period.select("window_start").distinct(), [(at(1),), (at(2),)])
     assert len(period.inputFiles()) > 2 and all("day=2020-01-31" in file for file in period.inputFiles())
-    bases = [pq.read_table(file, columns=["base"], partitioning=None)["base"].to_pylist() for file in period.inputFiles()]
+    bases = [pq.read_table(file, partitioning=None)["base"].to_pylist() for file in period.inputFiles()]
     assert sum(min(held) <= "coin 25" <= max(held) for held in bases) <= 2
 
 
