@@ -13,6 +13,7 @@ from crossquote.operators.asof import asof_join
 from crossquote.operators.medians import weighted_median
 from crossquote.operators.prices import merged_price_aggregates, price_aggregates
 from crossquote.operators.series import is_same_day, over_nearby_minutes
+from crossquote.operators.trades import trade_order
 from crossquote.session import materialise
 
 
@@ -39,7 +40,7 @@ def price_index(prices: DataFrame) -> DataFrame:
 
 def candles(trades: DataFrame, width_minutes: Sequence[int]) -> DataFrame:
     """Candles per listing for each width. The trades are read once; wider candles are built from the minutes."""
-    sequence = F.struct("trade_time", "trade_id")
+    sequence = trade_order()
     minutes = trades.groupBy(floor_time("trade_time", MINUTE).alias("minute"), *LISTING).agg(
         F.min_by("price", sequence).alias("open_price"),
         F.max("price").alias("high_price"),

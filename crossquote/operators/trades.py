@@ -1,6 +1,7 @@
 """Which archived trades a computation may use, and how they are keyed."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +36,8 @@ def usable_trades(trades: DataFrame) -> DataFrame:
 def at_table_precision(trades: DataFrame) -> DataFrame:
     """Cut ``trade_time`` down to whole milliseconds, the precision of the trades table's key."""
     return trades.withColumn("trade_time", floor_time("trade_time", MILLISECOND))
+
+
+def trade_order() -> Column:
+    """One number that sorts trades by time and then by id. Unlike a struct, it lets Spark aggregate by hashing."""
+    return F.unix_micros("trade_time").cast("decimal(18, 0)") * F.lit(Decimal(2**64)) + F.col("trade_id")

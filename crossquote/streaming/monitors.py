@@ -10,7 +10,7 @@ from crossquote.functions.times import MINUTE, interval, micros
 from crossquote.keys import LISTING, TRADE
 from crossquote.operators.matches import dearer_matches
 from crossquote.operators.prices import price_aggregates
-from crossquote.operators.trades import usable_trades
+from crossquote.operators.trades import trade_order, usable_trades
 from crossquote.sources.layout import BURSTS, LATE_TRADES, MATCHES, PRICE_BOARD, RECENT_TRADES, SLIDING_VWAPS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
@@ -42,11 +42,10 @@ def price_board_job(trades: DataFrame, store: Store) -> list[Output]:
     board = (
         usable_trades(trades)
         .groupBy(*LISTING)
-        .agg(F.max(F.struct("trade_time", "trade_id", "price")).alias("last"), F.count("*").alias("trade_count"))
-        .select(
-            *LISTING,
-            *[F.col(f"last.{name}").alias(f"last_{name}") for name in ("trade_id", "trade_time", "price")],
-            "trade_count",
+        .agg(
+            F.max("trade_time").alias("last_trade_time"),
+            *[F.max_by(name, trade_order()).alias(f"last_{name}") for name in ("trade_id", "price")],
+            F.count("*").alias("trade_count"),
         )
     )
     return [Output("price_board", board, store.table(PRICE_BOARD).absorb, mode="update")]

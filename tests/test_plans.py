@@ -9,7 +9,7 @@ from crossquote.analytics.charts import pair_history
 from crossquote.operators.messages import decode_trades
 from crossquote.operators.relational import accepted, lookup
 from crossquote.plans.loading import read_gaps
-from crossquote.plans.market import trade_deviation_asof
+from crossquote.plans.market import ohlcv_candles, trade_deviation_asof
 from crossquote.session import materialise, overridden, shared_folder
 from crossquote.sources.inputs import read_input
 from crossquote.sources.layout import AVERAGES
@@ -28,6 +28,10 @@ def test_the_as_of_join_reads_only_the_columns_that_it_needs(spark, small_data):
     assert "received_at" not in plan_of(trade_deviation_asof(spark, small_data))
 
 
+def test_candles_sort_no_trades(spark, small_data):
+    assert "Sort" not in plan_of(ohlcv_candles(spark, small_data))
+
+
 def test_filtering_decoded_messages_does_not_parse_them_again(spark, small_data):
     decoded = decode_trades(read_input(spark, small_data, "trade_messages"))
     assert plan_of(accepted(decoded).where("price > 0")).count("RLIKE") == plan_of(decoded).count("RLIKE") == 3
