@@ -36,7 +36,7 @@ def revise_averages(trades: DataFrame, store: Store, label: str) -> Commit:
         return applied
     additions = minute_prices(trades, exact=True)
     if not table.dataset.version():
-        return table.upsert(additions, label)
+        return table.absorb(additions, label)
 
     additions = materialise(additions)
     days = [row[0] for row in additions.select(utc_day("window_start")).distinct().collect()]
@@ -47,7 +47,7 @@ def revise_averages(trades: DataFrame, store: Store, label: str) -> Commit:
         .join(additions, _KEY, "left_semi")
         .withColumn("volume", F.coalesce("volume", no_sums))
     )
-    return table.upsert(additions.unionByName(stored).groupBy(*_KEY).agg(*merged_price_aggregates()), label)
+    return table.absorb(additions.unionByName(stored).groupBy(*_KEY).agg(*merged_price_aggregates()), label)
 
 
 def average_changes(store: Store, commit: Commit) -> DataFrame:

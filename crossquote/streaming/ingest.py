@@ -39,7 +39,8 @@ def ingest_job(
         candidates = candidates.withColumn("reject_reason", reason)
 
     def publish(batch: DataFrame, label: str) -> None:
-        store.topic(TRADE_TOPIC).publish(encode_trades(accepted(batch)), label)
+        in_order = accepted(batch).sortWithinPartitions("frame_id", "part_no")
+        store.topic(TRADE_TOPIC).publish(encode_trades(in_order), label)
         store.dataset(BAD_FRAMES).absorb(rejected(batch), label)
 
     # Only the quarantine needs the raw content, which is most of a row's size.
