@@ -97,6 +97,20 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparison: Comparison,
         meetings = F.transform(F.array_remove(partners, block), lambda other: F.sort_array(F.array(block, other)))
         labelled = labelled.unionByName(_compare_in_tiles(unsettled, meetings, payloads, comparison))
 
-    both_ways = F.stack(F.lit(2), "node", "label", "label", "node").alias("node", "neighbour")
-    links = labelled.where(node != F.col("label")).select("node", "label").distinct().select(both_ways)
-    return connected_components(materialise_measured(links), keys=[])
+    return _components(labelled.where(node != F.col("label")))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Connect the labels that share a node, and then give each node the component of its least label.
+
+    Most nodes are nobody's label, so the graph of labels is small and a large class is no hub in it.
+    """
+    ends = links.select(F.explode(F.array("node", "label")).alias("node"), "label")
+    nodes = materialise(ends.groupBy("node").agg(F.min("label").alias("least"), F.collect_set("label").alias("labels")))
+    bridges = nodes.select("least", F.explode("labels").alias("label")).where("label != least").distinct()
+    edges = bridges.select(F.stack(F.lit(2), "least", "label", "label", "least").alias("node", "neighbour"))
+    merged = connected_components(materialise_measured(edges), keys=[]).withColumnRenamed("node", "least")
+    labels = summarise(nodes, ["least"], spread_by="node").join(merged, "least", "left")
+    return join_back(nodes, labels, ["least"], spread_by="node").select(
+        "node", F.coalesce("component", "least").alias("component")
+    )
