@@ -16,8 +16,10 @@ from crossquote.llm.corpus import named
 SLICE_BYTES = 512 * 1024
 _BYTES_PER_ROW = 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their first column, of texts or lists, has about `SLICE_BYTES`. Rows stay whole."""
     for batch in batches:
         bulk = batch.column(0)
@@ -27,6 +29,19 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def map_in_slices(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over slices of ``rows``, whose first column is the bulky one.
+
+    A batch is copied several times on its way to the worker, outside the heap. So the session's
+    batches are made smaller too, unless it has its own setting.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
+    return rows.mapInArrow(lambda batches: function(_slices(batches)), schema)
+
+
 def map_slices(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -47,9 +62,9 @@ def map_slices(
     schema = StructType([*given.schema.fields[count:], *added])
     names = schema.names
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+    def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
             results = [result.cast(kind) for result, kind in zip(compute(*part.columns[:count]), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*part.columns[count:], *results], names)
 
-    return given.mapInArrow(run, schema).toDF(*kept, *added.names)
+    return map_in_slices(given, run, schema).toDF(*kept, *added.names)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossquote.llm.arrays import bounds_of, spread, unpack
-from crossquote.llm.batches import map_slices, slices
+from crossquote.llm.batches import map_in_slices, map_slices
 from crossquote.llm.corpus import whole_text
 
 UNDETERMINED = "und"
@@ -51,9 +51,9 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (codes * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS).astype(np.intp), bounds_of(np.diff(bounds) + 2)
 
 
-def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(2**_BUCKET_BITS, np.int64))
-    for part in slices(batches):
+    for part in parts:
         for language in part["lang"].unique():
             buckets, _ = _trigrams(part["text"].filter(pc.equal(part["lang"], language)))
             counts[language.as_py()] += np.bincount(buckets, minlength=2**_BUCKET_BITS)
@@ -65,7 +65,7 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the trigrams of all texts whose ``lang`` is not null. A language without any letters is not learned."""
     labelled = docs.where(F.col("lang").isNotNull()).select(whole_text().alias("text"), "lang")
-    partial = labelled.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
+    partial = map_in_slices(labelled, _count_trigrams, "lang string, bucket long, count long")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
 
     languages, language = np.unique(totals["lang"].to_numpy(), return_inverse=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from crossquote.llm.arrays import lists, owners, unpack
-from crossquote.llm.batches import slices
+from crossquote.llm.batches import map_in_slices
 from crossquote.llm.corpus import carried, whole_text
 
 # Part of an expression with more spellings than this is not spelled out, which only weakens the query.
@@ -112,10 +112,10 @@ def build_index(
     rows = docs.select(whole_text().alias("text"), carried(keep))
     schema = StructType.fromDDL("postings map<int, array<int>>").add("documents", ArrayType(rows.schema))
 
-    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(segments: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_wanted = np.full(2**24, trigrams is None)
         is_wanted[list(trigrams or ())] = True
-        for segment in slices(batches):
+        for segment in segments:
             data, bounds = unpack(pc.ascii_lower(segment["text"]))
             data, place = data.astype(np.int32), owners(np.diff(bounds))
             codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
@@ -130,7 +130,7 @@ def build_index(
                 }
             )
 
-    return rows.mapInArrow(index, schema)
+    return map_in_slices(rows, index, schema)
 
 
 def _places(term: int | Query) -> Column:
