@@ -78,11 +78,15 @@ def _time_of(share: Column) -> Column:
     return (knot + 2 * rest / (start + reached)) / (F.size(weights) - 1)
 
 
-def _plan(docs: DataFrame, own: Column, schedules: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
-    # A source's order is cut into stretches by the top bits of the hash, so no task gets a whole source.
-    bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
+def _sized(docs: DataFrame, own: Column, seed: int) -> DataFrame:
+    """Each document's ``size``, and the hash that decides its ``turn`` within its source."""
     turn = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.select(own, _pool(), word_count().alias("size"), turn.alias("turn"))
+    return docs.select(own, _pool(), word_count().alias("size"), turn.alias("turn"))
+
+
+def _plan(rows: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    # A source's order is cut into stretches by the top bits of the hash, so no task gets a whole source.
+    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
     rows, stretch = rows.withColumn("stretch", F.shiftright("turn", 64 - bits)), ["pool", "stretch"]
 
     stretches = materialise(rows.groupBy(*stretch).agg(F.sum("size").alias("size")))
@@ -118,14 +122,16 @@ def plan_curriculum(
     A null source is a source. A source without a schedule and a text without words get no position.
     Null and negative weights are zero. Repeated rows are separate documents.
     """
-    return _plan(docs, carried(keep, _PLAN), schedules, budget, max_epochs, seed).select("carried.*", *_PLAN)
+    rows = materialise(_sized(docs, carried(keep, _PLAN), seed))
+    return _plan(rows, schedules, budget, max_epochs).select("carried.*", *_PLAN)
 
 
 def mix_sources(
     docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
     """The rows, once for each position that `plan_curriculum` gives them, range-sorted into training order."""
-    plan = _plan(docs, carried(docs.columns), schedules, budget, max_epochs, seed)
+    # Counting the words twice spares the shared folder a copy of the texts.
+    plan = _plan(_sized(docs, carried(docs.columns), seed), schedules, budget, max_epochs)
     placed = plan.select("carried", "turn", F.explode("positions").alias("position"))
     return placed.orderBy("position", "turn").select("carried.*")
 
