@@ -7,7 +7,7 @@ from crossquote.analytics.charts import all_deviations, chart_series, deviations
 from crossquote.functions.times import HOUR
 from crossquote.operators.prices import minute_prices
 from crossquote.operators.spreads import all_spreads, on_venues, price_diffs
-from tests.builders import at, prices, trades, venues
+from tests.builders import at, frame, prices, trades, venues
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -65,5 +65,6 @@ def test_a_history_is_newest_first_and_empty_for_an_unknown_pair(spark):
 
 def test_arbitrage_pays_fees_twice_and_is_limited_by_the_quieter_venue(spark):
     rows = [(at(0), "x", 110, 5), (at(0), "y", 100, 2), (at(1), "x", 100, 1), (at(1), "y", 102, 1)]
-    profits = arbitrage_profits(minute_prices(trades(spark, rows)), fee=0.01)
-    assert_same_rows(profits.select("buy_venue", "sell_venue", "volume", "profit"), [("y", "x", 2, 2 * (108.9 - 101))])
+    fees = frame(spark, "venue string, fee_rate double", [("x", 0.01), ("y", 0.02)])
+    profits = arbitrage_profits(minute_prices(trades(spark, rows)), fees)
+    assert_same_rows(profits.select("buy_venue", "sell_venue", "volume", "profit"), [("y", "x", 2, 2 * (108.9 - 102))])
