@@ -27,6 +27,9 @@ STARTUP_SETTINGS = {
     # A long-running job would otherwise keep every result that it ever materialised.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own, and would otherwise compile the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

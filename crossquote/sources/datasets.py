@@ -30,8 +30,12 @@ _COMMIT, _MANIFEST = "commit", "_manifest.json"
 # Holds one empty entry, named like a recent commit, from which the search for the newest starts.
 _BOOKMARK = "_recent"
 
-# Unlike Spark's default for timestamps, this type has statistics by which scans skip data.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Unlike Spark's default for timestamps, this type has statistics by which scans skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The manifest already marks a finished write.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @dataclass(frozen=True, order=True)

@@ -19,6 +19,9 @@ LIVE_PACE = "5 seconds"
 
 _POLL_SECONDS = 0.5
 
+# An idle query without a trigger would otherwise list its input a hundred times a second.
+_IDLE_SETTINGS = {"spark.sql.streaming.pollingDelay": "100ms"}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -68,7 +71,7 @@ def _start(output: Output, store: Store, trigger: Mapping[str, str | bool]) -> S
         .foreachBatch(partial(_write_batch, output))
     )
     state = {name: store.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-    with overridden(store.spark, {**state, **output.settings}):
+    with overridden(store.spark, {**state, **_IDLE_SETTINGS, **output.settings}):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 

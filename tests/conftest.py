@@ -27,7 +27,6 @@ def spark():
         "spark.driver.memory": "4g",
         # Tests run many short jobs, which end before an optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving and a half-hour offset, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
