@@ -14,13 +14,47 @@ from crossquote.llm.arrays import spread
 # Evidence this strong fixes an item's label.
 _CERTAIN = 500.0
 
+Doublings = list[tuple[int, np.ndarray, np.ndarray]]
+
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _by_depth(depth: np.ndarray) -> list[np.ndarray]:
-    return np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])[1:]
+def _doublings(place: np.ndarray, side: int) -> Doublings:
+    """Per span of 1, 2, 4, ...: the way one span back, and the items that end an even and an odd number of spans.
+
+    Spans are counted from a chain's own start. The item that ends the first has nothing before it, and is left out.
+    """
+    steps, items, span = [], np.arange(len(place)), 1
+    while len(items):
+        spans = (place[items] + 1) // span
+        items, odd = items[spans % 2 == 0], items[(spans % 2 == 1) & (spans > 1)]
+        steps.append((side * span, items, odd))
+        span *= 2
+    return steps
+
+
+def _sweep(evidence: np.ndarray, couplings: np.ndarray, steps: Doublings) -> np.ndarray:
+    """Each item's log odds given the chain up to it, in linear work and logarithmically many NumPy steps.
+
+    Three numbers say how a span passes odds on: the log odds of its last item if the item before the
+    span is labelled 0 (``low``) or 1 (``high``), and how much a 1 there favours ending in 0 (``tilt``).
+    Neighbouring spans are merged into ever longer ones, and the odds are then handed back down.
+    """
+    low, high, tilt = evidence - couplings, evidence + couplings, -couplings
+
+    def across(ends: np.ndarray, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tilted = entering + tilt[ends]
+        ending_in_zero = np.logaddexp(tilted, 0)
+        return np.logaddexp(tilted + high[ends], low[ends]) - ending_in_zero, ending_in_zero
+
+    for back, even, _ in steps:
+        (after_low, from_low), (after_high, from_high) = across(even, low[even + back]), across(even, high[even + back])
+        low[even], high[even], tilt[even] = after_low, after_high, tilt[even + back] + from_high - from_low
+    for back, _, odd in reversed(steps):
+        low[odd] = across(odd, low[odd + back])[0]
+    return low
 
 
 class Chains:
@@ -30,18 +64,11 @@ class Chains:
         chain, place = spread(lengths)
         to_end = lengths[chain] - 1 - place
         self.is_first, self.is_last = place == 0, to_end == 0
-        self._sweeps = (-1, _by_depth(place)), (1, _by_depth(to_end))
+        self._sweeps = (self.is_first, _doublings(place, -1)), (self.is_last, _doublings(to_end, 1))
 
     def _forward_backward(self, evidence: np.ndarray, coupling: float) -> list[np.ndarray]:
         """Each item's log odds given the chain up to it, and given the chain from it on."""
-        results = []
-        for side, steps in self._sweeps:
-            log_odds = evidence.astype(np.float64)
-            for items in steps:
-                beside = log_odds[items + side]
-                log_odds[items] += np.logaddexp(beside + coupling, 0) - np.logaddexp(beside, coupling)
-            results.append(log_odds)
-        return results
+        return [_sweep(evidence, np.where(is_start, 0.0, coupling), steps) for is_start, steps in self._sweeps]
 
     def marginals(self, evidence: np.ndarray, coupling: float) -> np.ndarray:
         """The probability that each item's label is 1."""

@@ -5,7 +5,7 @@ The field sees each line together with its two neighbours, and favours equal lab
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,11 +84,11 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return traits * (lengths / (lengths + _HALF_EVIDENCE_BYTES))[:, None], lengths + 1, line_bounds
 
 
-def _features(traits: np.ndarray, chains: crf.Chains) -> np.ndarray:
-    """Each line's traits beside those of the lines before and after it, which count half."""
-    before = np.roll(traits, 1, axis=0) * ~chains.is_first[:, None]
-    after = np.roll(traits, -1, axis=0) * ~chains.is_last[:, None]
-    return np.column_stack([traits, before / 2, after / 2])
+def _features(traits: np.ndarray, chains: crf.Chains) -> Iterator[np.ndarray]:
+    """Each line's traits, and then those of the lines before and after it, which count half."""
+    yield traits
+    yield np.roll(traits, 1, axis=0) * (~chains.is_first[:, None] / 2)
+    yield np.roll(traits, -1, axis=0) * (~chains.is_last[:, None] / 2)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> pa.Table:
@@ -142,7 +142,8 @@ def fit_quality_model(
 
     chains = crf.Chains(np.bincount(document // 2))
     trait_count = _describe_lines(pa.array([""]))[0].shape[1]
-    return QualityModel(*crf.fit(chains, _features(traits.reshape(-1, trait_count), chains), line_labels, penalty))
+    features = np.hstack([*_features(traits.reshape(-1, trait_count), chains)])
+    return QualityModel(*crf.fit(chains, features, line_labels, penalty))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -155,7 +156,8 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("
     def score(texts: pa.Array) -> list[pa.Array]:
         traits, sizes, bounds = _describe_lines(texts)
         chains = crf.Chains(np.diff(bounds))
-        good = chains.marginals((_features(traits, chains) * model.weights).sum(axis=1), model.coupling)
+        weighted = map(np.multiply, _features(traits, chains), model.weights.reshape(-1, traits.shape[1]))
+        good = chains.marginals(sum(part.sum(axis=1) for part in weighted), model.coupling)
         return [pa.array(np.add.reduceat(good * sizes, bounds[:-1]) / sums(sizes, bounds)), lists(good, bounds)]
 
     return map_slices(docs, [whole_text()], score, "score double, line_scores array<double>", keep)

@@ -1,6 +1,6 @@
 """The random field against enumeration, and the classifier on labels that it hasn't seen."""
 
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -43,6 +43,21 @@ def test_forward_backward_agrees_with_listing_all_labellings():
     assert crf.Chains(lengths).marginals(evidence, coupling) == pytest.approx(marginals)
 
 
+@pytest.mark.parametrize("coupling", [-3.0, 0.0, 12.0])
+def test_long_chains_get_the_marginals_of_stepping_through_them(coupling):
+    def stepped(evidence: np.ndarray) -> np.ndarray:
+        def step(before: float, own: float) -> float:
+            return own + np.logaddexp(before + coupling, 0) - np.logaddexp(before, coupling)
+
+        return np.array(list(accumulate(evidence, step)))
+
+    lengths = np.array([1, 1023, 2, 1024, 3001])
+    parts = [np.random.default_rng(length).normal(0, 4, length) for length in lengths]
+    log_odds = np.concatenate([stepped(part) + stepped(part[::-1])[::-1] - part for part in parts])
+    found = crf.Chains(lengths).marginals(np.concatenate(parts), coupling)
+    assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-9)
+
+
 def test_held_out_documents_are_judged_as_their_labels_say(spark, sample_data):
     held_out = queries.quality_scores(spark, sample_data).where("held_out")
     judged = held_out.join(read_labels(spark, sample_data), "doc_id")
