@@ -1,6 +1,11 @@
-"""From raw documents to token ids in training order: filter, remove repeats, mix the sources, and encode."""
+"""From raw documents to token ids in training order: filter, remove repeats, mix the sources, and encode.
+
+Every stage reads whole texts, however long, and makes an empty table of an empty table. All but the
+last return the columns that they are given, further ones of any name too, with their nulls.
+"""
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,30 +17,51 @@ from crossquote.llm.near_duplicates import drop_near_duplicates
 from crossquote.llm.quality import drop_low_quality, fit_quality_model
 from crossquote.llm.repeated_lines import drop_repeated_lines
 from crossquote.session import build_session, scratch_folder
+from crossquote.sources.filesystem import Location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects."""
+    """Drop the documents that a model of the folder's labels rejects.
+
+    Only the text counts, so repeated rows stay or go together, and a score right at the limit stays.
+    Null and empty texts are no evidence and stay, as does everything if there are no labels.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_labels(spark, sf_dir)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that consist of nothing else."""
+    """Delete later copies of runs of lines, and the documents that consist of nothing else.
+
+    The copy under the least id is the first, with null ids last and ties broken by a hash of the text.
+    Rows that repeat both id and text are one document and are cut alike. Null and empty texts stay as
+    they are. ``n_chars`` is counted anew, and is null for a null text.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates.
+
+    It is the one with the least id, with null ids last and ties broken by a digest of the text. Of
+    repeated rows one stays, and null, empty and blank texts are one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 1, 2 and 3 in turn, and sort them by training time."""
+    """Repeat or leave out documents so that the sources weigh 1, 2 and 3 in turn, and sort them by training time.
+
+    A null source is a source, repeated rows are separate documents, and equal times are ordered by a
+    hash of id and text. Null, empty and blank texts have no words to give and are left out.
+    """
     return mix_sources(docs, tiered_schedules(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, its ``step`` in the training order, its token ``ids`` and ``n_tokens``."""
+    """Each row's ``doc_id``, its ``step`` in the training order, its token ``ids`` and ``n_tokens``.
+
+    Every row gets a step of its own, repeated ones too. A null or empty text has no tokens.
+    """
     encoded = encode_texts(with_training_step(docs), keep=["doc_id", "step"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -49,11 +75,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply the stages to the documents. Each writes to ``<folder>/<stage>``, by default in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the documents. Each writes to ``<folder>/<stage>``, by default in the shared folder.
+
+    A stage's folder gets its name only once it is complete. To ``resume`` an interrupted run on the same
+    documents is to skip the stages that have one; otherwise finding one is an error.
+    """
     docs, folder = read_documents(spark, sf_dir), folder or scratch_folder(spark)
+    results = Location(spark, folder)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not results.is_folder(name):
+            unfinished = f"_{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{unfinished}")
+            if not results.rename_child(unfinished, name):
+                raise FileExistsError(f"Another run is writing to {folder}.")
+        elif not resume:
+            raise FileExistsError(f"{folder}/{name} exists. Resume that run, or name a new folder.")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
@@ -61,6 +98,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
-    parser.add_argument("out", help="new folder for the result of every stage")
+    parser.add_argument("out", help="folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an interrupted run finished")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data, arguments.out)
+    run(build_session("corpus-pipeline"), arguments.data, arguments.out, arguments.resume)
