@@ -1,16 +1,20 @@
-"""The whole pipeline on a corpus with planted faults."""
+"""The whole pipeline on a corpus with planted faults, and each of its stages on odd rows."""
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crossquote.llm.bpe import default_tokenizer
-from tests.llm.builders import documents, odd_rows, prose, with_clashes
+from crossquote.llm.corpus import read_documents
+from tests.llm.builders import CLASHING_NAMES, documents, odd_rows, prose, tuples, with_clashes
 
 
 def write_corpus(spark, folder, rows, labels):
-    with_clashes(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
+    with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
 
 
@@ -34,3 +38,58 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd_corpus")
+    write_corpus(spark, folder, odd_rows(), [(None, 0), (9001, None)])
+    return str(folder)
+
+
+def stage_result(spark, name: str, folder: str) -> list:
+    """The rows of a stage that has to return the columns that it was given."""
+    docs = read_documents(spark, folder)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes
+    assert all(row[column] == column for row in rows for column in CLASHING_NAMES)
+    return rows
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"), [("quality", []), ("line_dedup", [None]), ("near_dedup", [9001, 9002, 9005, None])]
+)
+def test_a_filter_drops_only_the_odd_rows_that_it_should(spark, odd_corpus, name, dropped):
+    given, kept = Counter(odd_rows()), Counter(row[:4] for row in stage_result(spark, name, odd_corpus))
+    assert kept <= given
+    assert [row[0] for row in (given - kept).elements()] == dropped
+
+
+def test_the_mix_repeats_small_sources_and_leaves_out_texts_without_words(spark, odd_corpus):
+    taken = Counter(row[:4] for row in stage_result(spark, "mixing", odd_corpus) if row.source != "books")
+    assert taken == Counter(3 * [row for row in odd_rows() if row[3] != "books" and (row[1] or "").split()])
+
+
+def test_every_odd_row_is_encoded_at_a_step_of_its_own(spark, odd_corpus):
+    encoded = corpus_pipeline.encode(spark, read_documents(spark, odd_corpus), odd_corpus).collect()
+    assert sorted(row.step for row in encoded) == list(range(len(odd_rows())))
+    assert sorted(row.doc_id for row in encoded if not row.n_tokens) == [9000, 9001, 9002]
+
+
+def test_an_interrupted_run_resumes_after_its_last_finished_stage(spark, odd_corpus, tmp_path, monkeypatch):
+    def unchanged(spark, docs, sf_dir):
+        return docs
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("interrupted").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", unchanged), ("second", failing)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", unchanged)])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, odd_corpus, str(tmp_path), resume=True)
+    assert tuples(resumed) == tuples(read_documents(spark, odd_corpus))
