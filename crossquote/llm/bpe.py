@@ -151,10 +151,12 @@ def _text_decoder(spec: dict) -> Callable[[pa.Array], list[pa.Array]]:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row: the ``ids`` of its whole text, none for an empty one.
+    """Per row: the ``ids`` of its whole text, however long; none for a null or empty one.
 
     No special token is added, but one that is spelled out in a text gets its id. ``tokenizer`` is the
     path of a JSON file whose words end at spaces; by default `default_tokenizer`.
+
+    Repeated rows are each encoded, an empty table gives no rows, and a kept column named ``ids`` gives way.
     """
     return map_slices(docs, [whole_text()], _text_encoder(_read_tokenizer(tokenizer)), "ids array<int>", keep)
 

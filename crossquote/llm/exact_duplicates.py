@@ -65,7 +65,9 @@ def exact_duplicate_groups(docs: DataFrame, id_bytes: int = ID_BYTES, keep: Sequ
     """Per row: ``keep_id``, the least id among rows with the same text, their ``group_size``, and ``kept``.
 
     Exactly one row of a group is kept, even if rows repeat: one with the least id, null last. Texts
-    are compared byte for byte, so normalise them first to ignore some differences.
+    are compared byte for byte, so normalise them first to ignore some differences. Long ones are
+    compared whole, and a null text equals the empty one. An empty table gives no rows, and a kept
+    column that is named like a result gives way to it.
     """
     rows = docs.select("doc_id", "text", carried(keep, _GROUP))
     recipes = numbered(chunk_recipes(rows, verified_id_bytes(docs, id_bytes), keep=["doc_id", "carried"]))

@@ -59,7 +59,11 @@ def digest_texts(texts: pa.Array) -> list[pa.Array]:
 
 
 def fingerprint_texts(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row: the ``fingerprint`` of its whole text. Every text has one, however short, and equal texts the same."""
+    """Per row: the ``fingerprint`` of its whole text.
+
+    Every text has one, however short or long; equal texts and repeated rows have the same, and a null text
+    that of the empty one. An empty table gives no rows, and a kept column named ``fingerprint`` gives way.
+    """
     return map_slices(docs, [whole_text()], digest_texts, "fingerprint string", keep)
 
 

@@ -120,6 +120,8 @@ def identify_languages(
     A language costs ``penalty`` times the logarithm of the text's length. The score is the main
     language's share when every language is allowed, and ties go to the first language by name. A text
     without a letter, and any text under a model without languages, is `UNDETERMINED` with a score of 0.
+    That includes null and empty texts. Long texts are read to their end, and repeated rows get the same
+    answer. An empty table gives no rows, and a kept column that is named like a result gives way to it.
     """
 
     def identify(texts: pa.Array) -> list[pa.Array]:

@@ -120,7 +120,8 @@ def plan_curriculum(
     target, so a source misses its target by half a document at most.
 
     A null source is a source. A source without a schedule and a text without words get no position.
-    Null and negative weights are zero. Repeated rows are separate documents.
+    Null and negative weights are zero. Repeated rows are separate documents, and a long text is never
+    cut. An empty table gives no rows, and a kept column that is named like a result gives way to it.
     """
     rows = materialise(_sized(docs, carried(keep, _PLAN), seed))
     return _plan(rows, schedules, budget, max_epochs).select("carried.*", *_PLAN)

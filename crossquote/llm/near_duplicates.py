@@ -114,8 +114,9 @@ def near_duplicate_classes(
 
     Exactly one row of a class is kept, even if rows repeat: one with the least id, null last. Words
     are compared as they are, and blanks don't matter. Texts shorter than a shingle are linked only if
-    their words are the same, so those without words form one class. ``block_bytes`` sizes the tasks'
-    work and has no effect on the result.
+    their words are the same, so null, empty and blank ones form one class; long ones are compared whole.
+    An empty table gives no rows, and a kept column that is named like a result gives way to it.
+    ``block_bytes`` sizes the tasks' work and has no effect on the result.
     """
     return _classify(docs, similarity, block_bytes, [carried(keep, _CLASS)]).select("carried.*", *_CLASS)
 

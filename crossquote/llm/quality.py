@@ -149,8 +149,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: ``line_scores``, each line's probability of being good, and ``score``, their mean by length.
 
-    Only the text counts, so equal texts score alike. An empty line is no evidence either way,
-    so it follows its neighbours, and an empty text scores 0.5.
+    Only the text counts, all of it, so equal texts and repeated rows score alike. An empty line is no
+    evidence either way, so it follows its neighbours, and a null or empty text scores 0.5. An empty
+    table gives no rows, and a kept column that is named like a result gives way to it.
     """
 
     def score(texts: pa.Array) -> list[pa.Array]:

@@ -127,7 +127,8 @@ def repeated_line_report(
 
     Lines end at line feeds and are compared by 128 bits of hash. A null text stays null and is one
     empty line. Rows that repeat both id and text are one document, and each gets its result;
-    different texts under one id are ordered by their hashes.
+    different texts under one id are ordered by their hashes. Texts and runs may have any length.
+    An empty table gives no rows, and a kept column that is named like a result gives way to it.
     """
     return _cleaned(docs, carried(keep, _REPORT), min_lines, min_bytes).select("carried.*", *_REPORT)
 

@@ -86,7 +86,8 @@ def find_secrets(
 ) -> DataFrame:
     """Index ``docs`` for these rules and `search_index` in one pass.
 
-    Every row is returned, repeated ones too. A clean, empty or null text has no spans.
+    Every row is returned, repeated ones too. A clean, empty or null text has no spans, and a long one
+    is searched to its end. An empty table gives no rows, and a kept column named ``spans`` gives way.
     """
     needed = set().union(*[query_of(rule.pattern).trigrams() for rule in rules])
     return search_index(build_index(docs, keep, needed), rules)

@@ -88,6 +88,8 @@ def assign_shards(docs: DataFrame, shards: int, keep: Sequence[str] = ("doc_id",
 
     Equal texts, repeated rows among them, get consecutive slots in one shard. Groups of equal size
     are taken in the order of their texts' digests. With fewer groups than shards, the last stay empty.
+    Null and empty texts are one group, and no group or long text is split, even if it outweighs a shard.
+    An empty table gives no rows, and a kept column that is named like a result gives way to it.
     """
     placed = _with_shards(numbered(_measured(docs, keep, _PLACE)), shards, spread_by="row")
     slotted = with_sums_before(placed, ["digest", "doc_id", "row"], {"slot": F.lit(1)}, keys=["shard"])
