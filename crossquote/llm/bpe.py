@@ -150,6 +150,10 @@ def _text_decoder(spec: dict) -> Callable[[pa.Array], list[pa.Array]]:
     return decode
 
 
+def _as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: the ``ids`` of its whole text, however long; none for a null or empty one.
 
@@ -168,5 +172,16 @@ def decode_ids(rows: DataFrame, tokenizer: str | None = None, keep: Sequence[str
     unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
     ids = F.coalesce("ids", F.array())
-    decoded = map_slices(rows, [ids], _text_decoder(_read_tokenizer(tokenizer)), "decoded binary", keep)
-    return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return _as_text(map_slices(rows, [ids], _text_decoder(_read_tokenizer(tokenizer)), "decoded binary", keep))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row: the ``ids`` of `encode_texts`, and what `decode_ids` makes of them, with one worker per task."""
+    spec = _read_tokenizer(tokenizer)
+    encode, decode = _text_encoder(spec), _text_decoder(spec)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encode(texts)
+        return [ids, *decode(ids)]
+
+    return _as_text(map_slices(docs, [whole_text()], both, "ids array<int>, decoded binary", keep))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossquote.llm.bpe import decode_ids, encode_texts
+from crossquote.llm.bpe import encode_and_decode
 from crossquote.llm.corpus import fold, read_documents, read_labels, single_spaced
 from crossquote.llm.exact_duplicates import exact_duplicate_groups
 from crossquote.llm.languages import fit_language_model, identify_languages
@@ -71,8 +71,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
-    encoded = encode_texts(read_documents(spark, data_dir), tokenizer)
-    return decode_ids(encoded, tokenizer, keep=["doc_id", "ids"]).select(
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from crossquote.llm import queries
 from crossquote.llm.backtracking import WordEncoder
-from crossquote.llm.bpe import decode_ids, default_tokenizer, encode_texts
+from crossquote.llm.bpe import decode_ids, default_tokenizer, encode_and_decode, encode_texts
 from crossquote.llm.corpus import read_documents
 from tests.llm.builders import documents, odd_rows, tuples, with_clashes
 
@@ -50,12 +50,14 @@ def test_odd_texts_are_encoded_and_decoded_as_the_library_does(spark, name):
     expected = [(doc_id, ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded]
     docs = with_clashes(documents(spark, rows))
     assert tuples(decode_ids(encode_texts(docs, path, docs.columns), path, ["doc_id", "ids"])) == tuples(expected)
+    assert tuples(encode_and_decode(docs, path)) == tuples(expected)
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
     rows = spark.createDataFrame([(1, None), (2, [0, None, -5, 10**6, 2])], "doc_id long, ids array<int>")
     assert tuples(decode_ids(rows)) == [(1, ""), (2, "! #")]
     assert decode_ids(encode_texts(documents(spark, []))).isEmpty()
+    assert encode_and_decode(documents(spark, [])).isEmpty()
 
 
 def test_the_report_has_the_digests_of_the_librarys_results(spark, small_data):
