@@ -136,7 +136,9 @@ JUDGED_TRADES = DatasetSpec(
 # What a streaming job hands from one micro-batch to the next.
 OPEN_ALERTS = DatasetSpec("state/open_alerts", ALERTS.schema)
 RECENT_TRADES = DatasetSpec("state/recent_trades", ARCHIVE_SCHEMA)
-JOB_STATES = (OPEN_ALERTS, RECENT_TRADES)
+# This lies inside its job's progress, so that a job that starts afresh doesn't count these trades twice.
+OPEN_RUNS = DatasetSpec("progress/bursts/open_runs", f"{BURSTS.schema}, turnover double")
+JOB_STATES = (OPEN_ALERTS, RECENT_TRADES, OPEN_RUNS)
 
 BAD_FRAMES = DatasetSpec(
     "quarantine/frames",

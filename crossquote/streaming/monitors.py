@@ -1,17 +1,20 @@
 """Jobs that watch a stream of decoded trades."""
 
 import logging
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossquote.functions.times import MINUTE, interval, micros
+from crossquote.functions.times import MILLISECOND, MINUTE, floor_time, interval, micros
 from crossquote.keys import LISTING, TRADE
 from crossquote.operators.matches import dearer_matches
 from crossquote.operators.prices import price_aggregates
+from crossquote.operators.runs import joined_runs, sliced_runs
 from crossquote.operators.trades import trade_order, usable_trades
-from crossquote.sources.layout import BURSTS, LATE_TRADES, MATCHES, PRICE_BOARD, RECENT_TRADES, SLIDING_VWAPS
+from crossquote.session import cached
+from crossquote.sources.layout import BURSTS, LATE_TRADES, MATCHES, OPEN_RUNS, PRICE_BOARD, RECENT_TRADES, SLIDING_VWAPS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
 from crossquote.streaming.clock import EVENT_TIME, watermarked, window_start
@@ -24,6 +27,10 @@ def _watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
     return watermarked(usable_trades(trades).select(*TRADE), "trade_time", delay)
 
 
+def _instant(epoch_micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
+
+
 def sliding_vwap_job(
     trades: DataFrame, store: Store, width: timedelta = 5 * MINUTE, delay: timedelta = ALLOWED_DELAY
 ) -> list[Output]:
@@ -57,21 +64,48 @@ def burst_job(
     max_pause: timedelta = timedelta(seconds=5),
     min_trades: int = 3,
     delay: timedelta = ALLOWED_DELAY,
+    trades_per_task: int = 250_000,
 ) -> list[Output]:
     """Store each run of at least ``min_trades`` trades on a listing without a longer pause, once it is over.
 
-    Sessions are shuffled by listing alone. Each task therefore merges its own trades into sessions
-    first, so that a busy listing sends on a few partial sessions and not all of its trades.
+    Session windows would sort a listing's whole backlog in one task. Instead each batch is spread by
+    listing and time over tasks of about ``trades_per_task``, and only the runs that are still open are
+    saved for the next. A run is over once the newest trade is ``max_pause + delay`` past its end. A trade
+    that far behind those of earlier batches is dropped with a warning.
     """
-    bursts = (
-        _watermarked(trades, delay)
-        .groupBy(F.session_window(EVENT_TIME, interval(max_pause)), *LISTING)
-        .agg(F.min("trade_time").alias("first_time"), F.max("trade_time").alias("last_time"), *price_aggregates("vwap"))
-        .where(F.col("trade_count") >= min_trades)
-        .drop("session_window", "turnover")
-    )
-    merge_first = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return [Output("bursts", bursts, store.table(BURSTS).absorb, settings=merge_first)]
+    if max_pause <= timedelta(0) or delay < timedelta(0):
+        raise ValueError("max_pause must be positive, and delay must not be negative.")
+
+    def is_over(time: str, newest: Column) -> Column:
+        behind = F.unix_micros(floor_time(newest, MILLISECOND)) - F.unix_micros(time)
+        return newest.isNotNull() & (behind >= micros(max_pause + delay))
+
+    def write(batch: DataFrame, label: str) -> None:
+        state = store.dataset(OPEN_RUNS)
+        if state.find(label):
+            return
+        # The newest trade's run is always open, so the saved runs also tell the time.
+        open_runs = state.read()
+        previous = _instant(open_runs.agg(F.max(F.unix_micros("last_time"))).first()[0])
+        is_late = is_over("trade_time", previous)
+        count, late, latest = batch.agg(F.count("*"), F.count_if(is_late), F.max(F.unix_micros("trade_time"))).first()
+        if late:
+            _log.warning("Dropped %d trades that came too late for their burst.", late)
+        if late == count:
+            return
+
+        tasks = max(math.ceil(count / trades_per_task), store.spark.sparkContext.defaultParallelism)
+        pieces = sliced_runs(batch.where(~is_late), max_pause, tasks).unionByName(open_runs)
+        pause = F.unix_micros("first_time") - F.unix_micros(previous)
+        may_overlap = previous.isNotNull() & (pause <= micros(max_pause))
+        is_open = ~is_over("last_time", F.greatest(previous, _instant(latest)))
+        is_burst = F.col("trade_count") >= min_trades
+        with cached(joined_runs(pieces, max_pause, tasks, may_overlap, is_burst | is_open)) as (runs, _):
+            if not runs.where(~is_open).isEmpty():
+                store.table(BURSTS).absorb(runs.where(~is_open), label)
+            state.replace(runs.where(is_open).hint("rebalance"), label)
+
+    return [Output("bursts", usable_trades(trades).select(*TRADE), write, cache=False)]
 
 
 def matching_job(
