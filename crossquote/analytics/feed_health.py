@@ -1,6 +1,6 @@
 """What the feeds deliver, what normalising them discards, and when they fall silent."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -131,13 +131,40 @@ def outages(trades: DataFrame, min_silence: timedelta = 2 * MINUTE) -> DataFrame
     return in_end_minutes.union(in_earlier_minutes).groupBy(*outage).agg(F.sum("trades").alias("trades_elsewhere"))
 
 
-def stored_per_pair(trades: DataFrame, averages: DataFrame, diffs: DataFrame) -> DataFrame:
-    """Per pair with a trade: its rows in each of the three tables, and the minute of its newest diff."""
-    newest = F.max("window_start").alias("newest_diff")
+def stored_per_pair(trades: DataFrame, averages: DataFrame, diffs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per pair with a trade: its rows in each of the three tables, and the minute of its newest diff.
+
+    Pairs are split further ``by`` columns that all three tables have.
+    """
+    keys = [*by, *PAIR]
     return (
-        trades.groupBy(*PAIR)
-        .agg(F.count("*").alias("trade_rows"))
-        .join(averages.groupBy(*PAIR).agg(F.count("*").alias("average_rows")), list(PAIR), "left")
-        .join(diffs.groupBy(*PAIR).agg(F.count("*").alias("diff_rows"), newest), list(PAIR), "left")
-        .fillna(0, ["average_rows", "diff_rows"])
+        trades.select(*keys, F.lit(True).alias("is_trade"))
+        .unionByName(averages.select(*keys, F.lit(True).alias("is_average")), allowMissingColumns=True)
+        .unionByName(diffs.select(*keys, F.lit(True).alias("is_diff"), "window_start"), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            *[F.count(f"is_{kind}").alias(f"{kind}_rows") for kind in ("trade", "average", "diff")],
+            F.max("window_start").alias("newest_diff"),
+        )
+        .where(F.col("trade_rows") > 0)
+    )
+
+
+def stored_per_delivery(recounts: DataFrame, deliveries: int) -> DataFrame:
+    """Each pair's totals after each of the ``deliveries``, for tables that never lose a key.
+
+    ``recounts`` is `stored_per_pair` by ``day``, for the days that each ``delivery_no`` changed. A day's
+    counts hold until it is counted again.
+    """
+    counted_again = F.lead("delivery_no", default=deliveries + 1).over(
+        Window.partitionBy("day", *PAIR).orderBy("delivery_no")
+    )
+    return (
+        recounts.withColumn("holds_for", F.sequence("delivery_no", counted_again - 1))
+        .withColumn("delivery_no", F.explode("holds_for"))
+        .groupBy("delivery_no", *PAIR)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("trade_rows", "average_rows", "diff_rows")],
+            F.max("newest_diff").alias("newest_diff"),
+        )
     )

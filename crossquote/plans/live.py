@@ -5,8 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossquote.analytics.feed_health import stored_per_pair
+from crossquote.analytics.feed_health import stored_per_delivery, stored_per_pair
 from crossquote.functions.numbers import PRICE_TOLERANCE
+from crossquote.functions.times import utc_day
 from crossquote.keys import AVERAGE, SPREAD, TWO_VENUES
 from crossquote.operators.deliveries import in_equal_spans, split_at_midpoint
 from crossquote.session import materialise
@@ -123,23 +124,28 @@ def serve_live_tables(spark: SparkSession, data_dir: str, *, deliveries: int = 8
     """Read the trades, averages and diffs tables while both jobs keep running, writing them and keeping them compact.
 
     The topic arrives in equal spans of time. After each, one row per pair with a stored trade: its rows in
-    each table and its ``newest_diff``.
+    each table and its ``newest_diff``. Stored files never change, so a day is read again only if it was written to.
     """
     store, messages, counts = Store.open(spark), read_input(spark, data_dir, "trade_messages"), []
     averages = store.topic(layout.AVERAGE_TOPIC).subscribe()
     spread_job = subtraction.spread_job(averages, store, read_input(spark, data_dir, "venues"), PRICE_TOLERANCE)
+    tables = [store.table(spec) for spec in (layout.TRADES, layout.AVERAGES, layout.DIFFS)]
+    counted_at = dict.fromkeys(tables, 0)
     with running(spread_job, store) as spread_queries:
 
         def count_tables() -> None:
             for query in spread_queries:
                 query.processAllAvailable()
-            tables = [store.table(spec).read() for spec in (layout.TRADES, layout.AVERAGES, layout.DIFFS)]
-            stored = stored_per_pair(*tables)
+            days = {day for table in tables for day in table.days_changed_since(counted_at[table])}
+            counted_at.update({table: table.dataset.version() for table in tables})
+            # Averages and diffs lie in the day of their trades, so each day can be counted on its own.
+            changed = [table.read(days).withColumn("day", utc_day(table.spec.time)) for table in tables]
+            stored = stored_per_pair(*changed, by=["day"])
             counts.append(materialise(stored.select(F.lit(len(counts) + 1).alias("delivery_no"), "*")))
 
         replay = Replay(averaging.averaging_job, messages.schema, store, with_portions=True)
         replay.play(*in_equal_spans(messages, deliveries), after_each=count_tables)
-    return reduce(DataFrame.unionByName, counts)
+    return stored_per_delivery(reduce(DataFrame.unionByName, counts), deliveries)
 
 
 def stream_trades_to_spreads(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

@@ -88,7 +88,12 @@ class KeyedTable:
         """The UTC days that have rows."""
         return sorted(date.fromisoformat(name.removeprefix(f"{_DAY}=")) for name in self.dataset.partitions())
 
-    def read(self, days: Collection[date] | None = None, as_of: int | None = None) -> DataFrame:
+    def days_changed_since(self, version: int) -> set[str]:
+        """The UTC days that were written after ``version``. They are text, as a `date` can't hold every year."""
+        then, now = self.dataset.partitions(version), self.dataset.partitions()
+        return {name.removeprefix(f"{_DAY}=") for name in {*then, *now} if then.get(name) != now.get(name)}
+
+    def read(self, days: Collection[date | str] | None = None, as_of: int | None = None) -> DataFrame:
         """The table, or the given UTC days of it, now or at version ``as_of``.
 
         Only days that may hold a key twice are shuffled. Filters on key columns reach the Parquet scan.
@@ -152,5 +157,5 @@ class KeyedTable:
         return rows.sortWithinPartitions(*partition, *self.spec.key)
 
 
-def _of_days(partitions: Partitions, days: Collection[date]) -> Partitions:
+def _of_days(partitions: Partitions, days: Collection[date | str]) -> Partitions:
     return {name: partitions[name] for name in partitions.keys() & {f"{_DAY}={day}" for day in days}}
