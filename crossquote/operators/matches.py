stream_cross_venue_matches: scan a batch twice, not four times

Symptom: The matching job read every trade of a backlog four times.
Evidence: After the two passes that find the matches, one full scan fetched the clock and another saved 455 recent trades out of 3 million.
Fix: Observe the clock during the first pass, and keep the recent trades with the match candidates of the second.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 585 -> 651 s, shuffle 3.47 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.02 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2343 -> 2488 s, shuffle 19.10 -> 18.00 GB, spill 0.00 -> 0.00 GB, read 23.98 -> 12.24 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 651 -> 654 s, shuffle 4.08 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.07 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -30,24 +30,15 @@ def dearer_matches(
     min_ratio: float,
     max_quiet_cell: int = MAX_QUIET_CELL,
     tile_side: int = TILE_SIDE,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """One row per trade with a match: its ``match_count`` and their ``best_price``.
 
     A match is 0 to ``horizon`` later, both included, at a rounded price ratio of at least ``min_ratio``.
+    Given their `match_candidates` for the same two settings, the ``trades`` are not read again.
     """
-    smallest_ratio = min_ratio - 0.5 * 10**-RATIO_DECIMALS
-    placed = trades.select(
-        "trade_id",
-        *_PROBE,
-        window_number("trade_time", horizon).alias("cell"),
-        (F.col("price") * smallest_ratio).alias("wanted"),
-    )
-    candidates = materialise(
-        lookup(placed, _surroundings(placed), [*PAIR, "cell"])
-        .withColumn("may_buy", F.col("wanted") <= F.col("dearest_ahead"))
-        .withColumn("may_sell", F.col("price") >= F.col("least_wanted"))
-        .where(F.col("may_buy") | F.col("may_sell"))
-    )
+    if candidates is None:
+        candidates = match_candidates(trades, promising_cells(trades, horizon, min_ratio), horizon, min_ratio)
     buys, sales = candidates.where("may_buy"), candidates.where("may_sell")
     crowded = F.col("crowd_ahead") > max_quiet_cell
     compared = _compared(buys.where(~crowded), sales.where(F.col("crowd") <= max_quiet_cell), horizon)
@@ -57,6 +48,38 @@ def dearer_matches(
     return compared.unionByName(counted)
 
 
+def promising_cells(trades: DataFrame, horizon: timedelta, min_ratio: float) -> DataFrame:
+    """The first of two passes over ``trades``: the cells whose prices allow a match."""
+    return _surroundings(trades.select(*PAIR, "price", _cell(horizon), _wanted(min_ratio)))
+
+
+def match_candidates(
+    trades: DataFrame, cells: DataFrame, horizon: timedelta, min_ratio: float, carry: Column | None = None
+) -> DataFrame:
+    """The second pass, materialised: the trades in the `promising_cells` that ``may_buy`` or ``may_sell``.
+
+    Trades for which ``carry`` is not null are kept in any case, with that value as ``carried``.
+    """
+    placed = trades.select("trade_id", *_PROBE, _cell(horizon), F.lit(carry).alias("carried"))
+    return materialise(
+        lookup(placed, cells, [*PAIR, "cell"], "left")
+        .select("*", _wanted(min_ratio))
+        .withColumn("may_buy", F.col("wanted") <= F.col("dearest_ahead"))
+        .withColumn("may_sell", F.col("price") >= F.col("least_wanted"))
+        .where(F.col("may_buy") | F.col("may_sell") | F.col("carried").isNotNull())
+    )
+
+
+def _cell(horizon: timedelta) -> Column:
+    return window_number("trade_time", horizon).alias("cell")
+
+
+def _wanted(min_ratio: float) -> Column:
+    """The least price that matches a trade."""
+    smallest_ratio = min_ratio - 0.5 * 10**-RATIO_DECIMALS
+    return (F.col("price") * smallest_ratio).alias("wanted")
+
+
 def _surroundings(placed: DataFrame) -> DataFrame:
     """Per cell in which a match may start or end: prices and sizes of it and its two neighbours."""
     cells = placed.groupBy(*PAIR, "cell").agg(

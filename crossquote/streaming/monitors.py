@@ -4,16 +4,16 @@ import logging
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crossquote.functions.times import MILLISECOND, MINUTE, floor_time, interval, micros
 from crossquote.keys import LISTING, TRADE
-from crossquote.operators.matches import dearer_matches
+from crossquote.operators.matches import dearer_matches, match_candidates, promising_cells
 from crossquote.operators.prices import price_aggregates
 from crossquote.operators.runs import joined_runs, sliced_runs
 from crossquote.operators.trades import trade_order, usable_trades
-from crossquote.session import cached
+from crossquote.session import cached, materialise
 from crossquote.sources.layout import BURSTS, LATE_TRADES, MATCHES, OPEN_RUNS, PRICE_BOARD, RECENT_TRADES, SLIDING_VWAPS
 from crossquote.sources.store import Store
 from crossquote.streaming.averaging import ALLOWED_DELAY
@@ -121,11 +121,14 @@ def matching_job(
     Instead each batch is counted together with the trades of the last ``delay + horizon``, and
     older ones are forgotten. A trade more than ``delay`` behind those of earlier batches can no longer
     be judged, and is quarantined. No trade moves the clock beyond its own arrival.
+
+    The two passes that matching makes over a batch also yield the new clock and the trades to remember.
     """
     instant = F.unix_micros("trade_time")
+    clock = F.max(F.least(instant, F.unix_micros("received_at"))).alias("clock")
 
     def clock_of(seen: DataFrame) -> int:
-        return seen.agg(F.max(F.least(instant, F.unix_micros("received_at")))).first()[0]
+        return seen.agg(clock).first()[0]
 
     def write(batch: DataFrame, label: str) -> None:
         state = store.dataset(RECENT_TRADES)
@@ -139,7 +142,14 @@ def matching_job(
                 _log.warning("Quarantined %d trades that came too late to be matched.", count)
                 store.dataset(LATE_TRADES).absorb(late, label)
             batch = batch.where(~is_late).unionByName(recent)
-        store.table(MATCHES).absorb(dearer_matches(batch, horizon, min_ratio), label)
-        state.replace(batch.where(instant >= clock_of(batch) - micros(delay + horizon)), label)
+
+        observed = Observation()
+        cells = materialise(promising_cells(batch.observe(observed, clock), horizon, min_ratio))
+        is_recent = instant >= observed.get["clock"] - micros(delay + horizon)
+        # Matching needs neither column, so only the trades to remember take them through the shuffle.
+        carry = F.when(is_recent, F.struct("received_at", "quantity"))
+        candidates = match_candidates(batch, cells, horizon, min_ratio, carry)
+        store.table(MATCHES).absorb(dearer_matches(batch, horizon, min_ratio, candidates=candidates), label)
+        state.replace(candidates.where(F.col("carried").isNotNull()).select("*", "carried.*"), label)
 
     return [Output("matches", usable_trades(trades).select("trade_id", "received_at", *TRADE), write, cache=False)]
