@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # These only affect speed, space and how times are shown; no result depends on them.
 RECOMMENDED_SETTINGS = {
@@ -100,7 +101,10 @@ def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
 def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Keep ``rows`` on the executors for the length of a ``with`` block; gives them and their count."""
     with _persisted(rows) as kept:
-        yield kept, kept.count()
+        # One stage fills the cache and counts. After filling it, ``count()`` would scan it again and shuffle.
+        observed = Observation()
+        kept.select().observe(observed, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+        yield kept, observed.get["rows"]
 
 
 def materialise(rows: DataFrame) -> DataFrame:
